@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -24,6 +25,18 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().getPath()
 
 
+def literal_pattern(path: str) -> str:
+    """`path` for readers that would take some of its characters for wildcards."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def partition_paths(spark: SparkSession, folder: str, depth: int) -> list[str]:
+    """The relative paths, like `day=2026-03-01/store=007`, of the partitions in `folder`."""
+    file_system, pattern = _locate(spark, literal_pattern(folder) + "/*=*" * depth)
+    found = (status.getPath().toString() for status in file_system.globStatus(pattern))
+    return ["/".join(path.split("/")[-depth:]) for path in found]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -51,20 +64,10 @@ class OwnFolder:
         """A folder with a name never used before, by default in the shared folder."""
         return cls(spark, f"{parent or shared_folder(spark)}/{label}-{uuid.uuid4().hex[:16]}")
 
-    def child(self, relative_path: str) -> OwnFolder:
-        return OwnFolder(self.spark, f"{self.path}/{relative_path}")
-
-    def partition_paths(self, depth: int) -> list[str]:
-        """The relative paths, like `day=2026-03-01/store=007`, of the partitions written here."""
-        literal = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in self.path)
-        file_system, pattern = _locate(self.spark, literal + "/*=*" * depth)
-        found = (status.getPath().toString() for status in file_system.globStatus(pattern))
-        return ["/".join(path.split("/")[-depth:]) for path in found]
-
     def store(self, rows: DataFrame) -> DataFrame:
         """Write `rows` here and return them as read back."""
         rows.write.parquet(self.path)
-        return self.spark.read.schema(rows.schema).parquet(self.path)
+        return self.spark.read.schema(rows.schema).parquet(literal_pattern(self.path))
 
     def remove(self) -> None:
         file_system, hadoop_path = _locate(self.spark, self.path)

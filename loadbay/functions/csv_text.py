@@ -59,8 +59,8 @@ def split_fields(record: Column, separator: str = ",") -> Column:
         inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
         return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    pattern = F.lit(f"({_field_pattern(separator)}){_literal(separator)}")
-    with_quotes = F.transform(F.regexp_extract_all(F.concat(record, F.lit(separator)), pattern), unquoted)
+    pattern = F.lit(f"{_literal(separator)}({_field_pattern(separator)})")
+    with_quotes = F.transform(F.regexp_extract_all(F.concat(F.lit(separator), record), pattern), unquoted)
     # An escaped single character takes the JVM's fast path for splitting, which needs no pattern matching.
     plain = F.split(record, separator if separator.isalnum() else "\\" + separator)
     return F.when(record.contains('"'), with_quotes).otherwise(plain)

@@ -32,7 +32,8 @@ class Upsert:
     """How a batch is merged.
 
     With `newer_by`, a stored row is only replaced by a row that is greater in those columns, or if it
-    has a null in one of them. `action_column` receives 'kept', 'updated' or 'inserted'.
+    has a null in one of them. `action_column` receives 'kept', 'updated' or 'inserted' in every row, and so
+    makes each merge rewrite the whole table.
     """
 
     keys: Sequence[str]

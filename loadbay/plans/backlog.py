@@ -23,7 +23,7 @@ from loadbay.plans.landing import INGESTION_DATE, as_read, protect_partition_val
 from loadbay.plans.ledger import COMPLETED, FAILED, PROCESSING, Entry, Ledger
 from loadbay.plans.load import Load
 from loadbay.tables import writes
-from loadbay.tables.merging import merge_in_order
+from loadbay.tables.merging import merge_in_order, merge_receipts
 
 # Called with 'raw' or 'processed' and the dates just written there.
 WriteListener = Callable[[str, Sequence[date]], None]
@@ -83,8 +83,10 @@ class Backlog:
 
     def publish(self, landed: DataFrame, days: Sequence[date]) -> dict[date, str]:
         """Publish the batches `days` from raw rows, record each outcome, and return the rejected ones with why."""
+        merged = merge_receipts(self._load.processed.table)
+        open_days = [day for day in days if self._receipt(day) not in merged]
         try:
-            rejected = self._write_passing(landed.where(_on(days)), days)
+            rejected = self._write_passing(landed.where(_on(open_days)), open_days)
         except LoadError as error:
             self._record_outcomes(days, dict.fromkeys(days, str(error)))
             raise
@@ -95,6 +97,9 @@ class Backlog:
     def _path(self, day: date) -> str:
         return f"{self._load.processed.name}/{day}"
 
+    def _receipt(self, day: date) -> str:
+        return self._load.receipt(_load_id(day))
+
     def _entry(self, day: date, status: str, error: str | None = None) -> Entry:
         return Entry(self._path(day), self._load.spec.digest(), status, _load_id(day), error)
 
@@ -130,6 +135,9 @@ class Backlog:
                     load_ids = list(map(_load_id, passing))
                     writes.append_loads(target.table, rows, _load_id_of_row(), load_ids, evolve=target.evolve)
                 elif passing or not target.table.exists():
-                    refused = merge_in_order(target.table, rows, INGESTION_DATE, target.upsert, evolve=target.evolve)
+                    receipts = {day: self._receipt(day) for day in passing}
+                    refused = merge_in_order(
+                        target.table, rows, INGESTION_DATE, target.upsert, evolve=target.evolve, receipts=receipts
+                    )
                     rejected |= dict.fromkeys(refused, _CONFLICT)
         return rejected

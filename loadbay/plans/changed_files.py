@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.errors import LoadError
 from loadbay.folders import staged
 from loadbay.operators.files import fingerprint
-from loadbay.plans.ledger import COMPLETED, FAILED, PROCESSING, Ledger, next_stamp
+from loadbay.plans.ledger import COMPLETED, FAILED, PROCESSING, Ledger, current_states, next_stamp
 from loadbay.plans.load import Load
 from loadbay.sources.registry import parse_files
 
 
+def _entries(files: DataFrame, status: str, load_id: int, error: str | None = None) -> DataFrame:
+    return files.withColumns(
+        {"status": F.lit(status), "load_id": F.lit(load_id).cast("bigint"), "error": F.lit(error).cast("string")}
+    )
+
+
 def load_changed_files(load: Load, files: DataFrame, ledger: Ledger) -> int:
     """Load those of `files`, rows of `path` and `content`, that the ledger finds due. Returns their number.
 
@@ -23,21 +29,17 @@ def load_changed_files(load: Load, files: DataFrame, ledger: Ledger) -> int:
         due_files, open_load_id = due.select(F.count("*"), F.max("open_load_id")).first()
         if not due_files:
             return 0
-        load_id = open_load_id or next_stamp()
+        if open_load_id and load.is_merged(open_load_id):
+            merged = ledger.entries().where(F.col("load_id") == open_load_id)
+            ledger.record_all(_entries(current_states(merged), COMPLETED, open_load_id))
+            return load_changed_files(load, files, ledger)
 
-        def record(status: str, error: str | None = None) -> None:
-            outcome: dict[str, Column] = {
-                "status": F.lit(status),
-                "load_id": F.lit(load_id).cast("bigint"),
-                "error": F.lit(error).cast("string"),
-            }
-            ledger.record_all(due.withColumns(outcome))
-
-        record(PROCESSING)
+        load_id = open_load_id or next_stamp()
+        ledger.record_all(_entries(due, PROCESSING, load_id))
         try:
             load.ingest(parse_files(files.join(due, "path", "left_semi"), load.spec.source), load_id)
         except LoadError as error:
-            record(FAILED, str(error))
+            ledger.record_all(_entries(due, FAILED, load_id, str(error)))
             raise
-        record(COMPLETED)
+        ledger.record_all(_entries(due, COMPLETED, load_id))
     return due_files

@@ -15,7 +15,7 @@ from loadbay.folders import materialize
 from loadbay.functions.columns import column
 from loadbay.plans.spec import LOAD_ID, Target
 from loadbay.tables import Table, writes
-from loadbay.tables.table import NULL_PARTITION
+from loadbay.tables.catalog import NULL_PARTITION
 
 INGESTION_DATE = "ingestion_date"
 

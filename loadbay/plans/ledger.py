@@ -48,6 +48,11 @@ class Entry(NamedTuple):
     error: str | None = None
 
 
+def current_states(entries: DataFrame) -> DataFrame:
+    """The last entry of each path."""
+    return latest_per_key(entries, ["path"], _ENTRY_ORDER)
+
+
 def plan_inputs(inputs: DataFrame, entries: DataFrame) -> DataFrame:
     """Add to `inputs`, which have `path` and `hash`, whether each is `due` and the `reason`.
 
@@ -56,7 +61,7 @@ def plan_inputs(inputs: DataFrame, entries: DataFrame) -> DataFrame:
     """
     load_id = F.col("load_id") if "load_id" in entries.columns else F.lit(None).cast("bigint")
     slim = entries.select("path", "hash", "status", *_ENTRY_ORDER, load_id.alias("load_id"))
-    states = latest_per_key(slim, ["path"], _ENTRY_ORDER).select("path", F.struct("hash", "status", "load_id").alias("_state"))
+    states = current_states(slim).select("path", F.struct("hash", "status", "load_id").alias("_state"))
     state = F.col("_state")
     reason = (
         F.when(state.isNull(), "new")
@@ -111,7 +116,7 @@ class Ledger:
 
     def record_all(self, entries: DataFrame) -> None:
         """Append rows with the fields of `Entry`, one per path. They become visible together or not at all."""
-        with self.table.write_lock:
+        with self.table.writing():
             if self._last_stamp is None and not self.is_blank():
                 latest = F.timestamp_diff("MICROSECOND", _epoch(), F.max("recorded_at"))
                 self._last_stamp = self.entries().select(latest).first()[0]

@@ -18,11 +18,12 @@ from loadbay.operators.schemas import require_schema
 from loadbay.operators.steps import apply_steps, is_repeatable
 from loadbay.plans.landing import land
 from loadbay.plans.ledger import next_stamp
-from loadbay.plans.spec import LOAD_ID, LoadSpec, Target
+from loadbay.plans.spec import LOAD_ID, LoadSpec, Target, table_name
 from loadbay.sources import Secrets, read_source
 from loadbay.sources.rejects import readable_rows, refuse_read_errors, set_aside_read_errors
 from loadbay.streaming.batches import checkpoint_for, process_batches
 from loadbay.tables import Table, Warehouse, writes
+from loadbay.tables.merging import merge_receipts
 
 logger = logging.getLogger(__name__)
 
@@ -56,8 +57,9 @@ class Load:
     def run(self, load_id: int | None = None, ingestion_date: date | None = None) -> None:
         """Load the source, or raise the `LoadError` of the stage that failed.
 
-        Give a retry the same `load_id`, and it replaces what the earlier attempt appended. The default is
-        a new id, and today's date in UTC. A stream is loaded batch by batch, each as a load of its own.
+        Give a retry the same `load_id`: it then replaces what the earlier attempt appended, and doesn't
+        repeat a merge that took effect. The default is a new id, and today's date in UTC.
+        A stream is loaded batch by batch, each as a load of its own.
         """
         rows = self.read()
         if not rows.isStreaming:
@@ -75,9 +77,20 @@ class Load:
 
     def ingest(self, rows: DataFrame, load_id: int, ingestion_date: date | None = None) -> None:
         """Land and publish rows that are already read. If they are rejected, they still stay in the raw table."""
-        self.publish(self.land(rows, load_id, ingestion_date), load_id)
+        if not self.is_merged(load_id):
+            self.publish(self.land(rows, load_id, ingestion_date), load_id)
         logger.info("load %s is published in %s", load_id, self.processed.table.name)
 
+    def receipt(self, load_id: int) -> str:
+        """What the processed table remembers a merge of this spec by."""
+        return f"{load_id}@{self.spec.digest()[:8]}"
+
+    def is_merged(self, load_id: int) -> bool:
+        """Whether an earlier attempt has already merged this load into the processed table."""
+        name = table_name(self.spec.processed)
+        merges = name and self.spec.processed.get("merge_keys")
+        return bool(merges) and self.receipt(load_id) in merge_receipts(self.warehouse.table(name))
+
     def read(self) -> DataFrame:
         """The source's rows. With `changed_column`, only those beyond its greatest value in the processed table."""
         rows = read_source(self.warehouse.spark, self.spec.source, self._secrets)
@@ -123,7 +136,7 @@ class Load:
                 rows = self.transform_once(landed, cleanup)
                 require_rules(rows, self.spec.validations)
             with reported_as(WriteError, "the processed table can't be written"):
-                self.processed.write(rows, load_id)
+                self.processed.write(rows, load_id, receipts=[self.receipt(load_id)])
 
     def published(self) -> DataFrame:
         """The processed table. While it is absent: no rows, with the columns that the load would give it."""

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Sequence
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
+from time import sleep
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -91,7 +91,7 @@ class SpecRunner:
         with ThreadPoolExecutor(self.workers) as pool:
             while pending:
                 if attempts_made := pending[0].attempts:
-                    time.sleep(self.first_wait * 2 ** (attempts_made - 1))
+                    sleep(self.first_wait * 2 ** (attempts_made - 1))
                 self._attempt_all(pending, pool)
                 pending = [run for run in pending if self._will_retry(run)]
         if any(run.error for run in runs):
@@ -134,10 +134,11 @@ class SpecRunner:
         """Carry a load on from where its last attempt failed; rows that were landed aren't landed again."""
         if run.load is None:
             spec = LoadSpec.from_yaml(run.body)
-            run.load = Load(self.warehouse, spec.reading_from(self.source_folder) if self.source_folder else spec, self.secrets)
+            spec = spec.reading_from(self.source_folder) if self.source_folder else spec
+            run.load = Load(self.warehouse, spec, self.secrets)
         if run.load.spec.is_stream:
             run.load.run()
-            return
-        if run.landed is None:
-            run.landed = run.load.land(run.load.read(), run.load_id)
-        run.load.publish(run.landed, run.load_id)
+        elif not run.load.is_merged(run.load_id):
+            if run.landed is None:
+                run.landed = run.load.land(run.load.read(), run.load_id)
+            run.load.publish(run.landed, run.load_id)

@@ -56,7 +56,7 @@ def add_counts(table: Table, increments: DataFrame, load_id: int, keys: Sequence
     """
     counters = [name for name in increments.columns if name not in keys]
     rows = increments.withColumns({_LAST_LOAD: F.lit(load_id).cast("bigint"), "_is_new": F.lit(True)})
-    with table.write_lock:
+    with table.writing():
         if table.exists():
             stored = table.read().withColumn("_is_new", F.lit(False))
             counted = stored.where(F.col(_LAST_LOAD) == load_id)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.folders import literal_pattern
 from loadbay.frames import small_frame
 from loadbay.functions.columns import columns
-from loadbay.tables.table import Partition, Table
+from loadbay.tables.catalog import Partition
+from loadbay.tables.table import Table
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
@@ -33,18 +36,18 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> list[Pa
     Each is dealt into as many tasks as it needs files, so a large partition is rewritten in parallel.
     Rows don't change, and every partition keeps its old files until its new ones are complete.
     """
-    with table.write_lock:
+    with table.writing():
         sizes = file_counts(table).select(table.partition_of_row(), "files", "bytes").collect()
         needed = ((tuple(partition), files, math.ceil(size / target_file_bytes)) for partition, files, size in sizes)
         plan = {partition: wanted for partition, files, wanted in needed if wanted < files}
         if plan:
             rows = table.read_partitions(plan)
-            wanted_files = small_frame(table.spark, plan.items(), "_partition array<string>, _files int")
-            share = F.pmod(F.col("_position"), F.col("_files"))
+            tasks = zip(plan, plan.values(), accumulate(plan.values(), initial=0))
+            tasks = small_frame(table.spark, tasks, "_partition array<string>, _tasks int, _first_task int")
             dealt = (
-                rows.withColumn("_position", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-                .join(wanted_files, table.partition_of_row() == F.col("_partition"))
-                .repartition(sum(plan.values()), "_partition", share)
+                rows.withColumn("_lot", F.hash("_metadata.file_name", "_metadata.row_index"))
+                .join(tasks, table.partition_of_row() == F.col("_partition"))
+                .repartitionById(sum(plan.values()), F.col("_first_task") + F.pmod("_lot", "_tasks"))
             )
             table.replace(dealt.select(*columns(rows.columns)), plan.__contains__, constant=table.partition_columns)
     return list(plan)
@@ -55,7 +58,7 @@ def unused_files(table: Table) -> DataFrame:
 
     A write in progress shows here too, so only remove files whose `modified_at` is safely in the past.
     """
-    listing = table.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table.data_folder())
+    listing = table.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_pattern(table.data_folder()))
     written = listing.select(
         F.col("_metadata.file_path").alias("_uri"),
         "path",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -22,7 +22,11 @@ from loadbay.operators.merge import (
     keys_per_batch,
 )
 from loadbay.operators.schemas import conform
-from loadbay.tables.table import Partition, Table
+from loadbay.tables.catalog import Partition
+from loadbay.tables.table import Table
+
+_RECEIPTS = "loadbay.mergeReceipts"
+_EARLIER_RECEIPTS_KEPT = 100
 
 
 class _MatchSummary(NamedTuple):
@@ -47,25 +51,40 @@ def _summarize(matches: DataFrame, table: Table) -> _MatchSummary:
 
 def _partitions_of(rows: DataFrame, table: Table) -> set[Partition]:
     if not table.partition_columns:
-        return {()}
+        return set() if rows.isEmpty() else {()}
     return {tuple(partition) for (partition,) in rows.select(table.partition_of_row()).distinct().collect()}
 
 
-def _rewrite(table: Table, partitions: Collection[Partition], rows: DataFrame) -> None:
-    table.replace(rows, where=lambda partition: partition in partitions)
+def merge_receipts(table: Table) -> list[str]:
+    """The receipts of the table's most recent merges."""
+    return table.properties().get(_RECEIPTS, "").split()
+
+
+def _with_receipts(table: Table, receipts: Sequence[str]) -> dict[str, str]:
+    return {_RECEIPTS: " ".join([*merge_receipts(table)[-_EARLIER_RECEIPTS_KEPT:], *receipts])} if receipts else {}
 
 
-def merge(table: Table, batch: DataFrame, upsert: Upsert, *, evolve: bool = False) -> None:
+def _rewrite(table: Table, partitions: Collection[Partition], rows: DataFrame, receipts: Sequence[str] = ()) -> None:
+    if partitions:
+        table.replace(rows, lambda partition: partition in partitions, properties=_with_receipts(table, receipts))
+    else:
+        table.add_missing_columns(rows.schema)
+
+
+def merge(table: Table, batch: DataFrame, upsert: Upsert, *, evolve: bool = False, receipts: Sequence[str] = ()) -> None:
     """Upsert `batch` into the table, creating it if it is absent. The batch is read more than once.
 
     The batch must have every column of the table. Its other columns are ignored, or added to the table
     with `evolve`. A first pass over the key columns alone finds the matches; on a conflict it raises
     `MergeConflictError` and nothing changes.
+
+    Merging a batch twice inserts its null keys twice. `receipts` are therefore stored along with the rows,
+    so that a caller who was stopped can tell from `merge_receipts` whether its merge took effect.
     """
     upsert.require_columns(batch)
-    with table.write_lock:
+    with table.writing():
         if not table.exists():
-            table.replace(upsert.into_nothing(batch))
+            table.replace(upsert.into_nothing(batch), properties=_with_receipts(table, receipts))
             return
         stored = table.read()
         schema = stored.drop(upsert.action_column).schema if upsert.action_column else stored.schema
@@ -76,21 +95,30 @@ def merge(table: Table, batch: DataFrame, upsert: Upsert, *, evolve: bool = Fals
 
         with cached(upsert.matches(widened(stored), batch, [table.partition_of_row().alias("_partition")])) as matches:
             summary = _summarize(matches, table)
-            touched = summary.partitions | _partitions_of(batch, table)
+            touched = set(table.partitions()) if upsert.action_column else summary.partitions
+            if touched != {()}:
+                touched |= _partitions_of(batch, table)
             per_key = upsert.per_key(matches) if table.partition_columns else matches
             merged = upsert.apply(widened(table.read_partitions(touched)), batch, per_key, summary.most_replaced)
-            _rewrite(table, touched, merged)
+            _rewrite(table, touched, merged, receipts)
 
 
 def merge_in_order(
-    table: Table, batches: DataFrame, batch_column: str, upsert: Upsert, *, evolve: bool = False
+    table: Table,
+    batches: DataFrame,
+    batch_column: str,
+    upsert: Upsert,
+    *,
+    evolve: bool = False,
+    receipts: Mapping[Any, str] | None = None,
 ) -> set[Any]:
     """Merge many batches with the result of merging them one by one, and return those refused for a conflict.
 
     The batches are folded into one first, so the table is rewritten once however many there are.
+    `receipts` has one for each batch; see `merge`.
     """
     upsert.require_columns(batches)
-    with table.write_lock, cached(keys_per_batch(batches, upsert.keys, batch_column)) as batch_keys:
+    with table.writing(), cached(keys_per_batch(batches, upsert.keys, batch_column)) as batch_keys:
         most_repeats = batch_keys.agg(F.max(BATCH_ROWS)).first()[0] or 0
         refused = conflicting_batches(table.read_if_exists(), batch_keys, upsert.keys) if most_repeats > 1 else set()
         folded = fold_batches(
@@ -100,8 +128,9 @@ def merge_in_order(
             batch_column,
             most_repeats,
         )
+        earned = [receipt for batch, receipt in (receipts or {}).items() if batch not in refused]
         with staged(folded) as batch:
-            merge(table, batch, upsert, evolve=evolve)
+            merge(table, batch, upsert, evolve=evolve, receipts=earned)
     return refused
 
 
@@ -111,7 +140,7 @@ def undo_load(table: Table, history: History, load: Any, flag_column: str | None
     Each row that came with `load` returns to its key's version before it, or is removed if there is
     none. Rows of later loads stay. `flag_column`, a column of the table, is set on the returned rows.
     """
-    with table.write_lock:
+    with table.writing():
         stored = table.read()
         is_undone = column(history.load_column).eqNullSafe(F.lit(load))
         restored = history.before(load, wanted=stored.where(is_undone))

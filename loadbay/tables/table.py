@@ -2,47 +2,35 @@
 
 No write touches a stored file. A job that fails or is stopped while it writes therefore leaves the
 table as it was, a table can be rewritten from its own rows in one pass, and running queries keep their
-files. An unpartitioned table switches in one step, a partitioned one partition by partition.
+files. An unpartitioned table switches in one step. A partitioned one takes several, so the switch is
+first noted in a table property, and if it is cut off the next writer finishes it.
 """
 
 from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadbay.errors import WriteError
-from loadbay.folders import OwnFolder
+from loadbay.folders import OwnFolder, partition_paths
 from loadbay.frames import small_frame
 from loadbay.functions.columns import columns, quote_name, quote_text
+from loadbay.tables.catalog import CatalogEntry, Partition, parse_partition
 
-# The values of a table's partition columns, as text.
-Partition = tuple[str | None, ...]
+PartitionFilter = Callable[[Partition], bool]
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_CATALOG_THREADS = 8
+_ADOPTED = "loadbay.adopted"
+_UNFINISHED_SWITCH = "loadbay.unfinishedSwitch"
 
-
-@dataclass(frozen=True)
-class _Locks:
-    writer: threading.RLock = field(default_factory=threading.RLock)
-    catalog: threading.RLock = field(default_factory=threading.RLock)
-
-
-_locks_by_table: dict[str, _Locks] = {}
-
-
-def _parse_partition(path: str) -> Partition:
-    values = (segment.partition("=")[2] for segment in path.split("/"))
-    return tuple(None if value == NULL_PARTITION else unquote(value) for value in values)
+# For each table, the lock held for a whole write and the one held only while the catalog switches.
+_locks: dict[str, tuple[threading.RLock, threading.RLock]] = {}
 
 
 class Table:
@@ -60,181 +48,187 @@ class Table:
         load_column: str | None = None,
         database_location: str | None = None,
     ) -> None:
-        database, _, self._short_name = name.rpartition(".")
-        self._database = database or spark.catalog.currentDatabase()
+        database, _, short_name = name.rpartition(".")
         self.spark = spark
-        self.name = f"{self._database}.{self._short_name}"
+        self.name = name
         self.load_column = load_column
-        self._sql_name = f"{quote_name(self._database)}.{quote_name(self._short_name)}"
+        self._entry = CatalogEntry(spark, database or spark.catalog.currentDatabase(), short_name)
+        self._folder_name = f"{short_name.lower()}.data"
         self._database_location = database_location
         self._declared_layout = tuple(dict.fromkeys([*partition_by, load_column] if load_column else partition_by))
         self._stored_layout: tuple[str, ...] | None = None
-        self._locks = _locks_by_table.setdefault(self.name.lower(), _Locks())
+        self._write_lock, self._switch_lock = _locks.setdefault(name.lower(), (threading.RLock(), threading.RLock()))
+        self._is_writing = False
         self._own_folders: dict[Partition, OwnFolder] = {}
         self._superseded: list[list[OwnFolder]] = []
 
-    @property
-    def write_lock(self) -> threading.RLock:
-        """Held from reading the table to replacing it, so that the threads of one application lose no update."""
-        return self._locks.writer
-
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self._sql_name)
+        return self._entry.exists()
 
     def read(self) -> DataFrame:
-        with self._locks.catalog:
-            return self.spark.table(self._sql_name)
+        with self._switch_lock:
+            return self.spark.table(self._entry.sql_name)
 
     def read_if_exists(self) -> DataFrame | None:
         return self.read() if self.exists() else None
 
     def read_as(self, schema: str) -> DataFrame:
         """The columns named in `schema`; no rows while the table is absent."""
-        empty = small_frame(self.spark, [], schema)
-        return self.read().select(*columns(empty.columns)) if self.exists() else empty
+        if not self.exists():
+            return small_frame(self.spark, [], schema)
+        return self.read().select(*columns(StructType.fromDDL(schema).names))
+
+    def properties(self) -> Mapping[str, str]:
+        return self._entry.details().get("table_properties", {}) if self.exists() else {}
 
     @property
     def partition_columns(self) -> tuple[str, ...]:
         """Those of the stored table, or else those it will be created with."""
-        if not self.exists():
-            return self._declared_layout
-        if self._stored_layout is None:
-            details = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self._sql_name} AS JSON").first()[0])
+        if self._stored_layout is None and self.exists():
+            details = self._entry.details()
             if details.get("provider", "").lower() != "parquet" or "bucket_columns" in details:
                 raise WriteError(f"{self.name} isn't a plain Parquet table")
             self._stored_layout = tuple(details.get("partition_columns", ()))
-        return self._stored_layout
+        return self._declared_layout if self._stored_layout is None else self._stored_layout
 
     def partitions(self) -> list[Partition]:
-        return [_parse_partition(path) for (path,) in self.spark.sql(f"SHOW PARTITIONS {self._sql_name}").collect()]
-
-    def _partition_sql(self) -> str:
-        values = (f"nullif(CAST({quote_name(name)} AS STRING), '')" for name in self.partition_columns)
-        return f"CAST(array({', '.join(values)}) AS ARRAY<STRING>)"
+        """The stored partitions. An unpartitioned table is the single partition `()`."""
+        return self._entry.partitions() if self.partition_columns else [()]
 
     def partition_of_row(self) -> Column:
         """The partition that a row belongs to, as an array. Null and empty text share one."""
         return F.expr(self._partition_sql())
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
-        """The rows of `partitions`; no other folder is read. An unpartitioned table is the partition `()`."""
+        """The rows of `partitions`; no other folder is read."""
         wanted = [f"array({', '.join(map(quote_text, partition))})" for partition in partitions]
         return self.read().where(f"{self._partition_sql()} IN ({', '.join(wanted)})" if wanted else "false")
 
+    def data_folder(self) -> str:
+        """The folder under which every write to this table makes its own."""
+        return f"{self._entry.ensure_database(self._database_location)}/{self._folder_name}"
+
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """Spans reading the table and replacing it, so that the threads of one application lose no update."""
+        with self._write_lock:
+            is_nested, self._is_writing = self._is_writing, True
+            try:
+                if not is_nested and (unfinished := self.properties().get(_UNFINISHED_SWITCH)):
+                    folder, dropped = json.loads(unfinished)
+                    self._switch(self._paths_in(folder), set(map(tuple, dropped)), set(self.partitions()))
+                    self._entry.unset_property(_UNFINISHED_SWITCH)
+                yield
+            finally:
+                self._is_writing = is_nested
+
     def adopt(self, path: str) -> None:
-        """Start an absent table as the unpartitioned Parquet data at `path`, without copying it."""
-        with self.write_lock:
+        """Start an absent table as the unpartitioned Parquet data at `path`, which is never copied or changed."""
+        with self.writing():
             if not self.exists():
-                self._create_database()
-                self._create(self.spark.read.parquet(path).schema, (), path)
+                self._entry.ensure_database(self._database_location)
+                self._entry.create(self.spark.read.parquet(path).schema, (), path, {_ADOPTED: "true"})
 
-    def data_folder(self) -> str:
-        """The folder under which every write to this table makes its own."""
-        self._create_database()
-        return f"{self.spark.catalog.getDatabase(self._database).locationUri}/{self._short_name.lower()}.data"
+    def add_missing_columns(self, schema: StructType) -> None:
+        """Give the table the columns of `schema` that it lacks. Stored rows are null in them."""
+        with self.writing():
+            self._entry.add_missing_columns(schema)
 
     def replace(
-        self, rows: DataFrame, where: Callable[[Partition], bool] | None = None, constant: Collection[str] = ()
+        self,
+        rows: DataFrame,
+        where: PartitionFilter = lambda partition: True,
+        constant: Collection[str] = (),
+        properties: Mapping[str, str] | None = None,
     ) -> None:
         """Store `rows` in place of the partitions they fall in and those chosen by `where`, by default all.
 
         The table is created if it is absent, and gains any column it lacks. Rows are first rebalanced by
         partition, which avoids small files and splits large partitions over many tasks; `constant` names
-        partition columns that hold a single value and need no such shuffle.
+        partition columns that need no such shuffle. `properties` are set if and only if the rows are stored.
         """
-        with self.write_lock:
-            layout = self.partition_columns
+        with self.writing():
             folder = OwnFolder.new(self.spark, f"{datetime.now(UTC):%Y%m%dT%H%M%S}", self.data_folder())
             try:
-                self._rebalanced(rows, constant).write.partitionBy(*layout).parquet(folder.path)
+                self._rebalanced(rows, constant).write.partitionBy(*self.partition_columns).parquet(folder.path)
             except Exception:
                 folder.remove()
                 raise
-            written = {(): folder}
-            if layout:
-                written = {_parse_partition(path): folder.child(path) for path in folder.partition_paths(len(layout))}
-            with self._locks.catalog:
-                gone = self._publish(rows.schema, layout, folder, written, where)
-            self._superseded.append([self._own_folders.pop(key) for key in {*gone, *written} & self._own_folders.keys()])
-            self._own_folders.update(written)
+            written = self._paths_in(folder.path)
+            dropped = self._publish(rows.schema, folder.path, written, where, dict(properties or {}))
+            replaced = (dropped | written.keys()) & self._own_folders.keys()
+            self._superseded.append([self._own_folders.pop(partition) for partition in replaced])
+            self._own_folders |= {partition: OwnFolder(self.spark, path) for partition, path in written.items()}
 
     def insert(self, rows: DataFrame, constant: Collection[str] = ()) -> None:
         """Add files with `rows` beside the stored ones. Unlike `replace`, this can't safely be repeated."""
-        with self.write_lock:
+        with self.writing():
             if not self.exists():
                 self.replace(rows, constant=constant)
-                return
-            self._add_missing_columns(rows.schema)
-            self._rebalanced(rows.select(*columns(self.read().columns)), constant).write.insertInto(self._sql_name)
-            self.spark.catalog.refreshTable(self._sql_name)
+            elif _ADOPTED in self.properties() and f"/{self._folder_name}/" not in self._entry.details()["location"]:
+                self.replace(self.read().unionByName(rows, allowMissingColumns=True))
+            else:
+                self._entry.add_missing_columns(rows.schema)
+                in_stored_order = rows.select(*columns(self.read().columns))
+                self._rebalanced(in_stored_order, constant).write.insertInto(self._entry.sql_name)
+                self.spark.catalog.refreshTable(self._entry.sql_name)
 
     def remove_superseded(self, keep_writes: int = 1) -> None:
         """Remove the folders that this object wrote and has since replaced.
 
         Those replaced by the last `keep_writes` writes stay, for queries that are still reading them.
         """
-        while len(self._superseded) > keep_writes:
-            for folder in self._superseded.pop(0):
-                folder.remove()
+        with self._write_lock:
+            while len(self._superseded) > keep_writes:
+                for folder in self._superseded.pop(0):
+                    folder.remove()
+
+    def _partition_sql(self) -> str:
+        values = (f"nullif(CAST({quote_name(name)} AS STRING), '')" for name in self.partition_columns)
+        return f"CAST(array({', '.join(values)}) AS ARRAY<STRING>)"
 
     def _rebalanced(self, rows: DataFrame, constant: Collection[str]) -> DataFrame:
         varying = [name for name in self.partition_columns if name not in constant]
         return rows.hint("rebalance", *columns(varying)) if varying else rows
 
+    def _paths_in(self, folder: str) -> dict[Partition, str]:
+        if not self.partition_columns:
+            return {(): folder}
+        paths = partition_paths(self.spark, folder, len(self.partition_columns))
+        return {parse_partition(path): f"{folder}/{path}" for path in paths}
+
     def _publish(
         self,
         schema: StructType,
-        layout: Sequence[str],
-        folder: OwnFolder,
-        written: Mapping[Partition, OwnFolder],
-        where: Callable[[Partition], bool] | None,
+        folder: str,
+        written: Mapping[Partition, str],
+        where: PartitionFilter,
+        properties: dict[str, str],
     ) -> set[Partition]:
-        """Point the catalog at the written folders, and return the partitions that were dropped."""
-        stored: set[Partition] = set()
-        if not self.exists():
-            self._create(schema, layout, folder.path)
-        else:
-            self._add_missing_columns(schema)
-            if layout:
-                stored = set(self.partitions())
+        """Make the written folder part of the table, and return the partitions that were dropped."""
+        layout, exists = self.partition_columns, self.exists()
+        stored = set(self.partitions()) if exists else set()
+        dropped = {partition for partition in stored - written.keys() if where(partition)}
+        moves, adds = len(stored & written.keys()), bool(written.keys() - stored)
+        if moves + adds + bool(dropped) + bool(properties if exists else layout) > 1:
+            properties[_UNFINISHED_SWITCH] = json.dumps([folder, list(dropped)])
+        with self._switch_lock:
+            if exists:
+                self._entry.add_missing_columns(schema)
+                if properties:
+                    self._entry.set_properties(properties)
             else:
-                self._alter(f"SET LOCATION {quote_text(folder.path)}")
-        if not layout:
-            return set()
-
-        def clause(partition: Partition) -> str:
-            values = (f"{quote_name(name)} = {quote_text(value)}" for name, value in zip(layout, partition))
-            return f"PARTITION ({', '.join(values)})"
-
-        def located(partitions: Iterable[Partition], keyword: str) -> list[str]:
-            return [f"{clause(partition)} {keyword} {quote_text(written[partition].path)}" for partition in partitions]
-
-        gone = set(filter(where, stored - written.keys()))
-        if gone:
-            self._alter("DROP " + ", ".join(map(clause, gone)))
-        with ThreadPoolExecutor(_CATALOG_THREADS) as pool:
-            list(pool.map(self._alter, located(written.keys() & stored, "SET LOCATION")))
-        if new := located(written.keys() - stored, "LOCATION"):
-            self._alter("ADD " + " ".join(new))
-        return gone
-
-    def _alter(self, change: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self._sql_name} {change}")
-
-    def _create_database(self) -> None:
-        if not self.spark.catalog.databaseExists(self._database):
-            location = f" LOCATION {quote_text(self._database_location)}" if self._database_location else ""
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(self._database)}{location}")
-
-    def _create(self, schema: StructType, layout: Sequence[str], path: str) -> None:
-        partitioning = f"PARTITIONED BY ({', '.join(map(quote_name, layout))})" if layout else ""
-        self.spark.sql(
-            f"CREATE TABLE {self._sql_name} ({schema.toNullable().toDDL()}) "
-            f"USING parquet {partitioning} LOCATION {quote_text(path)}"
-        )
-        self._stored_layout = tuple(layout)
-
-    def _add_missing_columns(self, schema: StructType) -> None:
-        stored = {name.lower() for name in self.read().columns}
-        if missing := [column for column in schema.toNullable() if column.name.lower() not in stored]:
-            self._alter(f"ADD COLUMNS ({StructType(missing).toDDL()})")
+                self._entry.create(schema, layout, folder, properties)
+                self._stored_layout = layout
+            self._switch(written, dropped, stored)
+        if _UNFINISHED_SWITCH in properties:
+            self._entry.unset_property(_UNFINISHED_SWITCH)
+        return dropped
+
+    def _switch(self, written: Mapping[Partition, str], dropped: set[Partition], stored: set[Partition]) -> None:
+        with self._switch_lock:
+            if layout := self.partition_columns:
+                self._entry.point_partitions_at(layout, written, stored)
+                self._entry.drop_partitions(layout, dropped & stored)
+            elif stored:
+                self._entry.point_at(written[()])

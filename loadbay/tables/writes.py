@@ -26,7 +26,7 @@ def _fitted(table: Table, rows: DataFrame, evolve: bool) -> DataFrame:
 
 def create(table: Table, rows: DataFrame, *, ignore_existing: bool = False, constant: Collection[str] = ()) -> bool:
     """Store `rows` as a new table and return True. If it exists, raise `TableExistsError` or return False."""
-    with table.write_lock:
+    with table.writing():
         if not table.exists():
             table.replace(rows, constant=constant)
             return True
@@ -37,7 +37,7 @@ def create(table: Table, rows: DataFrame, *, ignore_existing: bool = False, cons
 
 def overwrite(table: Table, rows: DataFrame, *, evolve: bool = False, constant: Collection[str] = ()) -> None:
     """Replace all rows of the table, including those in partitions that `rows` doesn't touch."""
-    with table.write_lock:
+    with table.writing():
         table.replace(_fitted(table, rows, evolve), constant=constant)
 
 
@@ -67,7 +67,7 @@ def append_loads(
     A table that `keeps_loads_apart` drops whatever it held for those loads, so a retry never doubles
     rows. Any other table simply gains the rows, each time.
     """
-    with table.write_lock:
+    with table.writing():
         if not keeps_loads_apart(table):
             table.insert(_fitted(table, rows, evolve), constant)
             return

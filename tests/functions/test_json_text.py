@@ -1,0 +1,88 @@
+import json
+
+from hypothesis import given
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from loadbay.functions.json_text import member_type, object_entries, parse_object, scalar_or_its_text
+from tests.helpers import assert_rows
+
+TYPE_NAMES = {str: "string", int: "integer", float: "number", bool: "boolean", dict: "object", list: "array"}
+
+
+def assert_parsed(frame, expression, cases):
+    assert_rows(frame("text string", *zip(cases)).select("text", expression), cases.items())
+
+
+def test_only_one_complete_object_is_read(frame):
+    # Broken on purpose, each in its own way.
+    broken = [
+        None,
+        "",
+        "null",
+        "7",
+        '"text"',
+        '[{"a":1}]',
+        '{"a":1',
+        '{"a":"1',
+        '{"a":1}}',
+        '{"a":1} x',
+        '{"a":1}{"a":2}',
+        '{"a":1},{"end":"."}]}',
+        '{"a":1}]}',
+        '{"a":1},"b":2',
+        "{'a':1}",
+        '{"a":NaN}',
+        '{"a":01}',
+        '{"a":1,}',
+        '{"b":[1,,2],"a":1}',
+        '{"b":"line\nbreak","a":1}',
+    ]
+    assert_parsed(frame, parse_object(F.col("text"), "a int"), {' {"a":1}\n': (1,), "{}": (None,), **dict.fromkeys(broken)})
+    assert_parsed(frame, F.size(object_entries(F.col("text"))) >= 0, {"{}": True, **dict.fromkeys(broken)})
+
+
+def test_a_value_of_another_type_is_null_and_spoils_nothing(frame):
+    cases = {
+        '{"s":"5","n":5,"x":5,"b":true}': ("5", 5, 5.0, True),
+        '{"s":5,"n":"5","x":"5","b":"true"}': (None, None, None, None),
+        '{"s":"","n":5.0,"x":1e2,"b":1}': ("", None, 100.0, None),
+        '{"S":"x","n":2147483648,"x":[1],"b":null}': (None, None, None, None),
+        r'{"s":"=\"é\\","n":1,"n":2}': ('="é\\', 2, None, None),
+    }
+    assert_parsed(frame, parse_object(F.col("text"), "s string, n int, x double, b boolean"), cases)
+
+
+def test_nested_values(frame):
+    cases = {
+        '{"o":{"k":1},"l":[{"k":"two"},3,null,{"k":4}],"m":{"a":1,"a":2}}': ((1,), [(None,), None, None, (4,)], {"a": 2}),
+        r'{"o":"{\"k\":1}","l":"[]","m":[]}': (None, None, None),
+        '{"o":{},"l":[]}': ((None,), [], None),
+    }
+    assert_parsed(frame, parse_object(F.col("text"), "o struct<k:int>, l array<struct<k:int>>, m map<string,int>"), cases)
+
+
+def test_string_fields_may_take_the_text_of_scalars(frame):
+    cases = {'{"s":10115}': ("10115",), '{"s":true}': ("true",), '{"s":"x"}': ("x",), '{"s":[1]}': (None,)}
+    assert_parsed(frame, parse_object(F.col("text"), "s string", scalar_or_its_text), cases)
+
+
+def test_long_texts_are_read_whole(frame):
+    value = 'a"\\' * 200_000
+    text = json.dumps({"s": value})
+    assert_parsed(frame, parse_object(F.col("text"), "s string"), {text: (value,), text[:-5]: None})
+
+
+json_values = st.recursive(
+    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text(),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(), inner, max_size=3),
+    max_leaves=5,
+)
+
+
+@given(st.lists(st.dictionaries(st.text(), json_values, max_size=4), min_size=20, max_size=30))
+def test_entries_and_types_agree_with_python(frame, documents):
+    texts = frame("text string", *((json.dumps(document),) for document in documents))
+    found = texts.select(F.inline(object_entries(F.col("text")))).select("key", member_type(F.col("value")))
+    expected = [(key, TYPE_NAMES.get(type(value), "null")) for document in documents for key, value in document.items()]
+    assert_rows(found, expected)
