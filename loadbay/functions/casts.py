@@ -69,6 +69,11 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < float("inf")
 
 
+def utc_clock_time(unit: str, since_1970: Column) -> Column:
+    """A count of `unit`, such as 'SECOND', as a timestamp without time zone. The session's zone plays no part."""
+    return F.timestamp_add(unit, since_1970, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+
+
 def convert(value: Column, source: DataType, target: DataType | str, pattern: str | None = None) -> Column:
     """`value`, which has type `source`, as `target`; null where it doesn't convert."""
     return parse_text(value, target, pattern) if isinstance(source, StringType) else value.try_cast(target)

@@ -50,8 +50,8 @@ def none_null(names: Iterable[str]) -> Column:
 
 def labels_where(conditions: Iterable[tuple[str, Column]]) -> Column:
     """The labels whose condition is true, in the order given."""
-    labels = F.array(*(F.when(condition, label) for label, condition in conditions))
-    return F.array_compact(labels.cast("array<string>"))
+    nothing = F.array().cast("array<string>")
+    return F.concat(nothing, *(F.when(condition, F.lit([label])).otherwise(nothing) for label, condition in conditions))
 
 
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:

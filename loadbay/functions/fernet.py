@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loadbay.functions.casts import utc_clock_time
+
 _VERSION = b"\x80"
 _HEADER_BYTES = 9
 _BLOCK_BYTES = 16
@@ -62,5 +64,4 @@ def decrypt(token: Column, key: Column) -> Column:
 def sealed_at(token: Column) -> Column:
     """The UTC time recorded in the bytes of a token, as a timestamp without time zone."""
     seconds = _unsigned(F.substring(token, 2, 8))
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.when(seconds <= _LAST_SECOND_OF_YEAR_9999, F.timestamp_add("SECOND", seconds, epoch))
+    return F.when(seconds <= _LAST_SECOND_OF_YEAR_9999, utc_clock_time("SECOND", seconds))

@@ -1,160 +1,122 @@
-"""Exact reading of JSON text.
+"""Exact reading of JSON text, by way of Spark's variant type.
 
-On its own `from_json` overlooks text after the first value, reads `5` and `"5"` alike into a string
-column, and may lose a whole list to one element of the wrong type. Here every JSON string first gets
-a mark behind its opening quote, and each level is then parsed into *members*: text whose first
-character tells its JSON type. A member of the wrong type becomes null and spoils nothing else.
-When an object names a key twice, the last value counts.
+`from_json` overlooks text after the first value, reads `5` and `"5"` alike into a string column, and
+may lose a whole list to one element of the wrong type. A variant keeps the JSON type of every value,
+so here one of the wrong type becomes null and spoils nothing else.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    MapType,
-    NumericType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql import types as T
 
 from loadbay.functions.columns import with_value
 
-ScalarReader = Callable[[Column, DataType], Column]
+# Reads a variant as a value of a type that isn't a struct, array or map.
+ScalarReader = Callable[[Column, T.DataType], Column]
 
-_MARK = "="
-_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "broken",
-}
+_LAST_VALUE_COUNTS = "spark.sql.variant.allowDuplicateKeys"
 
+# A key that no input can hold, not even on purpose.
+_END_KEY = f"end_{uuid.uuid4().hex[:12]}"
 
-def _members_schema(names: Iterable[str]) -> StructType:
-    return StructType([StructField(_MARK + name, StringType()) for name in names])
+# The JSON types other than number, by the first letters of the name that Spark gives them.
+_JSON_TYPES = {"STR": "string", "BIG": "integer", "BOO": "boolean", "OBJ": "object", "ARR": "array", "VOI": "null"}
 
 
-def _whole_object(text: Column, shape: DataType) -> Column:
-    """`text` parsed into `shape`, or null unless it is exactly one complete object.
+def _parse_whole(text: Column, shape: T.DataType) -> Column:
+    """`text` as `shape`, or null unless it is exactly one complete JSON value of that shape.
 
-    The text is parsed as the first item of a list whose second item has the key `end`. No key of the
-    text can pass for it, as they all carry the mark, so finding it second proves that the text was whole.
+    When an object names a key twice, the last value counts. Spark takes that choice only as a setting of
+    the session, so it is made there; it affects no JSON that Spark would read without it.
     """
-    marked = F.regexp_replace(text, _STRING_TOKEN, f'"{_MARK}$1')
-    wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":"."}]}'))
-    schema = StructType().add("items", ArrayType(shape)).add("broken", StringType())
-
-    def first_item(parsed: Column) -> Column:
-        whole = parsed["broken"].isNull() & F.get(parsed["items"], 1)["end"].isNotNull()
-        return F.when(whole, parsed["items"][0])
-
-    return with_value(F.from_json(wrapped, schema, _STANDARD_JSON), first_item)
-
-
-def member_type(member: Column) -> Column:
-    """The JSON type of a member: string, integer, number, boolean, object, array or null."""
-    return (
-        F.when(member.isNull(), "null")
-        .when(member.startswith(_MARK), "string")
-        .when(member.startswith("{"), "object")
-        .when(member.startswith("["), "array")
-        .when(member.isin("true", "false"), "boolean")
-        .when(member.rlike(r"\A-?[0-9]++\z"), "integer")
-        .otherwise("number")
-    )
-
-
-def member_string(member: Column) -> Column:
-    """The decoded text of a member that is a JSON string, else null."""
-    return F.when(member.startswith(_MARK), F.substr(member, F.lit(2)))
-
-
-def member_values(member: Column) -> Column:
-    """The members inside a member that is a JSON object, in written order, else null."""
-    return F.when(member.startswith("{"), F.map_values(F.from_json(member, "map<string,string>")))
-
-
-def exact_scalar(member: Column, target: DataType) -> Column:
-    """Read numbers and truth values only from their own JSON types, and all else from strings."""
-    if isinstance(target, BooleanType):
-        return F.when(member.isin("true", "false"), member == "true")
-    if isinstance(target, NumericType):
-        return F.when(member.rlike(r"\A-?[0-9]"), member.try_cast(target))
-    return member_string(member).try_cast(target)
-
-
-def scalar_or_its_text(member: Column, target: DataType) -> Column:
+    SparkSession.active().conf.set(_LAST_VALUE_COUNTS, "true")
+    # The parser stops after one value. If it gets to the end mark, nothing stood between that and the text's value.
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":0}}]')))
+    type_name = T.StructType().add("_", shape).toDDL().removeprefix("_ ")
+
+    def first_of(pair: Column) -> Column:
+        reached_end = F.try_variant_get(pair, f"$[1].{_END_KEY}", "variant").isNotNull()
+        return F.when(reached_end, F.try_variant_get(pair, "$[0]", type_name))
+
+    return with_value(marked, first_of)
+
+
+def exact_scalar(value: Column, target: T.DataType) -> Column:
+    """Read integers, other numbers and truth values only from their own JSON types, and all else from strings."""
+    found = F.schema_of_variant(value)
+    match target:
+        case T.BooleanType():
+            fits = found == "BOOLEAN"
+        case T.IntegralType():
+            fits = found == "BIGINT"
+        case T.NumericType():
+            fits = ~found.isin("STRING", "BOOLEAN")
+        case _:
+            fits = found == "STRING"
+    return F.when(fits, value.try_cast(target))
+
+
+def scalar_or_its_text(value: Column, target: T.DataType) -> Column:
     """Like `exact_scalar`, but a string field also takes the text of a number or truth value."""
-    value = exact_scalar(member, target)
-    if isinstance(target, StringType):
-        return F.coalesce(value, F.when(~member.rlike(r"\A[\[{]"), member))
-    return value
-
-
-def _read_struct(members: Column, schema: StructType, read_scalar: ScalarReader) -> Column:
-    def typed(found: Column) -> Column:
-        fields = [
-            _read_member(found[_MARK + field.name], field.dataType, read_scalar).alias(field.name) for field in schema
-        ]
-        return F.when(found.isNotNull(), F.struct(*fields))
-
-    return with_value(members, typed)
-
-
-def _read_member(member: Column, target: DataType, read_scalar: ScalarReader) -> Column:
-    if isinstance(target, StructType):
-        members = F.from_json(member, _members_schema(target.names))
-        return F.when(member.startswith("{"), _read_struct(members, target, read_scalar))
-    if isinstance(target, ArrayType):
-        items = F.when(member.startswith("["), F.from_json(member, ArrayType(StringType())))
-        return F.transform(items, lambda item: _read_member(item, target.elementType, read_scalar))
-    if isinstance(target, MapType):
-        members = F.when(member.startswith("{"), F.from_json(member, "map<string,string>"))
-        return F.transform_values(
-            F.map_from_entries(_last_entries(members)),
-            lambda _, value: _read_member(value, target.valueType, read_scalar),
-        )
-    return read_scalar(member, target)
-
-
-def _last_entries(members: Column) -> Column:
-    """The (key, value) entries of a parsed map, unmarked, keeping the last of each key."""
-
-    def without_repeats(found: Column) -> Column:
-        keys, entries = F.map_keys(found), F.map_entries(found)
-        last = F.filter(entries, lambda entry, at: F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - at)
-        return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last)
-
-    return F.transform(
-        with_value(members, without_repeats),
-        lambda entry: F.struct(member_string(entry["key"]).alias("key"), entry["value"].alias("value")),
-    )
-
-
-def parse_object(text: Column, schema: StructType | str, read_scalar: ScalarReader = exact_scalar) -> Column:
+    if isinstance(target, T.StringType):
+        return F.when(~F.schema_of_variant(value).endswith(">"), value.try_cast(target))
+    return exact_scalar(value, target)
+
+
+def _outline(target: T.DataType) -> T.DataType:
+    """`target` with a variant in the place of every scalar."""
+    match target:
+        case T.StructType():
+            return T.StructType([T.StructField(field.name, _outline(field.dataType)) for field in target])
+        case T.ArrayType():
+            return T.ArrayType(_outline(target.elementType))
+        case T.MapType():
+            return T.MapType(T.StringType(), _outline(target.valueType))
+    return T.VariantType()
+
+
+def _filled_in(outlined: Column, target: T.DataType, read_scalar: ScalarReader) -> Column:
+    match target:
+        case T.StructType():
+            fields = {field.name: _filled_in(outlined[field.name], field.dataType, read_scalar) for field in target}
+            return F.when(outlined.isNotNull(), F.struct(*(value.alias(name) for name, value in fields.items())))
+        case T.ArrayType():
+            return F.transform(outlined, lambda item: _filled_in(item, target.elementType, read_scalar))
+        case T.MapType():
+            return F.transform_values(outlined, lambda _, value: _filled_in(value, target.valueType, read_scalar))
+        case T.VariantType():
+            return outlined
+    return read_scalar(outlined, target)
+
+
+def parse_object(text: Column, schema: T.StructType | str, read_scalar: ScalarReader = exact_scalar) -> Column:
     """`text` as a struct of `schema`, or null unless it is one complete JSON object.
 
     Keys are case-sensitive. A field is null when it is missing, JSON null or of another type.
     """
     if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    members = _whole_object(text, _members_schema(schema.names).add("end", StringType()))
-    return _read_struct(members, schema, read_scalar)
+        schema = T.StructType.fromDDL(schema)
+    return with_value(_parse_whole(text, _outline(schema)), lambda found: _filled_in(found, schema, read_scalar))
+
 
+def object_entries(text: Column) -> Column:
+    """Every top-level (key, value) of `text`, with variants for values, or null unless it is one complete object."""
+    return F.map_entries(_parse_whole(text, T.MapType(T.StringType(), T.VariantType())))
 
-def object_members(text: Column, names: Iterable[str]) -> Column:
-    """A struct of the named members, not yet typed, or null unless `text` is one complete JSON object."""
-    schema = StructType([StructField(name, StringType()) for name in names])
-    return parse_object(text, schema, lambda member, _: member)
 
+def entry_type(text: Column, entry: Column) -> Column:
+    """The type of one of the `object_entries` of `text`: string, integer, number, boolean, object, array or null.
 
-def object_entries(text: Column) -> Column:
-    """Every top-level (key, value) of `text` with the value as a member, or null unless it is one complete object."""
-    return _last_entries(_whole_object(text, MapType(StringType(), StringType())))
+    A variant holds an integer beyond 64 bits as it does any other number, so those are looked up in the text.
+    """
+    spark_type = F.substring(F.schema_of_variant(entry["value"]), 1, 3)
+    named = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))[spark_type]
+    as_written = F.map_entries(F.from_json(text, "map<string,string>"))
+    spelling = F.try_element_at(F.filter(as_written, lambda other: other["key"] == entry["key"]), F.lit(-1))["value"]
+    is_long_integer = (F.abs(entry["value"].try_cast("double")) >= 2.0**63) & spelling.rlike(r"\A-?[0-9]++\z")
+    return F.coalesce(named, F.when(is_long_integer, "integer").otherwise("number"))

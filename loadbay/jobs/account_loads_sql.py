@@ -1,13 +1,4 @@
-"""What the jobs in `account_loads` return, in DuckDB's SQL, when the copy starts as `account_mirror`."""
-
-ACCOUNTS_WITH_TIDY_EMAILS = "SELECT * REPLACE (nullif(lower(trim(email, ' ')), '') AS email) FROM crm_accounts"
-
-MIRROR_WITH_CHANGES = """
-WITH pulled AS (
-    SELECT crm_accounts.* FROM crm_accounts, (SELECT max(updated_at) AS mark FROM account_mirror)
-    WHERE mark IS NULL OR updated_at > mark)
-SELECT * FROM pulled UNION ALL SELECT * FROM account_mirror ANTI JOIN pulled USING (account_id)
-"""
+"""What the comparison in `account_loads` returns, in DuckDB's SQL."""
 
 _COMPARED = ["account_no", "holder", "email", "segment", "credit_limit", "active", "opened_on", "updated_at"]
 _DIFFERING = ", ".join(f"if(s.{name} IS DISTINCT FROM t.{name}, '{name}', NULL)" for name in _COMPARED)

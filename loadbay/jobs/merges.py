@@ -17,9 +17,8 @@ from loadbay.operators.merge import Upsert
 from loadbay.operators.merge_reports import partition_moves, preview_merges, repeated_keys
 from loadbay.plans.backlog import batch_dates
 from loadbay.plans.spec import Target
-from loadbay.streaming.sinks import merge_newest
 from loadbay.tables import Warehouse
-from loadbay.tables.merging import merge
+from loadbay.tables.merging import merge, merge_newest
 
 CONCURRENT_WRITERS = 3
 

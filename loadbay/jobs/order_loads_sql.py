@@ -16,10 +16,6 @@ FROM lines
 WHERE ingestion_date NOT IN (SELECT ingestion_date FROM lines WHERE transaction_id IS NULL OR amount < 0)
 """
 
-LINES_LANDED_ONCE = f"""
-WITH {LINES} SELECT line_id, ingestion_date, transaction_id, amount, 1::BIGINT AS raw_copies FROM lines
-"""
-
 RECOVERED_LINES = f"""
 WITH {LINES},
 mended AS (

@@ -8,42 +8,49 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
 from loadbay.frames import cached
 from loadbay.functions import casts
-from loadbay.functions.columns import any_of, none_null, with_value
-from loadbay.functions.json_text import member_string, object_members
+from loadbay.functions.columns import any_of, none_null
+from loadbay.functions.json_text import exact_scalar, parse_object
 from loadbay.jobs import retail
 from loadbay.operators.steps import apply_steps
 from loadbay.plans.spec import LOAD_ID
 from loadbay.streaming.batches import checkpoint_for, process_batches
-from loadbay.streaming.sinks import add_counts, append_unseen, merge_newest
+from loadbay.streaming.sinks import add_counts, append_unseen
 from loadbay.tables import Table, Warehouse, writes
+from loadbay.tables.merging import merge_newest
 
 _COUNT_FIELDS = ["store_code", "sku", "on_hand", "counted_at"]
 
 
-def _stock_count(members: Column) -> Column:
+def _count_time(text: Column) -> Column:
+    return casts.parse_text(text, TimestampNTZType(), casts.DAY_AND_TIME)
+
+
+def _stock_count(fields: Column) -> Column:
     values = {
-        "store_code": member_string(members["store_code"]),
-        "sku": member_string(members["sku"]),
-        "on_hand": casts.parse_text(members["on_hand"], "bigint"),
-        "counted_at": casts.parse_text(member_string(members["counted_at"]), "timestamp_ntz", casts.DAY_AND_TIME),
+        "store_code": exact_scalar(fields["store_code"], StringType()),
+        "sku": exact_scalar(fields["sku"], StringType()),
+        "on_hand": exact_scalar(fields["on_hand"], LongType()),
+        "counted_at": _count_time(exact_scalar(fields["counted_at"], StringType())),
     }
-    reason = (
-        F.when(F.nullif(F.col("payload"), F.lit("")).isNull(), "no_payload")
-        .when(members.isNull(), "not_object")
-        .when(any_of(members[name].isNull() for name in values), "missing_field")
-        .when(any_of(value.isNull() for value in values.values()), "bad_type")
-        .when(values["on_hand"] < 0, "negative")
-    )
+    is_incomplete = any_of(fields[name].isNull() | F.is_variant_null(fields[name]) for name in values)
+    reason = F.when(fields.isNull(), "not_object").when(is_incomplete, "missing_field")
     return F.struct(*(value.alias(name) for name, value in values.items()), reason.alias("reason"))
 
 
 def parse_stock_counts(messages: DataFrame) -> DataFrame:
     """Add the fields of each message's payload, and the `reason` why it is unusable, which is null for a good one."""
-    count = with_value(object_members(F.col("payload"), _COUNT_FIELDS), _stock_count)
-    return messages.select("*", F.inline(F.array(count)))
+    fields = parse_object(F.col("payload"), ", ".join(f"{name} variant" for name in _COUNT_FIELDS))
+    reason = (
+        F.when(F.coalesce("payload", F.lit("")) == "", "no_payload")
+        .when(F.col("reason").isNotNull(), F.col("reason"))
+        .when(~none_null(_COUNT_FIELDS), "bad_type")
+        .when(F.col("on_hand") < 0, "negative")
+    )
+    return messages.select("*", F.inline(F.transform(F.array(fields), _stock_count))).withColumn("reason", reason)
 
 
 def _with_day(messages: DataFrame) -> DataFrame:
@@ -68,12 +75,12 @@ def land_messages(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
 def upsert_stock(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     """Keep the most recent count of each store and article. A count that arrives late never replaces a newer one."""
     stock = warehouse.table("curated.stock")
+    counts = parse_stock_counts(messages).where(F.col("reason").isNull()).select(*_COUNT_FIELDS, "message_id")
 
     def merge_counts(batch: DataFrame, _: int) -> None:
-        counts = parse_stock_counts(batch).where(F.col("reason").isNull()).select(*_COUNT_FIELDS, "message_id")
-        merge_newest(stock, counts, ["store_code", "sku"], ["counted_at", "message_id"])
+        merge_newest(stock, batch, ["store_code", "sku"], ["counted_at", "message_id"])
 
-    process_batches(messages, merge_counts, checkpoint_for(stock))
+    process_batches(counts, merge_counts, checkpoint_for(stock))
     return stock.read_as("store_code string, sku string, on_hand bigint, counted_at timestamp_ntz, message_id bigint")
 
 
@@ -83,12 +90,13 @@ def divert_bad_messages(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     dead_letters = _message_table(warehouse, "ops.dead_letters")
 
     def route(batch: DataFrame, load_id: int) -> None:
-        is_good = F.col("reason").isNull()
-        with cached(parse_stock_counts(batch)) as parsed:
-            _append_once(counts, parsed.where(is_good).select("message_id", "sent_at", *_COUNT_FIELDS), load_id)
-            _append_once(dead_letters, parsed.where(~is_good).select("message_id", "sent_at", "payload", "reason"), load_id)
+        with cached(batch):
+            good, bad = batch.where("reason IS NULL"), batch.where("reason IS NOT NULL")
+            _append_once(counts, good.select("message_id", "sent_at", *_COUNT_FIELDS), load_id)
+            _append_once(dead_letters, bad.select("message_id", "sent_at", "payload", "reason"), load_id)
 
-    process_batches(messages, route, checkpoint_for(counts))
+    judged = parse_stock_counts(messages).withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
+    process_batches(judged, route, checkpoint_for(counts))
     return dead_letters.read_as("message_id bigint, sent_at timestamp_ntz, payload string, reason string")
 
 
@@ -96,19 +104,21 @@ def monitor_messages(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     """Keep hourly counts of deliveries, of messages, and of messages without a time or counted over an hour ago."""
     seen = _message_table(warehouse, "ops.seen_messages")
     metrics = warehouse.table("ops.message_metrics")
-    sent_at = F.col("sent_at")
+    counted_at = _count_time(parse_object(F.col("payload"), "counted_at string")["counted_at"]).alias("counted_at")
     # Truncating with date_trunc would pass through the session's time zone.
-    hour_start = F.timestamp_add("HOUR", F.hour(sent_at), sent_at.cast("date").cast("timestamp_ntz")).alias("hour_start")
+    hour_start = "timestampadd(HOUR, hour(sent_at), CAST(CAST(sent_at AS date) AS timestamp_ntz)) AS hour_start"
 
     def count_batch(batch: DataFrame, load_id: int) -> None:
-        _append_once(seen, parse_stock_counts(batch).select("message_id", "sent_at", "counted_at"), load_id)
-        deliveries = batch.groupBy(hour_start).agg(F.count("*").alias("deliveries"))
-        first_deliveries = writes.read_loads(seen, [load_id]).groupBy(hour_start).agg(
-            F.count("*").alias("messages"),
-            F.count_if(F.col("counted_at").isNull()).alias("untimed"),
-            F.count_if(F.col("counted_at") < sent_at - F.expr("INTERVAL 1 HOUR")).alias("late"),
+        _append_once(seen, batch.select("message_id", "sent_at", counted_at), load_id)
+        deliveries = batch.selectExpr(hour_start, "1 AS deliveries")
+        first_deliveries = writes.read_loads(seen, [load_id]).selectExpr(
+            hour_start,
+            "1 AS messages",
+            "if(counted_at IS NULL, 1, 0) AS untimed",
+            "if(counted_at < sent_at - INTERVAL 1 HOUR, 1, 0) AS late",
         )
-        add_counts(metrics, deliveries.join(first_deliveries, "hour_start", "left").fillna(0), load_id, ["hour_start"])
+        increments = deliveries.unionByName(first_deliveries, allowMissingColumns=True).fillna(0)
+        add_counts(metrics, increments, load_id, ["hour_start"])
 
     process_batches(messages, count_batch, checkpoint_for(metrics))
     return metrics.read_as("hour_start timestamp_ntz, deliveries bigint, messages bigint, untimed bigint, late bigint")

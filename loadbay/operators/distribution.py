@@ -17,15 +17,14 @@ def distribute_by(rows: DataFrame, keys: Sequence[str], shares: int | None = Non
     return rows.repartition(shares, *columns(keys)) if shares else rows.repartition(*columns(keys))
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that would keep less than half the cores busy, ahead of costly work on each row.
+def is_small_scan(scan: DataFrame) -> bool:
+    """Whether a scan has too few splits to keep half the cores busy."""
+    return not scan.isStreaming and 2 * scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
 
-    A large input has more splits than that and is returned as it is, without a shuffle.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(cores)
+
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a small scan ahead of costly work on each row. A large one is returned as it is, without a shuffle."""
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if is_small_scan(scan) else scan
 
 
 def repeat_rows(rows: DataFrame, copies: Column, most_copies: int) -> DataFrame:
@@ -34,10 +33,12 @@ def repeat_rows(rows: DataFrame, copies: Column, most_copies: int) -> DataFrame:
     A row with very many copies is first cut into chunks that are dealt out over the cluster,
     so that no task has to produce them all.
     """
-    counted = rows.withColumn("_copies", copies).where(F.col("_copies") > 0)
+    if most_copies <= 1:
+        return rows.where(copies > 0)
+    counted = rows.withColumn("_copies", copies).where("_copies > 0")
     if most_copies > COPIES_PER_CHUNK:
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        remaining = F.sequence(F.col("_copies"), F.lit(1), F.lit(-COPIES_PER_CHUNK))
-        counted = counted.withColumn("_copies", F.explode(remaining)).repartition(tasks)
-    chunk = F.array_repeat(F.lit(True), F.least(F.col("_copies"), F.lit(COPIES_PER_CHUNK)).cast("int"))
-    return counted.withColumn("_copies", F.explode(chunk)).drop("_copies")
+        remaining = F.expr(f"explode(sequence(_copies, 1, -{COPIES_PER_CHUNK}))")
+        counted = counted.withColumn("_copies", remaining).repartition(tasks)
+    copy = F.expr(f"explode(array_repeat(true, int(least(_copies, {COPIES_PER_CHUNK}))))")
+    return counted.withColumn("_copies", copy).drop("_copies")

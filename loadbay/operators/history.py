@@ -18,10 +18,13 @@ def latest_per_key(
 ) -> DataFrame:
     """The last row of each key by `order_by`. Rows with a null in their key are all kept or all left out.
 
-    This is an aggregate, so a hot key shrinks to one row per task before anything is shuffled.
+    This is an aggregate, so a hot key shrinks to one row per task before anything is shuffled. A query that
+    needs only the keys reads no other column, and a join on them needs no further shuffle.
     """
-    last = F.max_by(F.struct(*columns(rows.columns)), F.struct(*columns(order_by)))
-    latest = rows.where(none_null(keys)).groupBy(*columns(keys)).agg(last.alias("_last")).select("_last.*")
+    values = rows.drop(*keys).columns
+    last = F.max_by(F.struct(*columns(values)), F.struct(*columns(order_by)))
+    latest = rows.where(none_null(keys)).groupBy(*columns(keys)).agg(last.alias("_last"))
+    latest = latest.select("*", "_last.*").select(*columns(rows.columns))
     return latest.unionByName(rows.where(~none_null(keys))) if keep_null_keys else latest
 
 

@@ -2,17 +2,18 @@
 
 Each matched stored row takes all the values of its batch row, so a key stored twice stays twice.
 Unmatched batch rows are inserted, repeated keys too. A null in the key never matches, and nothing is
-deleted. Several batch rows for one stored row are a conflict.
+deleted. Several batch rows for one stored row are a conflict, which refuses their batch.
 
-Stored rows and batch rows are never joined to each other. Both are joined to a list of the matched
-keys, one row each, so that a hot key can't multiply and a small batch doesn't shuffle the table.
+A key may be hot on both sides, so stored rows are never joined to a batch that may repeat keys. One
+aggregate over the key columns finds the *shared* keys, those held by more than one of the table and the
+batches, and both sides are joined to that list. This settles many batches at the cost of one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,20 +21,20 @@ from pyspark.sql import functions as F
 from loadbay.errors import SchemaDriftError
 from loadbay.functions.columns import column, columns, none_null
 from loadbay.operators.distribution import repeat_rows
-from loadbay.operators.joins import lookup
 
-BATCH_ROWS = "_batch_rows"
-REPLACED_ROWS = "_replaced_rows"
-_BATCH_VERSION = "_batch_version"
+# Batches are numbered from 1 in the order of merging, and the table itself counts as number 0.
+# A set of these numbers is kept as the bits of one integer, which limits how many are merged at once.
+BATCH_NO = "_batch_no"
+BATCHES_PER_PASS = 32
 
 
 @dataclass(frozen=True)
 class Upsert:
     """How a batch is merged.
 
-    With `newer_by`, a stored row is only replaced by a row that is greater in those columns, or if it
-    has a null in one of them. `action_column` receives 'kept', 'updated' or 'inserted' in every row, and so
-    makes each merge rewrite the whole table.
+    With `newer_by`, only a key's greatest row in those columns counts, and it replaces a stored row only
+    if that is smaller there or has a null. `action_column` receives 'kept', 'updated' or 'inserted' in
+    every row, and so makes each merge rewrite the whole table.
     """
 
     keys: Sequence[str]
@@ -46,95 +47,78 @@ class Upsert:
         if missing := [name for name in (*self.keys, *self.newer_by) if name.lower() not in present]:
             raise SchemaDriftError(f"the batch has no column {', '.join(missing)} to merge by")
 
-    def _version(self) -> Column:
-        return F.struct(*columns(self.newer_by)) if self.newer_by else F.lit(0)
+    def with_action(self, rows: DataFrame, action: Column | str) -> DataFrame:
+        return rows.withColumn(self.action_column, F.lit(action)) if self.action_column else rows
 
-    def _is_outdated(self) -> Column:
-        if not self.newer_by:
-            return F.lit(True)
-        return ~none_null(self.newer_by) | (self._version() < F.col(_BATCH_VERSION))
 
-    def _with_action(self, rows: DataFrame, action: Column) -> DataFrame:
-        return rows.withColumn(self.action_column, action) if self.action_column else rows
+class Verdict(NamedTuple):
+    """The numbers of the batches that can be merged, and the most rows that a shared key has in one place."""
 
-    def matches(self, stored: DataFrame, batch: DataFrame, by: Sequence[Column] = ()) -> DataFrame:
-        """One row per key on both sides, and per value of `by` in `stored`, with its batch and replaced rows."""
-        batch_keys = batch.groupBy(*columns(self.keys)).agg(
-            F.count("*").alias(BATCH_ROWS), F.max(self._version()).alias(_BATCH_VERSION)
-        )
-        return (
-            lookup(stored, batch_keys, self.keys, "inner")
-            .groupBy(*columns(self.keys), *by, BATCH_ROWS, _BATCH_VERSION)
-            .agg(F.count_if(self._is_outdated()).alias(REPLACED_ROWS))
-        )
+    accepted: list[int]
+    most_copies: int
 
-    def per_key(self, matches: DataFrame) -> DataFrame:
-        """Add up `matches` that were counted `by` further columns."""
-        return matches.groupBy(*columns(self.keys), _BATCH_VERSION).agg(F.sum(REPLACED_ROWS).alias(REPLACED_ROWS))
-
-    def apply(self, stored: DataFrame, batch: DataFrame, matches: DataFrame, most_replaced: int) -> DataFrame:
-        """The merged rows, given `matches` with one row per key, none of them a conflict."""
-        replaced = F.col(REPLACED_ROWS)
-        matches = matches.select(*columns(self.keys), REPLACED_ROWS, _BATCH_VERSION)
-        kept = lookup(stored, matches, self.keys).where(replaced.isNull() | ~self._is_outdated())
-        incoming = repeat_rows(lookup(batch, matches, self.keys), F.coalesce(replaced, F.lit(1)), most_replaced)
-        merged = self._with_action(kept, F.lit("kept")).unionByName(
-            self._with_action(incoming, F.when(replaced.isNull(), "inserted").otherwise("updated")),
-            allowMissingColumns=True,
-        )
-        return merged.drop(REPLACED_ROWS, _BATCH_VERSION)
 
-    def into_nothing(self, batch: DataFrame) -> DataFrame:
-        """The merged rows when nothing is stored yet."""
-        return self._with_action(batch, F.lit("inserted"))
+def shared_keys(stored: DataFrame, batches: DataFrame, keys: Sequence[str], batch_count: int) -> DataFrame:
+    """One row per shared key, with the bit set of its `_holders` and the `_counts` of its rows in each of them."""
+    sightings = stored.select(*columns(keys), F.lit(0).alias(BATCH_NO)).union(batches.select(*columns(keys), BATCH_NO))
+    counts = ", ".join(f"count_if({BATCH_NO} = {number})" for number in range(batch_count + 1))
+    return (
+        sightings.where(none_null(keys))
+        .groupBy(*columns(keys))
+        .agg(F.expr(f"bit_or(1L << {BATCH_NO}) AS _holders"), F.expr(f"array({counts}) AS _counts"))
+        .where("bit_count(_holders) > 1")
+    )
 
 
-def keys_per_batch(batches: DataFrame, keys: Sequence[str], batch_column: str) -> DataFrame:
-    """One row per key without nulls and `_batch` that holds it, with the number of its rows there."""
-    keyed = batches.where(none_null(keys))
-    return keyed.groupBy(*columns(keys), column(batch_column).alias("_batch")).agg(F.count("*").alias(BATCH_ROWS))
+def judge_batches(shared: DataFrame, batch_count: int) -> Verdict:
+    """Refuse each batch that repeats a key which is stored, or which came with an earlier accepted batch."""
+    numbers = range(1, batch_count + 1)
+    most_copies, *holders_of_repeats = shared.selectExpr(
+        "max(array_max(_counts))", *(f"bit_or(_holders) FILTER (WHERE _counts[{number}] > 1)" for number in numbers)
+    ).first()
+    merged = 1
+    for number, holders in zip(numbers, holders_of_repeats, strict=True):
+        if not merged & (holders or 0):
+            merged |= 1 << number
+    return Verdict([number for number in numbers if merged >> number & 1], most_copies or 0)
 
 
-def conflicting_batches(stored: DataFrame | None, batch_keys: DataFrame, keys: Sequence[str]) -> set[Any]:
-    """The batches that would be refused if all were merged one by one, given their `keys_per_batch`.
+def merged_rows(stored: DataFrame, batches: DataFrame, shared: DataFrame, verdict: Verdict, upsert: Upsert) -> DataFrame:
+    """`stored` after merging the accepted batches one by one.
 
-    A batch is refused if it repeats a key that was stored at the start or came with an earlier batch
-    that was not itself refused. Spark reduces the keys to one row per suspect batch, which names the
-    earlier batches it depends on, and only those rows are collected.
+    A shared key ends with the row of its last batch, as many times as its first holder had the key.
     """
-    repeated = batch_keys.where(F.col(BATCH_ROWS) > 1)
-    suspect_keys = repeated.select(*columns(keys)).distinct()
-    holders = lookup(batch_keys, suspect_keys, keys, "left_semi").select(*columns(keys), "_batch")
-    if stored is not None:
-        at_start = lookup(stored.select(*columns(keys)), suspect_keys, keys, "left_semi")
-        holders = holders.unionByName(at_start, allowMissingColumns=True)
-    sightings = holders.groupBy(*columns(keys)).agg(
-        F.collect_set("_batch").alias("_holders"), F.bool_or(F.col("_batch").isNull()).alias("_stored")
+    keys, holders = list(upsert.keys), ", ".join(map(str, [0, *verdict.accepted]))
+    outcomes = (
+        shared.withColumn("_held_by", F.expr(f"filter(array({holders}), number -> _counts[number] > 0)"))
+        .where("size(_held_by) > 1")
+        .select(
+            *columns(keys),
+            F.expr("array_max(_held_by) AS _last_batch"),
+            F.expr("_counts[array_min(_held_by)] AS _first_count"),
+            F.expr("_counts[0] > 0 AS _was_stored"),
+        )
     )
-    earlier = F.filter("_holders", lambda holder: holder < F.col("_batch"))
-    suspects = (
-        lookup(repeated, sightings, keys)
-        .select("_batch", "_stored", F.explode_outer(earlier).alias("_earlier"))
-        .groupBy("_batch")
-        .agg(F.bool_or("_stored"), F.collect_set("_earlier"))
+    kept = stored.join(outcomes, keys, "left_anti")
+    winners = (
+        batches.where(F.col(BATCH_NO).isin(verdict.accepted))
+        .join(outcomes, keys, "left")
+        .where(f"_last_batch IS NULL OR _last_batch = {BATCH_NO}")
     )
-    refused = set()
-    for batch, repeats_stored_key, earlier_batches in sorted(suspects.collect()):
-        if repeats_stored_key or not refused.issuperset(earlier_batches):
-            refused.add(batch)
-    return refused
-
-
-def fold_batches(
-    batches: DataFrame, batch_keys: DataFrame, keys: Sequence[str], batch_column: str, most_repeats: int
-) -> DataFrame:
-    """One batch whose merge has the same result as merging `batches`, free of conflicts, one by one.
-
-    Each key keeps the rows of its last batch. If an earlier batch inserted the key several times,
-    the last batch's single row would have updated each of those, so it is repeated as often.
-    """
-    copies = F.when(F.count("*") > 1, F.min_by(BATCH_ROWS, "_batch"))
-    outcome = batch_keys.groupBy(*columns(keys)).agg(F.max("_batch").alias("_last_batch"), copies.alias("_inserted"))
-    in_last_batch = F.col("_last_batch").isNull() | (F.col("_last_batch") == column(batch_column))
-    survivors = lookup(batches, outcome, keys).where(in_last_batch)
-    return repeat_rows(survivors, F.coalesce("_inserted", F.lit(1)), most_repeats).drop("_last_batch", "_inserted")
+    incoming = repeat_rows(winners, F.expr("coalesce(_first_count, 1)"), verdict.most_copies)
+    incoming = upsert.with_action(incoming, F.expr("if(_was_stored, 'updated', 'inserted')"))
+    kept = upsert.with_action(kept.select(*columns(stored.columns)), "kept")
+    return kept.union(incoming.select(*columns(kept.columns)))
+
+
+def merged_if_newer(stored: DataFrame, newest: DataFrame, upsert: Upsert) -> DataFrame:
+    """`stored` after merging `newest`, which has each key once, wherever that is newer by `upsert.newer_by`."""
+    keys, offered = list(upsert.keys), F.col("_offered")
+    offers = newest.select(*columns(keys), F.struct(*columns(stored.columns)).alias("_offered"))
+    is_older = F.struct(*columns(upsert.newer_by)) < F.struct(*(offered[name].alias(name) for name in upsert.newer_by))
+    gives_way = offered.isNotNull() & (~none_null(upsert.newer_by) | is_older)
+    row = F.when(gives_way, offered).otherwise(F.struct(*columns(stored.columns)))
+    paired = stored.join(offers, keys, "left").select(row.alias("_row"), gives_way.alias("_updated"))
+    old = upsert.with_action(paired.select("_row.*", "_updated"), F.expr("if(_updated, 'updated', 'kept')"))
+    new = newest.join(stored.select(*columns(keys)).distinct(), keys, "left_anti")
+    return old.drop("_updated").unionByName(upsert.with_action(new, "inserted"))

@@ -85,23 +85,14 @@ def successive_merge_counts(stored: DataFrame, batches: DataFrame, keys: Sequenc
 
 def partition_moves(stored: DataFrame, batch: DataFrame, keys: Sequence[str], partition_column: str) -> DataFrame:
     """Per partition, its rows and those that merging a batch without repeated keys moves out, moves in or inserts."""
-    stored_keys = stored.groupBy(*columns(keys), column(partition_column).alias("_from")).agg(
-        F.count("*").alias("_rows")
+    partition = column(partition_column)
+    origins = stored.groupBy(*columns(keys), partition.alias("_from")).agg(F.count("*").alias("_stored"))
+    destinations = batch.select(*columns(keys), partition.alias("_to"), F.lit(1).alias("_offered"))
+    pairs = origins.join(destinations, list(keys), "full").fillna({"_stored": 0, "_offered": 0})
+    changes = pairs.withColumn("_moved", F.expr("if(_from <=> _to, 0, _stored * _offered)")).selectExpr(
+        """stack(2, _from, _stored, _moved, 0L, 0L,
+                    _to, 0L, 0L, _moved, if(_stored = 0, 1L, 0L))
+           AS (_partition, rows_before, moved_out, moved_in, inserted_rows)"""
     )
-    batch_keys = batch.select(*columns(keys), column(partition_column).alias("_to"), F.lit(True).alias("_matched"))
-    moved = F.when(F.col("_matched") & ~F.col("_from").eqNullSafe(F.col("_to")), F.col("_rows"))
-
-    def change(partition: str, **counts: Column) -> Column:
-        measures = ("rows_before", "moved_out", "moved_in", "inserted_rows")
-        values = (F.coalesce(counts.get(name, F.lit(0)), F.lit(0)).cast("bigint").alias(name) for name in measures)
-        return F.struct(F.col(partition).alias("_partition"), *values)
-
-    updates = lookup(stored_keys, batch_keys, keys).select(
-        F.inline(F.array(change("_from", rows_before=F.col("_rows"), moved_out=moved), change("_to", moved_in=moved)))
-    )
-    inserts = lookup(batch_keys, stored.select(*columns(keys)).distinct(), keys, "left_anti").select(
-        F.inline(F.array(change("_to", inserted_rows=F.lit(1))))
-    )
-    changes = updates.unionByName(inserts)
     totals = (F.sum(name).alias(name) for name in changes.columns[1:])
     return changes.groupBy(F.col("_partition").alias(partition_column)).agg(*totals)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions import casts
 from loadbay.functions.columns import column, columns
-from loadbay.functions.json_text import member_type, object_entries
+from loadbay.functions.json_text import entry_type, object_entries
 from loadbay.operators.steps import CastTarget, cast_expression
 
 # 2**14 registers per sketch give a standard error of 0.8%.
@@ -86,5 +86,5 @@ def json_fields(rows: DataFrame, text: str) -> DataFrame:
     """One row per top-level field of each JSON object in the column `text`, with `field_name` and `json_type`."""
     entries = rows.select("*", F.explode(object_entries(column(text))).alias("_entry"))
     return entries.withColumns(
-        {"field_name": F.col("_entry.key"), "json_type": member_type(F.col("_entry.value"))}
+        {"field_name": F.col("_entry.key"), "json_type": entry_type(column(text), F.col("_entry"))}
     ).drop("_entry", text)

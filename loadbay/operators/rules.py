@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NullType
 
 from loadbay.errors import ValidationError, reported_as
+from loadbay.folders import materialize
 from loadbay.frames import union_all
 from loadbay.functions.columns import column, columns, labels_where, name_list
 from loadbay.operators.joins import lookup
@@ -55,6 +56,10 @@ def parse_rules(validations: Sequence[Validation]) -> list[Rule]:
     return rules
 
 
+def conditions_in(validations: Sequence[Validation]) -> list[str]:
+    return [str(entry["custom"]) for entry in validations if "custom" in entry]
+
+
 def _verdict_name(rule: Rule) -> str:
     return f"_rule_{rule.number}"
 
@@ -158,7 +163,8 @@ def rejected_batches(rows: DataFrame, validations: Sequence[Validation], batch_c
 def mark_broken_rules(rows: DataFrame, validations: Sequence[Validation], by: Sequence[str] = ()) -> DataFrame:
     """Add `reasons`: the kinds of the rules that each row breaks, in rule order.
 
-    Every row of a key that repeats within its batch breaks a unique rule; none is preferred.
+    Every row of a key that repeats within its batch breaks a unique rule; none is preferred. The repeated
+    keys are stored first, so Spark knows their size, and if they are few the rows aren't shuffled at all.
     """
     with reported_as(ValidationError, "a rule can't be resolved"):
         rules = parse_rules(validations)
@@ -167,6 +173,6 @@ def mark_broken_rules(rows: DataFrame, validations: Sequence[Validation], by: Se
             key = _batch_key(rule, by)
             repeated = _key_counts(rows, key).where(F.col("_copies") > 1)
             verdicts = repeated.select(*columns(key), F.lit(False).alias(_verdict_name(rule)))
-            judged = lookup(judged, verdicts, key, nulls_match=True)
+            judged = lookup(judged, materialize(verdicts), key, nulls_match=True)
     reasons = labels_where((rule.kind, ~F.col(_verdict_name(rule))) for rule in rules)
     return judged.select(*columns(rows.columns), reasons.alias("reasons"))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.errors import TransformError, reported_as
@@ -17,6 +18,16 @@ CastTarget = str | Mapping[str, Any]
 
 _CAST_SETTINGS = {"type", "pattern", "strict"}
 
+# SQL that depends on chance, the clock, the placing or order of rows, other tables, or code outside Spark.
+_UNREPEATABLE_WORDS = {
+    *("rand", "randn", "random", "randstr", "shuffle", "uniform", "uuid"),
+    *("curdate", "current_date", "current_time", "current_timestamp", "localtimestamp", "now", "unix_timestamp"),
+    *("input_file_name", "monotonically_increasing_id", "over", "spark_partition_id"),
+    *("from", "table"),
+    *("java_method", "reflect", "try_reflect"),
+}
+_QUALIFIED_CALL = r"\.[\s`]*\w+[\s`]*\("
+
 
 def rename_column(rows: DataFrame, name: str, new_name: str) -> DataFrame:
     """Rename a column in place. Its name matches in any case, and a missing column is ignored."""
@@ -69,6 +80,15 @@ def apply_steps(rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
     return rows
 
 
-def is_repeatable(steps: Sequence[Step]) -> bool:
-    """Whether `steps` surely give the same rows on every run. An expression may read the clock or another table."""
-    return not any("expr" in step for step in steps)
+def expressions_in(steps: Sequence[Step]) -> list[str]:
+    return [str(sql) for step in steps for sql in step.get("expr", {}).values()]
+
+
+def is_repeatable(spark: SparkSession, expressions: Sequence[str]) -> bool:
+    """Whether SQL `expressions` surely give the same values each time they are computed on the same rows."""
+    sql = " ".join(expressions).lower()
+    words = set(re.findall(r"\w+", sql))
+    if words & _UNREPEATABLE_WORDS or re.search(_QUALIFIED_CALL, sql):
+        return False
+    user_functions = spark.sql("SHOW USER FUNCTIONS").collect() if words else []
+    return words.isdisjoint(name.lower().rpartition(".")[2] for (name,) in user_functions)

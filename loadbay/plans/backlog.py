@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import ExitStack
 from datetime import date
 from itertools import batched
 
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from loadbay.errors import LoadError, SourceError, SpecError, WriteError, reported_as
 from loadbay.frames import small_frame
+from loadbay.operators.distribution import is_small_scan
 from loadbay.operators.rules import rejected_batches
 from loadbay.plans.landing import INGESTION_DATE, as_read, protect_partition_values
 from loadbay.plans.ledger import COMPLETED, FAILED, PROCESSING, Entry, Ledger
@@ -30,6 +30,10 @@ WriteListener = Callable[[str, Sequence[date]], None]
 
 _CONFLICT = "the merge is refused: several batch rows match one stored row"
 
+# Batches arrive one after another, so each task of a large source reads few dates and can land them as they are.
+# Even if the dates are mixed, a task then writes no more files than this.
+_MOST_DAYS_WITHOUT_SHUFFLE = 16
+
 logger = logging.getLogger(__name__)
 
 
@@ -38,13 +42,24 @@ def _load_id(day: date) -> int:
 
 
 def _load_id_of_row() -> Column:
-    return F.year(INGESTION_DATE) * 10_000 + F.month(INGESTION_DATE) * 100 + F.day(INGESTION_DATE)
+    return F.expr(f"year({INGESTION_DATE}) * 10000 + month({INGESTION_DATE}) * 100 + day({INGESTION_DATE})")
 
 
 def _on(days: Sequence[date]) -> Column:
     return F.col(INGESTION_DATE).isin(list(days))
 
 
+def _append_days(target: Target, rows: DataFrame, days: Sequence[date], *, shuffle: bool) -> None:
+    writes.append_loads(
+        target.table,
+        rows.where(_on(days)),
+        _load_id_of_row(),
+        [_load_id(day) for day in days],
+        evolve=target.evolve,
+        clustered_by=[] if shuffle else [INGESTION_DATE, target.table.load_column],
+    )
+
+
 def batch_dates(rows: DataFrame) -> list[date]:
     """The dates of the batches in `rows`, in order."""
     days = [day for (day,) in rows.select(INGESTION_DATE).distinct().collect()]
@@ -118,26 +133,22 @@ class Backlog:
     def _land(self, rows: DataFrame, days: Sequence[date]) -> DataFrame:
         raw = self._load.raw
         with reported_as(SourceError, "the batches can't be landed"):
-            batches = protect_partition_values(rows.where(_on(days)), raw.table)
-            writes.append_loads(raw.table, batches, _load_id_of_row(), list(map(_load_id, days)), evolve=raw.evolve)
+            shuffle = len(days) > _MOST_DAYS_WITHOUT_SHUFFLE or is_small_scan(rows)
+            _append_days(raw, protect_partition_values(rows, raw.table), days, shuffle=shuffle)
         self._on_write("raw", days)
         return as_read(writes.read_loads(raw.table, map(_load_id, days)), rows.columns)
 
     def _write_passing(self, landed: DataFrame, days: Sequence[date]) -> dict[date, str]:
         target = self._load.processed
-        with ExitStack() as cleanup:
-            rows = self._load.transform_once(landed, cleanup)
+        with self._load.transformed(landed) as rows:
             rejected = rejected_batches(rows, self._load.spec.validations, INGESTION_DATE)
             passing = [day for day in days if day not in rejected]
-            rows = rows.where(_on(passing))
             with reported_as(WriteError, "the processed table can't be written"):
                 if target.mode == "append":
-                    load_ids = list(map(_load_id, passing))
-                    writes.append_loads(target.table, rows, _load_id_of_row(), load_ids, evolve=target.evolve)
-                elif passing or not target.table.exists():
-                    receipts = {day: self._receipt(day) for day in passing}
-                    refused = merge_in_order(
-                        target.table, rows, INGESTION_DATE, target.upsert, evolve=target.evolve, receipts=receipts
-                    )
-                    rejected |= dict.fromkeys(refused, _CONFLICT)
-        return rejected
+                    _append_days(target, rows, passing, shuffle=False)
+                    return rejected
+                receipts = {day: self._receipt(day) for day in passing}
+                refused = merge_in_order(
+                    target.table, rows, INGESTION_DATE, passing, target.upsert, evolve=target.evolve, receipts=receipts
+                )
+        return rejected | dict.fromkeys(refused, _CONFLICT)

@@ -65,7 +65,7 @@ def land(rows: DataFrame, raw: Target, load_id: int, ingestion_date: date) -> Da
     stamps = {INGESTION_DATE: F.lit(ingestion_date)} | ({} if by_load else {LOAD_ID: F.lit(load_id).cast("bigint")})
     own_names = {name.lower() for name in source_columns}
     stamps = {name: value for name, value in stamps.items() if name not in own_names and _has_room_for(table, name)}
-    raw.write(protect_partition_values(rows, table).withColumns(stamps), load_id, constant=stamps)
+    raw.write(protect_partition_values(rows, table).withColumns(stamps), load_id, clustered_by=stamps)
 
     if mixes_with_stored:
         return rows

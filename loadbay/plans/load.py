@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import logging
-from contextlib import ExitStack
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from datetime import UTC, date, datetime
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.errors import LoadError, SchemaError, SourceError, TransformError, WriteError, reported_as
 from loadbay.folders import staged
 from loadbay.functions.columns import column, columns
-from loadbay.operators.rules import mark_broken_rules, require_rules
+from loadbay.operators.rules import conditions_in, mark_broken_rules, require_rules
 from loadbay.operators.schemas import require_schema
-from loadbay.operators.steps import apply_steps, is_repeatable
+from loadbay.operators.steps import apply_steps, expressions_in, is_repeatable
 from loadbay.plans.landing import land
 from loadbay.plans.ledger import next_stamp
 from loadbay.plans.spec import LOAD_ID, LoadSpec, Target, table_name
@@ -118,25 +120,20 @@ class Load:
         with reported_as(TransformError, "the transformations can't be applied"):
             return apply_steps(landed, self.spec.transformations)
 
-    def transform_once(self, landed: DataFrame, cleanup: ExitStack) -> DataFrame:
-        """`transform`, such that rules and writes, which each read the result, all see the same rows."""
-        rows = self.transform(landed)
+    def transformed(self, landed: DataFrame) -> AbstractContextManager[DataFrame]:
+        """`transform`, for a block in which the rules and the write each read the result and must see the same rows."""
         is_read_twice = self.spec.validations or self.spec.processed.get("merge_keys")
-        if is_repeatable(self.spec.transformations) or not is_read_twice:
-            return rows
-        with reported_as(TransformError, "the transformations failed"):
-            return cleanup.enter_context(staged(rows))
+        rows = self.transform(landed)
+        return _computed(rows, expressions_in(self.spec.transformations) if is_read_twice else [])
 
     def publish(self, landed: DataFrame, load_id: int) -> None:
         """Transform and check landed rows, and write them to the processed table if they pass."""
-        with ExitStack() as cleanup:
-            if self.spec.on_violation == "quarantine":
-                rows = self._without_quarantined(landed, load_id, cleanup)
-            else:
-                rows = self.transform_once(landed, cleanup)
-                require_rules(rows, self.spec.validations)
-            with reported_as(WriteError, "the processed table can't be written"):
-                self.processed.write(rows, load_id, receipts=[self.receipt(load_id)])
+        if self.spec.on_violation == "quarantine":
+            self._publish_good_rows(landed, load_id)
+            return
+        with self.transformed(landed) as rows:
+            require_rules(rows, self.spec.validations)
+            self._write_processed(rows, load_id)
 
     def published(self) -> DataFrame:
         """The processed table. While it is absent: no rows, with the columns that the load would give it."""
@@ -144,12 +141,35 @@ class Load:
             return self.processed.table.read()
         return self.transform(self.warehouse.spark.createDataFrame([], readable_rows(self.read()).schema))
 
-    def _without_quarantined(self, landed: DataFrame, load_id: int, cleanup: ExitStack) -> DataFrame:
+    def _publish_good_rows(self, landed: DataFrame, load_id: int) -> None:
         rows = self.transform(landed.withColumn("_original", F.struct(*columns(landed.columns))))
-        marked = mark_broken_rules(rows, self.spec.validations)
-        is_bad = F.size("reasons") > 0
-        with reported_as(TransformError, "the transformations failed"):
-            marked = cleanup.enter_context(staged(marked.withColumn("_original", F.when(is_bad, F.col("_original")))))
-        with reported_as(WriteError, "the quarantine table can't be written"):
-            writes.append(self.quarantine, marked.where(is_bad).withColumnRenamed("_original", "original"), load_id)
-        return marked.where(~is_bad).drop("_original", "reasons")
+        marked, is_bad = mark_broken_rules(rows, self.spec.validations), F.size("reasons") > 0
+        expressions = expressions_in(self.spec.transformations) + conditions_in(self.spec.validations)
+        with _computed(marked, expressions) as marked:
+            with reported_as(WriteError, "the quarantine table can't be written"):
+                writes.append(self.quarantine, marked.where(is_bad).withColumnRenamed("_original", "original"), load_id)
+            self._write_processed(marked.where(~is_bad).drop("_original", "reasons"), load_id)
+
+    def _write_processed(self, rows: DataFrame, load_id: int) -> None:
+        with reported_as(WriteError, "the processed table can't be written"):
+            self.processed.write(rows, load_id, self.raw.table.partition_columns, self.receipt(load_id))
+
+
+@contextmanager
+def _computed(rows: DataFrame, expressions: Sequence[str]) -> Iterator[DataFrame]:
+    """Transformed `rows` for a block; a stored copy if computing `expressions` again might give other values.
+
+    Steps are lazy, so one that fails on a value does so in the job of a later stage. When such a job
+    fails, the steps are therefore run on their own, to report the stage that is at fault.
+    """
+    with ExitStack() as cleanup:
+        if not is_repeatable(rows.sparkSession, expressions):
+            with reported_as(TransformError, "the transformations failed"):
+                rows = cleanup.enter_context(staged(rows))
+        try:
+            yield rows
+        except LoadError as error:
+            if not isinstance(error.__cause__, AnalysisException | None):
+                with reported_as(TransformError, "the transformations failed"):
+                    rows.write.format("noop").mode("append").save()
+            raise

@@ -109,16 +109,18 @@ class Target:
         table = warehouse.table(name, name_list(section.get("partition_by")), load_column)
         return cls(name, table, mode, upsert, bool(section.get("evolve_schema")))
 
-    def write(self, rows: DataFrame, load_id: int = 0, constant: Collection[str] = (), receipts: Sequence[str] = ()) -> bool:
+    def write(
+        self, rows: DataFrame, load_id: int = 0, clustered_by: Collection[str] = (), receipt: str | None = None
+    ) -> bool:
         """Write one load in the target's mode. Returns False if the mode is ignore and the table exists."""
         if self.mode == "overwrite":
-            writes.overwrite(self.table, rows, evolve=self.evolve, constant=constant)
+            writes.overwrite(self.table, rows, evolve=self.evolve, clustered_by=clustered_by)
         elif self.mode == "append":
-            writes.append(self.table, rows, load_id, evolve=self.evolve, constant=constant)
+            writes.append(self.table, rows, load_id, evolve=self.evolve, clustered_by=clustered_by)
         elif self.mode == "merge":
-            merge(self.table, rows, self.upsert, evolve=self.evolve, receipts=receipts)
+            merge(self.table, rows, self.upsert, evolve=self.evolve, receipt=receipt)
         else:
-            return writes.create(self.table, rows, ignore_existing=self.mode == "ignore", constant=constant)
+            return writes.create(self.table, rows, ignore_existing=self.mode == "ignore", clustered_by=clustered_by)
         return True
 
 

@@ -6,20 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, FractionalType, TimestampNTZType, TimestampType
 
-from loadbay.functions.casts import parse_text
-from loadbay.functions.columns import all_of, column, with_value
+from loadbay.functions.casts import parse_text, utc_clock_time
+from loadbay.functions.columns import all_of, column
 from loadbay.functions.csv_text import split_fields
-from loadbay.functions.json_text import (
-    ScalarReader,
-    member_string,
-    member_values,
-    parse_object,
-    scalar_or_its_text,
-)
+from loadbay.functions.json_text import ScalarReader, parse_object, scalar_or_its_text
 from loadbay.sources.csv_files import separator_of
 from loadbay.sources.rejects import ERROR, FILE, RECORD, earlier_error, origin
 from loadbay.sources.settings import Source, declared_schema, option, options, require
 
+# The keys under which extended JSON wraps an id or a number that is written as a string.
+_VALUE_WRAPPERS = ("$oid", "$numberInt", "$numberLong", "$numberDouble", "$numberDecimal")
+
 
 def parse_fixed_width(lines: DataFrame, source: Source) -> DataFrame:
     """Cut lines into the columns of `schema`, at the option `positions`: {column: [first, last]}.
@@ -90,23 +87,19 @@ def parse_json_lines(lines: DataFrame, source: Source, read_scalar: ScalarReader
     )
 
 
-def _extended_json_scalar(member: Column, target: DataType) -> Column:
-    def unwrapped(value: Column) -> Column:
-        is_wrapper = value.rlike(r'\A\{\s*".\$(?:oid|date|number(?:Int|Long|Double|Decimal))"')
-        return F.when(is_wrapper, F.get(member_values(value), 0))
-
-    def typed(text: Column) -> Column:
-        if not isinstance(target, DateType | TimestampType | TimestampNTZType):
-            return text.try_cast(target)
-        milliseconds = parse_text(text, "bigint", r"-?[0-9]{1,14}")
-        instant = F.coalesce(F.timestamp_millis(milliseconds), text.try_cast("timestamp"))
-        if isinstance(target, TimestampType):
-            return instant
-        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-        return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch).cast(target)
+def _extended_json_scalar(value: Column, target: DataType) -> Column:
+    def inside(type_name: str, *wrappers: str) -> Column:
+        return F.try_variant_get(value, "$" + "".join(f"['{wrapper}']" for wrapper in wrappers), type_name)
 
-    inner = with_value(unwrapped(member), lambda once: member_string(F.coalesce(unwrapped(once), once)))
-    return F.when(member.startswith("{"), with_value(inner, typed)).otherwise(scalar_or_its_text(member, target))
+    if isinstance(target, DateType | TimestampType | TimestampNTZType):
+        milliseconds = inside("bigint", "$date", "$numberLong")
+        counted = F.timestamp_micros(F.try_multiply(milliseconds, F.lit(1000)))
+        wrapped = F.coalesce(counted, inside("string", "$date").try_cast("timestamp"))
+        if not isinstance(target, TimestampType):
+            wrapped = utc_clock_time("MICROSECOND", F.unix_micros(wrapped)).cast(target)
+    else:
+        wrapped = F.coalesce(*(inside("string", wrapper) for wrapper in _VALUE_WRAPPERS)).try_cast(target)
+    return F.coalesce(scalar_or_its_text(value, target), wrapped)
 
 
 def parse_extended_json(lines: DataFrame, source: Source) -> DataFrame:

@@ -18,7 +18,7 @@ FILE = "_file"
 ERROR = "_error"
 RECORD = "_record"
 
-_LOGGED_FILES = 20
+_LOGGED_ERRORS = 20
 
 logger = logging.getLogger(__name__)
 
@@ -55,12 +55,10 @@ def refuse_read_errors(stored_rows: DataFrame) -> DataFrame:
 
 
 def set_aside_read_errors(stored_rows: DataFrame, rejects: Table, load_id: int) -> DataFrame:
-    """The readable rows of a reader. All else is appended to `rejects`, and the first few files are logged."""
+    """The readable rows of a reader. All else is appended to `rejects`, and the first few are logged."""
     if ERROR in stored_rows.columns:
-        errors = read_errors(stored_rows)
-        examples = errors.select("path", "error").take(_LOGGED_FILES)
-        if examples or rejects.exists():
-            writes.append(rejects, errors, load_id)
-        for path, error in sorted(set(examples)):
+        writes.append(rejects, read_errors(stored_rows), load_id)
+        examples = writes.read_loads(rejects, [load_id]).select("path", "error").orderBy("path").take(_LOGGED_ERRORS)
+        for path, error in dict.fromkeys(examples):
             logger.warning("%s: %s (all read errors are in %s)", path, error, rejects.name)
     return readable_rows(stored_rows)

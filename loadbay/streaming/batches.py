@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.errors import LoadError
 from loadbay.folders import shared_folder
@@ -14,6 +15,8 @@ from loadbay.tables import Table
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def checkpoint_for(table: Table) -> str:
     """The default checkpoint of the stream that fills `table`, in the cluster's shared folder."""
@@ -30,6 +33,19 @@ def _load_id(batch: DataFrame, batch_no: int) -> int:
     return (stream_id.int % 2**31) << 32 | batch_no
 
 
+@contextmanager
+def _listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
+    """Spark looks up each file of a micro-batch in a task of its own, which costs more than reading a small one."""
+    if spark.conf.get(_LISTING_TASKS, None):
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS)
+
+
 def process_batches(stream: DataFrame, handle: BatchHandler, checkpoint: str, interval: str | None = None) -> None:
     """Call `handle(batch, load_id)` for each micro-batch that `checkpoint` doesn't show as done.
 
@@ -47,12 +63,13 @@ def process_batches(stream: DataFrame, handle: BatchHandler, checkpoint: str, in
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", checkpoint)
-    query = writer.trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    except StreamingQueryException:
-        if failures:
-            raise failures[0] from None
-        raise
-    finally:
-        query.stop()
+    with _listing_in_few_tasks(stream.sparkSession):
+        query = writer.trigger(**trigger).start()
+        try:
+            query.awaitTermination()
+        except StreamingQueryException:
+            if failures:
+                raise failures[0] from None
+            raise
+        finally:
+            query.stop()

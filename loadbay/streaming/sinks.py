@@ -11,14 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.frames import cached
 from loadbay.functions.columns import column, columns
-from loadbay.operators.history import latest_per_key
-from loadbay.operators.merge import Upsert
 from loadbay.tables import Table, writes
-from loadbay.tables.merging import merge
 
-_LAST_LOAD = "last_load_id"
+_LAST_COUNTED_LOAD = "loadbay.lastCountedLoad"
 
 
 def append_unseen(table: Table, rows: DataFrame, load_id: int, id_column: str, day_column: str) -> None:
@@ -37,30 +33,14 @@ def append_unseen(table: Table, rows: DataFrame, load_id: int, id_column: str, d
     writes.append(table, unseen, load_id)
 
 
-def merge_newest(table: Table, rows: DataFrame, keys: Sequence[str], newer_by: Sequence[str]) -> None:
-    """Upsert each key's newest row, unless a newer one is stored. Rows with a null key are left out.
-
-    The table gains any of the columns `newer_by` that it lacks; rows stored before that always give way.
-    """
-    if table.exists():
-        rows = rows.select(*columns(dict.fromkeys([*table.read().columns, *newer_by])))
-    with cached(latest_per_key(rows, keys, newer_by)) as newest:
-        merge(table, newest, Upsert(keys, newer_by), evolve=True)
-    table.remove_superseded()
-
-
 def add_counts(table: Table, increments: DataFrame, load_id: int, keys: Sequence[str]) -> None:
-    """Add `increments`, one row per key, to an unpartitioned table of counters.
+    """Add `increments` to a table with one row of counters per key.
 
-    Each row remembers the last load it counted, and passes over that load when it is replayed.
+    The table remembers the last load it counted, and passes over that load when it is replayed.
     """
-    counters = [name for name in increments.columns if name not in keys]
-    rows = increments.withColumns({_LAST_LOAD: F.lit(load_id).cast("bigint"), "_is_new": F.lit(True)})
     with table.writing():
-        if table.exists():
-            stored = table.read().withColumn("_is_new", F.lit(False))
-            counted = stored.where(F.col(_LAST_LOAD) == load_id)
-            rows = stored.unionByName(rows.join(counted, list(keys), "left_anti"))
-        totals = (F.sum(column(name)).alias(name) for name in counters)
-        table.replace(rows.groupBy(*columns(keys)).agg(*totals, F.max_by(_LAST_LOAD, "_is_new").alias(_LAST_LOAD)))
+        if table.properties().get(_LAST_COUNTED_LOAD) != str(load_id):
+            rows = table.read().unionByName(increments) if table.exists() else increments
+            totals = (F.sum(column(name)).alias(name) for name in rows.drop(*keys).columns)
+            table.replace(rows.groupBy(*columns(keys)).agg(*totals), properties={_LAST_COUNTED_LOAD: str(load_id)})
     table.remove_superseded()

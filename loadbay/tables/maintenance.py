@@ -49,7 +49,7 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> list[Pa
                 .join(tasks, table.partition_of_row() == F.col("_partition"))
                 .repartitionById(sum(plan.values()), F.col("_first_task") + F.pmod("_lot", "_tasks"))
             )
-            table.replace(dealt.select(*columns(rows.columns)), plan.__contains__, constant=table.partition_columns)
+            table.replace(dealt.select(*columns(rows.columns)), plan.__contains__, clustered_by=table.partition_columns)
     return list(plan)
 
 

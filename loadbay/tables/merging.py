@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
-from typing import Any, NamedTuple
+from itertools import batched
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from loadbay.errors import MergeConflictError
 from loadbay.folders import staged
-from loadbay.frames import cached
-from loadbay.functions.columns import column
-from loadbay.operators.history import History
+from loadbay.frames import union_all
+from loadbay.functions.columns import column, columns
+from loadbay.operators.history import History, latest_per_key
 from loadbay.operators.merge import (
-    BATCH_ROWS,
-    REPLACED_ROWS,
+    BATCH_NO,
+    BATCHES_PER_PASS,
     Upsert,
-    conflicting_batches,
-    fold_batches,
-    keys_per_batch,
+    judge_batches,
+    merged_if_newer,
+    merged_rows,
+    shared_keys,
 )
 from loadbay.operators.schemas import conform
 from loadbay.tables.catalog import Partition
@@ -29,111 +32,64 @@ _RECEIPTS = "loadbay.mergeReceipts"
 _EARLIER_RECEIPTS_KEPT = 100
 
 
-class _MatchSummary(NamedTuple):
-    partitions: set[Partition]
-    most_replaced: int
-
-
-def _summarize(matches: DataFrame, table: Table) -> _MatchSummary:
-    """Reduce the matched keys to one row per partition, and refuse the merge if any is a conflict."""
-    summary = (
-        matches.groupBy("_partition")
-        .agg(F.max(REPLACED_ROWS).alias("most_replaced"), F.count_if(F.col(BATCH_ROWS) > 1).alias("conflicts"))
-        .collect()
-    )
-    if conflicts := sum(row.conflicts for row in summary):
-        raise MergeConflictError(f"{conflicts} keys of {table.name} are each matched by several batch rows")
-    return _MatchSummary(
-        partitions={tuple(row["_partition"]) for row in summary if row.most_replaced},
-        most_replaced=max((row.most_replaced for row in summary), default=0),
-    )
-
-
-def _partitions_of(rows: DataFrame, table: Table) -> set[Partition]:
-    if not table.partition_columns:
-        return set() if rows.isEmpty() else {()}
-    return {tuple(partition) for (partition,) in rows.select(table.partition_of_row()).distinct().collect()}
-
-
-def merge_receipts(table: Table) -> list[str]:
-    """The receipts of the table's most recent merges."""
-    return table.properties().get(_RECEIPTS, "").split()
-
-
-def _with_receipts(table: Table, receipts: Sequence[str]) -> dict[str, str]:
-    return {_RECEIPTS: " ".join([*merge_receipts(table)[-_EARLIER_RECEIPTS_KEPT:], *receipts])} if receipts else {}
-
-
-def _rewrite(table: Table, partitions: Collection[Partition], rows: DataFrame, receipts: Sequence[str] = ()) -> None:
-    if partitions:
-        table.replace(rows, lambda partition: partition in partitions, properties=_with_receipts(table, receipts))
-    else:
-        table.add_missing_columns(rows.schema)
-
-
-def merge(table: Table, batch: DataFrame, upsert: Upsert, *, evolve: bool = False, receipts: Sequence[str] = ()) -> None:
-    """Upsert `batch` into the table, creating it if it is absent. The batch is read more than once.
+def merge(table: Table, batch: DataFrame, upsert: Upsert, *, evolve: bool = False, receipt: str | None = None) -> None:
+    """Upsert `batch` into the table, creating it if it is absent. The batch may be read more than once.
 
     The batch must have every column of the table. Its other columns are ignored, or added to the table
-    with `evolve`. A first pass over the key columns alone finds the matches; on a conflict it raises
-    `MergeConflictError` and nothing changes.
+    with `evolve`. If two of its rows match one stored row, `MergeConflictError` is raised and nothing changes.
 
-    Merging a batch twice inserts its null keys twice. `receipts` are therefore stored along with the rows,
+    Merging a batch twice inserts its null keys twice. A `receipt` is therefore stored along with the rows,
     so that a caller who was stopped can tell from `merge_receipts` whether its merge took effect.
     """
     upsert.require_columns(batch)
+    if upsert.newer_by:
+        newest = latest_per_key(batch, upsert.keys, upsert.newer_by, keep_null_keys=True)
+        _merge_if_newer(table, newest, upsert, evolve, receipt)
+        return
     with table.writing():
         if not table.exists():
-            table.replace(upsert.into_nothing(batch), properties=_with_receipts(table, receipts))
-            return
-        stored = table.read()
-        schema = stored.drop(upsert.action_column).schema if upsert.action_column else stored.schema
-        batch = conform(batch, schema, new_columns="keep" if evolve else "drop", fill_missing=False, widen=True)
-
-        def widened(rows: DataFrame) -> DataFrame:
-            return conform(rows, batch.schema, new_columns="drop")
-
-        with cached(upsert.matches(widened(stored), batch, [table.partition_of_row().alias("_partition")])) as matches:
-            summary = _summarize(matches, table)
-            touched = set(table.partitions()) if upsert.action_column else summary.partitions
-            if touched != {()}:
-                touched |= _partitions_of(batch, table)
-            per_key = upsert.per_key(matches) if table.partition_columns else matches
-            merged = upsert.apply(widened(table.read_partitions(touched)), batch, per_key, summary.most_replaced)
-            _rewrite(table, touched, merged, receipts)
+            _create(table, batch, upsert, receipt)
+        elif not _merge_numbered(table, batch, F.lit(1), [receipt], upsert, evolve):
+            raise MergeConflictError(f"a row of {table.name} is matched by several batch rows")
 
 
 def merge_in_order(
     table: Table,
-    batches: DataFrame,
+    rows: DataFrame,
     batch_column: str,
+    batches: Sequence[Any],
     upsert: Upsert,
     *,
     evolve: bool = False,
     receipts: Mapping[Any, str] | None = None,
 ) -> set[Any]:
-    """Merge many batches with the result of merging them one by one, and return those refused for a conflict.
+    """Merge `batches`, which are values of `batch_column`, as if one by one; return those refused for a conflict.
 
-    The batches are folded into one first, so the table is rewritten once however many there are.
-    `receipts` has one for each batch; see `merge`.
+    The table is rewritten once for every `BATCHES_PER_PASS` of them. `receipts` has one per batch; see `merge`.
     """
-    upsert.require_columns(batches)
-    with table.writing(), cached(keys_per_batch(batches, upsert.keys, batch_column)) as batch_keys:
-        most_repeats = batch_keys.agg(F.max(BATCH_ROWS)).first()[0] or 0
-        refused = conflicting_batches(table.read_if_exists(), batch_keys, upsert.keys) if most_repeats > 1 else set()
-        folded = fold_batches(
-            batches.where(~column(batch_column).isin(*refused)),
-            batch_keys.where(~F.col("_batch").isin(*refused)),
-            upsert.keys,
-            batch_column,
-            most_repeats,
-        )
-        earned = [receipt for batch, receipt in (receipts or {}).items() if batch not in refused]
-        with staged(folded) as batch:
-            merge(table, batch, upsert, evolve=evolve, receipts=earned)
+    upsert.require_columns(rows)
+    refused = set(batches)
+    with table.writing():
+        for group in batched(batches, BATCHES_PER_PASS):
+            members = rows.where(column(batch_column).isin(*group))
+            number = F.array_position(F.lit(list(group)), column(batch_column))
+            earned = [(receipts or {}).get(batch) for batch in group]
+            refused -= {group[no - 1] for no in _merge_numbered(table, members, number, earned, upsert, evolve)}
     return refused
 
 
+def merge_newest(table: Table, rows: DataFrame, keys: Sequence[str], newer_by: Sequence[str]) -> None:
+    """Upsert each key's newest row, unless a newer one is stored. Rows with a null key are left out.
+
+    Such merges can be repeated and reordered freely. The table gains any of the columns `newer_by` that it
+    lacks, and rows stored before that always give way.
+    """
+    if table.exists():
+        rows = rows.select(*columns(dict.fromkeys([*table.read().columns, *newer_by])))
+    _merge_if_newer(table, latest_per_key(rows, keys, newer_by), Upsert(keys, newer_by), evolve=True, receipt=None)
+    table.remove_superseded()
+
+
 def undo_load(table: Table, history: History, load: Any, flag_column: str | None = None) -> None:
     """Take one load back out of a table that holds the latest version of each key in `history`.
 
@@ -147,5 +103,84 @@ def undo_load(table: Table, history: History, load: Any, flag_column: str | None
         if flag_column:
             restored = restored.withColumn(flag_column, F.lit(True))
         with staged(conform(restored, stored.schema, new_columns="drop", fill_missing=False)) as restored:
-            touched = _partitions_of(stored.where(is_undone).unionByName(restored), table)
+            touched = _partitions_of(table, stored.where(is_undone), restored)
             _rewrite(table, touched, table.read_partitions(touched).where(~is_undone).unionByName(restored))
+
+
+def merge_receipts(table: Table) -> list[str]:
+    """The receipts of the table's most recent merges."""
+    return table.properties().get(_RECEIPTS, "").split()
+
+
+def _merge_numbered(
+    table: Table, rows: DataFrame, number: Column, receipts: Sequence[str | None], upsert: Upsert, evolve: bool
+) -> list[int]:
+    """Merge one batch for each of `receipts`, told apart by `number`, and return the numbers of those accepted."""
+    stored = table.read() if table.exists() else rows.limit(0)
+    numbered = rows.withColumn(BATCH_NO, number.cast("bigint"))
+    batches = _with_columns_of(stored, numbered, upsert, evolve, StructField(BATCH_NO, LongType()))
+    schema = batches.drop(BATCH_NO).schema
+    with staged(shared_keys(conform(stored, schema, new_columns="drop"), batches, upsert.keys, len(receipts))) as shared:
+        verdict = judge_batches(shared, len(receipts))
+        if verdict.accepted:
+            incoming = batches.where(F.col(BATCH_NO).isin(verdict.accepted))
+            touched = _touched(table, stored, shared, incoming, upsert, has_rows=verdict.most_copies > 0)
+            affected = conform(stored.where(table.is_in(touched)), schema, new_columns="drop")
+            earned = [receipts[number - 1] for number in verdict.accepted]
+            _rewrite(table, touched, merged_rows(affected, batches, shared, verdict, upsert), earned)
+    return verdict.accepted
+
+
+def _merge_if_newer(table: Table, newest: DataFrame, upsert: Upsert, evolve: bool, receipt: str | None) -> None:
+    with table.writing():
+        if not table.exists():
+            _create(table, newest, upsert, receipt)
+            return
+    # Writers prepare their batches side by side, and only take turns for the table itself.
+    with staged(newest, table.spark) as newest, table.writing():
+        stored = table.read()
+        newest = _with_columns_of(stored, newest, upsert, evolve)
+        touched = _touched(table, stored, newest, newest, upsert)
+        affected = conform(stored.where(table.is_in(touched)), newest.schema, new_columns="drop")
+        _rewrite(table, touched, merged_if_newer(affected, newest, upsert), [receipt])
+
+
+def _with_columns_of(stored: DataFrame, batch: DataFrame, upsert: Upsert, evolve: bool, *own: StructField) -> DataFrame:
+    schema = StructType([*(field for field in stored.schema if field.name != upsert.action_column), *own])
+    return conform(batch, schema, new_columns="keep" if evolve else "drop", fill_missing=False, widen=True)
+
+
+def _touched(
+    table: Table, stored: DataFrame, matches: DataFrame, incoming: DataFrame, upsert: Upsert, has_rows: bool = False
+) -> set[Partition]:
+    """The partitions that hold a key of `matches` or get an `incoming` row. `has_rows` tells that there is one."""
+    if not table.partition_columns:
+        return {()} if has_rows or upsert.action_column else _partitions_of(table, incoming)
+    losing = stored if upsert.action_column else stored.join(matches, list(upsert.keys), "left_semi")
+    return _partitions_of(table, losing, incoming)
+
+
+def _partitions_of(table: Table, *frames: DataFrame) -> set[Partition]:
+    partitions = union_all(rows.select(table.partition_of_row().alias("partition")) for rows in frames)
+    if not table.partition_columns:
+        return set() if partitions.isEmpty() else {()}
+    return {tuple(partition) for (partition,) in partitions.distinct().collect()}
+
+
+def _with_receipts(table: Table, receipts: Sequence[str | None]) -> dict[str, str]:
+    if not any(receipts):
+        return {}
+    return {_RECEIPTS: " ".join([*merge_receipts(table)[-_EARLIER_RECEIPTS_KEPT:], *filter(None, receipts)])}
+
+
+def _create(table: Table, batch: DataFrame, upsert: Upsert, receipt: str | None) -> None:
+    table.replace(upsert.with_action(batch, "inserted"), properties=_with_receipts(table, [receipt]))
+
+
+def _rewrite(
+    table: Table, partitions: Collection[Partition], rows: DataFrame, receipts: Sequence[str | None] = ()
+) -> None:
+    if partitions or not table.exists():
+        table.replace(rows, lambda partition: partition in partitions, properties=_with_receipts(table, receipts))
+    else:
+        table.add_missing_columns(rows.schema)

@@ -99,10 +99,13 @@ class Table:
         """The partition that a row belongs to, as an array. Null and empty text share one."""
         return F.expr(self._partition_sql())
 
-    def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
-        """The rows of `partitions`; no other folder is read."""
+    def is_in(self, partitions: Collection[Partition]) -> Column:
+        """Whether a row belongs to one of `partitions`. As a filter, this keeps all other folders from being read."""
         wanted = [f"array({', '.join(map(quote_text, partition))})" for partition in partitions]
-        return self.read().where(f"{self._partition_sql()} IN ({', '.join(wanted)})" if wanted else "false")
+        return F.expr(f"{self._partition_sql()} IN ({', '.join(wanted)})" if wanted else "false")
+
+    def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
+        return self.read().where(self.is_in(partitions))
 
     def data_folder(self) -> str:
         """The folder under which every write to this table makes its own."""
@@ -138,19 +141,20 @@ class Table:
         self,
         rows: DataFrame,
         where: PartitionFilter = lambda partition: True,
-        constant: Collection[str] = (),
+        clustered_by: Collection[str] = (),
         properties: Mapping[str, str] | None = None,
     ) -> None:
         """Store `rows` in place of the partitions they fall in and those chosen by `where`, by default all.
 
         The table is created if it is absent, and gains any column it lacks. Rows are first rebalanced by
-        partition, which avoids small files and splits large partitions over many tasks; `constant` names
-        partition columns that need no such shuffle. `properties` are set if and only if the rows are stored.
+        partition, which avoids small files and splits large partitions over many tasks. `clustered_by` names
+        partition columns that need no such shuffle, because each task holds few of their values already.
+        `properties` are set if and only if the rows are stored.
         """
         with self.writing():
             folder = OwnFolder.new(self.spark, f"{datetime.now(UTC):%Y%m%dT%H%M%S}", self.data_folder())
             try:
-                self._rebalanced(rows, constant).write.partitionBy(*self.partition_columns).parquet(folder.path)
+                self._rebalanced(rows, clustered_by).write.partitionBy(*self.partition_columns).parquet(folder.path)
             except Exception:
                 folder.remove()
                 raise
@@ -160,17 +164,17 @@ class Table:
             self._superseded.append([self._own_folders.pop(partition) for partition in replaced])
             self._own_folders |= {partition: OwnFolder(self.spark, path) for partition, path in written.items()}
 
-    def insert(self, rows: DataFrame, constant: Collection[str] = ()) -> None:
+    def insert(self, rows: DataFrame, clustered_by: Collection[str] = ()) -> None:
         """Add files with `rows` beside the stored ones. Unlike `replace`, this can't safely be repeated."""
         with self.writing():
             if not self.exists():
-                self.replace(rows, constant=constant)
+                self.replace(rows, clustered_by=clustered_by)
             elif _ADOPTED in self.properties() and f"/{self._folder_name}/" not in self._entry.details()["location"]:
                 self.replace(self.read().unionByName(rows, allowMissingColumns=True))
             else:
                 self._entry.add_missing_columns(rows.schema)
                 in_stored_order = rows.select(*columns(self.read().columns))
-                self._rebalanced(in_stored_order, constant).write.insertInto(self._entry.sql_name)
+                self._rebalanced(in_stored_order, clustered_by).write.insertInto(self._entry.sql_name)
                 self.spark.catalog.refreshTable(self._entry.sql_name)
 
     def remove_superseded(self, keep_writes: int = 1) -> None:
@@ -187,8 +191,8 @@ class Table:
         values = (f"nullif(CAST({quote_name(name)} AS STRING), '')" for name in self.partition_columns)
         return f"CAST(array({', '.join(values)}) AS ARRAY<STRING>)"
 
-    def _rebalanced(self, rows: DataFrame, constant: Collection[str]) -> DataFrame:
-        varying = [name for name in self.partition_columns if name not in constant]
+    def _rebalanced(self, rows: DataFrame, clustered_by: Collection[str]) -> DataFrame:
+        varying = [name for name in self.partition_columns if name not in clustered_by]
         return rows.hint("rebalance", *columns(varying)) if varying else rows
 
     def _paths_in(self, folder: str) -> dict[Partition, str]:

@@ -24,21 +24,21 @@ def _fitted(table: Table, rows: DataFrame, evolve: bool) -> DataFrame:
     return conform(rows, table.read().schema, new_columns="keep" if evolve else "refuse", widen=evolve)
 
 
-def create(table: Table, rows: DataFrame, *, ignore_existing: bool = False, constant: Collection[str] = ()) -> bool:
+def create(table: Table, rows: DataFrame, *, ignore_existing: bool = False, clustered_by: Collection[str] = ()) -> bool:
     """Store `rows` as a new table and return True. If it exists, raise `TableExistsError` or return False."""
     with table.writing():
         if not table.exists():
-            table.replace(rows, constant=constant)
+            table.replace(rows, clustered_by=clustered_by)
             return True
     if not ignore_existing:
         raise TableExistsError(f"table {table.name} already exists")
     return False
 
 
-def overwrite(table: Table, rows: DataFrame, *, evolve: bool = False, constant: Collection[str] = ()) -> None:
+def overwrite(table: Table, rows: DataFrame, *, evolve: bool = False, clustered_by: Collection[str] = ()) -> None:
     """Replace all rows of the table, including those in partitions that `rows` doesn't touch."""
     with table.writing():
-        table.replace(_fitted(table, rows, evolve), constant=constant)
+        table.replace(_fitted(table, rows, evolve), clustered_by=clustered_by)
 
 
 def keeps_loads_apart(table: Table) -> bool:
@@ -47,10 +47,10 @@ def keeps_loads_apart(table: Table) -> bool:
 
 
 def append(
-    table: Table, rows: DataFrame, load_id: int = 0, *, evolve: bool = False, constant: Collection[str] = ()
+    table: Table, rows: DataFrame, load_id: int = 0, *, evolve: bool = False, clustered_by: Collection[str] = ()
 ) -> None:
     """Add `rows` as the load `load_id`; see `append_loads`."""
-    append_loads(table, rows, F.lit(load_id), [load_id], evolve=evolve, constant=[*constant, table.load_column])
+    append_loads(table, rows, F.lit(load_id), [load_id], evolve=evolve, clustered_by=[*clustered_by, table.load_column])
 
 
 def append_loads(
@@ -60,7 +60,7 @@ def append_loads(
     load_ids: Collection[int],
     *,
     evolve: bool = False,
-    constant: Collection[str] = (),
+    clustered_by: Collection[str] = (),
 ) -> None:
     """Add the rows of the loads `load_ids` in one write. Repeated rows are kept.
 
@@ -69,13 +69,13 @@ def append_loads(
     """
     with table.writing():
         if not keeps_loads_apart(table):
-            table.insert(_fitted(table, rows, evolve), constant)
+            table.insert(_fitted(table, rows, evolve), clustered_by)
             return
         if table.load_column.lower() in map(str.lower, rows.columns):
             raise WriteError(f"the rows have their own {table.load_column}; give {table.name} another load_column")
         stamped = rows.withColumn(table.load_column, load_of_row.cast("bigint"))
         position, loads = table.partition_columns.index(table.load_column), set(map(str, load_ids))
-        table.replace(_fitted(table, stamped, evolve), lambda partition: partition[position] in loads, constant)
+        table.replace(_fitted(table, stamped, evolve), lambda partition: partition[position] in loads, clustered_by)
 
 
 def read_loads(table: Table, load_ids: Iterable[int]) -> DataFrame:

@@ -4,7 +4,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from loadbay.functions.json_text import member_type, object_entries, parse_object, scalar_or_its_text
+from loadbay.functions.json_text import entry_type, object_entries, parse_object, scalar_or_its_text
 from tests.helpers import assert_rows
 
 TYPE_NAMES = {str: "string", int: "integer", float: "number", bool: "boolean", dict: "object", list: "array"}
@@ -30,6 +30,7 @@ def test_only_one_complete_object_is_read(frame):
         '{"a":1}{"a":2}',
         '{"a":1},{"end":"."}]}',
         '{"a":1}]}',
+        '{"a":1},0]',
         '{"a":1},"b":2',
         "{'a':1}",
         '{"a":NaN}',
@@ -83,6 +84,7 @@ json_values = st.recursive(
 @given(st.lists(st.dictionaries(st.text(), json_values, max_size=4), min_size=20, max_size=30))
 def test_entries_and_types_agree_with_python(frame, documents):
     texts = frame("text string", *((json.dumps(document),) for document in documents))
-    found = texts.select(F.inline(object_entries(F.col("text")))).select("key", member_type(F.col("value")))
+    entries = texts.select("text", F.explode(object_entries(F.col("text"))).alias("entry"))
+    found = entries.select("entry.key", entry_type(F.col("text"), F.col("entry")))
     expected = [(key, TYPE_NAMES.get(type(value), "null")) for document in documents for key, value in document.items()]
     assert_rows(found, expected)

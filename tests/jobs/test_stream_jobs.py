@@ -1,8 +1,13 @@
-"""The stream jobs, fed in shuffled waves with a restart after each, compared with SQL over all rows."""
+"""The stream jobs, fed in shuffled waves with a restart after each, compared with plain Python over all rows."""
 
-import pytest
+import json
+from collections import defaultdict
+from contextlib import suppress
+from datetime import timedelta
 
-from loadbay.jobs import merges_sql, retail, streams, streams_sql
+from loadbay.jobs import merges_sql, retail, streams
+from tests.brute_force import to_time
+from tests.helpers import assert_rows
 
 WAVES = 2
 
@@ -16,24 +21,71 @@ def after_all_waves(job, warehouse, data, table, folder):
     return result
 
 
-@pytest.mark.parametrize(
-    ("job", "sql"),
-    [
-        (streams.land_messages, streams_sql.DISTINCT_MESSAGES),
-        (streams.upsert_stock, streams_sql.CURRENT_STOCK),
-        (streams.monitor_messages, streams_sql.HOURLY_MESSAGE_COUNTS),
-    ],
-    ids=["land", "upsert", "monitor"],
-)
-def test_message_jobs(warehouse, data, tmp_path, job, sql):
-    data.assert_matches(after_all_waves(job, warehouse, data, "stock_messages", tmp_path), sql)
+def messages(data):
+    return data.rows("SELECT DISTINCT message_id, sent_at, payload FROM stock_messages")
+
+
+def json_object(payload):
+    with suppress(ValueError):
+        if isinstance(document := json.loads(payload or ""), dict):
+            return document
+    return None
+
+
+def count_time(payload):
+    text = (json_object(payload) or {}).get("counted_at")
+    return to_time(text, "%Y-%m-%d %H:%M:%S") if isinstance(text, str) else None
+
+
+def reason(payload):
+    if (count := json_object(payload)) is None:
+        return "not_object" if payload else "no_payload"
+    store_code, sku, on_hand, counted_at = map(count.get, ["store_code", "sku", "on_hand", "counted_at"])
+    if None in (store_code, sku, on_hand, counted_at):
+        return "missing_field"
+    has_types = (type(store_code), type(sku), type(on_hand)) == (str, str, int)
+    if not has_types or on_hand not in range(-(2**63), 2**63) or not count_time(payload):
+        return "bad_type"
+    return "negative" if on_hand < 0 else None
+
+
+def test_each_message_lands_once(warehouse, data, tmp_path):
+    landed = after_all_waves(streams.land_messages, warehouse, data, "stock_messages", tmp_path)
+    delivered = set(data.rows("SELECT message_id, shard, sent_at, payload FROM stock_messages"))
+    assert_rows(landed, [(*message, message[2].date()) for message in delivered])
+
+
+def test_stock_is_the_most_recent_count(warehouse, data, tmp_path):
+    counts = defaultdict(list)
+    for message_id, _, payload in messages(data):
+        if reason(payload) is None:
+            count = json.loads(payload)
+            counts[count["store_code"], count["sku"]].append((count_time(payload), message_id, count["on_hand"]))
+    stock = after_all_waves(streams.upsert_stock, warehouse, data, "stock_messages", tmp_path)
+    assert_rows(
+        stock.select("store_code", "sku", "counted_at", "message_id", "on_hand"),
+        [(*article, *max(versions)) for article, versions in counts.items()],
+    )
 
 
 def test_each_message_is_either_good_or_a_dead_letter(warehouse, data, tmp_path):
+    judged = [(*message, reason(message[2])) for message in messages(data)]
     dead_letters = after_all_waves(streams.divert_bad_messages, warehouse, data, "stock_messages", tmp_path)
-    data.assert_matches(dead_letters, streams_sql.BAD_MESSAGES)
-    routed = warehouse.table("curated.stock_counts").read_as("message_id bigint").union(dead_letters.select("message_id"))
-    data.assert_matches(routed, "SELECT DISTINCT message_id FROM stock_messages")
+    assert_rows(dead_letters, [message for message in judged if message[3]])
+    good = warehouse.table("curated.stock_counts").read_as("message_id bigint")
+    assert_rows(good, [message[:1] for message in judged if not message[3]])
+
+
+def test_hourly_metrics_count_redeliveries_only_as_deliveries(warehouse, data, tmp_path):
+    hours = defaultdict(list)
+    for message_id, sent_at, payload in data.rows("SELECT message_id, sent_at, payload FROM stock_messages"):
+        hours[sent_at.replace(minute=0, second=0, microsecond=0)].append((message_id, sent_at, count_time(payload)))
+    expected = []
+    for hour, deliveries in hours.items():
+        delays = [counted_at and sent_at - counted_at for _, sent_at, counted_at in set(deliveries)]
+        late = [delay for delay in delays if delay and delay > timedelta(hours=1)]
+        expected.append((hour, len(deliveries), len(delays), delays.count(None), len(late)))
+    assert_rows(after_all_waves(streams.monitor_messages, warehouse, data, "stock_messages", tmp_path), expected)
 
 
 def test_order_lines_are_merged_whatever_their_order(warehouse, data, tmp_path):

@@ -94,7 +94,7 @@ def test_accounts_stay_together_and_spread_over_all_shares(spark, usual):
 
 def test_compaction_keeps_every_line(spark, warehouse, odd):
     table = warehouse.table("landing.order_feed", ["ingestion_date"])
-    writes.create(table, retail.read_input(spark, odd.folder, "order_feed").repartition(4), constant=["ingestion_date"])
+    writes.create(table, retail.read_input(spark, odd.folder, "order_feed").repartition(4), clustered_by=["ingestion_date"])
     odd.assert_matches(
         table_writes.compact_order_lines(table),
         """SELECT ingestion_date, count(*) AS row_count, count(DISTINCT line_id) AS distinct_lines,

@@ -5,7 +5,8 @@ import pytest
 
 from loadbay import Load, LoadSpec
 from loadbay.errors import ValidationError
-from loadbay.streaming.sinks import add_counts, append_unseen, merge_newest
+from loadbay.streaming.sinks import add_counts, append_unseen
+from loadbay.tables.merging import merge_newest
 from tests.helpers import assert_rows, write_files
 
 

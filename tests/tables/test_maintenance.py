@@ -6,7 +6,7 @@ from tests.helpers import assert_rows
 def test_only_fragmented_partitions_are_compacted(spark, warehouse):
     rows = spark.range(0, 800, 1, 8).selectExpr("id", "CASE WHEN id = 0 THEN 'whole' WHEN id % 2 = 0 THEN 'a' END AS part")
     table = warehouse.table("db.items", ["part"])
-    writes.create(table, rows, constant=["part"])
+    writes.create(table, rows, clustered_by=["part"])
     assert_rows(file_counts(table).select("part", "files"), [("whole", 1), ("a", 8), (None, 8)])
 
     assert set(compact(table)) == {("a",), (None,)}

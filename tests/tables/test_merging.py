@@ -105,7 +105,8 @@ def test_many_batches_at_once_equal_one_by_one(spark, frame, stored_keys, batch_
     if expected:
         writes.create(table, frame(schema, *expected))
 
-    refused = merge_in_order(table, frame(schema, *sum(batches, [])), "batch", Upsert(["a", "b"]))
+    rows = frame(schema, *sum(batches, []))
+    refused = merge_in_order(table, rows, "batch", range(len(batches)), Upsert(["a", "b"]))
 
     for number, batch in enumerate(batches):
         merged = brute_force.merge(expected, batch, key_width=2)

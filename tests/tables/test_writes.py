@@ -35,7 +35,7 @@ def test_a_table_can_be_overwritten_from_its_own_rows(table):
 def test_a_write_that_fails_midway_changes_nothing(spark, table):
     failing = spark.range(0, 8, 1, 8).selectExpr("int(if(id = 7, raise_error('lost'), id)) AS id", "'a' AS part")
     with pytest.raises(Exception, match="lost"):
-        writes.overwrite(table, failing, constant=["part"])
+        writes.overwrite(table, failing, clustered_by=["part"])
     assert_rows(table.read(), [(1, "a"), (2, "b"), (3, None)])
 
 
