@@ -13,11 +13,13 @@ from loadbay import Ledger, SpecRunner, SpecsFailedError, Warehouse, read_spec_f
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="loadbay", description="Run the new, changed and unfinished specs of a folder.")
+    parser = argparse.ArgumentParser(prog="loadbay", description="Run a folder's new, changed and unfinished specs.")
     parser.add_argument("specs", help="folder of .yml and .yaml load specs")
     parser.add_argument("--sources", help="folder in which relative source paths are looked up")
     parser.add_argument("--location", help="folder for new databases (default: Spark's warehouse folder)")
     parser.add_argument("--prefix", default="", help="put before every database name, as in dev_")
+    parser.add_argument("--format", default=Warehouse.table_format, help="format of tables whose spec names none")
+    parser.add_argument("--all", action="store_true", help="also run the specs that completed and haven't changed")
     parser.add_argument("--workers", type=int, default=SpecRunner.workers, help="specs to run at a time")
     parser.add_argument("--attempts", type=int, default=SpecRunner.attempts, help="tries for each spec")
     return parser
@@ -29,12 +31,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("loadbay").setLevel(logging.INFO)
     # Tables and the ledger must outlive the process, which Spark's in-memory catalog doesn't.
     spark = SparkSession.getActiveSession() or SparkSession.builder.appName("loadbay").enableHiveSupport().getOrCreate()
-    warehouse = Warehouse(spark, arguments.location, arguments.prefix)
+    warehouse = Warehouse(spark, arguments.location, arguments.prefix, arguments.format)
     runner = SpecRunner(
         warehouse, Ledger(warehouse), arguments.sources, workers=arguments.workers, attempts=arguments.attempts
     )
     try:
-        runs, exit_code = runner.run(read_spec_folder(spark, arguments.specs)), 0
+        runs, exit_code = runner.run(read_spec_folder(spark, arguments.specs), skip_unchanged=not arguments.all), 0
     except SpecsFailedError as failure:
         runs, exit_code = failure.runs, 1
     for run in runs:

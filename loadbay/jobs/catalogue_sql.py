@@ -6,7 +6,8 @@ _ANSWERS = """answers AS (
 
 CATALOGUE_RECORDS = f"""
 WITH {_ANSWERS},
-lists AS (SELECT export_no, page_token, json_extract(if(json_valid(body), body, NULL), '$.records[*]') AS items FROM answers),
+lists AS (
+    SELECT export_no, page_token, json_extract(if(json_valid(body), body, NULL), '$.records[*]') AS items FROM answers),
 items AS (SELECT export_no, page_token, generate_subscripts(items, 1) AS place, unnest(items) AS item FROM lists)
 SELECT export_no, page_token, place::INTEGER AS position, item ->> 'sku' AS sku, item ->> 'title' AS title,
        try_cast((item -> 'price')::VARCHAR AS DOUBLE) AS price

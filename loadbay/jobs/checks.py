@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.folders import materialize
 from loadbay.frames import small_frame
 from loadbay.functions.casts import is_finite
 from loadbay.jobs import retail
@@ -59,7 +60,8 @@ def check_predicate(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order rule, and a ceiling on amounts, on every day's batch, marking the rule that blocks it."""
     rules = [*retail.ORDER_RULES, {"custom": "amount <= 1000000"}]
-    report = mark_blocking(rule_report(retail.order_lines(spark, data_dir), rules, ["ingestion_date"]), ["ingestion_date"])
+    by_day = ["ingestion_date"]
+    report = mark_blocking(rule_report(retail.order_lines(spark, data_dir), rules, by_day), by_day)
     return report.select("ingestion_date", "rule_no", "kind", "violations", "passed", "blocks")
 
 
@@ -83,7 +85,8 @@ def check_history_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and currency, the new amounts outside the 1st to 99th percentile of the stored orders."""
     amount = F.col("amount")
     stored = retail.read_input(spark, data_dir, "order_book").where(F.col("currency").isNotNull() & is_finite(amount))
-    bounds = exact_percentiles(stored, "currency", "amount", {"lower_bound": 1, "upper_bound": 99})
+    # Stored, the bounds have a known size, so Spark broadcasts them where it can instead of shuffling the feed.
+    bounds = materialize(exact_percentiles(stored, "currency", "amount", {"lower_bound": 1, "upper_bound": 99}))
     return (
         lookup(retail.order_lines(spark, data_dir), bounds, ["currency"])
         .groupBy("ingestion_date", "currency", "lower_bound", "upper_bound")

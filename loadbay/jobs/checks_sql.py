@@ -50,7 +50,8 @@ WITH {LINES},
 sorted AS (
     SELECT currency, list(amount ORDER BY amount) AS amounts, count(*) AS n
     FROM order_book WHERE isfinite(amount) GROUP BY currency),
-bounds AS (SELECT currency, amounts[(n + 99) // 100] AS lower_bound, amounts[(99 * n + 99) // 100] AS upper_bound FROM sorted)
+bounds AS (
+    SELECT currency, amounts[(n + 99) // 100] AS lower_bound, amounts[(99 * n + 99) // 100] AS upper_bound FROM sorted)
 SELECT ingestion_date, lines.currency, lower_bound, upper_bound, count(amount) AS checked,
        count(*) FILTER (amount < lower_bound OR amount > upper_bound) AS violations
 FROM lines LEFT JOIN bounds USING (currency) GROUP BY ALL

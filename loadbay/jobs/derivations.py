@@ -91,7 +91,8 @@ def derive_text(spark: SparkSession, data_dir: str) -> DataFrame:
         "email_digest": "sha2(address, 256)",
         "account_mask": "lpad(right(account_no, 4), length(account_no), '*')",
     }
-    steps = [{"expr": {"address": r"if(trim(email) RLIKE r'\A[^@]+@[^@]+\z', lower(trim(email)), NULL)"}}, {"expr": derived}]
+    address = r"if(trim(email) RLIKE r'\A[^@]+@[^@]+\z', lower(trim(email)), NULL)"
+    steps = [{"expr": {"address": address}}, {"expr": derived}]
     return apply_steps(retail.read_input(spark, data_dir, "crm_accounts"), steps).select("account_id", *derived)
 
 
@@ -173,7 +174,7 @@ def derive_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def derive_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line with the id and segment of its account; of accounts that share a number, the one with the greatest id."""
+    """Each line with the id and segment of its account; where accounts share a number, the greatest id counts."""
     lines = retail.read_input(spark, data_dir, "order_feed").select("line_id", "account_no")
     accounts = retail.read_input(spark, data_dir, "crm_accounts")
     return enrich(lines, accounts, ["account_no"], ["account_id", "segment"], prefer_greatest="account_id")

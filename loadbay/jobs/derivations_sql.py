@@ -23,7 +23,8 @@ FROM order_feed
 """
 
 EXACT_AMOUNTS = f"""
-WITH typed AS (SELECT *, {EXACT_AMOUNT} AS gross, (gross * 100)::BIGINT AS cents, ({QUANTITY})::BIGINT AS n FROM order_feed)
+WITH typed AS (
+    SELECT *, {EXACT_AMOUNT} AS gross, (gross * 100)::BIGINT AS cents, ({QUANTITY})::BIGINT AS n FROM order_feed)
 SELECT line_id, gross,
        (CASE WHEN n > 0 THEN sign(cents) * ((2 * abs(cents) + n) // (2 * n)) END * 0.01)::DECIMAL(12,2) AS unit_price,
        (CASE lower(trim(status, ' ')) WHEN 'cancelled' THEN gross - gross WHEN 'returned' THEN -gross
@@ -56,7 +57,8 @@ FROM objects
 
 SHIPMENT_SUMMARIES = """
 SELECT shipment_id, destination.city AS city, len(parcels)::INTEGER AS parcel_count,
-       if(parcels IS NULL, NULL, coalesce(list_sum(list_transform(parcels, lambda p: p.units)), 0))::BIGINT AS total_units,
+       if(parcels IS NULL, NULL, coalesce(list_sum(list_transform(parcels, lambda p: p.units)), 0))::BIGINT
+           AS total_units,
        list_sort(list_distinct(list_transform(parcels, lambda p: p.sku))) AS skus,
        coalesce(len(list_filter(handling, lambda note: lower(note) = 'fragile')) > 0, false) AS is_fragile
 FROM shipments

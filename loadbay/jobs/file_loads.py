@@ -77,7 +77,7 @@ def load_invoices(warehouse: Warehouse, folder: str) -> DataFrame:
         {"expr": {name: f"nullif({name}, '')" for name in ("invoice_id", "currency", "order_id", "memo")}},
         {"cast": {"total": "decimal(12,2)"}},
         {"expr": {"line": "coalesce(line, array())", "line_count": "array_size(line)"}},
-        {"expr": {"units": "aggregate(line.qty, 0L, (sum, qty) -> try_add(sum, coalesce(try_cast(qty AS bigint), 0)))"}},
+        {"expr": {"units": "aggregate(line.qty, 0L, (n, qty) -> try_add(n, coalesce(try_cast(qty AS bigint), 0)))"}},
     ]
     invoices = _load_folder(warehouse, "invoices", source, steps)
     return invoices.select("path", "invoice_id", "currency", "order_id", "total", "memo", "line_count", "units")
@@ -98,10 +98,10 @@ def ingest_encrypted_files(spark: SparkSession, data_dir: str, warehouse: Wareho
         transformations=[{"cast": {"amount": "decimal(12,2)", "paid_on": retail.ISO_DAY}}],
         processed={"table_name": "curated.payouts", "mode": "append"},
     )
-    files = open_sealed(retail.read_input(spark, data_dir, "sealed_files"), retail.read_input(spark, data_dir, "file_keys"))
+    files, keys = (retail.read_input(spark, data_dir, name) for name in ("sealed_files", "file_keys"))
     load = Load(warehouse or Warehouse.sandbox(spark), spec)
     # Every run reads all sealed files, so all runs are the same load and replace each other.
-    load.ingest(parse_files(files, spec.source), load_id=1)
+    load.ingest(parse_files(open_sealed(files, keys), spec.source), load_id=1)
     return load.published().select("path", "payout_id", "account_no", "amount", "paid_on", "memo")
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from loadbay.jobs import retail
 from loadbay.jobs.file_scans import RESELLER_COLUMNS
-from loadbay.operators.files import fingerprint, resent_files
-from loadbay.plans.ledger import plan_inputs, state_report
-from loadbay.sources.csv_files import header_drift
+from loadbay.operators.files import daily_arrivals, fingerprint, resent_files
+from loadbay.plans.ledger import failure_report, plan_inputs, state_report
+from loadbay.sources.csv_files import header_drift, record_defects
 from loadbay.sources.encrypted import open_sealed
 
 
@@ -25,6 +25,16 @@ def run_state_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_report(retail.read_input(spark, data_dir, "run_log"))
 
 
+def run_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kinds of error in the run log, with how many inputs each has hit and how many it still holds up."""
+    return failure_report(retail.read_input(spark, data_dir, "run_log"))
+
+
+def check_feed_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's deliveries per day, marking missed days and odd volumes, which no rule on the rows can see."""
+    return daily_arrivals(retail.read_input(spark, data_dir, "drop_files"), "feed", "modified_at")
+
+
 def find_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that a feed delivered again under another name, whose rows an append would load twice."""
     resent = resent_files(retail.read_input(spark, data_dir, "drop_files"), ["feed"], "modified_at")
@@ -37,6 +47,11 @@ def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.withColumn("passed", F.size("missing") == 0)
 
 
+def audit_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each order file, the records that a load would silently pad with nulls, cut short or take twice."""
+    return record_defects(retail.inbox_files(spark, data_dir, "orders"))
+
+
 def audit_encrypted_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each sealed file, whether it can be opened; if so, when it was sealed and how large its content is."""
     files, keys = (retail.read_input(spark, data_dir, name) for name in ("sealed_files", "file_keys"))

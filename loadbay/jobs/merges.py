@@ -75,7 +75,8 @@ def concurrent_table_writers(spark: SparkSession, data_dir: str, warehouse: Ware
     days = batch_dates(lines)
 
     def write(own_days: Sequence[date]) -> None:
-        merge_newest(orders, lines.where(F.col("ingestion_date").isin(own_days)), retail.ORDER_KEY, retail.ARRIVAL_ORDER)
+        own_lines = lines.where(F.col("ingestion_date").isin(own_days))
+        merge_newest(orders, own_lines, retail.ORDER_KEY, retail.ARRIVAL_ORDER)
 
     with ThreadPoolExecutor(CONCURRENT_WRITERS) as pool:
         shares = (days[first::CONCURRENT_WRITERS] for first in range(CONCURRENT_WRITERS))

@@ -40,11 +40,13 @@ WITH {LINES},
 stored AS (SELECT *, row_number() OVER () AS stored_no FROM order_book),
 hits AS (
     SELECT lines.ingestion_date, count(*) AS line_count,
-           bool_or(lines.status IS DISTINCT FROM stored.status OR lines.amount IS DISTINCT FROM stored.amount) AS differs
+           bool_or(lines.status IS DISTINCT FROM stored.status OR lines.amount IS DISTINCT FROM stored.amount)
+               AS differs
     FROM lines JOIN stored USING (transaction_id) GROUP BY lines.ingestion_date, stored_no),
 events AS (
     SELECT * FROM hits UNION ALL SELECT ingestion_date, 0, false FROM lines ANTI JOIN stored USING (transaction_id))
-SELECT ingestion_date, count(*) FILTER (line_count = 0) AS would_insert, count(*) FILTER (line_count = 1) AS would_update,
+SELECT ingestion_date, count(*) FILTER (line_count = 0) AS would_insert,
+       count(*) FILTER (line_count = 1) AS would_update,
        count(*) FILTER (line_count = 1 AND differs) AS would_change, count(*) FILTER (line_count > 1) AS conflicts,
        conflicts > 0 AS refused
 FROM events GROUP BY ingestion_date

@@ -29,6 +29,8 @@ FROM starts
 
 ORDERS_WITHOUT_BAD_LOAD = f"""
 WITH {LINES}, good AS (SELECT * FROM lines WHERE ingestion_date <> DATE '2026-03-06')
-SELECT transaction_id, kept.line_id, kept.ingestion_date, kept.status, kept.amount, kept.line_id <> was.line_id AS reverted
-FROM ({latest("good", "transaction_id")}) AS kept JOIN ({latest("lines", "transaction_id")}) AS was USING (transaction_id)
+SELECT transaction_id, kept.line_id, kept.ingestion_date, kept.status, kept.amount,
+       kept.line_id <> was.line_id AS reverted
+FROM ({latest("good", "transaction_id")}) AS kept
+JOIN ({latest("lines", "transaction_id")}) AS was USING (transaction_id)
 """

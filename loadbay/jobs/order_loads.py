@@ -137,6 +137,7 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, book = retail.order_lines(spark, data_dir), retail.read_input(spark, data_dir, "order_book")
     is_published = ~F.col("ingestion_date").isin(*rejected_batches(lines, retail.ORDER_RULES, "ingestion_date"))
     merged = successive_merge_counts(book, lines.where(is_published), retail.ORDER_KEY, "ingestion_date")
+    # This window sees one row per batch.
     inserted_so_far = F.sum("inserted_rows").over(Window.orderBy("ingestion_date"))
     return (
         lines.groupBy("ingestion_date")

@@ -46,7 +46,8 @@ matched AS (
            greatest((SELECT count(*) FROM order_book WHERE order_book.transaction_id = lines.transaction_id),
                     (row_number() OVER (PARTITION BY transaction_id ORDER BY ingestion_date) > 1)::BIGINT) AS stored
     FROM lines SEMI JOIN passing USING (ingestion_date)),
-merges AS (SELECT ingestion_date, count(*) FILTER (stored = 0) AS inserted, sum(stored) AS updated FROM matched GROUP BY 1)
+merges AS (
+    SELECT ingestion_date, count(*) FILTER (stored = 0) AS inserted, sum(stored) AS updated FROM matched GROUP BY 1)
 SELECT ingestion_date, landed_rows, inserted IS NOT NULL AS published,
        coalesce(inserted, 0) AS inserted_rows, coalesce(updated, 0)::BIGINT AS updated_rows,
        ((SELECT count(*) FROM order_book) + sum(inserted_rows) OVER (ORDER BY ingestion_date))::BIGINT AS table_rows

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.casts import is_finite
 from loadbay.jobs import retail
-from loadbay.operators.profiles import cast_losses, infer_text_types, json_fields, profile_columns
+from loadbay.operators.profiles import cast_losses, infer_text_types, json_fields, profile_columns, profile_layouts
 from loadbay.operators.quantiles import estimate_percentiles
 from loadbay.sources.csv_files import csv_values
 
@@ -23,6 +23,12 @@ def profile_columns_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(feed, [name for name, type_name in feed.dtypes if type_name == "string"], "ingestion_date")
 
 
+def profile_partition_layouts(spark: SparkSession, data_dir: str, small_rows: int = 1000) -> DataFrame:
+    """How many partitions, and how uneven, each candidate for the feed's `partition_by` would give."""
+    layouts = [["ingestion_date"], ["store_code"], ["currency"], ["ingestion_date", "store_code"], ["account_no"]]
+    return profile_layouts(retail.read_input(spark, data_dir, "order_feed"), layouts, small_rows)
+
+
 def profile_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the feed's amounts in each currency."""
     amounts = retail.order_lines(spark, data_dir).where(is_finite(F.col("amount")))
@@ -37,9 +43,9 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types found in the stock messages, and when each was first and last seen."""
-    messages = retail.read_input(spark, data_dir, "stock_messages").select("message_id", "sent_at", "payload").distinct()
+    messages = retail.read_input(spark, data_dir, "stock_messages").select("message_id", "sent_at", "payload")
     return (
-        json_fields(messages, "payload")
+        json_fields(messages.distinct(), "payload")
         .groupBy("field_name", "json_type")
         .agg(
             F.count("*").alias("messages"),

@@ -16,10 +16,23 @@ FROM cells GROUP BY ingestion_date, column_name
 """
 
 MESSAGE_FIELDS = """
-WITH messages AS (SELECT DISTINCT message_id, sent_at, if(json_valid(payload), payload, NULL) AS doc FROM stock_messages)
+WITH messages AS (
+    SELECT DISTINCT message_id, sent_at, if(json_valid(payload), payload, NULL) AS doc FROM stock_messages)
 SELECT field.key AS field_name,
        CASE field.type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'integer' WHEN 'UBIGINT' THEN 'integer'
             WHEN 'DOUBLE' THEN 'number' ELSE lower(field.type) END AS json_type,
        count(*) AS messages, min(sent_at) AS first_sent_at, max(sent_at) AS last_sent_at
 FROM messages, json_each(doc) AS field WHERE json_type(doc) = 'OBJECT' GROUP BY ALL
 """
+
+PARTITIONS_PER_LAYOUT = """
+WITH sizes AS (
+    SELECT 'ingestion_date' AS layout, count(*) AS n FROM order_feed GROUP BY ingestion_date
+    UNION ALL SELECT 'store_code', count(*) FROM order_feed GROUP BY nullif(store_code, '')
+    UNION ALL SELECT 'currency', count(*) FROM order_feed GROUP BY nullif(currency, '')
+    UNION ALL SELECT 'account_no', count(*) FROM order_feed GROUP BY nullif(account_no, '')
+    UNION ALL SELECT 'ingestion_date,store_code', count(*) FROM order_feed
+              GROUP BY ingestion_date, nullif(store_code, ''))
+SELECT layout, count(*) AS partitions, max(n) AS largest_rows, count(*) FILTER (n < 1000) AS small_partitions
+FROM sizes GROUP BY layout
+"""

@@ -15,7 +15,7 @@ from loadbay.operators.history import latest_per_key
 from loadbay.operators.steps import apply_steps
 from loadbay.plans.load import Load
 from loadbay.sources.settings import Source
-from loadbay.tables import Table, Warehouse, writes
+from loadbay.tables import ParquetTable, Warehouse, writes
 
 ORDERS_TABLE = "curated.orders"
 ORDER_KEY = ["transaction_id"]
@@ -102,14 +102,14 @@ def latest_order_lines(
     return latest_per_key(order_lines(spark, data_dir), keys, ARRIVAL_ORDER, keep_null_keys=keep_null_keys)
 
 
-def orders_table(warehouse: Warehouse, data_dir: str) -> Table:
+def orders_table(warehouse: Warehouse, data_dir: str) -> ParquetTable:
     """The orders table, which starts as the order book if the warehouse doesn't have it yet."""
     table = warehouse.table(ORDERS_TABLE)
     table.adopt(input_path(data_dir, "order_book"))
     return table
 
 
-def daily_orders_table(warehouse: Warehouse, data_dir: str) -> Table:
+def daily_orders_table(warehouse: Warehouse, data_dir: str) -> ParquetTable:
     """Like `orders_table`, for the copy that is partitioned by the load that last wrote each row."""
     table = warehouse.table("curated.orders_by_day", ["ingestion_date"])
     writes.create(table, read_input(warehouse.spark, data_dir, "order_book"), ignore_existing=True)

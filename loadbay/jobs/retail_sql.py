@@ -22,7 +22,8 @@ GIFT = """CASE WHEN lower(trim(gift)) IN ('t', 'true', 'y', 'yes', '1') THEN tru
 
 NEWEST_FIRST = "ORDER BY ingestion_date DESC, line_id DESC"
 
-LINES = f"lines AS (SELECT * EXCLUDE (order_id, amount), order_id AS transaction_id, {AMOUNT} AS amount FROM order_feed)"
+LINES = f"""lines AS (
+    SELECT * EXCLUDE (order_id, amount), order_id AS transaction_id, {AMOUNT} AS amount FROM order_feed)"""
 
 
 def passing_dates(lines: str) -> str:

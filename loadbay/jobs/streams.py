@@ -19,7 +19,7 @@ from loadbay.operators.steps import apply_steps
 from loadbay.plans.spec import LOAD_ID
 from loadbay.streaming.batches import checkpoint_for, process_batches
 from loadbay.streaming.sinks import add_counts, append_unseen
-from loadbay.tables import Table, Warehouse, writes
+from loadbay.tables import ParquetTable, Warehouse, writes
 from loadbay.tables.merging import merge_newest
 
 _COUNT_FIELDS = ["store_code", "sku", "on_hand", "counted_at"]
@@ -57,11 +57,11 @@ def _with_day(messages: DataFrame) -> DataFrame:
     return messages.withColumn("ingestion_date", F.col("sent_at").cast("date"))
 
 
-def _message_table(warehouse: Warehouse, name: str) -> Table:
+def _message_table(warehouse: Warehouse, name: str) -> ParquetTable:
     return warehouse.table(name, ["ingestion_date"], LOAD_ID)
 
 
-def _append_once(table: Table, messages: DataFrame, load_id: int) -> None:
+def _append_once(table: ParquetTable, messages: DataFrame, load_id: int) -> None:
     append_unseen(table, _with_day(messages), load_id, "message_id", "ingestion_date")
 
 

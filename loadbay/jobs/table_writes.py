@@ -17,8 +17,8 @@ from loadbay.operators.distribution import distribute_by
 from loadbay.operators.schemas import union_evolving
 from loadbay.plans.landing import land
 from loadbay.plans.spec import Target
-from loadbay.tables import Table, Warehouse, writes
-from loadbay.tables.maintenance import compact, file_counts
+from loadbay.tables import ParquetTable, Warehouse, writes
+from loadbay.tables.maintenance import compact, file_counts, fold_loads
 
 ACCOUNT_SHARES = 16
 
@@ -83,7 +83,7 @@ def offer_order_batches(warehouse: Warehouse, offers: Iterable[tuple[str, DataFr
     return small_frame(warehouse.spark, report, "attempt int, accepted boolean, table_rows bigint, null_notes bigint")
 
 
-def compact_order_lines(table: Table) -> DataFrame:
+def compact_order_lines(table: ParquetTable) -> DataFrame:
     """Compact a table of feed lines partitioned by date. Reports each date's files, and totals to check its rows by."""
     before = materialize(file_counts(table).select("ingestion_date", F.col("files").alias("files_before")))
     compact(table)
@@ -96,6 +96,21 @@ def compact_order_lines(table: Table) -> DataFrame:
     return totals.join(before, "ingestion_date").join(after, "ingestion_date")
 
 
+def fold_message_loads(table: ParquetTable) -> DataFrame:
+    """Fold the small loads that a stream left in a table of messages, and report each day's folders and rows.
+
+    The newest load stays apart, as the stream may still replay it.
+    """
+
+    def per_day(folders: str) -> DataFrame:
+        counts = F.count("*").alias("row_count"), F.count_distinct(table.load_column).alias(folders)
+        return table.read().groupBy("ingestion_date").agg(*counts)
+
+    before = materialize(per_day("folders_before").drop("row_count"))
+    fold_loads(table, writes.stored_loads(table)[:-1])
+    return before.join(per_day("folders_after"), "ingestion_date")
+
+
 def repartition_by(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the feed into a fixed number of shares by account, and report where each account's lines really are."""
     shares = distribute_by(retail.read_input(spark, data_dir, "order_feed"), ["account_no"], ACCOUNT_SHARES)

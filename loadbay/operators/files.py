@@ -1,10 +1,10 @@
-"""Telling files apart by their content. A file is a row with `path` and `content`."""
+"""Telling files apart by their content, and watching their arrival. A file is a row with `path` and `content`."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.folders import materialize
@@ -19,6 +19,25 @@ def fingerprint(files: DataFrame) -> DataFrame:
     return files.withColumns(measures).drop("content")
 
 
+def daily_arrivals(files: DataFrame, sender_column: str, arrival_column: str, usual_days: int = 7) -> DataFrame:
+    """Per sender and day with a delivery, its `files` and `size_bytes`, and the `silent_days` just before it.
+
+    `volume` is 'low' below half, and 'high' above twice, the sender's mean over those of the last `usual_days`
+    on which it delivered. Otherwise it is 'usual', or null without such days.
+    """
+    daily = files.groupBy(column(sender_column), column(arrival_column).cast("date").alias("arrived_on")).agg(
+        F.count("*").alias("files"), F.sum(F.octet_length("content")).alias("size_bytes")
+    )
+    by_day = Window.partitionBy(column(sender_column)).orderBy(F.unix_date("arrived_on"))
+    size, usual = F.col("size_bytes"), F.avg("size_bytes").over(by_day.rangeBetween(-usual_days, -1))
+    return daily.withColumns(
+        {
+            "silent_days": F.datediff("arrived_on", F.lag("arrived_on").over(by_day)) - 1,
+            "volume": F.when(size < usual / 2, "low").when(size > usual * 2, "high").when(usual.isNotNull(), "usual"),
+        }
+    )
+
+
 def resent_files(files: DataFrame, within: Sequence[str], arrival_column: str) -> DataFrame:
     """The files whose content came before under another name, with that `original_path`.
 

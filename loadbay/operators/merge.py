@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.errors import SchemaDriftError
-from loadbay.functions.columns import column, columns, none_null
+from loadbay.functions.columns import columns, none_null
 from loadbay.operators.distribution import repeat_rows
 
 # Batches are numbered from 1 in the order of merging, and the table itself counts as number 0.
@@ -83,7 +83,9 @@ def judge_batches(shared: DataFrame, batch_count: int) -> Verdict:
     return Verdict([number for number in numbers if merged >> number & 1], most_copies or 0)
 
 
-def merged_rows(stored: DataFrame, batches: DataFrame, shared: DataFrame, verdict: Verdict, upsert: Upsert) -> DataFrame:
+def merged_rows(
+    stored: DataFrame, batches: DataFrame, shared: DataFrame, verdict: Verdict, upsert: Upsert
+) -> DataFrame:
     """`stored` after merging the accepted batches one by one.
 
     A shared key ends with the row of its last batch, as many times as its first holder had the key.

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.columns import column, columns, none_null
+from loadbay.folders import materialize
+from loadbay.functions.columns import column, columns
 from loadbay.operators.joins import lookup
 
 
@@ -20,7 +21,7 @@ def _total(value: Column | str, where: Column) -> Column:
 
 def _with_stored_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = stored.groupBy(*columns(keys)).agg(F.count("*").alias("stored_rows"))
-    return lookup(rows, counts, keys).fillna({"stored_rows": 0})
+    return rows.join(counts, list(keys), "left").fillna({"stored_rows": 0})
 
 
 def preview_merges(
@@ -49,11 +50,11 @@ def repeated_keys(
     """The keys that repeat within a batch, null being one key, and whether they block its merge.
 
     `variants` counts a key's distinct contents apart from `line_column`, so 1 means plain resends.
-    Repeats are found on the key columns alone, and only their rows are then compared in full.
+    Repeats are found on the key columns alone and stored, so if they are few only their own rows are shuffled.
     """
     batch_key = [batch_column, *keys]
     counts = batches.groupBy(*columns(batch_key)).agg(F.count("*").alias("_lines"))
-    lines = lookup(batches, counts.where(F.col("_lines") > 1), batch_key, "left_semi", nulls_match=True)
+    lines = lookup(batches, materialize(counts.where("_lines > 1")), batch_key, "left_semi", nulls_match=True)
     variants = lines.groupBy(*columns(name for name in batches.columns if name != line_column)).agg(
         F.count("*").alias("_lines"), F.min(column(line_column)).alias("_first")
     )
@@ -62,20 +63,22 @@ def repeated_keys(
         F.min("_first").alias(f"first_{line_column}"),
         F.count("*").alias("variants"),
     )
-    return _with_stored_rows(repeats, stored, keys).withColumn("blocks_merge", F.col("stored_rows") > 0)
+    blocks_merge = F.expr("stored_rows > 0 AS blocks_merge")
+    return _with_stored_rows(repeats, stored, keys).select(*columns(repeats.columns), "stored_rows", blocks_merge)
 
 
 def successive_merge_counts(stored: DataFrame, batches: DataFrame, keys: Sequence[str], batch_column: str) -> DataFrame:
-    """Per batch, the rows inserted and updated when batches that repeat no key are merged in order."""
+    """Per batch, the rows inserted and updated when batches without null or repeated keys are merged in order."""
     lines = batches.select(*columns(keys), column(batch_column).alias("_batch"))
-    sightings = lines.unionByName(stored.select(*columns(keys)), allowMissingColumns=True).where(none_null(keys))
-    origins = sightings.groupBy(*columns(keys)).agg(
-        F.min("_batch").alias("_first_batch"), F.count_if(F.col("_batch").isNull()).alias("_stored_rows")
+    sightings = lines.unionByName(stored.select(*columns(keys)), allowMissingColumns=True)
+    # However hot a key is, its set has at most one entry per batch.
+    per_key = sightings.groupBy(*columns(keys)).agg(
+        F.expr("sort_array(collect_set(_batch)) AS _batches"), F.expr("count_if(_batch IS NULL) AS _stored_rows")
     )
-    is_new = ~none_null(keys) | ((F.col("_stored_rows") == 0) & (F.col("_batch") == F.col("_first_batch")))
+    is_new = F.expr("_stored_rows = 0 AND _turn = 0")
     return (
-        lookup(lines, origins, keys)
-        .groupBy(F.col("_batch").alias(batch_column))
+        per_key.select("_stored_rows", F.posexplode("_batches").alias("_turn", batch_column))
+        .groupBy(column(batch_column))
         .agg(
             F.count_if(is_new).alias("inserted_rows"),
             _total(F.greatest("_stored_rows", F.lit(1)), ~is_new).alias("updated_rows"),

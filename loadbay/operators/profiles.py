@@ -1,4 +1,4 @@
-"""Describing data that has no trusted schema yet: distinct values, cast losses, and inferred types."""
+"""Describing data that has no trusted schema yet: distinct values, layouts, cast losses and inferred types."""
 
 from __future__ import annotations
 
@@ -43,6 +43,25 @@ def profile_columns(rows: DataFrame, names: Sequence[str], batch_column: str) ->
     )
 
 
+def profile_layouts(rows: DataFrame, layouts: Sequence[Sequence[str]], small_rows: int) -> DataFrame:
+    """For each list of columns, the `partitions` that a table partitioned by them would have, from one scan.
+
+    `largest_rows` is the size of the largest, and `small_partitions` counts those below `small_rows`.
+    As in a table, null and empty text share a partition.
+    """
+
+    def partition(layout: Sequence[str]) -> Column:
+        values = (F.nullif(column(name).cast("string"), F.lit("")) for name in layout)
+        return F.struct(F.lit(",".join(layout)).alias("layout"), F.array(*values).alias("partition"))
+
+    sizes = rows.select(F.inline(F.array(*map(partition, layouts)))).groupBy("layout", "partition").count()
+    return sizes.groupBy("layout").agg(
+        F.count("*").alias("partitions"),
+        F.max("count").alias("largest_rows"),
+        F.count_if(F.col("count") < small_rows).alias("small_partitions"),
+    )
+
+
 def cast_losses(rows: DataFrame, targets: Mapping[str, CastTarget], by: Sequence[str]) -> DataFrame:
     """Per batch and column, how many values a cast step would convert or lose, and the one lost most often.
 

@@ -103,6 +103,8 @@ def conform(
     Missing columns become null if `fill_missing`, and narrower types are widened if `widen`.
     New columns that are kept follow those of `schema`.
     """
+    if rows.schema == schema:
+        return rows
     offered = _by_name(rows.schema)
     selected = []
     for key, field in _by_name(schema).items():

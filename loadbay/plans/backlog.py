@@ -22,7 +22,8 @@ from loadbay.operators.rules import rejected_batches
 from loadbay.plans.landing import INGESTION_DATE, as_read, protect_partition_values
 from loadbay.plans.ledger import COMPLETED, FAILED, PROCESSING, Entry, Ledger
 from loadbay.plans.load import Load
-from loadbay.tables import writes
+from loadbay.plans.spec import Target
+from loadbay.tables import ParquetTable, writes
 from loadbay.tables.merging import merge_in_order, merge_receipts
 
 # Called with 'raw' or 'processed' and the dates just written there.
@@ -79,6 +80,8 @@ class Backlog:
             raise SpecError("a backlog appends to the raw table, and appends to or merges into the processed one")
         if load.processed.upsert.newer_by or load.spec.on_violation != "reject":
             raise SpecError("a backlog is ordered by date and rejects whole batches: no newer_by, no quarantine")
+        if not all(isinstance(target.table, ParquetTable) for target in (load.raw, load.processed)):
+            raise SpecError("a backlog needs Parquet tables")
         self._load = load
         self._ledger = ledger
         self._on_write = on_write or (lambda table, days: None)
@@ -119,7 +122,8 @@ class Backlog:
         return Entry(self._path(day), self._load.spec.digest(), status, _load_id(day), error)
 
     def _record_outcomes(self, days: Sequence[date], rejected: Mapping[date, str]) -> None:
-        self._ledger.record(self._entry(day, FAILED if day in rejected else COMPLETED, rejected.get(day)) for day in days)
+        statuses = {day: FAILED if day in rejected else COMPLETED for day in days}
+        self._ledger.record(self._entry(day, status, rejected.get(day)) for day, status in statuses.items())
         for day, error in sorted(rejected.items()):
             logger.warning("batch %s is rejected: %s", self._path(day), error)
 

@@ -23,23 +23,25 @@ def load_changed_files(load: Load, files: DataFrame, ledger: Ledger) -> int:
     """Load those of `files`, rows of `path` and `content`, that the ledger finds due. Returns their number.
 
     They form one load and are recorded as completed only after their rows are stored. If a run stops before
-    that, the next one takes over its load id, and so replaces whatever it had already appended.
+    that, the next one takes over its load id, and so replaces whatever it had already appended. Files
+    that it had already merged are only recorded.
     """
     with staged(ledger.plan(fingerprint(files.select("path", "content"))).where("due")) as due:
         due_files, open_load_id = due.select(F.count("*"), F.max("open_load_id")).first()
-        if not due_files:
-            return 0
         if open_load_id and load.is_merged(open_load_id):
-            merged = ledger.entries().where(F.col("load_id") == open_load_id)
-            ledger.record_all(_entries(current_states(merged), COMPLETED, open_load_id))
-            return load_changed_files(load, files, ledger)
-
-        load_id = open_load_id or next_stamp()
-        ledger.record_all(_entries(due, PROCESSING, load_id))
-        try:
-            load.ingest(parse_files(files.join(due, "path", "left_semi"), load.spec.source), load_id)
-        except LoadError as error:
-            ledger.record_all(_entries(due, FAILED, load_id, str(error)))
-            raise
-        ledger.record_all(_entries(due, COMPLETED, load_id))
+            merged = current_states(ledger.entries().where(F.col("load_id") == open_load_id))
+            ledger.record_all(_entries(merged, COMPLETED, open_load_id))
+            load_changed_files(load, files, ledger)
+        elif due_files:
+            _load_files(load, files, due, open_load_id or next_stamp(), ledger)
     return due_files
+
+
+def _load_files(load: Load, files: DataFrame, due: DataFrame, load_id: int, ledger: Ledger) -> None:
+    ledger.record_all(_entries(due, PROCESSING, load_id))
+    try:
+        load.ingest(parse_files(files.join(due, "path", "left_semi"), load.spec.source), load_id)
+    except LoadError as error:
+        ledger.record_all(_entries(due, FAILED, load_id, str(error)))
+        raise
+    ledger.record_all(_entries(due, COMPLETED, load_id))

@@ -11,10 +11,11 @@ import time
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.frames import small_frame
+from loadbay.functions.casts import utc_clock_time
 from loadbay.operators.history import latest_per_key
 from loadbay.operators.joins import lookup
 from loadbay.tables import Warehouse, writes
@@ -36,10 +37,6 @@ def next_stamp(after: int = 0) -> int:
         return max(_last_stamp, after + 1)
 
 
-def _epoch() -> Column:
-    return F.lit("1970-01-01").cast("timestamp_ntz")
-
-
 class Entry(NamedTuple):
     path: str
     hash: str
@@ -72,7 +69,7 @@ def plan_inputs(inputs: DataFrame, entries: DataFrame) -> DataFrame:
     )
     open_load_id = F.when(state["status"] != COMPLETED, state["load_id"])
     planned = {"reason": reason, "due": reason != "unchanged", "open_load_id": open_load_id}
-    return lookup(inputs, states, ["path"]).withColumns(planned).drop("_state")
+    return inputs.join(states, "path", "left").withColumns(planned).drop("_state")
 
 
 def state_report(entries: DataFrame) -> DataFrame:
@@ -92,6 +89,29 @@ def state_report(entries: DataFrame) -> DataFrame:
     )
 
 
+def failure_report(entries: DataFrame) -> DataFrame:
+    """Per `error_kind`, which is an error's text up to its first colon or line end, how much failed with it.
+
+    `inputs` counts the inputs that ever did, and `still_failing` those whose last entry is such a failure.
+    """
+    kinds = entries.select(
+        "path", "status", *_ENTRY_ORDER, F.regexp_extract("error", r"^[^:\r\n]*", 0).alias("error_kind")
+    )
+    has_failed = F.col("status") == FAILED
+    failures = kinds.where(has_failed).withColumn("_is_state", F.lit(False))
+    failed_states = current_states(kinds).where(has_failed).withColumn("_is_state", F.lit(True))
+    return (
+        failures.unionByName(failed_states)
+        .groupBy("error_kind")
+        .agg(
+            F.count_if(~F.col("_is_state")).alias("failures"),
+            F.count_distinct("path").alias("inputs"),
+            F.count_if("_is_state").alias("still_failing"),
+            F.max("recorded_at").alias("last_failed_at"),
+        )
+    )
+
+
 class Ledger:
     """The ledger table of a warehouse. `earlier_entries`, from a log kept elsewhere, count as its beginning."""
 
@@ -118,12 +138,12 @@ class Ledger:
         """Append rows with the fields of `Entry`, one per path. They become visible together or not at all."""
         with self.table.writing():
             if self._last_stamp is None and not self.is_blank():
-                latest = F.timestamp_diff("MICROSECOND", _epoch(), F.max("recorded_at"))
-                self._last_stamp = self.entries().select(latest).first()[0]
+                latest = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', max(recorded_at))"
+                self._last_stamp = self.entries().selectExpr(latest).first()[0]
             # Even if this machine's clock is behind, the new entries must sort after the stored ones.
             self._last_stamp = next_stamp(after=self._last_stamp or 0)
-            recorded_at = F.timestamp_add("MICROSECOND", F.lit(self._last_stamp), _epoch())
-            writes.append(self.table, entries.select(*Entry._fields, recorded_at.alias("recorded_at")), self._last_stamp)
+            recorded_at = utc_clock_time("MICROSECOND", F.lit(self._last_stamp)).alias("recorded_at")
+            writes.append(self.table, entries.select(*Entry._fields, recorded_at), self._last_stamp)
 
     def record(self, entries: Iterable[Entry]) -> None:
         """`record_all` for a few entries at hand."""

@@ -105,8 +105,11 @@ class Target:
             raise WriteError(f"the mode of {name} isn't one of {', '.join(WRITE_MODES)}")
         if mode == "merge" and not upsert.keys:
             raise WriteError(f"merging into {name} needs merge_keys")
-        load_column = section.get("load_column", LOAD_ID) if mode == "append" else None
-        table = warehouse.table(name, name_list(section.get("partition_by")), load_column)
+        layout = name_list(section.get("partition_by"))
+        if (table_format := str(section.get("format", warehouse.table_format)).lower()) == "parquet":
+            table = warehouse.table(name, layout, section.get("load_column", LOAD_ID) if mode == "append" else None)
+        else:
+            table = warehouse.connector_table(name, table_format, layout)
         return cls(name, table, mode, upsert, bool(section.get("evolve_schema")))
 
     def write(

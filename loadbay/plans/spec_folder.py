@@ -26,7 +26,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass
 class SpecRun:
-    """One spec and what became of it. `reason` tells why it was due, or is 'unchanged' if it was skipped."""
+    """One spec and what became of it. `reason` tells why it was due, or is 'unchanged' if it wasn't."""
 
     config_path: str
     body: str = field(repr=False)
@@ -69,8 +69,9 @@ def read_spec_folder(spark: SparkSession, folder: str) -> DataFrame:
 class SpecRunner:
     """Runs specs against a warehouse. Relative source paths are looked up in `source_folder`.
 
-    Up to `workers` specs share the cluster at a time. A failing one gets up to `attempts` tries, with waits
-    that start at `first_wait` seconds and double. An invalid spec gets one, as its text can't change.
+    Up to `workers` specs share the cluster at a time. When all have had their turn, those that failed are
+    tried again, up to `attempts` times in all, after waits that start at `first_wait` seconds and double.
+    An invalid spec gets one try, as its text can't change.
     """
 
     warehouse: Warehouse
@@ -81,13 +82,13 @@ class SpecRunner:
     attempts: int = 4
     first_wait: float = 1.0
 
-    def run(self, specs: DataFrame) -> list[SpecRun]:
+    def run(self, specs: DataFrame, *, skip_unchanged: bool = True) -> list[SpecRun]:
         """Run the due ones among `specs`, rows of `config_path` and `body`, and record each in the ledger.
 
-        No spec holds up another. When all have ended, `SpecsFailedError` is raised if any failed.
+        No spec's failure stops another. When all have ended, `SpecsFailedError` is raised if any failed.
         """
         runs = self._plan(specs)
-        pending = [run for run in runs if run.reason != "unchanged"]
+        pending = [run for run in runs if run.reason != "unchanged" or not skip_unchanged]
         with ThreadPoolExecutor(self.workers) as pool:
             while pending:
                 if attempts_made := pending[0].attempts:

@@ -86,6 +86,20 @@ def csv_values(files: DataFrame, **options: Any) -> DataFrame:
     )
 
 
+def record_defects(files: DataFrame, **options: Any) -> DataFrame:
+    """Per `path`, its `records`, those with fewer or more fields than its header, and those that repeat another."""
+    source = {"options": {**options, "header": True}}
+    widths = F.transform("records", lambda record: F.size(split_fields(record, separator_of(source))))
+    measured = _headed_records(files.withColumnRenamed("path", FILE), source).withColumn("widths", widths)
+    return measured.selectExpr(
+        f"{FILE} AS path",
+        "size(records) AS records",
+        "size(filter(widths, width -> width < size(header))) AS short_records",
+        "size(filter(widths, width -> width > size(header))) AS overlong_records",
+        "size(records) - size(array_distinct(records)) AS repeated_records",
+    )
+
+
 def header_drift(files: DataFrame, expected: Sequence[str], **options: Any) -> DataFrame:
     """Per `path`, the expected names that its header is `missing` and its `extra` ones, compared exactly."""
     source = {"options": options}

@@ -13,7 +13,6 @@ from pyspark.sql.types import ArrayType, StructType
 from loadbay.functions.json_text import parse_object, scalar_or_its_text
 from loadbay.operators.chains import follow_chains
 from loadbay.operators.history import latest_per_key
-from loadbay.operators.joins import lookup
 from loadbay.sources.settings import Source, option
 
 REQUIRED_OPTIONS = ("request_log", "record_schema")
@@ -49,7 +48,9 @@ def export_endings(requests: DataFrame) -> DataFrame:
     walks = walks.toDF("export_no", "ending", "stop_token", "pages_reached", "pages_stray")
     never_answered = F.col("ending").isNull()
     return (
-        lookup(requests.select("export_no").distinct(), walks, ["export_no"])
+        requests.select("export_no")
+        .distinct()
+        .join(walks, "export_no", "left")
         .withColumn("stop_token", F.when(never_answered, FIRST_TOKEN).otherwise(F.col("stop_token")))
         .fillna({"ending": "gap", "pages_reached": 0, "pages_stray": 0})
     )

@@ -12,6 +12,7 @@ from urllib.parse import unquote
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from loadbay.folders import literal_pattern
 from loadbay.functions.columns import quote_name, quote_text
 
 # The values of a table's partition columns, as text.
@@ -49,6 +50,9 @@ class CatalogEntry:
     def details(self) -> dict[str, Any]:
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.sql_name} AS JSON").collect()[0][0])
 
+    def properties(self) -> dict[str, str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name}").collect())
+
     def partitions(self) -> list[Partition]:
         return [parse_partition(path) for (path,) in self.spark.sql(f"SHOW PARTITIONS {self.sql_name}").collect()]
 
@@ -61,8 +65,9 @@ class CatalogEntry:
 
     def create(self, schema: StructType, layout: Sequence[str], path: str, properties: Mapping[str, str]) -> None:
         partitioning = f"PARTITIONED BY ({', '.join(map(quote_name, layout))})" if layout else ""
+        without_wildcards = "OPTIONS ('__globPaths__' = 'false')" if literal_pattern(path) != path else ""
         self.spark.sql(
-            f"CREATE TABLE {self.sql_name} ({schema.toNullable().toDDL()}) USING parquet "
+            f"CREATE TABLE {self.sql_name} ({schema.toNullable().toDDL()}) USING parquet {without_wildcards} "
             f"{partitioning} LOCATION {quote_text(path)} {_properties_clause(properties)}"
         )
 
@@ -72,7 +77,8 @@ class CatalogEntry:
             self._alter(f"ADD COLUMNS ({StructType(missing).toDDL()})")
 
     def set_properties(self, properties: Mapping[str, str]) -> None:
-        self._alter(f"SET {_properties_clause(properties)}")
+        if properties:
+            self._alter(f"SET {_properties_clause(properties)}")
 
     def unset_property(self, name: str) -> None:
         self._alter(f"UNSET TBLPROPERTIES ({quote_text(name)})")

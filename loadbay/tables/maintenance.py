@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Collection
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -11,18 +12,19 @@ from pyspark.sql import functions as F
 from loadbay.folders import literal_pattern
 from loadbay.frames import small_frame
 from loadbay.functions.columns import columns
+from loadbay.tables import writes
 from loadbay.tables.catalog import Partition
-from loadbay.tables.table import Table
+from loadbay.tables.parquet_table import ParquetTable
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 
-def _data_files(table: Table) -> DataFrame:
+def _data_files(table: ParquetTable) -> DataFrame:
     file = F.col("_metadata")
     return table.read().select(*columns(table.partition_columns), file.file_path, file.file_size).distinct()
 
 
-def file_counts(table: Table) -> DataFrame:
+def file_counts(table: ParquetTable) -> DataFrame:
     """Per partition, the `files` that hold its rows and their total `bytes`. No column is read."""
     files = _data_files(table).toDF(*table.partition_columns, "_path", "_bytes")
     return files.groupBy(*columns(table.partition_columns)).agg(
@@ -30,7 +32,7 @@ def file_counts(table: Table) -> DataFrame:
     )
 
 
-def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> list[Partition]:
+def compact(table: ParquetTable, target_file_bytes: int = TARGET_FILE_BYTES) -> list[Partition]:
     """Rewrite the partitions that have more files than their size needs, and return them.
 
     Each is dealt into as many tasks as it needs files, so a large partition is rewritten in parallel.
@@ -49,17 +51,30 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> list[Pa
                 .join(tasks, table.partition_of_row() == F.col("_partition"))
                 .repartitionById(sum(plan.values()), F.col("_first_task") + F.pmod("_lot", "_tasks"))
             )
-            table.replace(dealt.select(*columns(rows.columns)), plan.__contains__, clustered_by=table.partition_columns)
+            dealt = dealt.select(*columns(rows.columns))
+            table.replace(dealt, clustered_by=table.partition_columns, where=lambda partition: partition in plan)
     return list(plan)
 
 
-def unused_files(table: Table) -> DataFrame:
+def fold_loads(table: ParquetTable, load_ids: Collection[int]) -> None:
+    """Put the rows of finished loads together under the greatest of their ids. None of them can be retried afterwards.
+
+    Every append gives a table new partitions, so one that a stream fills would otherwise gain them without end.
+    """
+    if load_ids:
+        with table.writing():
+            rows = writes.read_loads(table, load_ids).drop(table.load_column)
+            rows = rows.hint("rebalance", *columns(name for name in table.partition_columns if name in rows.columns))
+            writes.append_loads(table, rows, F.lit(max(load_ids)), load_ids, clustered_by=table.partition_columns)
+
+
+def unused_files(table: ParquetTable) -> DataFrame:
     """The files of earlier writes that the table no longer reads, for a retention job to remove.
 
     A write in progress shows here too, so only remove files whose `modified_at` is safely in the past.
     """
-    listing = table.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_pattern(table.data_folder()))
-    written = listing.select(
+    listing = table.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    written = listing.load(literal_pattern(table.data_folder())).select(
         F.col("_metadata.file_path").alias("_uri"),
         "path",
         F.col("length").alias("size_bytes"),

@@ -26,6 +26,8 @@ from loadbay.operators.merge import (
 )
 from loadbay.operators.schemas import conform
 from loadbay.tables.catalog import Partition
+from loadbay.tables.connector_table import ConnectorTable
+from loadbay.tables.parquet_table import ParquetTable
 from loadbay.tables.table import Table
 
 _RECEIPTS = "loadbay.mergeReceipts"
@@ -42,19 +44,15 @@ def merge(table: Table, batch: DataFrame, upsert: Upsert, *, evolve: bool = Fals
     so that a caller who was stopped can tell from `merge_receipts` whether its merge took effect.
     """
     upsert.require_columns(batch)
-    if upsert.newer_by:
-        newest = latest_per_key(batch, upsert.keys, upsert.newer_by, keep_null_keys=True)
-        _merge_if_newer(table, newest, upsert, evolve, receipt)
+    if not upsert.newer_by:
+        _merge(table, batch, upsert, evolve, receipt)
         return
-    with table.writing():
-        if not table.exists():
-            _create(table, batch, upsert, receipt)
-        elif not _merge_numbered(table, batch, F.lit(1), [receipt], upsert, evolve):
-            raise MergeConflictError(f"a row of {table.name} is matched by several batch rows")
+    with staged(latest_per_key(batch, upsert.keys, upsert.newer_by, keep_null_keys=True), table.spark) as newest:
+        _merge(table, newest, upsert, evolve, receipt)
 
 
 def merge_in_order(
-    table: Table,
+    table: ParquetTable,
     rows: DataFrame,
     batch_column: str,
     batches: Sequence[Any],
@@ -86,11 +84,13 @@ def merge_newest(table: Table, rows: DataFrame, keys: Sequence[str], newer_by: S
     """
     if table.exists():
         rows = rows.select(*columns(dict.fromkeys([*table.read().columns, *newer_by])))
-    _merge_if_newer(table, latest_per_key(rows, keys, newer_by), Upsert(keys, newer_by), evolve=True, receipt=None)
+    # Writers reduce their batches side by side, and only take turns for the table itself.
+    with staged(latest_per_key(rows, keys, newer_by), table.spark) as newest:
+        _merge(table, newest, Upsert(keys, newer_by), evolve=True, receipt=None)
     table.remove_superseded()
 
 
-def undo_load(table: Table, history: History, load: Any, flag_column: str | None = None) -> None:
+def undo_load(table: ParquetTable, history: History, load: Any, flag_column: str | None = None) -> None:
     """Take one load back out of a table that holds the latest version of each key in `history`.
 
     Each row that came with `load` returns to its key's version before it, or is removed if there is
@@ -109,40 +109,54 @@ def undo_load(table: Table, history: History, load: Any, flag_column: str | None
 
 def merge_receipts(table: Table) -> list[str]:
     """The receipts of the table's most recent merges."""
-    return table.properties().get(_RECEIPTS, "").split()
+    # A merge that was cut off while it switched the table already has its receipt, and is finished here.
+    with table.writing():
+        return table.properties().get(_RECEIPTS, "").split()
+
+
+def _merge(table: Table, batch: DataFrame, upsert: Upsert, evolve: bool, receipt: str | None) -> None:
+    with table.writing():
+        if not table.exists():
+            table.replace(upsert.with_action(batch, "inserted"), properties=_with_receipts(table, [receipt]))
+        elif isinstance(table, ConnectorTable):
+            table.merge(_with_columns_of(table.read(), batch, upsert, evolve), upsert, _with_receipts(table, [receipt]))
+        elif upsert.newer_by:
+            _merge_if_newer(table, batch, upsert, evolve, receipt)
+        elif not _merge_numbered(table, batch, F.lit(1), [receipt], upsert, evolve):
+            raise MergeConflictError(f"a row of {table.name} is matched by several batch rows")
 
 
 def _merge_numbered(
-    table: Table, rows: DataFrame, number: Column, receipts: Sequence[str | None], upsert: Upsert, evolve: bool
+    table: ParquetTable, rows: DataFrame, number: Column, receipts: Sequence[str | None], upsert: Upsert, evolve: bool
 ) -> list[int]:
     """Merge one batch for each of `receipts`, told apart by `number`, and return the numbers of those accepted."""
     stored = table.read() if table.exists() else rows.limit(0)
     numbered = rows.withColumn(BATCH_NO, number.cast("bigint"))
     batches = _with_columns_of(stored, numbered, upsert, evolve, StructField(BATCH_NO, LongType()))
-    schema = batches.drop(BATCH_NO).schema
-    with staged(shared_keys(conform(stored, schema, new_columns="drop"), batches, upsert.keys, len(receipts))) as shared:
+    stored = _candidates(table, stored, batches.drop(BATCH_NO), upsert)
+    with staged(shared_keys(stored, batches, upsert.keys, len(receipts))) as shared:
         verdict = judge_batches(shared, len(receipts))
         if verdict.accepted:
             incoming = batches.where(F.col(BATCH_NO).isin(verdict.accepted))
             touched = _touched(table, stored, shared, incoming, upsert, has_rows=verdict.most_copies > 0)
-            affected = conform(stored.where(table.is_in(touched)), schema, new_columns="drop")
-            earned = [receipts[number - 1] for number in verdict.accepted]
-            _rewrite(table, touched, merged_rows(affected, batches, shared, verdict, upsert), earned)
+            merged = merged_rows(stored.where(table.is_in(touched)), batches, shared, verdict, upsert)
+            _rewrite(table, touched, merged, [receipts[number - 1] for number in verdict.accepted])
     return verdict.accepted
 
 
-def _merge_if_newer(table: Table, newest: DataFrame, upsert: Upsert, evolve: bool, receipt: str | None) -> None:
-    with table.writing():
-        if not table.exists():
-            _create(table, newest, upsert, receipt)
-            return
-    # Writers prepare their batches side by side, and only take turns for the table itself.
-    with staged(newest, table.spark) as newest, table.writing():
-        stored = table.read()
-        newest = _with_columns_of(stored, newest, upsert, evolve)
-        touched = _touched(table, stored, newest, newest, upsert)
-        affected = conform(stored.where(table.is_in(touched)), newest.schema, new_columns="drop")
-        _rewrite(table, touched, merged_if_newer(affected, newest, upsert), [receipt])
+def _merge_if_newer(table: ParquetTable, newest: DataFrame, upsert: Upsert, evolve: bool, receipt: str | None) -> None:
+    newest = _with_columns_of(table.read(), newest, upsert, evolve)
+    stored = _candidates(table, table.read(), newest, upsert)
+    touched = _touched(table, stored, newest, newest, upsert)
+    _rewrite(table, touched, merged_if_newer(stored.where(table.is_in(touched)), newest, upsert), [receipt])
+
+
+def _candidates(table: ParquetTable, stored: DataFrame, batch: DataFrame, upsert: Upsert) -> DataFrame:
+    """The stored rows, with any new columns of `batch`. If keys decide the partition, only the batch's own are read."""
+    layout, keys = ({name.lower() for name in names} for names in (table.partition_columns, upsert.keys))
+    if layout and layout <= keys and not upsert.action_column:
+        stored = stored.where(table.is_in(_partitions_of(table, batch)))
+    return conform(stored, batch.schema, new_columns="drop")
 
 
 def _with_columns_of(stored: DataFrame, batch: DataFrame, upsert: Upsert, evolve: bool, *own: StructField) -> DataFrame:
@@ -151,7 +165,12 @@ def _with_columns_of(stored: DataFrame, batch: DataFrame, upsert: Upsert, evolve
 
 
 def _touched(
-    table: Table, stored: DataFrame, matches: DataFrame, incoming: DataFrame, upsert: Upsert, has_rows: bool = False
+    table: ParquetTable,
+    stored: DataFrame,
+    matches: DataFrame,
+    incoming: DataFrame,
+    upsert: Upsert,
+    has_rows: bool = False,
 ) -> set[Partition]:
     """The partitions that hold a key of `matches` or get an `incoming` row. `has_rows` tells that there is one."""
     if not table.partition_columns:
@@ -160,7 +179,7 @@ def _touched(
     return _partitions_of(table, losing, incoming)
 
 
-def _partitions_of(table: Table, *frames: DataFrame) -> set[Partition]:
+def _partitions_of(table: ParquetTable, *frames: DataFrame) -> set[Partition]:
     partitions = union_all(rows.select(table.partition_of_row().alias("partition")) for rows in frames)
     if not table.partition_columns:
         return set() if partitions.isEmpty() else {()}
@@ -173,14 +192,12 @@ def _with_receipts(table: Table, receipts: Sequence[str | None]) -> dict[str, st
     return {_RECEIPTS: " ".join([*merge_receipts(table)[-_EARLIER_RECEIPTS_KEPT:], *filter(None, receipts)])}
 
 
-def _create(table: Table, batch: DataFrame, upsert: Upsert, receipt: str | None) -> None:
-    table.replace(upsert.with_action(batch, "inserted"), properties=_with_receipts(table, [receipt]))
-
-
 def _rewrite(
-    table: Table, partitions: Collection[Partition], rows: DataFrame, receipts: Sequence[str | None] = ()
+    table: ParquetTable, partitions: Collection[Partition], rows: DataFrame, receipts: Sequence[str | None] = ()
 ) -> None:
-    if partitions or not table.exists():
-        table.replace(rows, lambda partition: partition in partitions, properties=_with_receipts(table, receipts))
+    if not table.exists():
+        table.replace(rows, properties=_with_receipts(table, receipts))
+    elif partitions:
+        table.replace(rows, properties=_with_receipts(table, receipts), where=lambda partition: partition in partitions)
     else:
         table.add_missing_columns(rows.schema)

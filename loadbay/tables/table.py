@@ -1,76 +1,68 @@
-"""A Parquet table that changes by writing a new folder and then pointing the catalog at it.
-
-No write touches a stored file. A job that fails or is stopped while it writes therefore leaves the
-table as it was, a table can be rewritten from its own rows in one pass, and running queries keep their
-files. An unpartitioned table switches in one step. A partitioned one takes several, so the switch is
-first noted in a table property, and if it is cut off the next writer finishes it.
-"""
+"""What loads need of a table, whatever its format."""
 
 from __future__ import annotations
 
-import json
 import threading
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from loadbay.errors import WriteError
-from loadbay.folders import OwnFolder, partition_paths
 from loadbay.frames import small_frame
-from loadbay.functions.columns import columns, quote_name, quote_text
-from loadbay.tables.catalog import CatalogEntry, Partition, parse_partition
+from loadbay.functions.columns import columns
+from loadbay.tables.catalog import CatalogEntry
 
-PartitionFilter = Callable[[Partition], bool]
+_locks: dict[tuple[str, str], threading.RLock] = {}
 
-_ADOPTED = "loadbay.adopted"
-_UNFINISHED_SWITCH = "loadbay.unfinishedSwitch"
 
-# For each table, the lock held for a whole write and the one held only while the catalog switches.
-_locks: dict[str, tuple[threading.RLock, threading.RLock]] = {}
+def lock_for(table_name: str, purpose: str) -> threading.RLock:
+    """A lock that all objects for one table share."""
+    return _locks.setdefault((table_name.lower(), purpose), threading.RLock())
 
 
-class Table:
-    """A table named `database.table`, which need not exist yet.
+class Table(ABC):
+    """A table named `database.table`, which need not exist yet. A new database is made at `database_location`."""
 
-    `partition_by` and `database_location` apply when the table or its database is created.
-    If `load_column` is given it becomes the last partition column, so that each load has its own folders.
-    """
+    # The partition column that gives each appended load its own folders, in tables that have one.
+    load_column: str | None = None
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        name: str,
-        partition_by: Sequence[str] = (),
-        load_column: str | None = None,
-        database_location: str | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, name: str, database_location: str | None) -> None:
         database, _, short_name = name.rpartition(".")
         self.spark = spark
         self.name = name
-        self.load_column = load_column
         self._entry = CatalogEntry(spark, database or spark.catalog.currentDatabase(), short_name)
-        self._folder_name = f"{short_name.lower()}.data"
         self._database_location = database_location
-        self._declared_layout = tuple(dict.fromkeys([*partition_by, load_column] if load_column else partition_by))
-        self._stored_layout: tuple[str, ...] | None = None
-        self._write_lock, self._switch_lock = _locks.setdefault(name.lower(), (threading.RLock(), threading.RLock()))
-        self._is_writing = False
-        self._own_folders: dict[Partition, OwnFolder] = {}
-        self._superseded: list[list[OwnFolder]] = []
+        self._write_lock = lock_for(name, "write")
+
+    @property
+    @abstractmethod
+    def partition_columns(self) -> tuple[str, ...]:
+        """The columns by which the table is laid out."""
+
+    @abstractmethod
+    def replace(
+        self, rows: DataFrame, *, clustered_by: Collection[str] = (), properties: Mapping[str, str] | None = None
+    ) -> None:
+        """Store `rows` in place of all others and set the table's `properties`, creating it if it is absent.
+
+        Rows are first rebalanced by partition, which avoids small files and splits large partitions over many
+        tasks. `clustered_by` names partition columns that need no such shuffle, as each task has few of their values.
+        """
+
+    @abstractmethod
+    def insert(self, rows: DataFrame, clustered_by: Collection[str] = ()) -> None:
+        """Add `rows` beside the stored ones. Unlike `replace`, this can't safely be repeated."""
+
+    def remove_superseded(self, keep_writes: int = 1) -> None:
+        """Remove the files that this object wrote and has since replaced, unless the format looks after them."""
 
     def exists(self) -> bool:
         return self._entry.exists()
 
     def read(self) -> DataFrame:
-        with self._switch_lock:
-            return self.spark.table(self._entry.sql_name)
-
-    def read_if_exists(self) -> DataFrame | None:
-        return self.read() if self.exists() else None
+        return self.spark.table(self._entry.sql_name)
 
     def read_as(self, schema: str) -> DataFrame:
         """The columns named in `schema`; no rows while the table is absent."""
@@ -79,160 +71,14 @@ class Table:
         return self.read().select(*columns(StructType.fromDDL(schema).names))
 
     def properties(self) -> Mapping[str, str]:
-        return self._entry.details().get("table_properties", {}) if self.exists() else {}
-
-    @property
-    def partition_columns(self) -> tuple[str, ...]:
-        """Those of the stored table, or else those it will be created with."""
-        if self._stored_layout is None and self.exists():
-            details = self._entry.details()
-            if details.get("provider", "").lower() != "parquet" or "bucket_columns" in details:
-                raise WriteError(f"{self.name} isn't a plain Parquet table")
-            self._stored_layout = tuple(details.get("partition_columns", ()))
-        return self._declared_layout if self._stored_layout is None else self._stored_layout
-
-    def partitions(self) -> list[Partition]:
-        """The stored partitions. An unpartitioned table is the single partition `()`."""
-        return self._entry.partitions() if self.partition_columns else [()]
-
-    def partition_of_row(self) -> Column:
-        """The partition that a row belongs to, as an array. Null and empty text share one."""
-        return F.expr(self._partition_sql())
-
-    def is_in(self, partitions: Collection[Partition]) -> Column:
-        """Whether a row belongs to one of `partitions`. As a filter, this keeps all other folders from being read."""
-        wanted = [f"array({', '.join(map(quote_text, partition))})" for partition in partitions]
-        return F.expr(f"{self._partition_sql()} IN ({', '.join(wanted)})" if wanted else "false")
-
-    def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
-        return self.read().where(self.is_in(partitions))
-
-    def data_folder(self) -> str:
-        """The folder under which every write to this table makes its own."""
-        return f"{self._entry.ensure_database(self._database_location)}/{self._folder_name}"
+        return self._entry.properties() if self.exists() else {}
 
     @contextmanager
     def writing(self) -> Iterator[None]:
         """Spans reading the table and replacing it, so that the threads of one application lose no update."""
         with self._write_lock:
-            is_nested, self._is_writing = self._is_writing, True
-            try:
-                if not is_nested and (unfinished := self.properties().get(_UNFINISHED_SWITCH)):
-                    folder, dropped = json.loads(unfinished)
-                    self._switch(self._paths_in(folder), set(map(tuple, dropped)), set(self.partitions()))
-                    self._entry.unset_property(_UNFINISHED_SWITCH)
-                yield
-            finally:
-                self._is_writing = is_nested
-
-    def adopt(self, path: str) -> None:
-        """Start an absent table as the unpartitioned Parquet data at `path`, which is never copied or changed."""
-        with self.writing():
-            if not self.exists():
-                self._entry.ensure_database(self._database_location)
-                self._entry.create(self.spark.read.parquet(path).schema, (), path, {_ADOPTED: "true"})
-
-    def add_missing_columns(self, schema: StructType) -> None:
-        """Give the table the columns of `schema` that it lacks. Stored rows are null in them."""
-        with self.writing():
-            self._entry.add_missing_columns(schema)
-
-    def replace(
-        self,
-        rows: DataFrame,
-        where: PartitionFilter = lambda partition: True,
-        clustered_by: Collection[str] = (),
-        properties: Mapping[str, str] | None = None,
-    ) -> None:
-        """Store `rows` in place of the partitions they fall in and those chosen by `where`, by default all.
-
-        The table is created if it is absent, and gains any column it lacks. Rows are first rebalanced by
-        partition, which avoids small files and splits large partitions over many tasks. `clustered_by` names
-        partition columns that need no such shuffle, because each task holds few of their values already.
-        `properties` are set if and only if the rows are stored.
-        """
-        with self.writing():
-            folder = OwnFolder.new(self.spark, f"{datetime.now(UTC):%Y%m%dT%H%M%S}", self.data_folder())
-            try:
-                self._rebalanced(rows, clustered_by).write.partitionBy(*self.partition_columns).parquet(folder.path)
-            except Exception:
-                folder.remove()
-                raise
-            written = self._paths_in(folder.path)
-            dropped = self._publish(rows.schema, folder.path, written, where, dict(properties or {}))
-            replaced = (dropped | written.keys()) & self._own_folders.keys()
-            self._superseded.append([self._own_folders.pop(partition) for partition in replaced])
-            self._own_folders |= {partition: OwnFolder(self.spark, path) for partition, path in written.items()}
-
-    def insert(self, rows: DataFrame, clustered_by: Collection[str] = ()) -> None:
-        """Add files with `rows` beside the stored ones. Unlike `replace`, this can't safely be repeated."""
-        with self.writing():
-            if not self.exists():
-                self.replace(rows, clustered_by=clustered_by)
-            elif _ADOPTED in self.properties() and f"/{self._folder_name}/" not in self._entry.details()["location"]:
-                self.replace(self.read().unionByName(rows, allowMissingColumns=True))
-            else:
-                self._entry.add_missing_columns(rows.schema)
-                in_stored_order = rows.select(*columns(self.read().columns))
-                self._rebalanced(in_stored_order, clustered_by).write.insertInto(self._entry.sql_name)
-                self.spark.catalog.refreshTable(self._entry.sql_name)
-
-    def remove_superseded(self, keep_writes: int = 1) -> None:
-        """Remove the folders that this object wrote and has since replaced.
-
-        Those replaced by the last `keep_writes` writes stay, for queries that are still reading them.
-        """
-        with self._write_lock:
-            while len(self._superseded) > keep_writes:
-                for folder in self._superseded.pop(0):
-                    folder.remove()
-
-    def _partition_sql(self) -> str:
-        values = (f"nullif(CAST({quote_name(name)} AS STRING), '')" for name in self.partition_columns)
-        return f"CAST(array({', '.join(values)}) AS ARRAY<STRING>)"
+            yield
 
     def _rebalanced(self, rows: DataFrame, clustered_by: Collection[str]) -> DataFrame:
-        varying = [name for name in self.partition_columns if name not in clustered_by]
-        return rows.hint("rebalance", *columns(varying)) if varying else rows
-
-    def _paths_in(self, folder: str) -> dict[Partition, str]:
-        if not self.partition_columns:
-            return {(): folder}
-        paths = partition_paths(self.spark, folder, len(self.partition_columns))
-        return {parse_partition(path): f"{folder}/{path}" for path in paths}
-
-    def _publish(
-        self,
-        schema: StructType,
-        folder: str,
-        written: Mapping[Partition, str],
-        where: PartitionFilter,
-        properties: dict[str, str],
-    ) -> set[Partition]:
-        """Make the written folder part of the table, and return the partitions that were dropped."""
-        layout, exists = self.partition_columns, self.exists()
-        stored = set(self.partitions()) if exists else set()
-        dropped = {partition for partition in stored - written.keys() if where(partition)}
-        moves, adds = len(stored & written.keys()), bool(written.keys() - stored)
-        if moves + adds + bool(dropped) + bool(properties if exists else layout) > 1:
-            properties[_UNFINISHED_SWITCH] = json.dumps([folder, list(dropped)])
-        with self._switch_lock:
-            if exists:
-                self._entry.add_missing_columns(schema)
-                if properties:
-                    self._entry.set_properties(properties)
-            else:
-                self._entry.create(schema, layout, folder, properties)
-                self._stored_layout = layout
-            self._switch(written, dropped, stored)
-        if _UNFINISHED_SWITCH in properties:
-            self._entry.unset_property(_UNFINISHED_SWITCH)
-        return dropped
-
-    def _switch(self, written: Mapping[Partition, str], dropped: set[Partition], stored: set[Partition]) -> None:
-        with self._switch_lock:
-            if layout := self.partition_columns:
-                self._entry.point_partitions_at(layout, written, stored)
-                self._entry.drop_partitions(layout, dropped & stored)
-            elif stored:
-                self._entry.point_at(written[()])
+        scattered = [name for name in self.partition_columns if name not in clustered_by]
+        return rows.hint("rebalance", *columns(scattered)) if scattered else rows

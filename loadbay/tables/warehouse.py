@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from loadbay.folders import OwnFolder
-from loadbay.tables.table import Table
+from loadbay.tables.connector_table import ConnectorTable
+from loadbay.tables.parquet_table import ParquetTable
 
 
 @dataclass(frozen=True)
@@ -18,20 +19,30 @@ class Warehouse:
 
     New databases are made under `location`, or in Spark's own warehouse folder without one. `prefix` goes
     before every database name, so that the same specs can run side by side, as `dev_sales` and `sales`.
+    `table_format` is that of the raw and processed tables whose spec names none.
     """
 
     spark: SparkSession
     location: str | None = None
     prefix: str = ""
+    table_format: str = "parquet"
 
     @classmethod
     def sandbox(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the cluster's shared folder, for a run that must touch no other table."""
         return cls(spark, OwnFolder.new(spark, "warehouse").path, f"sandbox_{uuid.uuid4().hex[:12]}_")
 
-    def table(self, name: str, partition_by: Sequence[str] = (), load_column: str | None = None) -> Table:
-        """The table `name` or `database.name`; see `Table` for the other arguments."""
+    def table(self, name: str, partition_by: Sequence[str] = (), load_column: str | None = None) -> ParquetTable:
+        """The table `name` or `database.name`; see `ParquetTable` for the other arguments."""
+        full_name, location = self._place(name)
+        return ParquetTable(self.spark, full_name, partition_by, load_column, location)
+
+    def connector_table(self, name: str, table_format: str, partition_by: Sequence[str] = ()) -> ConnectorTable:
+        """Like `table`, in a format other than Parquet."""
+        full_name, location = self._place(name)
+        return ConnectorTable(self.spark, full_name, table_format, partition_by, location)
+
+    def _place(self, name: str) -> tuple[str, str | None]:
         database, _, short_name = name.rpartition(".")
         database = self.prefix + (database or self.spark.catalog.currentDatabase())
-        location = self.location and f"{self.location}/{database}"
-        return Table(self.spark, f"{database}.{short_name}", partition_by, load_column, location)
+        return f"{database}.{short_name}", self.location and f"{self.location}/{database}"

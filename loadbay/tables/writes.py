@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from loadbay.errors import TableExistsError, WriteError
 from loadbay.functions.columns import column
 from loadbay.operators.schemas import conform
+from loadbay.tables.parquet_table import ParquetTable
 from loadbay.tables.table import Table
 
 
@@ -42,7 +43,7 @@ def overwrite(table: Table, rows: DataFrame, *, evolve: bool = False, clustered_
 
 
 def keeps_loads_apart(table: Table) -> bool:
-    """Whether the table is partitioned by its load column, as every table is that an append created."""
+    """Whether the table is partitioned by its load column, as every Parquet table is that an append created."""
     return table.load_column in table.partition_columns
 
 
@@ -75,7 +76,14 @@ def append_loads(
             raise WriteError(f"the rows have their own {table.load_column}; give {table.name} another load_column")
         stamped = rows.withColumn(table.load_column, load_of_row.cast("bigint"))
         position, loads = table.partition_columns.index(table.load_column), set(map(str, load_ids))
-        table.replace(_fitted(table, stamped, evolve), lambda partition: partition[position] in loads, clustered_by)
+        fitted = _fitted(table, stamped, evolve)
+        table.replace(fitted, clustered_by=clustered_by, where=lambda partition: partition[position] in loads)
+
+
+def stored_loads(table: ParquetTable) -> list[int]:
+    """The ids of the loads that have rows in a table that `keeps_loads_apart`, in order."""
+    position = table.partition_columns.index(table.load_column)
+    return sorted({int(partition[position]) for partition in table.partitions()})
 
 
 def read_loads(table: Table, load_ids: Iterable[int]) -> DataFrame:

@@ -39,7 +39,8 @@ def test_only_one_complete_object_is_read(frame):
         '{"b":[1,,2],"a":1}',
         '{"b":"line\nbreak","a":1}',
     ]
-    assert_parsed(frame, parse_object(F.col("text"), "a int"), {' {"a":1}\n': (1,), "{}": (None,), **dict.fromkeys(broken)})
+    whole = {' {"a":1}\n': (1,), "{}": (None,)}
+    assert_parsed(frame, parse_object(F.col("text"), "a int"), whole | dict.fromkeys(broken))
     assert_parsed(frame, F.size(object_entries(F.col("text"))) >= 0, {"{}": True, **dict.fromkeys(broken)})
 
 
@@ -55,12 +56,14 @@ def test_a_value_of_another_type_is_null_and_spoils_nothing(frame):
 
 
 def test_nested_values(frame):
+    items = [(None,), None, None, (4,)]
     cases = {
-        '{"o":{"k":1},"l":[{"k":"two"},3,null,{"k":4}],"m":{"a":1,"a":2}}': ((1,), [(None,), None, None, (4,)], {"a": 2}),
+        '{"o":{"k":1},"l":[{"k":"two"},3,null,{"k":4}],"m":{"a":1,"a":2}}': ((1,), items, {"a": 2}),
         r'{"o":"{\"k\":1}","l":"[]","m":[]}': (None, None, None),
         '{"o":{},"l":[]}': ((None,), [], None),
     }
-    assert_parsed(frame, parse_object(F.col("text"), "o struct<k:int>, l array<struct<k:int>>, m map<string,int>"), cases)
+    schema = "o struct<k:int>, l array<struct<k:int>>, m map<string,int>"
+    assert_parsed(frame, parse_object(F.col("text"), schema), cases)
 
 
 def test_string_fields_may_take_the_text_of_scalars(frame):

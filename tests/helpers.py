@@ -82,13 +82,17 @@ def workbook(sheets: dict[str, dict[int, list[str]]], shared_strings: str = "",
     links = "".join(f'<Relationship Id="{name}" Target="{part}"/>' for name, part in parts.items())
     formats = '<numFmt numFmtId="164" formatCode="dd\\.mm\\.yyyy"/><numFmt numFmtId="165" formatCode=\'0 "days"\'/>'
     styles = "".join(f'<xf numFmtId="{number}"/>' for number in (0, 14, 164, 165))
+    files = {
+        "workbook.xml": f"<workbook {main} {linking}>{properties}<sheets>{listed}</sheets></workbook>",
+        "_rels/workbook.xml.rels": f"<Relationships>{links}</Relationships>",
+        "sharedStrings.xml": f"<sst {main}>{shared_strings}</sst>",
+        "styles.xml": f"<styleSheet {main}><numFmts>{formats}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>",
+    }
+    for name, rows in sheets.items():
+        data = "".join(f'<row r="{number}">{"".join(cells)}</row>' for number, cells in rows.items())
+        files[parts[name]] = f"<worksheet {main}><sheetData>{data}</sheetData></worksheet>"
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
-        archive.writestr("xl/workbook.xml", f"<workbook {main} {linking}>{properties}<sheets>{listed}</sheets></workbook>")
-        archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
-        archive.writestr("xl/sharedStrings.xml", f"<sst {main}>{shared_strings}</sst>")
-        archive.writestr("xl/styles.xml", f"<styleSheet {main}><numFmts>{formats}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>")
-        for name, rows in sheets.items():
-            data = "".join(f'<row r="{number}">{"".join(cells)}</row>' for number, cells in rows.items())
-            archive.writestr(f"xl/{parts[name]}", f"<worksheet {main}><sheetData>{data}</sheetData></worksheet>")
+        for name, text in files.items():
+            archive.writestr(f"xl/{name}", text)
     return content.getvalue()

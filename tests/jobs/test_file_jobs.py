@@ -80,10 +80,21 @@ def test_reseller_headers(spark, data):
     for path, content in data.files("resellers").items():
         header = (csv_records(content) or [[]])[0]
         missing = [name for name in file_scans.RESELLER_COLUMNS if name not in header]
-        expected.append((path, missing, [name for name in header if name not in file_scans.RESELLER_COLUMNS], not missing))
+        extra = [name for name in header if name not in file_scans.RESELLER_COLUMNS]
+        expected.append((path, missing, extra, not missing))
     assert_rows(inbox.check_file_headers(spark, data.folder), expected)
 
 
+def test_short_overlong_and_repeated_records_are_counted(spark, data):
+    expected = []
+    for path, content in data.files("orders").items():
+        header, *records = csv_records(content) or [[]]
+        surplus = [len(record) - len(header) for record in records]
+        repeats = len(records) - len(set(map(tuple, records)))
+        expected.append((path, len(records), sum(n < 0 for n in surplus), sum(n > 0 for n in surplus), repeats))
+    assert_rows(inbox.audit_csv_records(spark, data.folder), expected)
+
+
 def test_inferred_csv_types(spark, data):
     fits = {
         "bigint": lambda text: re.fullmatch(r"[+-]?\d+", text) and -(2**63) <= int(text) < 2**63,
@@ -165,7 +176,8 @@ def test_invoices(warehouse, data, tmp_path):
         try:
             for _, invoice in ElementTree.iterparse(io.BytesIO(content)):
                 if invoice.tag == "invoice":
-                    order_id, total, memo = (invoice.findtext(name, "").strip() or None for name in ("order_id", "total", "memo"))
+                    texts = (invoice.findtext(name, "") for name in ("order_id", "total", "memo"))
+                    order_id, total, memo = (text.strip() or None for text in texts)
                     units = [int(line.findtext("qty")) for line in invoice.findall("line")]
                     head = (path, invoice.get("id"), invoice.get("currency"))
                     expected.append((*head, order_id, to_money(total), memo, len(units), sum(units)))

@@ -15,19 +15,19 @@ from tests.helpers import assert_rows
 def test_daily_merges_equal_merging_day_by_day(spark, warehouse, data):
     expected, statuses = data.rows("FROM order_book"), []
     for (day,) in data.rows("SELECT DISTINCT ingestion_date FROM order_feed ORDER BY 1"):
-        merged = brute_force.merge(expected, data.rows(f"WITH {LINES} SELECT {ORDER_FIELDS} FROM lines WHERE ingestion_date = '{day}'"))
+        batch = data.rows(f"WITH {LINES} SELECT {ORDER_FIELDS} FROM lines WHERE ingestion_date = '{day}'")
+        merged = brute_force.merge(expected, batch)
         statuses.append((f"curated.orders/{day}", "failed" if merged is None else "completed"))
         expected = merged or expected
     assert_rows(order_loads.ingest_daily_merges(spark, data.folder, warehouse), expected)
     assert_rows(state_report(Ledger(warehouse).entries()).select("path", "status"), statuses)
-    data.assert_matches(warehouse.table("landing.order_feed").read_as("line_id bigint"), "SELECT line_id FROM order_feed")
+    landed = warehouse.table("landing.order_feed").read_as("line_id bigint")
+    data.assert_matches(landed, "SELECT line_id FROM order_feed")
 
 
 def test_every_spec_ends_at_its_own_stage(spark, usual):
-    mirror, accounts, feed, shipments, parcels = (
-        usual.rows(f"SELECT count(*) FROM {rows}")[0][0]
-        for rows in ("account_mirror", "crm_accounts", "order_feed", "shipments", "(SELECT unnest(parcels) FROM shipments)")
-    )
+    sources = ("account_mirror", "crm_accounts", "order_feed", "shipments", "(SELECT unnest(parcels) FROM shipments)")
+    mirror, accounts, feed, shipments, parcels = (usual.rows(f"SELECT count(*) FROM {rows}")[0][0] for rows in sources)
     endings = {
         "accounts_archive": (None, mirror, mirror),
         "accounts_credit": ("validation", accounts, 0),
@@ -68,11 +68,13 @@ def test_a_second_start_repeats_only_failed_specs(spark, warehouse, usual):
     for skipped in first.where("NOT ran").collect():
         assert not warehouse.table(skipped.config_path.replace("specs/", "landing.").removesuffix(".yml")).exists()
     second = spec_runs.rerun_changed_specs(spark, usual.folder, warehouse)
-    assert_rows(second.select("config_path", "ran", "status"), first.selectExpr("config_path", "status = 'failed'", "status"))
+    expected = first.selectExpr("config_path", "status = 'failed'", "status")
+    assert_rows(second.select("config_path", "ran", "status"), expected)
 
 
 def test_shipment_schema(spark, usual):
-    verdicts = {row.column_name: (row.found_type, row.verdict) for row in checks.check_schema(spark, usual.folder).collect()}
+    report = checks.check_schema(spark, usual.folder).collect()
+    verdicts = {row.column_name: (row.found_type, row.verdict) for row in report}
     assert verdicts == {
         "shipment_id": ("bigint", "ok"),
         "order_id": ("string", "ok"),
@@ -94,7 +96,8 @@ def test_accounts_stay_together_and_spread_over_all_shares(spark, usual):
 
 def test_compaction_keeps_every_line(spark, warehouse, odd):
     table = warehouse.table("landing.order_feed", ["ingestion_date"])
-    writes.create(table, retail.read_input(spark, odd.folder, "order_feed").repartition(4), clustered_by=["ingestion_date"])
+    scattered = retail.read_input(spark, odd.folder, "order_feed").repartition(4)
+    writes.create(table, scattered, clustered_by=["ingestion_date"])
     odd.assert_matches(
         table_writes.compact_order_lines(table),
         """SELECT ingestion_date, count(*) AS row_count, count(DISTINCT line_id) AS distinct_lines,
@@ -120,7 +123,8 @@ def test_distinct_estimates_are_within_five_percent(spark, data):
 
 
 def test_percentile_estimates_are_amounts_near_their_rank(spark, data):
-    amounts = dict(data.rows(f"WITH {LINES} SELECT currency, list(amount ORDER BY amount) FROM lines WHERE isfinite(amount) GROUP BY 1"))
+    in_order = "SELECT currency, list(amount ORDER BY amount) FROM lines WHERE isfinite(amount) GROUP BY 1"
+    amounts = dict(data.rows(f"WITH {LINES} {in_order}"))
     result = profiles.profile_amount_quantiles(spark, data.folder).collect()
     assert_rows([row[:3] for row in result], [(c, p, len(amounts[c])) for c in amounts for p in (1, 25, 50, 75, 99)])
     for currency, percentile, count, estimate in result:

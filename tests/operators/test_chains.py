@@ -30,7 +30,8 @@ def test_walks_agree_with_a_plain_loop(frame, short_chain_nodes):
     chains["no start"] = {"a": "start", "": None}
     dice, nodes = random.Random(7), ["start", "Start", "", *"abcdefghi"]
     for number in range(100):
-        chains[f"random {number}"] = {node: dice.choice([*nodes, None]) for node in dice.sample(nodes, dice.randint(6, 12))}
+        present = dice.sample(nodes, dice.randint(6, 12))
+        chains[f"random {number}"] = {node: dice.choice([*nodes, None]) for node in present}
 
     links = frame("chain string, node string, next string", *((c, *link) for c in chains for link in chains[c].items()))
     assert_rows(follow_chains(links, "start", short_chain_nodes), [walk(*chain) for chain in chains.items()])

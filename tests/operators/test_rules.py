@@ -59,6 +59,7 @@ def test_a_rule_that_cannot_be_evaluated_is_a_validation_error(frame, rule):
 
 
 def test_rows_are_marked_with_every_rule_they_break(frame):
-    marked = mark_broken_rules(frame(SCHEMA, *ROWS), [{"non_null": ["count"], "unique": ["count"], "custom": "amount > 0"}])
+    rules = [{"non_null": ["count"], "unique": ["count"], "custom": "amount > 0"}]
+    marked = mark_broken_rules(frame(SCHEMA, *ROWS), rules)
     reasons = [["unique"], ["unique", "custom"], [], ["non_null", "unique"], ["non_null", "unique"]]
     assert_rows(marked, [(*row, broken) for row, broken in zip(ROWS, reasons)])

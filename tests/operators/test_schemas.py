@@ -41,7 +41,9 @@ def test_union_fills_gaps_on_both_sides_and_widens(frame):
     assert union_evolving(None, batch) is batch
 
 
-@pytest.mark.parametrize(("stored", "batch"), [("int", "string"), ("bigint", "double"), ("decimal(5,2)", "decimal(5,3)")])
+@pytest.mark.parametrize(
+    ("stored", "batch"), [("int", "string"), ("bigint", "double"), ("decimal(5,2)", "decimal(5,3)")]
+)
 def test_union_refuses_other_type_changes(frame, stored, batch):
     with pytest.raises(SchemaDriftError, match="column id"):
         union_evolving(frame(f"id {stored}"), frame(f"id {batch}"))

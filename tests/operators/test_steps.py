@@ -4,7 +4,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from loadbay.errors import ValidationError
-from loadbay.operators.steps import apply_steps
+from loadbay.operators.steps import apply_steps, is_repeatable
 from tests.helpers import assert_rows
 
 
@@ -62,3 +62,10 @@ def test_expressions_may_use_windows_generators_subqueries_and_user_functions(sp
     }
     result = apply_steps(frame("id int, items array<string>", (1, ["b", "a"])), [{"expr": derived}])
     assert_rows(result.select(*derived), [("a", 1, 10, "A"), ("b", 2, None, "B")])
+
+
+def test_only_plain_expressions_count_as_repeatable(spark):
+    spark.udf.register("Dice", lambda: 4)
+    assert is_repeatable(spark, ["lower(trim(email))", "ship.city", "amount * 1.5"])
+    for sql in ("UUID()", "current_date", "rank() OVER (ORDER BY a)", "(SELECT 1 FROM rates)", "dice()", "ops.dice()"):
+        assert not is_repeatable(spark, ["a + 1", sql])

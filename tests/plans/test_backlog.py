@@ -43,5 +43,8 @@ def test_a_stopped_run_resumes_without_losing_or_doubling_rows(warehouse, spec,
     assert_rows(load.published().drop("load_id"), [row for row in ROWS if row[1] != SECOND])
     assert_rows(
         state_report(ledger.entries()).select("path", "status", "error"),
-        [(f"done.items/{day}", "failed" if day in rejected else "completed", rejected.get(day)) for day in (FIRST, SECOND, THIRD)],
+        [
+            (f"done.items/{day}", "failed" if day in rejected else "completed", rejected.get(day))
+            for day in (FIRST, SECOND, THIRD)
+        ],
     )

@@ -61,7 +61,13 @@ def test_a_failed_load_names_its_stage_and_keeps_its_raw_rows(warehouse, spec, c
 
 @pytest.mark.parametrize(
     "text",
-    ["", "- a list", "source: [unclosed", SPEC.replace("type: file", "type: mailbox"), SPEC.replace("processed:", "other:")],
+    [
+        "",
+        "- a list",
+        "source: [unclosed",
+        SPEC.replace("type: file", "type: mailbox"),
+        SPEC.replace("processed:", "other:"),
+    ],
 )
 def test_an_invalid_spec_is_refused(text):
     with pytest.raises(SpecError):

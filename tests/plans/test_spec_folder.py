@@ -31,7 +31,8 @@ def test_failing_specs_are_retried_recorded_and_alone_run_again(warehouse, tmp_p
 
     with pytest.raises(SpecsFailedError, match="2 of 3") as failure:
         run_folder(warehouse, tmp_path)
-    assert [(run.config_path, run.attempts) for run in failure.value.runs] == [("bad.yaml", 4), ("broken.yml", 1), ("good.yml", 1)]
+    attempts = [(run.config_path, run.attempts) for run in failure.value.runs]
+    assert attempts == [("bad.yaml", 4), ("broken.yml", 1), ("good.yml", 1)]
     assert waits == [1, 2, 4]
     assert_rows(
         state_report(Ledger(warehouse).entries()).selectExpr("path", "status", "open_attempts", "error IS NULL"),
@@ -39,7 +40,8 @@ def test_failing_specs_are_retried_recorded_and_alone_run_again(warehouse, tmp_p
     )
 
     write_files(tmp_path, {"data.json": '{"id":-1}', "broken.yml": spec_text("mended")})
-    assert [(run.reason, run.attempts) for run in run_folder(warehouse, tmp_path)] == [("failed", 1), ("changed", 1), ("unchanged", 0)]
+    reasons = [(run.reason, run.attempts) for run in run_folder(warehouse, tmp_path)]
+    assert reasons == [("failed", 1), ("changed", 1), ("unchanged", 0)]
     assert_rows(warehouse.table("raw.bad").read().select("id"), [(-1,)])
     assert_rows(warehouse.table("done.good").read().select("id"), [(1,)])
 
@@ -61,8 +63,10 @@ def test_five_specs_run_at_a_time(warehouse, tmp_path):
 
 def test_the_command_exits_with_one_if_a_spec_failed(warehouse, tmp_path, capsys):
     write_files(tmp_path, {"data.json": '{"id":1}', "good.yml": spec_text("good")})
-    arguments = [str(tmp_path), "--sources", str(tmp_path), "--location", warehouse.location, "--prefix", warehouse.prefix]
-    assert main(arguments) == 0
+    places = ["--sources", str(tmp_path), "--location", warehouse.location, "--prefix", warehouse.prefix]
+    arguments = [str(tmp_path), *places]
+    assert [main(arguments), main(arguments), main([*arguments, "--all"])] == [0, 0, 0]
+    assert warehouse.table("done.good").read().count() == 2
     write_files(tmp_path, {"broken.yml": "a: ["})
     assert main(arguments) == 1
     assert "isn't valid YAML" in capsys.readouterr().out

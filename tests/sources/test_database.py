@@ -43,7 +43,8 @@ def test_tables_with_few_distinct_ids_are_read_whole(spark, frame, database, ids
 
 
 def test_only_changed_rows_are_fetched(warehouse, frame, database):
-    schema, mark, later = "id bigint, updated_at timestamp_ntz", datetime(2026, 3, 8, 2, 30), datetime(2026, 3, 8, 2, 30, 0, 1)
+    schema = "id bigint, updated_at timestamp_ntz"
+    mark, later = datetime(2026, 3, 8, 2, 30), datetime(2026, 3, 8, 2, 30, 0, 1)
     spec = LoadSpec(
         source=database(frame(schema, (1, mark), (2, None))) | {"changed_column": "updated_at"},
         raw={"table_name": "raw.items", "mode": "append"},
@@ -65,7 +66,8 @@ def test_ssl_is_on_unless_turned_off():
 
 
 def test_the_url_is_made_from_its_parts():
-    assert connection_url({"dialect": "postgresql", "host": "db:5432", "database": "crm"}) == "jdbc:postgresql://db:5432/crm"
+    parts = {"dialect": "postgresql", "host": "db:5432", "database": "crm"}
+    assert connection_url(parts) == "jdbc:postgresql://db:5432/crm"
     with pytest.raises(SourceError, match="lacks dialect"):
         connection_url({"host": "db", "database": "crm"})
 

@@ -18,7 +18,8 @@ KEYS = "key_name string, encryption_key string"
 
 def test_the_published_test_vector_opens(frame):
     token = "gAAAAAAdwJ6wAAECAwQFBgcICQoLDA0ODy021cpGVWKZ_eEwCGM4BLLF_5CV9dOPmrhuVUPgJobwOz7JcbmrR64jVmpU4IwqDA=="
-    opened = open_sealed(frame(FILES, ("a", "k", token)), frame(KEYS, ("k", "cw_0x689RpI-jtRR7oE8h_eQsKImvJapLeSbXpwF4e4=")))
+    key = "cw_0x689RpI-jtRR7oE8h_eQsKImvJapLeSbXpwF4e4="
+    opened = open_sealed(frame(FILES, ("a", "k", token)), frame(KEYS, ("k", key)))
     assert_rows(opened.select("verdict", "content", "sealed_at"), [("ok", b"hello", datetime(1985, 10, 26, 8, 20))])
 
 
@@ -27,7 +28,8 @@ def test_no_altered_cut_or_wrongly_keyed_token_opens(spark, frame):
     altered = [token[:at] + ("A" if token[at] != "A" else "B") + token[at + 1 :] for at in range(len(token) - 3)]
     cut = [token[:length] for length in range(len(token))]
     files = [("invalid", "one", bad) for bad in (*altered, *cut, "!" * 100)]
-    files += [("invalid", name, token) for name in ("two", "short")] + [("no_key", name, token) for name in (None, "ONE")]
+    files += [("invalid", name, token) for name in ("two", "short")]
+    files += [("no_key", name, token) for name in (None, "ONE")]
     files += [("ok", "one", token + "\n"), ("ok", "one", seal(spark, b"", KEY, seconds=2**64 - 1))]
     opened = open_sealed(frame(FILES, *files), frame(KEYS, ("one", KEY), ("two", fernet_key("two")), ("short", "AAAA")))
     assert_rows(opened.selectExpr("path", "verdict", "content IS NOT NULL"), [(v, v, v == "ok") for v, _, _ in files])

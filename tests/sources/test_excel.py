@@ -10,7 +10,12 @@ from tests.helpers import assert_rows, text_cell, value_cell, workbook
 HEADER = [text_cell(f"{letter}1", name) for letter, name in zip("ABCD", ["code", "day", "amount", "ok"])]
 PLAN = {
     1: HEADER,
-    2: [value_cell("A2", 0, 't="s"'), value_cell("B2", 46082.5, 's="1"'), value_cell("C2", 2, 's="3"'), value_cell("D2", 1, 't="b"')],
+    2: [
+        value_cell("A2", 0, 't="s"'),
+        value_cell("B2", 46082.5, 's="1"'),
+        value_cell("C2", 2, 's="3"'),
+        value_cell("D2", 1, 't="b"'),
+    ],
     4: ['<c r="A4" s="1"/>'],
     7: [value_cell("B7", 46083, 's="2"'), '<c r="C7"><f>1/4</f><v>0.25</v></c>', value_cell("D7", "#N/A", 't="e"')],
 }
@@ -29,7 +34,8 @@ def read(frame):
 def test_names_and_types_are_inferred_from_the_first_sheet(read):
     rows = readable_rows(read({"a.xlsx": workbook({"plan": PLAN, "other": {1: HEADER}}, RICH_TEXT)}))
     assert rows.schema.simpleString() == "struct<row:int,code:string,day:timestamp_ntz,amount:double,ok:boolean>"
-    assert_rows(rows, [(2, "007\r\n", datetime(2026, 3, 1, 12), 2.0, True), (7, None, datetime(2026, 3, 2), 0.25, None)])
+    expected = [(2, "007\r\n", datetime(2026, 3, 1, 12), 2.0, True), (7, None, datetime(2026, 3, 2), 0.25, None)]
+    assert_rows(rows, expected)
 
 
 def test_dates_may_count_from_1904(read):

@@ -26,7 +26,13 @@ def read(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("file_format", "options"),
-    [("csv", {"header": True, "inferSchema": True}), ("json", {}), ("xml", {"rowTag": "row"}), ("orc", {}), ("parquet", {})],
+    [
+        ("csv", {"header": True, "inferSchema": True}),
+        ("json", {}),
+        ("xml", {"rowTag": "row"}),
+        ("orc", {}),
+        ("parquet", {}),
+    ],
 )
 def test_any_spark_format_is_read_by_name(spark, frame, tmp_path, file_format, options):
     rows = frame("id bigint, name string", (2**40, "é,b"), (2, None))
@@ -61,7 +67,8 @@ def test_csv_columns_are_found_in_each_files_own_header(read):
         "header only.csv": "id,note",
         "empty.csv": "",
     }
-    expected = [("a.csv", 1, 'two\r\nlines, "quoted" \\'), ("a.csv", 2, None), ("b.csv", 3, " padded "), ("b.csv", None, None)]
+    note = 'two\r\nlines, "quoted" \\'
+    expected = [("a.csv", 1, note), ("a.csv", 2, None), ("b.csv", 3, " padded "), ("b.csv", None, None)]
     assert_rows(read(files, "csv_by_header", "id int, note string", multiLine=True), expected)
     assert read(files, "csv_by_header", multiLine=True).columns == ["path", "ID", "other", "Note"]
 

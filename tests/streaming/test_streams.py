@@ -11,8 +11,9 @@ from tests.helpers import assert_rows, write_files
 
 
 def stream_load(warehouse, folder, checkpoint):
+    places = {"path": str(folder), "checkpoint": str(checkpoint)}
     spec = LoadSpec(
-        source={"type": "stream", "format": "csv", "schema": "id int", "path": str(folder), "checkpoint": str(checkpoint)},
+        source={"type": "stream", "format": "csv", "schema": "id int", **places},
         raw={"table_name": "raw.items", "mode": "append"},
         validations=[{"custom": "id > 0"}],
         processed={"table_name": "done.items", "mode": "append"},

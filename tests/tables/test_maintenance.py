@@ -1,10 +1,13 @@
+import pytest
+
 from loadbay.tables import writes
-from loadbay.tables.maintenance import compact, file_counts, unused_files
+from loadbay.tables.maintenance import compact, file_counts, fold_loads, unused_files
 from tests.helpers import assert_rows
 
 
 def test_only_fragmented_partitions_are_compacted(spark, warehouse):
-    rows = spark.range(0, 800, 1, 8).selectExpr("id", "CASE WHEN id = 0 THEN 'whole' WHEN id % 2 = 0 THEN 'a' END AS part")
+    part = "CASE WHEN id = 0 THEN 'whole' WHEN id % 2 = 0 THEN 'a' END AS part"
+    rows = spark.range(0, 800, 1, 8).selectExpr("id", part)
     table = warehouse.table("db.items", ["part"])
     writes.create(table, rows, clustered_by=["part"])
     assert_rows(file_counts(table).select("part", "files"), [("whole", 1), ("a", 8), (None, 8)])
@@ -23,3 +26,13 @@ def test_a_large_table_is_compacted_to_files_of_the_target_size(spark, warehouse
     compact(table, target_file_bytes=file_counts(table).first().bytes // 5 + 1)
     assert file_counts(table).first().files == 5
     assert_rows(table.read(), rows)
+
+
+@pytest.mark.parametrize("layout", [(), ("part",)])
+def test_folded_loads_share_their_folders_and_others_stay_apart(warehouse, frame, layout):
+    table = warehouse.table("db.log", layout, "load_id")
+    for load_id in (1, 2, 10):
+        writes.append(table, frame("id int, part string", (load_id, "a"), (0, None)), load_id)
+    fold_loads(table, writes.stored_loads(table)[:-1])
+    assert_rows(table.read(), [(1, "a", 2), (2, "a", 2), (0, None, 2), (0, None, 2), (10, "a", 10), (0, None, 10)])
+    assert writes.stored_loads(table) == [2, 10]

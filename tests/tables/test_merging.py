@@ -1,5 +1,7 @@
 import threading
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from hypothesis import example, given
@@ -10,7 +12,7 @@ from loadbay import Warehouse
 from loadbay.errors import MergeConflictError, SchemaDriftError
 from loadbay.operators import distribution
 from loadbay.operators.history import History
-from loadbay.operators.merge import Upsert
+from loadbay.operators.merge import BATCHES_PER_PASS, Upsert
 from loadbay.tables import writes
 from loadbay.tables.merging import merge, merge_in_order, undo_load
 from tests import brute_force
@@ -75,6 +77,16 @@ def test_only_touched_partitions_are_rewritten(warehouse, frame):
     assert table.read().where("v = 'untouched'").inputFiles() == untouched
 
 
+def test_a_table_partitioned_by_its_key_is_searched_only_where_the_batch_falls(warehouse, frame):
+    table = warehouse.table("db.items", ["k"])
+    writes.create(table, frame(SCHEMA, (1, "a"), (2, "b")))
+    (other_file,) = table.read_partitions([("2",)]).inputFiles()
+    # Damaged on purpose, so that reading it would fail.
+    Path(urlsplit(other_file).path).write_bytes(b"no Parquet")
+    merge(table, frame(SCHEMA, (1, "A"), (3, "C")), BY_K)
+    assert_rows(table.read().where("k <> 2").select("k", "v"), [(1, "A"), (3, "C")])
+
+
 def test_each_stored_row_only_gives_way_to_a_newer_one(warehouse, frame):
     table, schema = warehouse.table("db.items"), "k int, version int, v string"
     writes.create(table, frame(schema, (1, 1, "old"), (1, 9, "newer"), (2, 5, "same"), (3, None, "unversioned")))
@@ -82,6 +94,18 @@ def test_each_stored_row_only_gives_way_to_a_newer_one(warehouse, frame):
     assert_rows(table.read().select("k", "v"), [(1, "batch"), (1, "newer"), (2, "same"), (3, "batch"), (4, "batch")])
 
 
+@pytest.mark.parametrize("layout", [(), ("version",)])
+def test_only_the_newest_row_of_a_key_is_offered(warehouse, frame, layout):
+    table, schema = warehouse.table("db.items", layout), "k int, version int"
+    writes.create(table, frame(schema, (1, 1), (2, 7), (None, 1)))
+    batch = frame(schema, (1, 3), (1, 2), (2, 3), (3, 1), (3, 2), (None, 4), (None, 4))
+    merge(table, batch, Upsert(["k"], newer_by=["version"], action_column="action"))
+    assert_rows(
+        table.read().select("action", "k", "version"),
+        [("updated", 1, 3), ("kept", 2, 7), ("kept", None, 1), ("inserted", 3, 2), *[("inserted", None, 4)] * 2],
+    )
+
+
 def test_hot_keys_on_both_sides_do_not_multiply(spark, warehouse, monkeypatch):
     monkeypatch.setattr(distribution, "COPIES_PER_CHUNK", 1000)
     table = warehouse.table("db.items")
@@ -115,6 +139,13 @@ def test_many_batches_at_once_equal_one_by_one(spark, frame, stored_keys, batch_
     assert_rows(table.read(), expected)
 
 
+def test_more_batches_than_one_pass_takes_are_merged_in_several(warehouse, frame):
+    table, batches = warehouse.table("db.items"), range(BATCHES_PER_PASS + 3)
+    rows = frame("k int, batch int", *((0, number) for number in batches), (0, batches[-1]), (1, 0), (1, 0))
+    assert merge_in_order(table, rows, "batch", batches, BY_K) == {batches[-1]}
+    assert_rows(table.read(), [(0, batches[-2]), (1, 0), (1, 0)])
+
+
 def test_undoing_a_load_keeps_later_ones(warehouse, frame):
     rows = frame("k int, line int, load int", (1, 1, 1), (1, 2, 2), (2, 3, 2), (3, 4, 2), (3, 5, 3), (4, 6, 1))
     history, table = History(rows, ["k"], "load", "line"), warehouse.table("db.items", ["load"])

@@ -43,15 +43,23 @@ def test_a_switch_that_is_cut_off_is_finished_by_the_next_writer(warehouse, fram
     def lose_the_catalog(*_):
         raise ConnectionError
 
-    writes.create(warehouse.table("db.items", ["part"]), frame(SCHEMA, (1, "a"), (2, None)))
+    writes.create(warehouse.table("db.tokens", ["part"]), frame(SCHEMA, (1, "a"), (2, None)))
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(CatalogEntry, "drop_partitions", lose_the_catalog)
-        writes.overwrite(warehouse.table("db.items"), frame(SCHEMA, (2, "a"), (3, "b")))
-    table = warehouse.table("db.items")
+        writes.overwrite(warehouse.table("db.tokens"), frame(SCHEMA, (2, "a"), (3, "b")))
+    table = warehouse.table("db.tokens")
     writes.append(table, frame(SCHEMA, (4, "c")))
     assert_rows(table.read(), [(2, "a"), (3, "b"), (4, "c")])
 
 
+def test_rows_for_a_partition_that_is_to_stay_are_refused(warehouse, frame):
+    table = warehouse.table("db.items", ["part"])
+    writes.create(table, frame(SCHEMA, (1, "a"), (2, "b")))
+    with pytest.raises(WriteError, match="to stay"):
+        table.replace(frame(SCHEMA, (3, "a"), (4, "b")), where=lambda partition: partition == ("a",))
+    assert_rows(table.read(), [(1, "a"), (2, "b")])
+
+
 def test_create_skips_or_refuses_an_existing_table(table, frame):
     assert not writes.create(table, frame(SCHEMA, (9, "z")), ignore_existing=True)
     with pytest.raises(TableExistsError):
@@ -60,7 +68,9 @@ def test_create_skips_or_refuses_an_existing_table(table, frame):
 
 
 @pytest.mark.parametrize("write", [writes.append, writes.overwrite])
-@pytest.mark.parametrize(("schema", "offender"), [(SCHEMA + ", gift int", "gift"), ("id string", "id"), ("id tinyint", "id")])
+@pytest.mark.parametrize(
+    ("schema", "offender"), [(SCHEMA + ", gift int", "gift"), ("id string", "id"), ("id tinyint", "id")]
+)
 def test_schema_drift_is_refused_by_name(table, frame, write, schema, offender):
     with pytest.raises(SchemaDriftError, match=f"column {offender}"):
         write(table, frame(schema))
@@ -83,7 +93,8 @@ def test_a_retried_load_replaces_only_its_own_rows(warehouse, frame):
 
 
 def test_partition_values_survive_and_prune(warehouse, frame):
-    values = ["007", "7", "a/b", " a ", "A", "é📦", "50%", "%41", "a+b", "it's", "a\\b", "x=y", "${x}", "null", "*", ".."]
+    values = ["007", "7", "a/b", " a ", "A", "é📦", "50%", "%41", "a+b", "it's", "a\\b", "x=y", "${x}", "null"]
+    values += ["*", ".."]
     rows = [(number, date(2026, 3, 1), value) for number, value in enumerate(values)]
     table = warehouse.table("db.laid_out", ["day", "code"])
     for _ in range(2):
