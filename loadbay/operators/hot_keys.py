@@ -8,28 +8,35 @@ plus that context gives the same answer as one over the whole key.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from math import inf
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.columns import column, quote_name
 
-# A key is hot if it holds more than one part in this many of all rows, so there are fewer hot keys than this.
-MOST_HOT_KEYS = 1000
-SLICES_PER_KEY = 1024
+FEWEST_RANGES = 1000
 
+# Beyond this many, the sketch of frequent keys would need more counters than Spark allows.
+_MOST_TASKS_SKETCHED = 25_000
 
-def _hot_keys_and_slice_width(rows: DataFrame, key: str, line_column: str) -> tuple[list, int]:
-    """Both from sketches, in one pass without a shuffle of keys. They only affect balance, never results."""
-    total, frequent, line_range = rows.select(
-        F.count("*"),
-        F.expr(f"approx_top_k({quote_name(key)}, {MOST_HOT_KEYS}, {10 * MOST_HOT_KEYS})"),
-        F.percentile_approx(column(line_column), [0.01, 0.99], 1000),
+
+def _hot_keys_and_cuts(rows: DataFrame, key: str, line_column: str) -> tuple[list, list[float]]:
+    """The keys that would fill a quarter of a shuffle partition, and lines that cut all rows into equal ranges.
+
+    Both come from sketches, in one pass without a shuffle of keys. They only affect balance, never results.
+    """
+    tasks = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_TASKS_SKETCHED)
+    most_hot_keys, ranges = 4 * tasks, max(FEWEST_RANGES, tasks)
+    fractions = ", ".join(f"{number / ranges}D" for number in range(1, ranges))
+    total, frequent, cuts = rows.selectExpr(
+        "count(*)",
+        f"approx_top_k({quote_name(key)}, {most_hot_keys}, {max(10 * most_hot_keys, 1000)})",
+        f"approx_percentile({quote_name(line_column)}, array({fractions}), {2 * ranges}) AS cuts",
     ).first()
-    if not total:
-        return [], 1
-    hot_keys = [item for item, count in frequent if count * MOST_HOT_KEYS > total]
-    return hot_keys, (line_range[1] - line_range[0]) // SLICES_PER_KEY + 1
+    hot_keys = [item for item, count in frequent or () if count * most_hot_keys > total]
+    return hot_keys, sorted(set(map(float, cuts))) if hot_keys else [0.0]
 
 
 def _is_among(value: Column, candidates: list) -> Column:
@@ -55,13 +62,18 @@ def slice_hot_keys(
     `lag(last_status) OVER (PARTITION BY slice.key ORDER BY slice)`.
     With `nulls_stand_alone`, each row with a null key is an ordinary key of its own.
     """
-    hot_keys, width = _hot_keys_and_slice_width(rows, key, line_column)
+    hot_keys, cuts = _hot_keys_and_cuts(rows, key, line_column)
     is_hot = _is_among(column(key), [value for value in hot_keys if value is not None or not nulls_stand_alone])
-    part = F.when(is_hot, F.expr(f"{quote_name(line_column)} div {width}"))
+    part = F.when(is_hot, F.col("_range").cast("bigint"))
     if nulls_stand_alone:
         part = part.when(column(key).isNull(), column(line_column))
     load = F.when(is_hot, column(load_column))
-    sliced = rows.withColumn("slice", F.struct(column(key).alias("key"), load.alias("load"), part.alias("part")))
+    sliced = (
+        Bucketizer(splits=[-inf, *cuts, inf], inputCol=line_column, outputCol="_range")
+        .transform(rows)
+        .withColumn("slice", F.struct(column(key).alias("key"), load.alias("load"), part.alias("part")))
+        .drop("_range")
+    )
 
     summaries = sliced.where(is_hot).groupBy("slice").agg(*(F.expr(sql).alias(name) for name, sql in summary.items()))
     contexts = summaries.select("slice", *(F.expr(sql).alias(name) for name, sql in context.items()))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from loadbay.errors import SchemaDriftError
 from loadbay.functions.columns import columns, none_null
 from loadbay.operators.distribution import repeat_rows
+from loadbay.operators.joins import lookup
 
 # Batches are numbered from 1 in the order of merging, and the table itself counts as number 0.
 # A set of these numbers is kept as the bits of one integer, which limits how many are merged at once.
@@ -114,7 +115,10 @@ def merged_rows(
 
 
 def merged_if_newer(stored: DataFrame, newest: DataFrame, upsert: Upsert) -> DataFrame:
-    """`stored` after merging `newest`, which has each key once, wherever that is newer by `upsert.newer_by`."""
+    """`stored` after merging `newest`, which has each key once, wherever that is newer by `upsert.newer_by`.
+
+    If Spark finds `newest` small, as a micro-batch usually is, the stored rows aren't shuffled.
+    """
     keys, offered = list(upsert.keys), F.col("_offered")
     offers = newest.select(*columns(keys), F.struct(*columns(stored.columns)).alias("_offered"))
     is_older = F.struct(*columns(upsert.newer_by)) < F.struct(*(offered[name].alias(name) for name in upsert.newer_by))
@@ -122,5 +126,5 @@ def merged_if_newer(stored: DataFrame, newest: DataFrame, upsert: Upsert) -> Dat
     row = F.when(gives_way, offered).otherwise(F.struct(*columns(stored.columns)))
     paired = stored.join(offers, keys, "left").select(row.alias("_row"), gives_way.alias("_updated"))
     old = upsert.with_action(paired.select("_row.*", "_updated"), F.expr("if(_updated, 'updated', 'kept')"))
-    new = newest.join(stored.select(*columns(keys)).distinct(), keys, "left_anti")
-    return old.drop("_updated").unionByName(upsert.with_action(new, "inserted"))
+    matched = lookup(stored.select(*columns(keys)), newest.select(*columns(keys)), keys, "left_semi").distinct()
+    return old.drop("_updated").unionByName(upsert.with_action(newest.join(matched, keys, "left_anti"), "inserted"))

@@ -81,15 +81,24 @@ def _read_folder(spark: SparkSession, source: Source, secrets: Secrets) -> DataF
     return read_with_spark(spark, source)
 
 
+def _with_secret_options(source: Source, secrets: Secrets) -> Source:
+    if not (fields := source.get("secret_options")):
+        return source
+    values = secrets.fetch(source, *fields.values())
+    return {**source, "options": options(source) | dict(zip(fields, values, strict=True))}
+
+
 def read_source(spark: SparkSession, source: Source, secrets: Secrets | None = None) -> DataFrame:
     """The rows of a spec's source; a streaming DataFrame if its `type` is stream.
 
     `path_column` names a column for the path of each row's file, relative to `base_path` or else `path`.
+    `secret_options` fills reader options from the source's secret, as {option: field of the secret}.
     Readers that can tell damaged input include it as rows for `loadbay.sources.rejects` to sort out.
     """
     secrets = secrets or Secrets()
     source_type = source.get("type", "file")
     with secrets.kept_out_of_errors(), reported_as(SourceError, "the source can't be read"):
+        source = _with_secret_options(source, secrets)
         if source_type == "database" and source.get("format", "jdbc") == "jdbc":
             return read_database(spark, source, secrets)
         require(source, *(("path", "format") if source_type == "file" else ("format",)))

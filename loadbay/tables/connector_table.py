@@ -73,6 +73,6 @@ class ConnectorTable(Table):
         self._entry.ensure_database(self._database_location)
         if self.exists():
             self._entry.add_missing_columns(rows.schema)
-        writer = self._rebalanced(rows, clustered_by).write
+        writer = self._writer(rows, clustered_by)
         writer.saveAsTable(self._entry.sql_name, self._format, mode, list(self._layout) or None)
         self.spark.catalog.refreshTable(self._entry.sql_name)

@@ -19,16 +19,11 @@ from loadbay.tables.parquet_table import ParquetTable
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 
-def _data_files(table: ParquetTable) -> DataFrame:
-    file = F.col("_metadata")
-    return table.read().select(*columns(table.partition_columns), file.file_path, file.file_size).distinct()
-
-
 def file_counts(table: ParquetTable) -> DataFrame:
     """Per partition, the `files` that hold its rows and their total `bytes`. No column is read."""
-    files = _data_files(table).toDF(*table.partition_columns, "_path", "_bytes")
-    return files.groupBy(*columns(table.partition_columns)).agg(
-        F.count("*").alias("files"), F.coalesce(F.sum("_bytes"), F.lit(0)).alias("bytes")
+    first_rows = table.read().where("_metadata.row_index = 0")
+    return first_rows.groupBy(*columns(table.partition_columns)).agg(
+        F.count("*").alias("files"), F.expr("coalesce(sum(_metadata.file_size), 0) AS bytes")
     )
 
 

@@ -122,7 +122,7 @@ class ParquetTable(Table):
         with self.writing():
             folder = OwnFolder.new(self.spark, f"{datetime.now(UTC):%Y%m%dT%H%M%S}", self.data_folder())
             try:
-                self._rebalanced(rows, clustered_by).write.partitionBy(*self.partition_columns).parquet(folder.path)
+                self._writer(rows, clustered_by).partitionBy(*self.partition_columns).parquet(folder.path)
                 written = self._paths_in(folder.path)
                 if stray := [partition for partition in written if not where(partition)]:
                     raise WriteError(f"rows for {self.name} fall in the partition {stray[0]}, which is to stay")
@@ -143,7 +143,7 @@ class ParquetTable(Table):
             else:
                 self._entry.add_missing_columns(rows.schema)
                 in_stored_order = rows.select(*columns(self.read().columns))
-                self._rebalanced(in_stored_order, clustered_by).write.insertInto(self._entry.sql_name)
+                self._writer(in_stored_order, clustered_by).insertInto(self._entry.sql_name)
                 self.spark.catalog.refreshTable(self._entry.sql_name)
 
     def remove_superseded(self, keep_writes: int = 1) -> None:

@@ -7,13 +7,16 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from loadbay.frames import small_frame
 from loadbay.functions.columns import columns
 from loadbay.tables.catalog import CatalogEntry
 
+# The copies of a hot key compress to almost nothing, so a file's size alone wouldn't bound the work of reading it.
+MOST_ROWS_PER_FILE = 20_000_000
+
 _locks: dict[tuple[str, str], threading.RLock] = {}
 
 
@@ -79,6 +82,7 @@ class Table(ABC):
         with self._write_lock:
             yield
 
-    def _rebalanced(self, rows: DataFrame, clustered_by: Collection[str]) -> DataFrame:
-        scattered = [name for name in self.partition_columns if name not in clustered_by]
-        return rows.hint("rebalance", *columns(scattered)) if scattered else rows
+    def _writer(self, rows: DataFrame, clustered_by: Collection[str]) -> DataFrameWriter:
+        if scattered := [name for name in self.partition_columns if name not in clustered_by]:
+            rows = rows.hint("rebalance", *columns(scattered))
+        return rows.write.option("maxRecordsPerFile", MOST_ROWS_PER_FILE)

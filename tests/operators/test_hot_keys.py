@@ -29,6 +29,12 @@ def test_sliced_windows_equal_whole_ones(spark, hot_key):
     )
 
 
+def test_slices_stay_small_when_line_numbers_have_wide_gaps(spark):
+    rows = skewed(spark, "walk-in").withColumn("line", F.expr("line + day * 1000000000000000"))
+    sliced = slice_hot_keys(rows, "key", "day", "line", summary={"size": "count(*)"}, context={})
+    assert sliced.groupBy("slice").count().agg(F.max("count")).first()[0] < ROWS / 1000
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_splits_the_hot_key(spark, configure, how):
     configure(

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from loadbay import read_source, register_source
+from loadbay import Secrets, read_source, register_source
 from loadbay.errors import SourceError
 from loadbay.sources import compressed
 from loadbay.sources.rejects import read_errors, readable_rows
@@ -152,6 +152,18 @@ def test_a_registered_reader_is_used_by_name_and_needs_its_options(spark):
         read_source(spark, {"type": "api", "format": "counter"})
 
 
+def test_a_reader_gets_its_credentials_from_a_secret_and_cannot_leak_them(spark):
+    def refusing_reader(session, source):
+        raise PermissionError(f"{source['options']['user']} may not use {source['options']['apiKey']}")
+
+    register_source("refusing", refusing_reader, ["apiKey"])
+    secret = {"secret_provider": "vault", "secret_name": "shop", "secret_options": {"apiKey": "key"}}
+    # The key is made up for the test.
+    secrets = Secrets(vault=lambda name: {"key": "made-up-key"})
+    with pytest.raises(SourceError, match=r"loader may not use \*\*\*"):
+        read_source(spark, {"type": "api", "format": "refusing", "options": {"user": "loader"}, **secret}, secrets)
+
+
 def test_a_python_data_source_plugs_in(spark):
     class PageReader(DataSourceReader):
         def __init__(self, pages):
