@@ -1,10 +1,12 @@
-"""Naming columns safely, and combining conditions on them."""
+"""Naming columns and values safely, and combining conditions on them."""
 
 from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Iterable
+from datetime import date
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,6 +38,18 @@ def name_list(names: str | Iterable[str] | None) -> tuple[str, ...]:
     return (names,) if isinstance(names, str) else tuple(str(name) for name in names or ())
 
 
+def literal(value: Any) -> Column:
+    """`F.lit`, except that a date goes as text: the JVM's old calendar shifts some days and refuses early years."""
+    return F.expr(f"DATE '{value}'") if type(value) is date else F.lit(value)
+
+
+def is_among(name: str, values: Iterable[Any]) -> Column:
+    """Whether the column `name` has one of `values`, of which None stands for null."""
+    values = list(values)
+    listed = column(name).isin([literal(value) for value in values if value is not None])
+    return listed | column(name).isNull() if None in values else listed
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 

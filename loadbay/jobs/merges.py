@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.folders import materialize
+from loadbay.functions.columns import is_among
 from loadbay.jobs import retail
 from loadbay.operators.merge import Upsert
 from loadbay.operators.merge_reports import partition_moves, preview_merges, repeated_keys
@@ -75,7 +76,7 @@ def concurrent_table_writers(spark: SparkSession, data_dir: str, warehouse: Ware
     days = batch_dates(lines)
 
     def write(own_days: Sequence[date]) -> None:
-        own_lines = lines.where(F.col("ingestion_date").isin(own_days))
+        own_lines = lines.where(is_among("ingestion_date", own_days))
         merge_newest(orders, own_lines, retail.ORDER_KEY, retail.ARRIVAL_ORDER)
 
     with ThreadPoolExecutor(CONCURRENT_WRITERS) as pool:

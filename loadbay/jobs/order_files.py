@@ -11,13 +11,15 @@ from loadbay.plans.load import Load
 from loadbay.plans.spec import LoadSpec
 from loadbay.tables import Warehouse
 
+_ORDER_FILE_SCHEMA = (
+    "order_id string, account_no string, store_code string, status string, amount string, "
+    "quantity string, currency string, ordered_at string, note string, ingestion_date string"
+)
+# Spark's reader takes columns by position, which suits as all stores send the same. Otherwise use `csv_by_header`.
 ORDER_CSV = {
     "format": "csv",
     "options": {"header": True, "escape": '"', "recursiveFileLookup": True},
-    "schema": (
-        "order_id string, account_no string, store_code string, status string, amount string, "
-        "quantity string, currency string, ordered_at string, note string, ingestion_date string"
-    ),
+    "schema": _ORDER_FILE_SCHEMA,
 }
 _DATED_STEPS = [*retail.ORDER_STEPS, {"cast": {"ingestion_date": retail.ISO_DAY}}]
 _RECORDS = "path string, transaction_id string, account_no string, status string, amount double, currency string"
@@ -51,7 +53,7 @@ def stream_order_files(warehouse: Warehouse, folder: str) -> DataFrame:
             # By default Spark ignores files that are a week older than the newest one.
             "options": {**ORDER_CSV["options"], "maxFileAge": "365000d"},
         },
-        raw={"table_name": "landing.streamed_order_files", "mode": "append"},
+        raw={"table_name": "landing.streamed_order_files", "mode": "append", "rebalance": True},
         transformations=_DATED_STEPS,
         processed={"table_name": "curated.streamed_order_records", "mode": "append"},
     )
@@ -71,7 +73,7 @@ def ingest_changed_files(spark: SparkSession, data_dir: str, warehouse: Warehous
     warehouse = warehouse or Warehouse.sandbox(spark)
     ledger = Ledger(warehouse, earlier_entries=retail.read_input(spark, data_dir, "run_log"))
     spec = LoadSpec(
-        source={"type": "file", "path_column": "path", **ORDER_CSV},
+        source={"type": "file", "format": "csv_by_header", "schema": _ORDER_FILE_SCHEMA, "path_column": "path"},
         raw={"table_name": "landing.order_records", "mode": "append"},
         transformations=retail.ORDER_STEPS,
         processed={"table_name": "curated.order_records", "mode": "append"},

@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loadbay.functions.columns import is_among
 from loadbay.jobs import retail
 from loadbay.operators.merge_reports import successive_merge_counts
 from loadbay.operators.rules import rejected_batches
@@ -135,7 +136,7 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str, warehouse: Warehouse
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for each batch of `ingest_gated_merge`: rows landed, inserted and updated, and the table's size after."""
     lines, book = retail.order_lines(spark, data_dir), retail.read_input(spark, data_dir, "order_book")
-    is_published = ~F.col("ingestion_date").isin(*rejected_batches(lines, retail.ORDER_RULES, "ingestion_date"))
+    is_published = ~is_among("ingestion_date", rejected_batches(lines, retail.ORDER_RULES, "ingestion_date"))
     merged = successive_merge_counts(book, lines.where(is_published), retail.ORDER_KEY, "ingestion_date")
     # This window sees one row per batch.
     inserted_so_far = F.sum("inserted_rows").over(Window.orderBy("ingestion_date"))

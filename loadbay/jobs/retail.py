@@ -103,7 +103,10 @@ def latest_order_lines(
 
 
 def orders_table(warehouse: Warehouse, data_dir: str) -> ParquetTable:
-    """The orders table, which starts as the order book if the warehouse doesn't have it yet."""
+    """The orders table, which starts as the order book, uncopied, if the warehouse doesn't have it yet.
+
+    A warehouse that already has it keeps its layout, and merges then rewrite only the partitions they touch.
+    """
     table = warehouse.table(ORDERS_TABLE)
     table.adopt(input_path(data_dir, "order_book"))
     return table

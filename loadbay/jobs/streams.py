@@ -79,6 +79,7 @@ def upsert_stock(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
 
     def merge_counts(batch: DataFrame, _: int) -> None:
         merge_newest(stock, batch, ["store_code", "sku"], ["counted_at", "message_id"])
+        stock.remove_superseded()
 
     process_batches(counts, merge_counts, checkpoint_for(stock))
     return stock.read_as("store_code string, sku string, on_hand bigint, counted_at timestamp_ntz, message_id bigint")
@@ -135,6 +136,7 @@ def follow_order_lines(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     def merge_lines(batch: DataFrame, load_id: int) -> None:
         writes.append(keyless, batch.where(~none_null(["order_id"])), load_id)
         merge_newest(orders, apply_steps(batch, retail.ORDER_STEPS), retail.ORDER_KEY, retail.ARRIVAL_ORDER)
+        orders.remove_superseded()
 
     process_batches(feed, merge_lines, checkpoint_for(orders))
     return orders.read().select(*retail.ORDER_COLUMNS)

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from loadbay.errors import SchemaDriftError, TableExistsError
 from loadbay.folders import materialize
 from loadbay.frames import small_frame
+from loadbay.functions.columns import is_among
 from loadbay.jobs import retail
 from loadbay.operators.distribution import distribute_by
 from loadbay.operators.schemas import union_evolving
-from loadbay.plans.landing import land
+from loadbay.plans.landing import as_read, land, protect_partition_values
 from loadbay.plans.spec import Target
 from loadbay.tables import ParquetTable, Warehouse, writes
 from loadbay.tables.maintenance import compact, file_counts, fold_loads
@@ -43,8 +44,9 @@ def write_overwrite(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 def write_partitioned(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the feed in one folder per date and store, and return it as read back. Empty store codes become null."""
     table = (warehouse or Warehouse.sandbox(spark)).table("landing.feed_by_store", ["ingestion_date", "store_code"])
-    writes.overwrite(table, retail.read_input(spark, data_dir, "order_feed"))
-    return table.read().select("line_id", "ingestion_date", "store_code", "order_id", "amount", "note")
+    feed = retail.read_input(spark, data_dir, "order_feed").withColumn("store_code", F.expr("nullif(store_code, '')"))
+    writes.overwrite(table, protect_partition_values(feed, table))
+    return as_read(table.read(), ["line_id", "ingestion_date", "store_code", "order_id", "amount", "note"])
 
 
 def write_if_absent(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -57,7 +59,7 @@ def write_if_absent(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
         target = Target.from_section(warehouse, {"table_name": f"landing.first_batch_{mode}", "mode": mode})
         for day, batch_rows in batch_sizes:
             try:
-                outcome = "created" if target.write(feed.where(F.col("ingestion_date") == day)) else "skipped"
+                outcome = "created" if target.write(feed.where(is_among("ingestion_date", [day]))) else "skipped"
             except TableExistsError:
                 outcome = "refused"
             report.append((mode, day, outcome, batch_rows, target.table.read().count()))

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadbay.functions.columns import column, columns, none_null
+from loadbay.functions.columns import column, columns, literal, none_null
 from loadbay.operators.joins import lookup
 
 
@@ -50,11 +50,11 @@ class History:
 
     def as_of(self, load: Any) -> DataFrame:
         """Each key as it stood after `load`. Later partitions aren't read."""
-        return self._latest(self.rows.where(self._load <= F.lit(load)))
+        return self._latest(self.rows.where(self._load <= literal(load)))
 
     def before(self, load: Any, wanted: DataFrame) -> DataFrame:
         """The keys found in `wanted`, as they stood before `load`."""
-        earlier = self.rows.where(self._load < F.lit(load))
+        earlier = self.rows.where(self._load < literal(load))
         return self._latest(lookup(earlier, wanted.select(*columns(self.keys)).distinct(), self.keys, "left_semi"))
 
     def changes_since(self, load: Any, compared: Sequence[str]) -> DataFrame:
@@ -64,7 +64,7 @@ class History:
             self.rows.where(none_null(self.keys))
             .groupBy(*columns(self.keys))
             .agg(
-                F.max_by(values, F.when(self._load <= F.lit(load), order)).alias("_old"),
+                F.max_by(values, F.when(self._load <= literal(load), order)).alias("_old"),
                 F.max_by(values, order).alias("_new"),
             )
         )

@@ -11,10 +11,10 @@ from collections.abc import Mapping
 from math import inf
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.columns import column, quote_name
+from loadbay.functions.columns import column, is_among, quote_name
 
 FEWEST_RANGES = 1000
 
@@ -39,11 +39,6 @@ def _hot_keys_and_cuts(rows: DataFrame, key: str, line_column: str) -> tuple[lis
     return hot_keys, sorted(set(map(float, cuts))) if hot_keys else [0.0]
 
 
-def _is_among(value: Column, candidates: list) -> Column:
-    listed = value.isin([candidate for candidate in candidates if candidate is not None])
-    return listed | value.isNull() if None in candidates else listed
-
-
 def slice_hot_keys(
     rows: DataFrame,
     key: str,
@@ -63,7 +58,7 @@ def slice_hot_keys(
     With `nulls_stand_alone`, each row with a null key is an ordinary key of its own.
     """
     hot_keys, cuts = _hot_keys_and_cuts(rows, key, line_column)
-    is_hot = _is_among(column(key), [value for value in hot_keys if value is not None or not nulls_stand_alone])
+    is_hot = is_among(key, (value for value in hot_keys if value is not None or not nulls_stand_alone))
     part = F.when(is_hot, F.col("_range").cast("bigint"))
     if nulls_stand_alone:
         part = part.when(column(key).isNull(), column(line_column))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from loadbay.errors import LoadError, SourceError, SpecError, WriteError, reported_as
 from loadbay.frames import small_frame
+from loadbay.functions.columns import is_among
 from loadbay.operators.distribution import is_small_scan
 from loadbay.operators.rules import rejected_batches
 from loadbay.plans.landing import INGESTION_DATE, as_read, protect_partition_values
@@ -46,14 +47,10 @@ def _load_id_of_row() -> Column:
     return F.expr(f"year({INGESTION_DATE}) * 10000 + month({INGESTION_DATE}) * 100 + day({INGESTION_DATE})")
 
 
-def _on(days: Sequence[date]) -> Column:
-    return F.col(INGESTION_DATE).isin(list(days))
-
-
 def _append_days(target: Target, rows: DataFrame, days: Sequence[date], *, shuffle: bool) -> None:
     writes.append_loads(
         target.table,
-        rows.where(_on(days)),
+        rows.where(is_among(INGESTION_DATE, days)),
         _load_id_of_row(),
         [_load_id(day) for day in days],
         evolve=target.evolve,
@@ -104,7 +101,7 @@ class Backlog:
         merged = merge_receipts(self._load.processed.table)
         open_days = [day for day in days if self._receipt(day) not in merged]
         try:
-            rejected = self._write_passing(landed.where(_on(open_days)), open_days)
+            rejected = self._write_passing(landed.where(is_among(INGESTION_DATE, open_days)), open_days)
         except LoadError as error:
             self._record_outcomes(days, dict.fromkeys(days, str(error)))
             raise

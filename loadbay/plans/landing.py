@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.folders import materialize
-from loadbay.functions.columns import column
+from loadbay.functions.columns import column, literal
 from loadbay.plans.spec import LOAD_ID, Target
 from loadbay.tables import Table, writes
 from loadbay.tables.catalog import NULL_PARTITION
@@ -62,7 +62,7 @@ def land(rows: DataFrame, raw: Target, load_id: int, ingestion_date: date) -> Da
     if mixes_with_stored:
         rows = materialize(rows)
 
-    stamps = {INGESTION_DATE: F.lit(ingestion_date)} | ({} if by_load else {LOAD_ID: F.lit(load_id).cast("bigint")})
+    stamps = {INGESTION_DATE: literal(ingestion_date)} | ({} if by_load else {LOAD_ID: F.lit(load_id).cast("bigint")})
     own_names = {name.lower() for name in source_columns}
     stamps = {name: value for name, value in stamps.items() if name not in own_names and _has_room_for(table, name)}
     raw.write(protect_partition_values(rows, table).withColumns(stamps), load_id, clustered_by=stamps)

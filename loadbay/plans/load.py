@@ -147,7 +147,8 @@ class Load:
         expressions = expressions_in(self.spec.transformations) + conditions_in(self.spec.validations)
         with _computed(marked, expressions) as marked:
             with reported_as(WriteError, "the quarantine table can't be written"):
-                writes.append(self.quarantine, marked.where(is_bad).withColumnRenamed("_original", "original"), load_id)
+                bad_rows = marked.where(is_bad).withColumnRenamed("_original", "original")
+                writes.append(self.quarantine, self.quarantine.rebalanced(bad_rows), load_id)
             self._write_processed(marked.where(~is_bad).drop("_original", "reasons"), load_id)
 
     def _write_processed(self, rows: DataFrame, load_id: int) -> None:

@@ -92,6 +92,7 @@ class Target:
     mode: str
     upsert: Upsert
     evolve: bool
+    rebalance: bool
 
     @classmethod
     def from_section(cls, warehouse: Warehouse, section: Mapping[str, Any]) -> Target:
@@ -110,12 +111,14 @@ class Target:
             table = warehouse.table(name, layout, section.get("load_column", LOAD_ID) if mode == "append" else None)
         else:
             table = warehouse.connector_table(name, table_format, layout)
-        return cls(name, table, mode, upsert, bool(section.get("evolve_schema")))
+        return cls(name, table, mode, upsert, bool(section.get("evolve_schema")), bool(section.get("rebalance")))
 
     def write(
         self, rows: DataFrame, load_id: int = 0, clustered_by: Collection[str] = (), receipt: str | None = None
     ) -> bool:
         """Write one load in the target's mode. Returns False if the mode is ignore and the table exists."""
+        if self.rebalance and self.mode != "merge":
+            rows, clustered_by = self.table.rebalanced(rows), self.table.partition_columns
         if self.mode == "overwrite":
             writes.overwrite(self.table, rows, evolve=self.evolve, clustered_by=clustered_by)
         elif self.mode == "append":

@@ -11,8 +11,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from loadbay.functions.casts import parse_text
 from loadbay.functions.csv_text import decode_text, first_record, split_fields, split_lines, split_records
+from loadbay.operators.profiles import infer_text_types
 from loadbay.sources.rejects import FILE, earlier_error, origin
-from loadbay.sources.settings import Source, declared_schema, is_on, option
+from loadbay.sources.settings import Source, declared_schema, is_on, option, refuse_other_options
 
 
 def separator_of(source: Source) -> str:
@@ -49,13 +50,20 @@ def _schema_from_headers(headed: DataFrame) -> StructType:
     return StructType([StructField(name, StringType()) for _, name in ordered])
 
 
+def _inferred_types(records: DataFrame, texts: Sequence[Column]) -> list[str]:
+    cells = records.select(F.posexplode(F.array(*texts)).alias("position", "text"))
+    found = dict(infer_text_types(cells, "text", ["position"]).select("position", "inferred_type").collect())
+    return [found.get(position, "string") for position in range(len(texts))]
+
+
 def parse_csv_files(files: DataFrame, source: Source) -> DataFrame:
     """One row per record, with each column found by name in the header of the record's own file.
 
     Names match whatever their case and outer spaces; of two equal names the first counts. Empty and
-    missing fields are null, and surplus ones are ignored. Takes the options `header`, `sep`, `encoding`
-    and `multiLine`. Without a `schema`, a first pass collects the names in all headers.
+    missing fields are null, and surplus ones are ignored. Takes the options `header`, `sep`, `encoding`,
+    `multiLine`, `nullValue` and `inferSchema`. Without a `schema`, a first pass collects the names in all headers.
     """
+    refuse_other_options(source, "header", "sep", "delimiter", "encoding", "multiLine", "nullValue", "inferSchema")
     headed = _headed_records(files, source)
     schema = declared_schema(source) or _schema_from_headers(headed)
     header = F.transform("header", _comparable)
@@ -66,8 +74,13 @@ def parse_csv_files(files: DataFrame, source: Source) -> DataFrame:
         .where(F.col("record").isNotNull() | earlier_error(files).isNotNull())
         .withColumn("fields", split_fields(F.col("record"), separator_of(source)))
     )
-    texts = (F.nullif(F.get("fields", F.col("positions")[index]), F.lit("")) for index in range(len(schema)))
-    values = (parse_text(text, field.dataType).alias(field.name) for text, field in zip(texts, schema))
+    texts = [F.expr(f"nullif(get(fields, positions[{index}]), '')") for index in range(len(schema))]
+    if null_text := option(source, "nullValue"):
+        texts = [F.nullif(text, F.lit(null_text)) for text in texts]
+    types = [field.dataType for field in schema]
+    if texts and is_on(option(source, "inferSchema")) and not source.get("schema"):
+        types = _inferred_types(split, texts)
+    values = (parse_text(text, target).alias(name) for text, target, name in zip(texts, types, schema.names))
     return split.select(*origin(files), *values)
 
 

@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from loadbay.errors import SourceError
 from loadbay.folders import materialize
-from loadbay.sources.files import LISTING_OPTIONS
 from loadbay.sources.rejects import ERROR, FILE, earlier_error
-from loadbay.sources.settings import Source, declared_schema, options
+from loadbay.sources.settings import LISTING_OPTIONS, Source, declared_schema, options, refuse_other_options
 from loadbay.sources.shipping import ship_with_tasks
 from loadbay.sources.xlsx import Cell, column_index, sheet_rows
 
@@ -121,9 +119,8 @@ def parse_workbooks(files: DataFrame, source: Source) -> DataFrame:
     In a `schema`, a string column takes the text of any cell, and any other only cells of its own kind.
     Without a schema, names and types are inferred from all cells of all workbooks.
     """
-    keywords = {name: value for name, value in options(source).items() if name.lower() not in LISTING_OPTIONS}
-    if unknown := keywords.keys() - {field.name for field in fields(SheetOptions)}:
-        raise SourceError(f"workbooks take no option {', '.join(sorted(unknown))}")
+    refuse_other_options(source, *(field.name for field in fields(SheetOptions)))
+    keywords = {name.lower(): value for name, value in options(source).items() if name.lower() not in LISTING_OPTIONS}
     decoded = T.StructType.fromDDL(_SHEET_ROWS)
     decode = partial(_decode, layout=SheetOptions(**keywords), schema=to_arrow_schema(decoded))
     rows = files.select(FILE, "content", earlier_error(files).alias(ERROR)).mapInArrow(decode, decoded)

@@ -9,10 +9,7 @@ from pyspark.sql.types import StringType
 from loadbay.folders import absolute_path
 from loadbay.functions.csv_text import decode_text, is_blank, split_lines
 from loadbay.sources.rejects import ERROR, FILE, earlier_error, origin
-from loadbay.sources.settings import Source, declared_schema, option, options, require
-
-# The options that choose which files of a folder are read, whatever their format.
-LISTING_OPTIONS = {"pathglobfilter", "recursivefilelookup", "modifiedbefore", "modifiedafter"}
+from loadbay.sources.settings import LISTING_OPTIONS, Source, declared_schema, option, options, require
 
 
 def relative_path(spark: SparkSession, base: str) -> Column:

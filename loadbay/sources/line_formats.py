@@ -4,15 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, FractionalType, TimestampNTZType, TimestampType
-
-from loadbay.functions.casts import parse_text, utc_clock_time
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    FractionalType,
+    NumericType,
+    StructField,
+    TimestampNTZType,
+    TimestampType,
+)
+
+from loadbay.functions.casts import NUMBER, parse_text, utc_clock_time
 from loadbay.functions.columns import all_of, column
 from loadbay.functions.csv_text import split_fields
 from loadbay.functions.json_text import ScalarReader, parse_object, scalar_or_its_text
 from loadbay.sources.csv_files import separator_of
 from loadbay.sources.rejects import ERROR, FILE, RECORD, earlier_error, origin
-from loadbay.sources.settings import Source, declared_schema, option, options, require
+from loadbay.sources.settings import Source, declared_schema, option, options, refuse_other_options, require
 
 # The keys under which extended JSON wraps an id or a number that is written as a string.
 _VALUE_WRAPPERS = ("$oid", "$numberInt", "$numberLong", "$numberDouble", "$numberDecimal")
@@ -27,12 +35,13 @@ def parse_fixed_width(lines: DataFrame, source: Source) -> DataFrame:
     require(source, "schema")
     require(options(source), "positions")
 
-    def field_text(name: str) -> Column:
-        first, last = option(source, "positions")[name]
-        return F.nullif(F.trim(F.substring("line", first, last - first + 1)), F.lit(""))
+    def field_value(field: StructField) -> Column:
+        first, last = option(source, "positions")[field.name]
+        text = F.nullif(F.trim(F.substring("line", first, last - first + 1)), F.lit(""))
+        return parse_text(text, field.dataType, NUMBER if isinstance(field.dataType, NumericType) else None)
 
     is_record = F.col("line").startswith(option(source, "record_prefix", ""))
-    fields = (parse_text(field_text(field.name), field.dataType).alias(field.name) for field in declared_schema(source))
+    fields = (field_value(field).alias(field.name) for field in declared_schema(source))
     return lines.where(is_record | earlier_error(lines).isNotNull()).select(*origin(lines), *fields)
 
 
@@ -52,6 +61,7 @@ def parse_delimited(lines: DataFrame, source: Source) -> DataFrame:
     few or too many fields, or with a value that doesn't read as its type, is a read error.
     """
     require(source, "schema")
+    refuse_other_options(source, "sep", "delimiter", "nullValue", "dateFormat", "decimal", "encoding", "compression")
     schema = declared_schema(source)
     null_texts = ["", option(source, "nullValue", "")]
     fields = F.transform(

@@ -57,7 +57,7 @@ def refuse_read_errors(stored_rows: DataFrame) -> DataFrame:
 def set_aside_read_errors(stored_rows: DataFrame, rejects: Table, load_id: int) -> DataFrame:
     """The readable rows of a reader. All else is appended to `rejects`, and the first few are logged."""
     if ERROR in stored_rows.columns:
-        writes.append(rejects, read_errors(stored_rows), load_id)
+        writes.append(rejects, rejects.rebalanced(read_errors(stored_rows)), load_id)
         examples = writes.read_loads(rejects, [load_id]).select("path", "error").orderBy("path").take(_LOGGED_ERRORS)
         for path, error in dict.fromkeys(examples):
             logger.warning("%s: %s (all read errors are in %s)", path, error, rejects.name)

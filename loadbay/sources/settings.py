@@ -11,6 +11,9 @@ from loadbay.errors import SourceError
 
 Source = Mapping[str, Any]
 
+# The options that choose which files of a folder are read, whatever their format.
+LISTING_OPTIONS = {"pathglobfilter", "recursivefilelookup", "modifiedbefore", "modifiedafter"}
+
 
 def require(settings: Mapping[str, Any], *names: str) -> None:
     """Raise `SourceError` unless all of `names` are set."""
@@ -27,6 +30,13 @@ def option(source: Source, name: str, default: Any = None) -> Any:
     return {key.lower(): value for key, value in options(source).items()}.get(name.lower(), default)
 
 
+def refuse_other_options(source: Source, *names: str) -> None:
+    """Raise `SourceError` for any option beyond `names` and the listing options, which a reader would overlook."""
+    known = LISTING_OPTIONS | {name.lower() for name in names}
+    if unknown := [name for name in options(source) if name.lower() not in known]:
+        raise SourceError(f"this source takes no option {', '.join(unknown)}")
+
+
 def is_on(value: Any) -> bool:
     return str(value).lower() == "true"
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.columns import column, columns
+from loadbay.functions.columns import column, columns, is_among
 from loadbay.tables import Table, writes
 
 _LAST_COUNTED_LOAD = "loadbay.lastCountedLoad"
@@ -25,9 +25,9 @@ def append_unseen(table: Table, rows: DataFrame, load_id: int, id_column: str, d
     """
     unseen = rows.distinct()
     if table.exists():
-        ids, days = column(id_column), column(day_column)
-        lowest, highest, batch_days = rows.select(F.min(ids), F.max(ids), F.collect_set(days)).first()
-        nearby = days.isin(batch_days) & ids.between(F.lit(lowest), F.lit(highest))
+        ids = column(id_column)
+        lowest, highest, days = rows.select(F.min(ids), F.max(ids), F.collect_set(column(day_column))).first()
+        nearby = is_among(day_column, days) & ids.between(F.lit(lowest), F.lit(highest))
         stored = table.read().where(nearby & (column(table.load_column) != load_id))
         unseen = unseen.join(stored.select(ids), id_column, "left_anti")
     writes.append(table, unseen, load_id)

@@ -58,8 +58,7 @@ def fold_loads(table: ParquetTable, load_ids: Collection[int]) -> None:
     """
     if load_ids:
         with table.writing():
-            rows = writes.read_loads(table, load_ids).drop(table.load_column)
-            rows = rows.hint("rebalance", *columns(name for name in table.partition_columns if name in rows.columns))
+            rows = table.rebalanced(writes.read_loads(table, load_ids).drop(table.load_column))
             writes.append_loads(table, rows, F.lit(max(load_ids)), load_ids, clustered_by=table.partition_columns)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from loadbay.errors import MergeConflictError
 from loadbay.folders import staged
 from loadbay.frames import union_all
-from loadbay.functions.columns import column, columns
+from loadbay.functions.columns import column, columns, is_among, literal
 from loadbay.operators.history import History, latest_per_key
 from loadbay.operators.merge import (
     BATCH_NO,
@@ -69,8 +69,8 @@ def merge_in_order(
     refused = set(batches)
     with table.writing():
         for group in batched(batches, BATCHES_PER_PASS):
-            members = rows.where(column(batch_column).isin(*group))
-            number = F.array_position(F.lit(list(group)), column(batch_column))
+            members = rows.where(is_among(batch_column, group))
+            number = F.array_position(F.array(*map(literal, group)), column(batch_column))
             earned = [(receipts or {}).get(batch) for batch in group]
             refused -= {group[no - 1] for no in _merge_numbered(table, members, number, earned, upsert, evolve)}
     return refused
@@ -87,7 +87,6 @@ def merge_newest(table: Table, rows: DataFrame, keys: Sequence[str], newer_by: S
     # Writers reduce their batches side by side, and only take turns for the table itself.
     with staged(latest_per_key(rows, keys, newer_by), table.spark) as newest:
         _merge(table, newest, Upsert(keys, newer_by), evolve=True, receipt=None)
-    table.remove_superseded()
 
 
 def undo_load(table: ParquetTable, history: History, load: Any, flag_column: str | None = None) -> None:
@@ -98,7 +97,7 @@ def undo_load(table: ParquetTable, history: History, load: Any, flag_column: str
     """
     with table.writing():
         stored = table.read()
-        is_undone = column(history.load_column).eqNullSafe(F.lit(load))
+        is_undone = column(history.load_column).eqNullSafe(literal(load))
         restored = history.before(load, wanted=stored.where(is_undone))
         if flag_column:
             restored = restored.withColumn(flag_column, F.lit(True))

@@ -82,7 +82,12 @@ class Table(ABC):
         with self._write_lock:
             yield
 
+    def rebalanced(self, rows: DataFrame) -> DataFrame:
+        """`rows` shuffled into tasks of even size that each write few of the table's partitions."""
+        present = {name.lower() for name in rows.columns}
+        return rows.hint("rebalance", *columns(name for name in self.partition_columns if name.lower() in present))
+
     def _writer(self, rows: DataFrame, clustered_by: Collection[str]) -> DataFrameWriter:
-        if scattered := [name for name in self.partition_columns if name not in clustered_by]:
-            rows = rows.hint("rebalance", *columns(scattered))
+        if any(name not in clustered_by for name in self.partition_columns):
+            rows = self.rebalanced(rows)
         return rows.write.option("maxRecordsPerFile", MOST_ROWS_PER_FILE)

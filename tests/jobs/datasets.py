@@ -33,6 +33,7 @@ _ODD_VALUES = {
                             WHEN lot < 45 AND day(ingestion_date) <> 3 THEN if(day(ingestion_date) = 2, 'NEW', 'HOT')
                             WHEN lot < 50 THEN NULL ELSE order_id END""",
         "account_no": "CASE WHEN lot % 3 = 0 THEN 'AC0000000018' WHEN lot % 3 = 1 THEN account_no END",
+        "store_code": "coalesce(['a/b', '', repeat('é', 200), '__HIVE_DEFAULT_PARTITION__'][lot], store_code)",
         "amount": "coalesce(['NaN', 'Infinity', '1d', '0x10', '-0.0', '.5', '1e2', '2.675'][lot], amount)",
         "attrs": """coalesce(['{}', '[]', '{"channel":1} x', '{"channel":5,"coupon":"x","tags":{},"Tags":null}',
                               '{"coupon":{"code":"é","percent":1.0},"tags":[]}'][lot], attrs)""",

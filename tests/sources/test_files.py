@@ -73,6 +73,15 @@ def test_csv_columns_are_found_in_each_files_own_header(read):
     assert read(files, "csv_by_header", multiLine=True).columns == ["path", "ID", "other", "Note"]
 
 
+def test_csv_by_header_infers_types_and_overlooks_no_option(read):
+    files = {"a.csv": "n,x,day,none\n1,2,2026-03-01\nNA,2.5,NA"}
+    rows = read(files, "csv_by_header", inferSchema=True, nullValue="NA").drop("path")
+    assert rows.dtypes == [("n", "bigint"), ("x", "double"), ("day", "date"), ("none", "string")]
+    assert_rows(rows, [(1, 2.0, date(2026, 3, 1), None), (None, 2.5, None, None)])
+    with pytest.raises(SourceError, match="no option quote"):
+        read(files, "csv_by_header", quote="'")
+
+
 def test_delimited_lines_must_fit_their_schema(read):
     good = ['"a;é";01.03.2026;-1,5', "NULL;;NULL"]
     bad = ["a;01.03.2026", "a;01.03.2026;1;x", "a;30.02.2026;1", "a;2026-03-01;1", "a;1.3.2026;1", "a;;1.50", "a;;1e20"]

@@ -53,8 +53,8 @@ def test_a_failing_batch_stops_the_stream_with_its_own_error(warehouse, tmp_path
 
 
 def test_redelivered_and_replayed_rows_are_appended_once(warehouse, frame):
-    table, first, second = warehouse.table("raw.messages", ["day"], "load_id"), date(2020, 1, 1), date(2026, 1, 1)
-    batches = {1: [(1, first), (1, first), (2, second)], 2: [(1, first), (3, first)], 3: []}
+    table, first, second = warehouse.table("raw.messages", ["day"], "load_id"), date.min, date(1582, 10, 10)
+    batches = {1: [(1, first), (1, first), (2, second)], 2: [(1, first), (2, second), (3, first)], 3: []}
     for load_id in (1, 1, 2, 2, 3):
         append_unseen(table, frame("id bigint, day date", *batches[load_id]), load_id, "id", "day")
     assert_rows(table.read(), [(1, first, 1), (2, second, 1), (3, first, 2)])
