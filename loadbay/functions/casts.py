@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, FractionalType, IntegralType, StringType, StructType
-
-from loadbay.functions.json_text import parse_object
+from pyspark.sql.types import DataType, DecimalType, FractionalType, IntegralType
 
 INTEGER = r"[+-]?[0-9]++"
 NUMBER = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
@@ -34,7 +32,7 @@ def parse_text(text: Column, target: DataType | str, pattern: str | None = None)
     """`text` read as `target`, or null if it is unreadable or out of range.
 
     Numbers must be plain decimal numbers: Spark's own cast would also take `1d` or `0x1p3`.
-    Text for a struct is read as JSON. With `pattern`, only text that matches it in full is read.
+    With `pattern`, only text that matches it in full is read.
     """
     if isinstance(target, str):
         target = DataType.fromDDL(target)
@@ -44,8 +42,6 @@ def parse_text(text: Column, target: DataType | str, pattern: str | None = None)
         value = F.when(matches(text, padded(NUMBER)), _to_decimal(text, target))
     elif isinstance(target, FractionalType):
         value = _to_floating_point(text, target)
-    elif isinstance(target, StructType):
-        value = parse_object(text, target)
     else:
         value = text.try_cast(target)
     return value if pattern is None else F.when(matches(text, pattern), value)
@@ -72,8 +68,3 @@ def is_finite(number: Column) -> Column:
 def utc_clock_time(unit: str, since_1970: Column) -> Column:
     """A count of `unit`, such as 'SECOND', as a timestamp without time zone. The session's zone plays no part."""
     return F.timestamp_add(unit, since_1970, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
-
-
-def convert(value: Column, source: DataType, target: DataType | str, pattern: str | None = None) -> Column:
-    """`value`, which has type `source`, as `target`; null where it doesn't convert."""
-    return parse_text(value, target, pattern) if isinstance(source, StringType) else value.try_cast(target)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from datetime import date
 from functools import reduce
 from typing import Any
@@ -68,6 +68,6 @@ def labels_where(conditions: Iterable[tuple[str, Column]]) -> Column:
     return F.concat(nothing, *(F.when(condition, F.lit([label])).otherwise(nothing) for label, condition in conditions))
 
 
-def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, computing `value` once however often `use` mentions it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+def computed_once(value: Column) -> Column:
+    """A costly `value` for `withColumn`. Filters can't be pushed below a generator, so none computes it again."""
+    return F.explode(F.array(value))

@@ -32,8 +32,8 @@ SHIPMENT_TYPES = {
 
 def _load_folder(warehouse: Warehouse, name: str, source: Source, steps: Sequence[Step]) -> DataFrame:
     spec = LoadSpec(
-        source={**source, "on_read_error": "set_aside"},
-        raw={"table_name": f"landing.{name}", "mode": "overwrite", "rebalance": True},
+        source={**source, "rebalance": True, "on_read_error": "set_aside"},
+        raw={"table_name": f"landing.{name}", "mode": "overwrite"},
         transformations=steps,
         processed={"table_name": f"curated.{name}", "mode": "overwrite"},
     )

@@ -49,11 +49,12 @@ def stream_order_files(warehouse: Warehouse, folder: str) -> DataFrame:
             "type": "stream",
             "path": folder,
             "path_column": "path",
+            "rebalance": True,
             **ORDER_CSV,
             # By default Spark ignores files that are a week older than the newest one.
             "options": {**ORDER_CSV["options"], "maxFileAge": "365000d"},
         },
-        raw={"table_name": "landing.streamed_order_files", "mode": "append", "rebalance": True},
+        raw={"table_name": "landing.streamed_order_files", "mode": "append"},
         transformations=_DATED_STEPS,
         processed={"table_name": "curated.streamed_order_records", "mode": "append"},
     )

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.casts import is_finite
 from loadbay.jobs import retail
-from loadbay.operators.profiles import cast_losses, infer_text_types, json_fields, profile_columns, profile_layouts
+from loadbay.operators.json_text import json_fields
+from loadbay.operators.profiles import cast_losses, infer_text_types, profile_columns, profile_layouts
 from loadbay.operators.quantiles import estimate_percentiles
 from loadbay.sources.csv_files import csv_values
 

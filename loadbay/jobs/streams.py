@@ -12,13 +12,14 @@ from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
 from loadbay.frames import cached
 from loadbay.functions import casts
-from loadbay.functions.columns import any_of, none_null
-from loadbay.functions.json_text import exact_scalar, parse_object
+from loadbay.functions.columns import any_of, computed_once, none_null
 from loadbay.jobs import retail
+from loadbay.operators.distribution import use_all_cores
+from loadbay.operators.json_text import exact_scalar, with_object
 from loadbay.operators.steps import apply_steps
 from loadbay.plans.spec import LOAD_ID
 from loadbay.streaming.batches import checkpoint_for, process_batches
-from loadbay.streaming.sinks import add_counts, append_unseen
+from loadbay.streaming.sinks import add_counts, append_unseen, unseen_rows
 from loadbay.tables import ParquetTable, Warehouse, writes
 from loadbay.tables.merging import merge_newest
 
@@ -29,28 +30,24 @@ def _count_time(text: Column) -> Column:
     return casts.parse_text(text, TimestampNTZType(), casts.DAY_AND_TIME)
 
 
-def _stock_count(fields: Column) -> Column:
-    values = {
-        "store_code": exact_scalar(fields["store_code"], StringType()),
-        "sku": exact_scalar(fields["sku"], StringType()),
-        "on_hand": exact_scalar(fields["on_hand"], LongType()),
-        "counted_at": _count_time(exact_scalar(fields["counted_at"], StringType())),
-    }
-    is_incomplete = any_of(fields[name].isNull() | F.is_variant_null(fields[name]) for name in values)
-    reason = F.when(fields.isNull(), "not_object").when(is_incomplete, "missing_field")
-    return F.struct(*(value.alias(name) for name, value in values.items()), reason.alias("reason"))
-
-
 def parse_stock_counts(messages: DataFrame) -> DataFrame:
     """Add the fields of each message's payload, and the `reason` why it is unusable, which is null for a good one."""
-    fields = parse_object(F.col("payload"), ", ".join(f"{name} variant" for name in _COUNT_FIELDS))
+    fields = F.col("_fields")
+    parsed = with_object(messages, "_fields", F.col("payload"), ", ".join(f"{name} variant" for name in _COUNT_FIELDS))
+    json_types = dict.fromkeys(_COUNT_FIELDS, StringType()) | {"on_hand": LongType()}
     reason = (
         F.when(F.coalesce("payload", F.lit("")) == "", "no_payload")
-        .when(F.col("reason").isNotNull(), F.col("reason"))
+        .when(fields.isNull(), "not_object")
+        .when(any_of(fields[name].isNull() | F.is_variant_null(fields[name]) for name in json_types), "missing_field")
         .when(~none_null(_COUNT_FIELDS), "bad_type")
         .when(F.col("on_hand") < 0, "negative")
     )
-    return messages.select("*", F.inline(F.transform(F.array(fields), _stock_count))).withColumn("reason", reason)
+    return (
+        parsed.withColumns({name: exact_scalar(fields[name], json_type) for name, json_type in json_types.items()})
+        .withColumn("counted_at", _count_time(F.col("counted_at")))
+        .withColumn("reason", computed_once(reason))
+        .drop("_fields")
+    )
 
 
 def _with_day(messages: DataFrame) -> DataFrame:
@@ -75,13 +72,13 @@ def land_messages(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
 def upsert_stock(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     """Keep the most recent count of each store and article. A count that arrives late never replaces a newer one."""
     stock = warehouse.table("curated.stock")
-    counts = parse_stock_counts(messages).where(F.col("reason").isNull()).select(*_COUNT_FIELDS, "message_id")
 
     def merge_counts(batch: DataFrame, _: int) -> None:
-        merge_newest(stock, batch, ["store_code", "sku"], ["counted_at", "message_id"])
+        counts = parse_stock_counts(use_all_cores(batch)).where("reason IS NULL").select(*_COUNT_FIELDS, "message_id")
+        merge_newest(stock, counts, ["store_code", "sku"], ["counted_at", "message_id"])
         stock.remove_superseded()
 
-    process_batches(counts, merge_counts, checkpoint_for(stock))
+    process_batches(messages, merge_counts, checkpoint_for(stock))
     return stock.read_as("store_code string, sku string, on_hand bigint, counted_at timestamp_ntz, message_id bigint")
 
 
@@ -91,13 +88,13 @@ def divert_bad_messages(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     dead_letters = _message_table(warehouse, "ops.dead_letters")
 
     def route(batch: DataFrame, load_id: int) -> None:
-        with cached(batch):
-            good, bad = batch.where("reason IS NULL"), batch.where("reason IS NOT NULL")
+        judged = parse_stock_counts(use_all_cores(batch))
+        with cached(judged.withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))) as judged:
+            good, bad = judged.where("reason IS NULL"), judged.where("reason IS NOT NULL")
             _append_once(counts, good.select("message_id", "sent_at", *_COUNT_FIELDS), load_id)
             _append_once(dead_letters, bad.select("message_id", "sent_at", "payload", "reason"), load_id)
 
-    judged = parse_stock_counts(messages).withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
-    process_batches(judged, route, checkpoint_for(counts))
+    process_batches(messages, route, checkpoint_for(counts))
     return dead_letters.read_as("message_id bigint, sent_at timestamp_ntz, payload string, reason string")
 
 
@@ -105,12 +102,14 @@ def monitor_messages(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     """Keep hourly counts of deliveries, of messages, and of messages without a time or counted over an hour ago."""
     seen = _message_table(warehouse, "ops.seen_messages")
     metrics = warehouse.table("ops.message_metrics")
-    counted_at = _count_time(parse_object(F.col("payload"), "counted_at string")["counted_at"]).alias("counted_at")
+    counted_at = _count_time(F.col("payload.counted_at")).alias("counted_at")
     # Truncating with date_trunc would pass through the session's time zone.
     hour_start = "timestampadd(HOUR, hour(sent_at), CAST(CAST(sent_at AS date) AS timestamp_ntz)) AS hour_start"
 
     def count_batch(batch: DataFrame, load_id: int) -> None:
-        _append_once(seen, batch.select("message_id", "sent_at", counted_at), load_id)
+        unseen = unseen_rows(seen, _with_day(batch), load_id, "message_id", "ingestion_date")
+        timed = with_object(unseen, "payload", F.col("payload"), "counted_at string")
+        writes.append(seen, timed.select("message_id", "sent_at", counted_at, "ingestion_date"), load_id)
         deliveries = batch.selectExpr(hour_start, "1 AS deliveries")
         first_deliveries = writes.read_loads(seen, [load_id]).selectExpr(
             hour_start,

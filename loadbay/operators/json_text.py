@@ -10,11 +10,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadbay.functions.columns import with_value
+from loadbay.functions.columns import column, computed_once
 
 # Reads a variant as a value of a type that isn't a struct, array or map.
 ScalarReader = Callable[[Column, T.DataType], Column]
@@ -28,22 +28,18 @@ _END_KEY = f"end_{uuid.uuid4().hex[:12]}"
 _JSON_TYPES = {"STR": "string", "BIG": "integer", "BOO": "boolean", "OBJ": "object", "ARR": "array", "VOI": "null"}
 
 
-def _parse_whole(text: Column, shape: T.DataType) -> Column:
-    """`text` as `shape`, or null unless it is exactly one complete JSON value of that shape.
+def _with_outline(rows: DataFrame, text: Column, shape: T.DataType) -> DataFrame:
+    """Add `_outline`: `text` as `shape`, or null unless it is exactly one complete JSON value of that shape.
 
     When an object names a key twice, the last value counts. Spark takes that choice only as a setting of
     the session, so it is made there; it affects no JSON that Spark would read without it.
     """
-    SparkSession.active().conf.set(_LAST_VALUE_COUNTS, "true")
+    rows.sparkSession.conf.set(_LAST_VALUE_COUNTS, "true")
     # The parser stops after one value. If it gets to the end mark, nothing stood between that and the text's value.
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":0}}]')))
-    type_name = T.StructType().add("_", shape).toDDL().removeprefix("_ ")
-
-    def first_of(pair: Column) -> Column:
-        reached_end = F.try_variant_get(pair, f"$[1].{_END_KEY}", "variant").isNotNull()
-        return F.when(reached_end, F.try_variant_get(pair, "$[0]", type_name))
-
-    return with_value(marked, first_of)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":0}}]')))
+    reached_end = F.try_variant_get("_outline", f"$[1].{_END_KEY}", "variant").isNotNull()
+    value = F.try_variant_get("_outline", "$[0]", T.StructType().add("_", shape).toDDL().removeprefix("_ "))
+    return rows.withColumn("_outline", pair).withColumn("_outline", computed_once(F.when(reached_end, value)))
 
 
 def exact_scalar(value: Column, target: T.DataType) -> Column:
@@ -94,29 +90,32 @@ def _filled_in(outlined: Column, target: T.DataType, read_scalar: ScalarReader)
     return read_scalar(outlined, target)
 
 
-def parse_object(text: Column, schema: T.StructType | str, read_scalar: ScalarReader = exact_scalar) -> Column:
-    """`text` as a struct of `schema`, or null unless it is one complete JSON object.
+def with_object(
+    rows: DataFrame, name: str, text: Column, schema: T.StructType | str, read_scalar: ScalarReader = exact_scalar
+) -> DataFrame:
+    """Add the column `name`: `text` as a struct of `schema`, or null unless it is one complete JSON object.
 
     Keys are case-sensitive. A field is null when it is missing, JSON null or of another type.
     """
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
-    return with_value(_parse_whole(text, _outline(schema)), lambda found: _filled_in(found, schema, read_scalar))
-
-
-def object_entries(text: Column) -> Column:
-    """Every top-level (key, value) of `text`, with variants for values, or null unless it is one complete object."""
-    return F.map_entries(_parse_whole(text, T.MapType(T.StringType(), T.VariantType())))
+    outlined = _with_outline(rows, text, _outline(schema))
+    return outlined.withColumn(name, _filled_in(F.col("_outline"), schema, read_scalar)).drop("_outline")
 
 
-def entry_type(text: Column, entry: Column) -> Column:
-    """The type of one of the `object_entries` of `text`: string, integer, number, boolean, object, array or null.
+def json_fields(rows: DataFrame, text_column: str) -> DataFrame:
+    """One row per top-level field of each complete JSON object in `text_column`, with `field_name` and `json_type`.
 
-    A variant holds an integer beyond 64 bits as it does any other number, so those are looked up in the text.
+    The types are string, integer, number, boolean, object, array and null. A variant holds an integer
+    beyond 64 bits as it does any other number, so such numbers are looked up in the text.
     """
-    spark_type = F.substring(F.schema_of_variant(entry["value"]), 1, 3)
+    text, value = column(text_column), F.col("_value")
+    outlined = _with_outline(rows, text, T.MapType(T.StringType(), T.VariantType()))
+    fields = outlined.select("*", F.explode("_outline").alias("field_name", "_value"))
+    spark_type = F.substring(F.schema_of_variant(value), 1, 3)
     named = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))[spark_type]
     as_written = F.map_entries(F.from_json(text, "map<string,string>"))
-    spelling = F.try_element_at(F.filter(as_written, lambda other: other["key"] == entry["key"]), F.lit(-1))["value"]
-    is_long_integer = (F.abs(entry["value"].try_cast("double")) >= 2.0**63) & spelling.rlike(r"\A-?[0-9]++\z")
-    return F.coalesce(named, F.when(is_long_integer, "integer").otherwise("number"))
+    spelling = F.try_element_at(F.filter(as_written, lambda entry: entry["key"] == F.col("field_name")), F.lit(-1))
+    is_long_integer = (F.abs(value.try_cast("double")) >= 2.0**63) & spelling["value"].rlike(r"\A-?[0-9]++\z")
+    json_type = F.coalesce(named, F.when(is_long_integer, "integer").otherwise("number"))
+    return fields.withColumn("json_type", json_type).drop("_outline", "_value", text_column)

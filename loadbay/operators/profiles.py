@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions import casts
 from loadbay.functions.columns import column, columns
-from loadbay.functions.json_text import entry_type, object_entries
-from loadbay.operators.steps import CastTarget, cast_expression
+from loadbay.operators.steps import CastTarget, apply_steps
 
 # 2**14 registers per sketch give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -69,13 +68,15 @@ def cast_losses(rows: DataFrame, targets: Mapping[str, CastTarget], by: Sequence
     """
 
     def outcome(name: str) -> Column:
-        lost = F.when(cast_expression(rows, name, targets[name]).isNull(), column(name).cast("string"))
-        return F.struct(F.lit(name).alias("column_name"), column(name).isNull().alias("_null"), lost.alias("_lost"))
+        before = F.col("_before")[name]
+        lost = F.when(column(name).isNull(), before.cast("string"))
+        return F.struct(F.lit(name).alias("column_name"), before.isNull().alias("_null"), lost.alias("_lost"))
 
     def total(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("_values")).otherwise(0))
 
-    outcomes = rows.select(*columns(by), F.inline(F.array(*map(outcome, targets))))
+    converted = apply_steps(rows.withColumn("_before", F.struct(*columns(targets))), [{"cast": targets}])
+    outcomes = converted.select(*columns(by), F.inline(F.array(*map(outcome, targets))))
     counts = outcomes.groupBy(*columns(outcomes.columns)).agg(F.count("*").alias("_values"))
     is_lost = F.col("_lost").isNotNull()
     return counts.groupBy(*columns(by), "column_name").agg(
@@ -89,21 +90,17 @@ def cast_losses(rows: DataFrame, targets: Mapping[str, CastTarget], by: Sequence
 def infer_text_types(values: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Per group, the first of bigint, double, date, timestamp and string that fits all its non-null values."""
     text = F.trim(column(value))
-    fits = {
-        "bigint": casts.parse_text(text, "bigint", casts.INTEGER).isNotNull(),
-        "double": casts.matches(text, casts.NUMBER),
-        "date": casts.parse_text(text, "date", casts.DAY).isNotNull(),
-        "timestamp": casts.parse_text(text, "timestamp_ntz", casts.DAY_OR_TIME).isNotNull(),
-    }
-    fitting = (F.when(F.bool_and(F.when(text.isNotNull(), fit)), name) for name, fit in fits.items())
-    return values.groupBy(*columns(by)).agg(
-        F.count(column(value)).alias("value_count"), F.coalesce(*fitting, F.lit("string")).alias("inferred_type")
+    is_number = casts.matches(text, casts.NUMBER)
+    is_time = casts.parse_text(text, "timestamp_ntz", casts.DAY_OR_TIME).isNotNull()
+    own_type = (
+        F.when(is_number, F.when(text.try_cast("bigint").isNull(), "double").otherwise("bigint"))
+        .when(is_time, F.when(text.contains(":"), "timestamp").otherwise("date"))
+        .when(text.isNotNull(), "string")
+    )
+    fits = {"bigint": ["bigint"], "double": ["bigint", "double"], "date": ["date"], "timestamp": ["date", "timestamp"]}
+    fitting = (F.when(F.bool_and(F.col("_type").isin(held)), name) for name, held in fits.items())
+    return (
+        values.withColumn("_type", own_type)
+        .groupBy(*columns(by))
+        .agg(F.count("_type").alias("value_count"), F.coalesce(*fitting, F.lit("string")).alias("inferred_type"))
     )
-
-
-def json_fields(rows: DataFrame, text: str) -> DataFrame:
-    """One row per top-level field of each JSON object in the column `text`, with `field_name` and `json_type`."""
-    entries = rows.select("*", F.explode(object_entries(column(text))).alias("_entry"))
-    return entries.withColumns(
-        {"field_name": F.col("_entry.key"), "json_type": entry_type(column(text), F.col("_entry"))}
-    ).drop("_entry", text)

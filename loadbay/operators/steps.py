@@ -4,20 +4,21 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructType
 
 from loadbay.errors import TransformError, reported_as
-from loadbay.functions.casts import convert
+from loadbay.functions.casts import matches, parse_text
 from loadbay.functions.columns import column
+from loadbay.operators.json_text import with_object
 
 Step = Mapping[str, Mapping[str, Any]]
 CastTarget = str | Mapping[str, Any]
 
-_CAST_SETTINGS = {"type", "pattern", "strict"}
-
 # SQL that depends on chance, the clock, the placing or order of rows, other tables, or code outside Spark.
 _UNREPEATABLE_WORDS = {
     *("rand", "randn", "random", "randstr", "shuffle", "uniform", "uuid"),
@@ -37,27 +38,38 @@ def rename_column(rows: DataFrame, name: str, new_name: str) -> DataFrame:
     return rows.toDF(*(new_name if existing.lower() == name.lower() else existing for existing in rows.columns))
 
 
-def cast_expression(rows: DataFrame, name: str, target: CastTarget) -> Column:
-    """The column `name` converted to `target`, which is a type or a mapping of these settings:
+@dataclass(frozen=True)
+class Cast:
+    """A cast, which a step gives as just a type or as a mapping of these settings.
 
-    - `type`: the type to convert to.
-    - `pattern`: a regular expression that text must match in full to be read.
-    - `strict`: fail the job on a value that doesn't convert, where the default makes it null.
+    `pattern` is a regular expression that text must match in full to be read. With `strict`, a value that
+    doesn't convert fails the job, where otherwise it becomes null.
     """
-    settings = {"type": target} if isinstance(target, str) else target
-    if "type" not in settings or not _CAST_SETTINGS.issuperset(settings):
-        raise TransformError(f"the cast of {name} takes a type, and optionally pattern and strict")
-    value = column(name)
-    converted = convert(value, rows.select(value).schema[0].dataType, settings["type"], settings.get("pattern"))
-    if not settings.get("strict"):
-        return converted
-    refusal = F.raise_error(F.lit(f"a value of {name} can't be read as {settings['type']}"))
-    return F.when(value.isNotNull(), F.coalesce(converted, refusal))
+
+    type: str
+    pattern: str | None = None
+    strict: bool = False
+
+    @classmethod
+    def of(cls, target: CastTarget) -> Cast:
+        return cls(target) if isinstance(target, str) else cls(**target)
 
 
 def cast_column(rows: DataFrame, name: str, target: CastTarget) -> DataFrame:
-    """Change a column's type in place; see `cast_expression`."""
-    return rows.withColumn(name, cast_expression(rows, name, target))
+    """Change a column's type in place. Text for a struct is read as JSON."""
+    cast, value = Cast.of(target), column(name)
+    target_type = DataType.fromDDL(cast.type)
+    if not isinstance(rows.select(value).schema[0].dataType, StringType):
+        converted = value.try_cast(target_type)
+    elif isinstance(target_type, StructType):
+        text = F.when(matches(value, cast.pattern), value) if cast.pattern else value
+        rows, converted = with_object(rows, "_converted", text, target_type), F.col("_converted")
+    else:
+        converted = parse_text(value, target_type, cast.pattern)
+    if cast.strict:
+        refusal = F.raise_error(F.lit(f"a value of {name} can't be read as {cast.type}"))
+        converted = F.when(value.isNotNull(), F.coalesce(converted, refusal))
+    return rows.withColumn(name, converted).drop("_converted")
 
 
 def derive_column(rows: DataFrame, name: str, sql: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions import fernet
+from loadbay.functions.columns import computed_once
 from loadbay.operators.joins import lookup
 from loadbay.sources.rejects import ERROR
 
@@ -19,8 +20,7 @@ def open_sealed(files: DataFrame, keys: DataFrame) -> DataFrame:
     key_bytes = keys.select("key_name", fernet.decode_base64(F.col("encryption_key")).alias("_key"))
     keyed = lookup(files, key_bytes.withColumn("_has_key", F.lit(True)), ["key_name"])
     token, is_ok, lacks_key = F.col("token"), F.col("content").isNotNull(), F.col("_has_key").isNull()
-    # Filters can't be pushed below a generator, so later ones don't each decrypt the file again.
-    content = F.explode(F.array(fernet.decrypt(token, F.col("_key"))))
+    content = computed_once(fernet.decrypt(token, F.col("_key")))
     opened = keyed.withColumn("token", fernet.decode_base64(token)).withColumn("content", content)
     return opened.withColumns(
         {

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 from loadbay.folders import absolute_path
 from loadbay.functions.csv_text import decode_text, is_blank, split_lines
 from loadbay.sources.rejects import ERROR, FILE, earlier_error, origin
-from loadbay.sources.settings import LISTING_OPTIONS, Source, declared_schema, option, options, require
+from loadbay.sources.settings import LISTING_OPTIONS, Source, declared_schema, is_on, option, options, require
 
 
 def relative_path(spark: SparkSession, base: str) -> Column:
@@ -25,6 +25,11 @@ def _with_file(rows: DataFrame, source: Source) -> DataFrame:
     return rows.select(relative_path(rows.sparkSession, base).alias(FILE), "*")
 
 
+def _evened_out(rows: DataFrame, source: Source) -> DataFrame:
+    """With `rebalance`, what many small or uneven files hold is parsed and stored in tasks of even size."""
+    return rows.hint("rebalance") if is_on(source.get("rebalance")) else rows
+
+
 def _scan(spark: SparkSession, source: Source, spark_format: str, **reader_options: str) -> DataFrame:
     listing = {name: value for name, value in options(source).items() if name.lower() in LISTING_OPTIONS}
     return _with_file(spark.read.format(spark_format).options(**listing, **reader_options).load(source["path"]), source)
@@ -37,19 +42,19 @@ def read_with_spark(spark: SparkSession, source: Source) -> DataFrame:
     if schema := declared_schema(source):
         reader = reader.schema(schema)
     rows = reader.load(source.get("path"))
-    return _with_file(rows, source) if source.get("path_column") else rows
+    return _evened_out(_with_file(rows, source) if source.get("path_column") else rows, source)
 
 
 def read_whole_files(spark: SparkSession, source: Source) -> DataFrame:
     """One row per file with its `content`. Spark passes over empty files and refuses those above 2 GiB."""
-    return _scan(spark, source, "binaryFile").select(FILE, "content")
+    return _evened_out(_scan(spark, source, "binaryFile").select(FILE, "content"), source)
 
 
 def read_lines(spark: SparkSession, source: Source) -> DataFrame:
     """One row per `line` that isn't blank. Lines end in LF or CRLF, and large files are split over tasks."""
     text = decode_text(F.col("value").cast("binary"), option(source, "encoding", "UTF-8"))
     lines = _scan(spark, source, "text", lineSep="\n").where(~is_blank(F.col("value")))
-    return lines.select(FILE, F.regexp_replace(text, r"\r\z", "").alias("line"))
+    return _evened_out(lines, source).select(FILE, F.regexp_replace(text, r"\r\z", "").alias("line"))
 
 
 def lines_of(files: DataFrame, source: Source) -> DataFrame:
@@ -75,6 +80,6 @@ def read_checked_xml(spark: SparkSession, source: Source) -> DataFrame:
     closes_root = F.col("value").rlike(rf"</\Q{root}\E\s*>|<\Q{root}\E(\s[^>]*)?/>")
     pieces = _scan(spark, source, "text", lineSep=f"</{row}>")
     cut_short = pieces.groupBy(FILE).agg(F.bool_or(closes_root).alias("closed")).where(~F.col("closed"))
-    return records.unionByName(
+    return _evened_out(records, source).unionByName(
         cut_short.select(FILE, F.lit("the file is cut short").alias(ERROR)), allowMissingColumns=True
     )

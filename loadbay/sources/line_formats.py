@@ -17,7 +17,7 @@ from pyspark.sql.types import (
 from loadbay.functions.casts import NUMBER, parse_text, utc_clock_time
 from loadbay.functions.columns import all_of, column
 from loadbay.functions.csv_text import split_fields
-from loadbay.functions.json_text import ScalarReader, parse_object, scalar_or_its_text
+from loadbay.operators.json_text import ScalarReader, scalar_or_its_text, with_object
 from loadbay.sources.csv_files import separator_of
 from loadbay.sources.rejects import ERROR, FILE, RECORD, earlier_error, origin
 from loadbay.sources.settings import Source, declared_schema, option, options, refuse_other_options, require
@@ -87,9 +87,8 @@ def parse_json_lines(lines: DataFrame, source: Source, read_scalar: ScalarReader
     Unlike with Spark's JSON reader, a value of the wrong type is merely null and costs no other value.
     """
     require(source, "schema")
-    record = parse_object(F.col("line"), declared_schema(source), read_scalar)
     is_broken = F.col("_object").isNull()
-    return lines.withColumn("_object", record).select(
+    return with_object(lines, "_object", F.col("line"), declared_schema(source), read_scalar).select(
         FILE,
         "_object.*",
         F.coalesce(earlier_error(lines), F.when(is_broken, "the line isn't one complete JSON object")).alias(ERROR),

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from loadbay.functions.json_text import parse_object, scalar_or_its_text
 from loadbay.operators.chains import follow_chains
 from loadbay.operators.history import latest_per_key
+from loadbay.operators.json_text import scalar_or_its_text, with_object
 from loadbay.sources.settings import Source, option
 
 REQUIRED_OPTIONS = ("request_log", "record_schema")
@@ -33,10 +33,10 @@ def read_paged_api(spark: SparkSession, source: Source) -> DataFrame:
     """
     records_field = option(source, "records_field", "records")
     body_schema = StructType().add(records_field, ArrayType(StructType.fromDDL(option(source, "record_schema"))))
-    records = parse_object(F.col("body"), body_schema, scalar_or_its_text)[records_field]
+    answers = page_answers(spark.read.parquet(option(source, "request_log")), "body")
     return (
-        page_answers(spark.read.parquet(option(source, "request_log")), "body")
-        .select("export_no", "page_token", F.posexplode(records).alias("_index", "_item"))
+        with_object(answers, "body", F.col("body"), body_schema, scalar_or_its_text)
+        .select("export_no", "page_token", F.posexplode(F.col("body")[records_field]).alias("_index", "_item"))
         .select("export_no", "page_token", (F.col("_index") + 1).alias("position"), "_item.*")
     )
 

@@ -17,8 +17,8 @@ from loadbay.tables import Table, writes
 _LAST_COUNTED_LOAD = "loadbay.lastCountedLoad"
 
 
-def append_unseen(table: Table, rows: DataFrame, load_id: int, id_column: str, day_column: str) -> None:
-    """Append one of each of the `rows` whose id no other load has stored.
+def unseen_rows(table: Table, rows: DataFrame, load_id: int, id_column: str, day_column: str) -> DataFrame:
+    """One of each of the `rows` whose id no other load has stored in the table.
 
     Rows with the same integer id must be copies. They then share their day, by which the table is
     partitioned, so only the days and the range of ids in this batch are searched.
@@ -30,7 +30,12 @@ def append_unseen(table: Table, rows: DataFrame, load_id: int, id_column: str, d
         nearby = is_among(day_column, days) & ids.between(F.lit(lowest), F.lit(highest))
         stored = table.read().where(nearby & (column(table.load_column) != load_id))
         unseen = unseen.join(stored.select(ids), id_column, "left_anti")
-    writes.append(table, unseen, load_id)
+    return unseen
+
+
+def append_unseen(table: Table, rows: DataFrame, load_id: int, id_column: str, day_column: str) -> None:
+    """Append the `unseen_rows`, so that the table has each id once however often it is delivered."""
+    writes.append(table, unseen_rows(table, rows, load_id, id_column, day_column), load_id)
 
 
 def add_counts(table: Table, increments: DataFrame, load_id: int, keys: Sequence[str]) -> None:

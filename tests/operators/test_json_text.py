@@ -4,14 +4,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from loadbay.functions.json_text import entry_type, object_entries, parse_object, scalar_or_its_text
-from tests.helpers import assert_rows
+from loadbay.operators.json_text import json_fields, scalar_or_its_text, with_object
+from tests.helpers import assert_rows, final_plan
 
 TYPE_NAMES = {str: "string", int: "integer", float: "number", bool: "boolean", dict: "object", list: "array"}
 
 
-def assert_parsed(frame, expression, cases):
-    assert_rows(frame("text string", *zip(cases)).select("text", expression), cases.items())
+def assert_parsed(frame, schema, cases, *reader):
+    assert_rows(with_object(frame("text string", *zip(cases)), "parsed", F.col("text"), schema, *reader), cases.items())
 
 
 def test_only_one_complete_object_is_read(frame):
@@ -40,8 +40,8 @@ def test_only_one_complete_object_is_read(frame):
         '{"b":"line\nbreak","a":1}',
     ]
     whole = {' {"a":1}\n': (1,), "{}": (None,)}
-    assert_parsed(frame, parse_object(F.col("text"), "a int"), whole | dict.fromkeys(broken))
-    assert_parsed(frame, F.size(object_entries(F.col("text"))) >= 0, {"{}": True, **dict.fromkeys(broken)})
+    assert_parsed(frame, "a int", whole | dict.fromkeys(broken))
+    assert_rows(json_fields(frame("text string", *zip([*whole, *broken])), "text"), [("a", "integer")])
 
 
 def test_a_value_of_another_type_is_null_and_spoils_nothing(frame):
@@ -52,7 +52,7 @@ def test_a_value_of_another_type_is_null_and_spoils_nothing(frame):
         '{"S":"x","n":2147483648,"x":[1],"b":null}': (None, None, None, None),
         r'{"s":"=\"é\\","n":1,"n":2}': ('="é\\', 2, None, None),
     }
-    assert_parsed(frame, parse_object(F.col("text"), "s string, n int, x double, b boolean"), cases)
+    assert_parsed(frame, "s string, n int, x double, b boolean", cases)
 
 
 def test_nested_values(frame):
@@ -63,18 +63,24 @@ def test_nested_values(frame):
         '{"o":{},"l":[]}': ((None,), [], None),
     }
     schema = "o struct<k:int>, l array<struct<k:int>>, m map<string,int>"
-    assert_parsed(frame, parse_object(F.col("text"), schema), cases)
+    assert_parsed(frame, schema, cases)
 
 
 def test_string_fields_may_take_the_text_of_scalars(frame):
     cases = {'{"s":10115}': ("10115",), '{"s":true}': ("true",), '{"s":"x"}': ("x",), '{"s":[1]}': (None,)}
-    assert_parsed(frame, parse_object(F.col("text"), "s string", scalar_or_its_text), cases)
+    assert_parsed(frame, "s string", cases, scalar_or_its_text)
+
+
+def test_filters_on_the_fields_do_not_parse_the_text_again(spark):
+    texts = spark.range(3).selectExpr("to_json(struct(id AS a, id AS b)) AS text")
+    found = with_object(texts, "found", F.col("text"), "a int, b int").select("found.*").where("a > 0 AND b > 0")
+    assert final_plan(found).count("parseJson") == 1
 
 
 def test_long_texts_are_read_whole(frame):
     value = 'a"\\' * 200_000
     text = json.dumps({"s": value})
-    assert_parsed(frame, parse_object(F.col("text"), "s string"), {text: (value,), text[:-5]: None})
+    assert_parsed(frame, "s string", {text: (value,), text[:-5]: None})
 
 
 json_values = st.recursive(
@@ -87,7 +93,6 @@ json_values = st.recursive(
 @given(st.lists(st.dictionaries(st.text(), json_values, max_size=4), min_size=20, max_size=30))
 def test_entries_and_types_agree_with_python(frame, documents):
     texts = frame("text string", *((json.dumps(document),) for document in documents))
-    entries = texts.select("text", F.explode(object_entries(F.col("text"))).alias("entry"))
-    found = entries.select("entry.key", entry_type(F.col("text"), F.col("entry")))
+    found = json_fields(texts, "text")
     expected = [(key, TYPE_NAMES.get(type(value), "null")) for document in documents for key, value in document.items()]
     assert_rows(found, expected)

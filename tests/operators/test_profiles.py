@@ -1,7 +1,8 @@
 import math
 import random
 
-from loadbay.operators.profiles import cast_losses, infer_text_types, json_fields, profile_columns
+from loadbay.operators.json_text import json_fields
+from loadbay.operators.profiles import cast_losses, infer_text_types, profile_columns
 from loadbay.operators.quantiles import exact_percentiles
 from tests.helpers import assert_rows
 
@@ -42,6 +43,9 @@ def test_the_first_type_that_fits_every_value_is_inferred(frame):
     cases = [
         ("bigint", ["007", " -1 ", None]),
         ("double", ["1", "9223372036854775808"]),
+        ("double", ["1.", "2"]),
+        ("double", ["1.0"]),
+        ("string", ["2024", "2024-02-29"]),
         ("date", ["2024-02-29"]),
         ("timestamp", ["2024-02-29", "2024-02-29T10:00:00"]),
         ("string", ["2023-02-29"]),

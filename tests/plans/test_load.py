@@ -120,7 +120,7 @@ def test_unreadable_input_fails_the_load_unless_it_is_set_aside(warehouse, spec,
 
 def test_a_source_of_many_small_files_can_land_in_few(warehouse, spec, tmp_path):
     write_files(tmp_path, {f"inbox/{number}.csv": f"id,amount\n{number},1\n" for number in range(3, 40)})
-    load = Load(warehouse, replace(spec, raw={**spec.raw, "rebalance": True}))
+    load = Load(warehouse, replace(spec, source={**spec.source, "rebalance": True}))
     load.run()
     assert len(load.raw.table.read().where("load_id > 0").inputFiles()) == 1
     assert load.published().count() == 39
