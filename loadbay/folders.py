@@ -19,6 +19,11 @@ def _locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.exists(hadoop_path)
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """`path` from the root of its file system, without scheme or host."""
     file_system, hadoop_path = _locate(spark, path)

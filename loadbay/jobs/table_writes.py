@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.errors import SchemaDriftError, TableExistsError
-from loadbay.folders import materialize
+from loadbay.folders import materialize, path_exists
 from loadbay.frames import small_frame
 from loadbay.functions.columns import is_among
 from loadbay.jobs import retail
@@ -115,12 +115,15 @@ def fold_message_loads(table: ParquetTable) -> DataFrame:
 
 def repartition_by(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the feed into a fixed number of shares by account, and report where each account's lines really are."""
-    shares = distribute_by(retail.read_input(spark, data_dir, "order_feed"), ["account_no"], ACCOUNT_SHARES)
-    located = shares.select("account_no", F.spark_partition_id().alias("share_no"))
-    return located.groupBy("account_no", "share_no").agg(F.count("*").alias("row_count"))
+    feed = retail.read_input(spark, data_dir, "order_feed")
+    # Even a share that holds half of all lines then keeps no core busy for longer than the others.
+    tasks = max(1, spark.sparkContext.defaultParallelism // 2)
+    shares = distribute_by(feed, ["account_no"], ACCOUNT_SHARES, tasks_per_share=tasks, spread_by=["line_id"])
+    return shares.groupBy("account_no", "share_no").agg(F.count("*").alias("row_count"))
 
 
 def evolve_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order book and the feed's lines, without their notes, as one table with the columns of both."""
-    book = retail.read_input(spark, data_dir, "order_book")
+    """The order book, if there is one, and the feed's lines without their notes, with the columns of both."""
+    has_book = path_exists(spark, retail.input_path(data_dir, "order_book"))
+    book = retail.read_input(spark, data_dir, "order_book") if has_book else None
     return union_evolving(book, retail.order_lines(spark, data_dir).drop("note"))

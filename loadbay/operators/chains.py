@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.folders import materialize
+from loadbay.folders import OwnFolder, materialize
 from loadbay.operators.joins import lookup
 
 # Chains of up to this many nodes are walked inside a single row.
@@ -61,7 +61,8 @@ def _walk_by_doubling(links: DataFrame, sizes: DataFrame, start: str) -> DataFra
     """Walk with joins alone. Each pass doubles the length of every jump, so n nodes take log2(n) passes."""
     at_node = ["chain", "node"]
     first_step = F.when(F.col("node") == start, F.lit(0).cast("bigint"))
-    nodes = materialize(links.withColumns({"jump": F.col("next"), "step": first_step}))
+    folder = OwnFolder.new(links.sparkSession, "walk")
+    nodes = folder.store(links.withColumns({"jump": F.col("next"), "step": first_step}))
     is_reached, stride = F.col("step").isNotNull(), 1
     # All nodes fewer than `stride` steps from the start are known. If they are fewer than that, the chain has ended.
     while not nodes.where(F.col("step") == stride - 1).isEmpty():
@@ -73,7 +74,9 @@ def _walk_by_doubling(links: DataFrame, sizes: DataFrame, start: str) -> DataFra
         onward = nodes.select("chain", F.col("node").alias("jump"), F.col("jump").alias("double_jump"))
         joined = lookup(lookup(nodes, arrivals, at_node), onward, ["chain", "jump"])
         step = F.coalesce("step", "arrival").alias("step")
-        nodes = materialize(joined.select(*at_node, "next", F.col("double_jump").alias("jump"), step))
+        last_folder, folder = folder, OwnFolder.new(links.sparkSession, "walk")
+        nodes = folder.store(joined.select(*at_node, "next", F.col("double_jump").alias("jump"), step))
+        last_folder.remove()
         stride *= 2
 
     last_link = F.when(F.count("step") == 0, start).otherwise(F.max_by("next", "step"))

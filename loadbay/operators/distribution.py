@@ -12,9 +12,18 @@ from loadbay.functions.columns import columns
 COPIES_PER_CHUNK = 100_000
 
 
-def distribute_by(rows: DataFrame, keys: Sequence[str], shares: int | None = None) -> DataFrame:
-    """Hash `rows` into partitions so that equal keys, nulls included, share one."""
-    return rows.repartition(shares, *columns(keys)) if shares else rows.repartition(*columns(keys))
+def distribute_by(
+    rows: DataFrame, keys: Sequence[str], shares: int, *, tasks_per_share: int = 1, spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """Hash `rows` into `shares` so that equal keys, nulls included, are in one, and add the `share_no` they reach.
+
+    A share is a run of `tasks_per_share` partitions, among which its rows are divided by the columns `spread_by`.
+    With more than one, even a very large key stays in its share without being left to a single task.
+    """
+    share = F.pmod(F.hash(*columns(keys)), F.lit(shares))
+    task = F.pmod(F.xxhash64(*columns([*keys, *spread_by])), F.lit(tasks_per_share)).cast("int")
+    dealt = rows.repartitionById(shares * tasks_per_share, share * tasks_per_share + task)
+    return dealt.withColumn("share_no", F.expr(f"int(spark_partition_id() div {tasks_per_share})"))
 
 
 def is_small_scan(scan: DataFrame) -> bool:

@@ -90,8 +90,7 @@ class Load:
     def is_merged(self, load_id: int) -> bool:
         """Whether an earlier attempt has already merged this load into the processed table."""
         name = table_name(self.spec.processed)
-        merges = name and self.spec.processed.get("merge_keys")
-        return bool(merges) and self.receipt(load_id) in merge_receipts(self.warehouse.table(name))
+        return bool(name) and self.spec.merges and self.receipt(load_id) in merge_receipts(self.warehouse.table(name))
 
     def read(self) -> DataFrame:
         """The source's rows. With `changed_column`, only those beyond its greatest value in the processed table."""
@@ -122,7 +121,7 @@ class Load:
 
     def transformed(self, landed: DataFrame) -> AbstractContextManager[DataFrame]:
         """`transform`, for a block in which the rules and the write each read the result and must see the same rows."""
-        is_read_twice = self.spec.validations or self.spec.processed.get("merge_keys")
+        is_read_twice = self.spec.validations or self.spec.merges
         rows = self.transform(landed)
         return _computed(rows, expressions_in(self.spec.transformations) if is_read_twice else [])
 

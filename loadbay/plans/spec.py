@@ -71,6 +71,10 @@ class LoadSpec:
     def is_stream(self) -> bool:
         return self.source["type"] == "stream"
 
+    @property
+    def merges(self) -> bool:
+        return str(self.processed.get("mode")).lower() == "merge"
+
     def digest(self) -> str:
         """A SHA-256 that changes whenever the spec does."""
         return hashlib.sha256(json.dumps(asdict(self), default=str).encode()).hexdigest()

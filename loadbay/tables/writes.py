@@ -83,7 +83,7 @@ def append_loads(
 def stored_loads(table: ParquetTable) -> list[int]:
     """The ids of the loads that have rows in a table that `keeps_loads_apart`, in order."""
     position = table.partition_columns.index(table.load_column)
-    return sorted({int(partition[position]) for partition in table.partitions()})
+    return sorted({int(partition[position]) for partition in table.partitions() if partition[position]})
 
 
 def read_loads(table: Table, load_ids: Iterable[int]) -> DataFrame:

@@ -4,7 +4,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 
 from loadbay import Ledger
-from loadbay.jobs import checks, order_loads, profiles, retail, spec_runs, table_writes
+from loadbay.jobs import checks, file_loads, file_loads_sql, order_loads, profiles, retail, spec_runs, table_writes
 from loadbay.jobs.retail_sql import LINES, ORDER_FIELDS
 from loadbay.plans.ledger import state_report
 from loadbay.tables import writes
@@ -87,6 +87,21 @@ def test_shipment_schema(spark, usual):
     }
 
 
+def test_one_negative_weight_keeps_all_shipments_out(spark, warehouse, usual, tmp_path):
+    export = "FROM shipments UNION ALL BY NAME SELECT 0 AS shipment_id, -0.5 AS weight_kg"
+    usual.database.sql(export).write_parquet(str(tmp_path / "shipments.parquet"))
+    result = file_loads.ingest_parquet_shipments(spark, str(tmp_path), warehouse)
+    usual.assert_matches(result, f"{file_loads_sql.SHIPMENTS_BY_MONTH} LIMIT 0")
+    assert warehouse.table("landing.shipments").read().count() == len(usual.rows(export))
+
+
+def test_without_an_order_book_the_union_is_the_feed_alone(spark, usual, tmp_path):
+    usual.database.sql("FROM order_feed").write_parquet(str(tmp_path / "order_feed.parquet"))
+    result = table_writes.evolve_union(spark, str(tmp_path))
+    usual.assert_matches(result, f"WITH {LINES} SELECT {', '.join(result.columns)} FROM lines")
+    assert "note" not in result.columns
+
+
 def test_accounts_stay_together_and_spread_over_all_shares(spark, usual):
     result = table_writes.repartition_by(spark, usual.folder)
     usual.assert_matches(result.drop("share_no"), "SELECT account_no, count(*) AS row_count FROM order_feed GROUP BY 1")

@@ -50,6 +50,14 @@ def test_a_lookup_too_large_to_broadcast_splits_the_hot_key(spark, configure, ho
     assert "skew=true" in final_plan(joined.agg(F.max(F.hash("*"))))
 
 
+@pytest.mark.parametrize("hot_key", ["walk-in", None])
+def test_a_hot_key_stays_in_one_share_but_not_in_one_task(spark, hot_key):
+    dealt = distribution.distribute_by(skewed(spark, hot_key), ["key"], 4, tasks_per_share=8, spread_by=["line"])
+    assert dealt.select("key", "share_no").distinct().count() == dealt.select("key").distinct().count()
+    assert_rows(dealt.select("share_no").distinct(), zip(range(4)))
+    assert dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < ROWS / 12
+
+
 def test_many_copies_of_one_row_are_made_by_many_tasks(frame, monkeypatch):
     monkeypatch.setattr(distribution, "COPIES_PER_CHUNK", 100)
     rows = frame("key string, n bigint", ("hot", 1650), ("exact", 100), ("once", 1), ("never", 0))
