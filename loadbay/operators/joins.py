@@ -1,4 +1,4 @@
-"""The one join shape the library needs: many rows against at most one row per key."""
+"""Joins of many rows, among which one key may be hot, to at most one row per key."""
 
 from __future__ import annotations
 
@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.columns import all_of, column, columns, none_null
 
+# A scan is large if it has more splits than this for every core.
+LARGE_SCAN_WAVES = 4
+MOST_BROADCAST_BYTES = 128 * 1024 * 1024
+_BYTES_PER_BROADCAST_ROW = 48
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, nulls_match: bool = False
@@ -26,6 +31,19 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def narrowed_to(scan: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of `scan` that include all with a key of `batch`, ahead of a shuffle in which only those matter.
+
+    If the scan is large, the batch's keys are measured, and if they fit they are broadcast to leave the
+    other rows behind. Otherwise the scan is returned as it is.
+    """
+    if scan.rdd.getNumPartitions() <= LARGE_SCAN_WAVES * scan.sparkSession.sparkContext.defaultParallelism:
+        return scan
+    wanted = batch.select(*columns(keys))
+    size = wanted.selectExpr(f"sum(octet_length(string(struct(*))) + {_BYTES_PER_BROADCAST_ROW})").first()[0] or 0
+    return scan.join(F.broadcast(wanted), list(keys), "left_semi") if size <= MOST_BROADCAST_BYTES else scan
+
+
 def enrich(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], values: Sequence[str], prefer_greatest: str
 ) -> DataFrame:

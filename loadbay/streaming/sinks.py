@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.columns import column, columns, is_among
+from loadbay.operators.joins import narrowed_to
 from loadbay.tables import Table, writes
 
 _LAST_COUNTED_LOAD = "loadbay.lastCountedLoad"
@@ -29,7 +30,7 @@ def unseen_rows(table: Table, rows: DataFrame, load_id: int, id_column: str, day
         lowest, highest, days = rows.select(F.min(ids), F.max(ids), F.collect_set(column(day_column))).first()
         nearby = is_among(day_column, days) & ids.between(F.lit(lowest), F.lit(highest))
         stored = table.read().where(nearby & (column(table.load_column) != load_id))
-        unseen = unseen.join(stored.select(ids), id_column, "left_anti")
+        unseen = unseen.join(narrowed_to(stored.select(ids), rows, [id_column]), id_column, "left_anti")
     return unseen
 
 

@@ -15,6 +15,7 @@ from loadbay.folders import staged
 from loadbay.frames import union_all
 from loadbay.functions.columns import column, columns, is_among, literal
 from loadbay.operators.history import History, latest_per_key
+from loadbay.operators.joins import narrowed_to
 from loadbay.operators.merge import (
     BATCH_NO,
     BATCHES_PER_PASS,
@@ -133,7 +134,8 @@ def _merge_numbered(
     numbered = rows.withColumn(BATCH_NO, number.cast("bigint"))
     batches = _with_columns_of(stored, numbered, upsert, evolve, StructField(BATCH_NO, LongType()))
     stored = _candidates(table, stored, batches.drop(BATCH_NO), upsert)
-    with staged(shared_keys(stored, batches, upsert.keys, len(receipts))) as shared:
+    searched = narrowed_to(stored, batches, upsert.keys)
+    with staged(shared_keys(searched, batches, upsert.keys, len(receipts))) as shared:
         verdict = judge_batches(shared, len(receipts))
         if verdict.accepted:
             incoming = batches.where(F.col(BATCH_NO).isin(verdict.accepted))

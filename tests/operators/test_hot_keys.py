@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from loadbay.operators import distribution
+from loadbay.operators import distribution, joins
 from loadbay.operators.hot_keys import slice_hot_keys
 from loadbay.operators.joins import lookup
 from tests.helpers import assert_rows, final_plan
@@ -58,6 +58,15 @@ def test_a_hot_key_stays_in_one_share_but_not_in_one_task(spark, hot_key):
     assert dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < ROWS / 12
 
 
+def test_a_large_scan_is_narrowed_only_by_keys_that_fit_a_broadcast(spark, frame, monkeypatch):
+    splits = joins.LARGE_SCAN_WAVES * spark.sparkContext.defaultParallelism + 1
+    scan, batch = spark.range(0, 1000, 1, splits), frame("id bigint", (1,), (1,), (None,), (-1,))
+    assert_rows(joins.narrowed_to(scan, batch, ["id"]), [(1,)])
+    assert "hashpartitioning" not in final_plan(joins.narrowed_to(scan, batch, ["id"]))
+    monkeypatch.setattr(joins, "MOST_BROADCAST_BYTES", 100)
+    assert joins.narrowed_to(scan, batch, ["id"]) is scan
+
+
 def test_many_copies_of_one_row_are_made_by_many_tasks(frame, monkeypatch):
     monkeypatch.setattr(distribution, "COPIES_PER_CHUNK", 100)
     rows = frame("key string, n bigint", ("hot", 1650), ("exact", 100), ("once", 1), ("never", 0))

@@ -1,4 +1,5 @@
 import threading
+from pathlib import Path
 
 import pytest
 
@@ -70,3 +71,11 @@ def test_the_command_exits_with_one_if_a_spec_failed(warehouse, tmp_path, capsys
     write_files(tmp_path, {"broken.yml": "a: ["})
     assert main(arguments) == 1
     assert "isn't valid YAML" in capsys.readouterr().out
+
+
+def test_the_example_specs_complete(warehouse, data_root):
+    specs = read_spec_folder(warehouse.spark, str(Path(__file__).parents[2] / "examples" / "specs"))
+    runs = SpecRunner(warehouse, Ledger(warehouse), source_folder=str(data_root / "sf0.001")).run(specs)
+    assert [run.status for run in runs] == ["completed", "completed"]
+    orders = warehouse.table("curated.orders").read()
+    assert orders.count() == orders.select("order_no").dropna().distinct().count() > 0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loadbay import Warehouse
 from loadbay.errors import MergeConflictError, SchemaDriftError
-from loadbay.operators import distribution
+from loadbay.operators import distribution, joins
 from loadbay.operators.history import History
 from loadbay.operators.merge import BATCHES_PER_PASS, Upsert
 from loadbay.tables import writes
@@ -30,7 +30,9 @@ def table(request, warehouse, frame):
     return table
 
 
-def test_merge_follows_sql(table, frame):
+@pytest.mark.parametrize("large_scan_waves", [joins.LARGE_SCAN_WAVES, 0], ids=["small table", "large table"])
+def test_merge_follows_sql(table, frame, monkeypatch, large_scan_waves):
+    monkeypatch.setattr(joins, "LARGE_SCAN_WAVES", large_scan_waves)
     batch = frame(SCHEMA, (2, "B"), (3, "a"), (3, "D"), (5, None), (None, "N"))
     merge(table, batch.withColumn("ignored", F.lit(1)), Upsert(["k"], action_column="action"))
     assert_rows(
