@@ -4,11 +4,14 @@ No write touches a stored file. A job that fails or is stopped while it writes t
 table as it was, a table can be rewritten from its own rows in one pass, and running queries keep their
 files. An unpartitioned table switches in one step. A partitioned one takes several, so the switch is
 first noted in a table property, and if it is cut off the next writer finishes it.
+
+Threads take turns. Applications can't, so a write that finds itself overtaken by another one is refused.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -17,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadbay.errors import WriteError
+from loadbay.errors import ConcurrentWriteError, WriteError
 from loadbay.folders import OwnFolder, partition_paths
 from loadbay.functions.columns import columns, quote_name, quote_text
 from loadbay.tables.catalog import Partition, parse_partition
@@ -27,6 +30,7 @@ PartitionFilter = Callable[[Partition], bool]
 
 _ADOPTED = "loadbay.adopted"
 _UNFINISHED_SWITCH = "loadbay.unfinishedSwitch"
+_VERSION = "loadbay.version"
 
 
 class ParquetTable(Table):
@@ -47,6 +51,7 @@ class ParquetTable(Table):
         self._stored_layout: tuple[str, ...] | None = None
         self._switch_lock = lock_for(name, "switch")
         self._is_writing = False
+        self._version_read: str | None = None
         self._own_folders: dict[Partition, OwnFolder] = {}
         self._superseded: list[list[OwnFolder]] = []
 
@@ -90,7 +95,7 @@ class ParquetTable(Table):
             is_nested, self._is_writing = self._is_writing, True
             try:
                 if not is_nested:
-                    self._finish_switch()
+                    self._begin_writing()
                 yield
             finally:
                 self._is_writing = is_nested
@@ -144,6 +149,7 @@ class ParquetTable(Table):
                 self._entry.add_missing_columns(rows.schema)
                 in_stored_order = rows.select(*columns(self.read().columns))
                 self._writer(in_stored_order, clustered_by).insertInto(self._entry.sql_name)
+                self._entry.set_properties(self._next_version())
                 self.spark.catalog.refreshTable(self._entry.sql_name)
 
     def remove_superseded(self, keep_writes: int = 1) -> None:
@@ -179,6 +185,8 @@ class ParquetTable(Table):
         stored = set(self.partitions()) if exists else set()
         dropped = {partition for partition in stored - written.keys() if where(partition)}
         moves, adds = len(stored & written.keys()), bool(written.keys() - stored)
+        if (moves or dropped) and self.properties().get(_VERSION) != self._version_read:
+            raise ConcurrentWriteError(f"{self.name} was changed by another application during this write")
         statements = moves + adds + bool(dropped) + bool(properties if exists else layout)
         if statements > 1:
             # In hex, because Spark hides any property in which it finds a word like "token" or "url".
@@ -186,17 +194,26 @@ class ParquetTable(Table):
         with self._switch_lock:
             if exists:
                 self._entry.add_missing_columns(schema)
-                self._entry.set_properties(properties)
+                self._entry.set_properties(properties | self._next_version())
             else:
-                self._entry.create(schema, layout, folder, properties)
+                self._entry.create(schema, layout, folder, properties | self._next_version())
                 self._stored_layout = layout
             self._switch(written, dropped, stored)
         if statements > 1:
             self._entry.unset_property(_UNFINISHED_SWITCH)
         return dropped
 
-    def _finish_switch(self) -> None:
-        if note := self.properties().get(_UNFINISHED_SWITCH):
+    def _next_version(self) -> dict[str, str]:
+        self._version_read = uuid.uuid4().hex
+        return {_VERSION: self._version_read}
+
+    def _begin_writing(self) -> None:
+        properties = self.properties()
+        if properties.get(_VERSION) not in (None, self._version_read):
+            # The session may still hold the table as it was before another application wrote it.
+            self.spark.catalog.refreshTable(self._entry.sql_name)
+        self._version_read = properties.get(_VERSION)
+        if note := properties.get(_UNFINISHED_SWITCH):
             folder, dropped = json.loads(bytes.fromhex(note))
             with self._switch_lock:
                 self._switch(self._paths_in(folder), set(map(tuple, dropped)), set(self.partitions()))

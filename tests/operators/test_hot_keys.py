@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from loadbay.operators import distribution, joins
+from loadbay.folders import materialize
+from loadbay.operators import distribution, joins, merge
 from loadbay.operators.hot_keys import slice_hot_keys
 from loadbay.operators.joins import lookup
 from tests.helpers import assert_rows, final_plan
@@ -35,8 +36,9 @@ def test_slices_stay_small_when_line_numbers_have_wide_gaps(spark):
     assert sliced.groupBy("slice").count().agg(F.max("count")).first()[0] < ROWS / 1000
 
 
-@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_lookup_too_large_to_broadcast_splits_the_hot_key(spark, configure, how):
+@pytest.fixture
+def no_broadcast(configure):
+    """Settings under which these few rows are planned as very many would be."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -45,6 +47,20 @@ def test_a_lookup_too_large_to_broadcast_splits_the_hot_key(spark, configure, ho
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
         }
     )
+
+
+def test_merges_split_a_hot_stored_key(spark, frame, no_broadcast):
+    stored, batch = skewed(spark, "walk-in"), frame("key string, day bigint, line bigint", ("walk-in", 2, 0))
+    numbered, upsert = batch.withColumn(merge.BATCH_NO, F.lit(1)), merge.Upsert(["key"], ["day"])
+    shared = materialize(merge.shared_keys(stored, numbered, ["key"], 1))
+    plain = merge.merged_rows(stored, numbered, shared, merge.judge_batches(shared, 1), upsert)
+    for merged in (plain, merge.merged_if_newer(stored, batch, upsert)):
+        assert "skew=true" in final_plan(merged)
+        assert merged.where("day = 2").count() == ROWS / 3
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_lookup_too_large_to_broadcast_splits_the_hot_key(spark, no_broadcast, how):
     rows = skewed(spark, "walk-in")
     joined = lookup(rows, rows.groupBy("key").agg(F.max("day").alias("last_day")), ["key"], how)
     assert "skew=true" in final_plan(joined.agg(F.max(F.hash("*"))))

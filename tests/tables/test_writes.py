@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadbay import Warehouse
-from loadbay.errors import SchemaDriftError, TableExistsError, WriteError
-from loadbay.tables import writes
+from loadbay.errors import ConcurrentWriteError, SchemaDriftError, TableExistsError, WriteError
+from loadbay.tables import ParquetTable, writes
 from loadbay.tables.catalog import CatalogEntry
 from tests.helpers import assert_rows
 
@@ -52,6 +52,17 @@ def test_a_switch_that_is_cut_off_is_finished_by_the_next_writer(warehouse, fram
     assert_rows(table.read(), [(2, "a"), (3, "b"), (4, "c")])
 
 
+def test_a_write_that_was_overtaken_is_refused_and_can_be_repeated(spark, table, frame):
+    with table.writing():
+        # A second object in the same thread gets past the lock, as another application would.
+        writes.append(ParquetTable(spark, table.name), frame(SCHEMA, (4, "a")))
+        with pytest.raises(ConcurrentWriteError):
+            writes.overwrite(table, frame(SCHEMA, (9, "a")))
+    assert table.read().count() == 4
+    writes.overwrite(table, frame(SCHEMA, (9, "a")))
+    assert_rows(table.read(), [(9, "a")])
+
+
 def test_rows_for_a_partition_that_is_to_stay_are_refused(warehouse, frame):
     table = warehouse.table("db.items", ["part"])
     writes.create(table, frame(SCHEMA, (1, "a"), (2, "b")))
