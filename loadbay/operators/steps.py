@@ -96,6 +96,11 @@ def expressions_in(steps: Sequence[Step]) -> list[str]:
     return [str(sql) for step in steps for sql in step.get("expr", {}).values()]
 
 
+def has_window(expressions: Sequence[str]) -> bool:
+    """Whether SQL `expressions` may look at other rows than their own."""
+    return any(re.search(r"\bover\b", sql, re.IGNORECASE) for sql in expressions)
+
+
 def is_repeatable(spark: SparkSession, expressions: Sequence[str]) -> bool:
     """Whether SQL `expressions` surely give the same values each time they are computed on the same rows."""
     sql = " ".join(expressions).lower()

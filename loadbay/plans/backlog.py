@@ -1,8 +1,8 @@
 """Catching up on a source that holds many daily batches, told apart by `ingestion_date`.
 
 The result is that of loading the batches one by one in date order, where a rejected batch changes
-nothing and later ones still run. The work is not done that way: all batches share one raw write, one
-evaluation of the rules and one write to the processed table, so its cost doesn't grow with their number.
+nothing and later ones still run. The work is not done that way: the batches share their raw write, the
+evaluation of the rules and the write to the processed table, so that many cost little more than one of their size.
 """
 
 from __future__ import annotations
@@ -20,10 +20,12 @@ from loadbay.frames import small_frame
 from loadbay.functions.columns import is_among
 from loadbay.operators.distribution import is_small_scan
 from loadbay.operators.rules import rejected_batches
+from loadbay.operators.steps import has_window
 from loadbay.plans.landing import INGESTION_DATE, as_read, protect_partition_values
 from loadbay.plans.ledger import COMPLETED, FAILED, PROCESSING, Entry, Ledger
 from loadbay.plans.load import Load
 from loadbay.plans.spec import Target
+from loadbay.sources.rejects import readable_rows
 from loadbay.tables import ParquetTable, writes
 from loadbay.tables.merging import merge_in_order, merge_receipts
 
@@ -90,8 +92,10 @@ class Backlog:
         """
         rows = self._load.read()
         due = self._not_completed(batch_dates(rows))
+        # A window must see its own batch only.
+        step = 1 if has_window(self._load.expressions()) else batches_per_step or len(due) or 1
         rejected: dict[date, str] = {}
-        for days in batched(due, batches_per_step or len(due) or 1):
+        for days in batched(due, step):
             self._ledger.record(self._entry(day, PROCESSING) for day in days)
             rejected |= self.publish(self._land(rows, days), days)
         return rejected
@@ -137,7 +141,7 @@ class Backlog:
             shuffle = len(days) > _MOST_DAYS_WITHOUT_SHUFFLE or is_small_scan(rows)
             _append_days(raw, protect_partition_values(rows, raw.table), days, shuffle=shuffle)
         self._on_write("raw", days)
-        return as_read(writes.read_loads(raw.table, map(_load_id, days)), rows.columns)
+        return readable_rows(as_read(writes.read_loads(raw.table, map(_load_id, days)), rows.columns))
 
     def _write_passing(self, landed: DataFrame, days: Sequence[date]) -> dict[date, str]:
         target = self._load.processed

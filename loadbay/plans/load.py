@@ -125,6 +125,11 @@ class Load:
         rows = self.transform(landed)
         return _computed(rows, expressions_in(self.spec.transformations) if is_read_twice else [])
 
+    def expressions(self) -> list[str]:
+        """The SQL in the spec's steps and rules."""
+        with reported_as(TransformError, "the steps and rules can't be read"):
+            return expressions_in(self.spec.transformations) + conditions_in(self.spec.validations)
+
     def publish(self, landed: DataFrame, load_id: int) -> None:
         """Transform and check landed rows, and write them to the processed table if they pass."""
         if self.spec.on_violation == "quarantine":
@@ -143,8 +148,7 @@ class Load:
     def _publish_good_rows(self, landed: DataFrame, load_id: int) -> None:
         rows = self.transform(landed.withColumn("_original", F.struct(*columns(landed.columns))))
         marked, is_bad = mark_broken_rules(rows, self.spec.validations), F.size("reasons") > 0
-        expressions = expressions_in(self.spec.transformations) + conditions_in(self.spec.validations)
-        with _computed(marked, expressions) as marked:
+        with _computed(marked, self.expressions()) as marked:
             with reported_as(WriteError, "the quarantine table can't be written"):
                 bad_rows = marked.where(is_bad).withColumnRenamed("_original", "original")
                 writes.append(self.quarantine, self.quarantine.rebalanced(bad_rows), load_id)

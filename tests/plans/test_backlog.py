@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -48,3 +49,9 @@ def test_a_stopped_run_resumes_without_losing_or_doubling_rows(warehouse, spec,
             for day in (FIRST, SECOND, THIRD)
         ],
     )
+
+
+def test_a_window_sees_only_its_own_batch(warehouse, spec):
+    load = Load(warehouse, replace(spec, transformations=[{"expr": {"batch_rows": "count(*) OVER ()"}}]))
+    Backlog(load, Ledger(warehouse)).catch_up()
+    assert_rows(load.published().select("ingestion_date", "batch_rows").distinct(), [(FIRST, 2), (THIRD, 3)])
