@@ -88,7 +88,7 @@ def append_order_lines(
     """
     load = _feed_load(warehouse, data_dir, _appended_by_day("curated.order_lines"))
     Backlog(load, Ledger(warehouse), on_write).catch_up(batches_per_step)
-    landed = load.raw.table.read().groupBy("line_id").agg(F.count("*").alias("raw_copies"))
+    landed = load.raw.table.read_as("line_id bigint").groupBy("line_id").agg(F.count("*").alias("raw_copies"))
     return load.published().select(*_LINE_COLUMNS).join(landed, "line_id", "left").fillna({"raw_copies": 0})
 
 
