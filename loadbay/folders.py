@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.errors import SpecError
 
+# Computes rows once and returns a stored copy, as `materialize` does.
+Keeper = Callable[[DataFrame], DataFrame]
+
 
 def _locate(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -53,7 +53,7 @@ class Upsert:
 
 
 class Verdict(NamedTuple):
-    """The numbers of the batches that can be merged, and the most rows that a shared key has in one place."""
+    """The numbers of the batches that can be merged, and the most rows that a shared key can end with."""
 
     accepted: list[int]
     most_copies: int
@@ -73,15 +73,15 @@ def shared_keys(stored: DataFrame, batches: DataFrame, keys: Sequence[str], batc
 
 def judge_batches(shared: DataFrame, batch_count: int) -> Verdict:
     """Refuse each batch that repeats a key which is stored, or which came with an earlier accepted batch."""
-    numbers = range(1, batch_count + 1)
-    most_copies, *holders_of_repeats = shared.selectExpr(
-        "max(array_max(_counts))", *(f"bit_or(_holders) FILTER (WHERE _counts[{number}] > 1)" for number in numbers)
-    ).first()
-    merged = 1
-    for number, holders in zip(numbers, holders_of_repeats, strict=True):
-        if not merged & (holders or 0):
-            merged |= 1 << number
-    return Verdict([number for number in numbers if merged >> number & 1], most_copies or 0)
+    measures = "struct(max(_counts[{0}]) AS copies, bit_or(_holders) FILTER (WHERE _counts[{0}] > 1) AS rivals)"
+    holders = shared.selectExpr(*map(measures.format, range(batch_count + 1))).first()
+    # A batch's rivals are the holders of the keys that it repeats.
+    merged = [0]
+    for number in range(1, batch_count + 1):
+        rivals = holders[number].rivals or 0
+        if not any(rivals >> earlier & 1 for earlier in merged):
+            merged.append(number)
+    return Verdict(merged[1:], max(holders[number].copies or 0 for number in merged))
 
 
 def merged_rows(

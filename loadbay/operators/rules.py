@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NullType
 
 from loadbay.errors import ValidationError, reported_as
-from loadbay.folders import materialize
+from loadbay.folders import Keeper, materialize
 from loadbay.frames import union_all
 from loadbay.functions.columns import column, columns, labels_where, name_list
 from loadbay.operators.joins import lookup
@@ -160,19 +160,19 @@ def rejected_batches(rows: DataFrame, validations: Sequence[Validation], batch_c
     return rejected
 
 
-def mark_broken_rules(rows: DataFrame, validations: Sequence[Validation], by: Sequence[str] = ()) -> DataFrame:
+def mark_broken_rules(rows: DataFrame, validations: Sequence[Validation], keep: Keeper = materialize) -> DataFrame:
     """Add `reasons`: the kinds of the rules that each row breaks, in rule order.
 
-    Every row of a key that repeats within its batch breaks a unique rule; none is preferred. The repeated
-    keys are stored first, so Spark knows their size, and if they are few the rows aren't shuffled at all.
+    Every row of a repeated key breaks a unique rule; none is preferred. The repeated keys are first stored
+    with `keep`, so Spark knows their size, and if they are few the rows aren't shuffled at all.
     """
     with reported_as(ValidationError, "a rule can't be resolved"):
         rules = parse_rules(validations)
         judged = _with_verdicts(rows, [rule for rule in rules if not rule.key])
         for rule in (rule for rule in rules if rule.key):
-            key = _batch_key(rule, by)
+            key = _batch_key(rule, by=())
             repeated = _key_counts(rows, key).where(F.col("_copies") > 1)
             verdicts = repeated.select(*columns(key), F.lit(False).alias(_verdict_name(rule)))
-            judged = lookup(judged, materialize(verdicts), key, nulls_match=True)
+            judged = lookup(judged, keep(verdicts), key, nulls_match=True)
     reasons = labels_where((rule.kind, ~F.col(_verdict_name(rule))) for rule in rules)
     return judged.select(*columns(rows.columns), reasons.alias("reasons"))

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.folders import materialize
+from loadbay.folders import Keeper, materialize
 from loadbay.functions.columns import column, literal
 from loadbay.plans.spec import LOAD_ID, Target
 from loadbay.tables import Table, writes
@@ -50,17 +50,18 @@ def as_read(landed: DataFrame, source_columns: Sequence[str]) -> DataFrame:
     return restored.select(*(column(name).alias(name) for name in source_columns))
 
 
-def land(rows: DataFrame, raw: Target, load_id: int, ingestion_date: date) -> DataFrame:
+def land(rows: DataFrame, raw: Target, load_id: int, ingestion_date: date, keep: Keeper = materialize) -> DataFrame:
     """Write `rows` to the raw table unchecked, and return them as stored.
 
     They are stamped with `load_id` and `ingestion_date`, unless they have such columns of their own.
-    In append mode, landing a load again replaces its earlier rows and no others.
+    In append mode, landing a load again replaces its earlier rows and no others. Where the table can't
+    tell this load's rows from those it holds, they are returned from a copy that `keep` makes.
     """
     table, source_columns = raw.table, rows.columns
     by_load = raw.mode == "append" and writes.keeps_loads_apart(table)
     mixes_with_stored = raw.mode in ("append", "merge", "ignore") and not by_load and table.exists()
     if mixes_with_stored:
-        rows = materialize(rows)
+        rows = keep(rows)
 
     stamps = {INGESTION_DATE: literal(ingestion_date)} | ({} if by_load else {LOAD_ID: F.lit(load_id).cast("bigint")})
     own_names = {name.lower() for name in source_columns}

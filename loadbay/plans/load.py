@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.errors import LoadError, SchemaError, SourceError, TransformError, WriteError, reported_as
-from loadbay.folders import staged
+from loadbay.folders import OwnFolder, staged
 from loadbay.functions.columns import column, columns
 from loadbay.operators.rules import conditions_in, mark_broken_rules, require_rules
 from loadbay.operators.schemas import require_schema
@@ -37,6 +37,7 @@ class Load:
         self.warehouse = warehouse
         self.spec = spec
         self._secrets = secrets or Secrets()
+        self._copies: list[OwnFolder] = []
 
     @cached_property
     def raw(self) -> Target:
@@ -107,7 +108,7 @@ class Load:
     def land(self, rows: DataFrame, load_id: int, ingestion_date: date | None = None) -> DataFrame:
         """Write `rows` to the raw table and return the readable ones from there."""
         with self._secrets.kept_out_of_errors(), reported_as(SourceError, "the source can't be landed"):
-            landed = land(rows, self.raw, load_id, ingestion_date or datetime.now(UTC).date())
+            landed = land(rows, self.raw, load_id, ingestion_date or datetime.now(UTC).date(), self._keep)
             if self.spec.source.get("on_read_error") == "set_aside":
                 return set_aside_read_errors(landed, self.rejects, load_id)
             return refuse_read_errors(landed)
@@ -134,10 +135,12 @@ class Load:
         """Transform and check landed rows, and write them to the processed table if they pass."""
         if self.spec.on_violation == "quarantine":
             self._publish_good_rows(landed, load_id)
-            return
-        with self.transformed(landed) as rows:
-            require_rules(rows, self.spec.validations)
-            self._write_processed(rows, load_id)
+        else:
+            with self.transformed(landed) as rows:
+                require_rules(rows, self.spec.validations)
+                self._write_processed(rows, load_id)
+        while self._copies:
+            self._copies.pop().remove()
 
     def published(self) -> DataFrame:
         """The processed table. While it is absent: no rows, with the columns that the load would give it."""
@@ -145,9 +148,14 @@ class Load:
             return self.processed.table.read()
         return self.transform(self.warehouse.spark.createDataFrame([], readable_rows(self.read()).schema))
 
+    def _keep(self, rows: DataFrame) -> DataFrame:
+        """A stored copy of `rows` that lasts until the load is published."""
+        self._copies.append(OwnFolder.new(self.warehouse.spark, "load"))
+        return self._copies[-1].store(rows)
+
     def _publish_good_rows(self, landed: DataFrame, load_id: int) -> None:
         rows = self.transform(landed.withColumn("_original", F.struct(*columns(landed.columns))))
-        marked, is_bad = mark_broken_rules(rows, self.spec.validations), F.size("reasons") > 0
+        marked, is_bad = mark_broken_rules(rows, self.spec.validations, self._keep), F.size("reasons") > 0
         with _computed(marked, self.expressions()) as marked:
             with reported_as(WriteError, "the quarantine table can't be written"):
                 bad_rows = marked.where(is_bad).withColumnRenamed("_original", "original")

@@ -1,10 +1,12 @@
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from loadbay import Load, LoadError, LoadSpec
 from loadbay.errors import SourceError, SpecError
+from loadbay.folders import shared_folder
 from tests.helpers import assert_rows, write_files
 
 DAY = date(2026, 3, 1)
@@ -83,6 +85,15 @@ def test_the_batch_is_published_even_if_the_raw_table_holds_other_rows(warehouse
     assert_rows(load.published(), [("3", 3.0)])
 
 
+def test_a_published_load_leaves_no_working_copy(spark, warehouse, spec):
+    raw = {"table_name": "raw.sales", "mode": "ignore"}
+    load = Load(warehouse, replace(spec, raw=raw, validations=[{"unique": ["sale_id"]}], on_violation="quarantine"))
+    load.run()
+    folders = set(Path(shared_folder(spark)).iterdir())
+    load.run()
+    assert set(Path(shared_folder(spark)).iterdir()) == folders
+
+
 def test_partitioning_the_raw_table_changes_no_value(warehouse, frame, spec):
     ids = ["", "007", "x" * 20_000, "é" * 100, "__HIVE_DEFAULT_PARTITION__", "a\0b", "line\nbreak"]
     load = Load(warehouse, replace(spec, raw={"table_name": "raw.sales", "mode": "overwrite", "partition_by": "id"}))
