@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from loadbay.folders import materialize
 from loadbay.jobs import retail
-from loadbay.plans.ledger import next_stamp
 from loadbay.plans.spec import LOAD_ID
 from loadbay.sources import read_source
 from loadbay.sources.registry import parse_files
 from loadbay.sources.rejects import ERROR, RECORD, set_aside_read_errors
+from loadbay.stamps import next_stamp
 from loadbay.tables import Warehouse
 
 READ_ERRORS_TABLE = "ops.read_errors"

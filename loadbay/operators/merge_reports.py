@@ -1,6 +1,6 @@
-"""What merges would do or have done, worked out without writing anything.
+"""What merges would do or have done, worked out without changing any table.
 
-Both sides are reduced to one row per key before they meet, so hot keys never multiply.
+Both sides are aggregated before they meet, so hot keys never multiply.
 """
 
 from __future__ import annotations

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from loadbay.errors import LoadError
 from loadbay.folders import staged
 from loadbay.operators.files import fingerprint
-from loadbay.plans.ledger import COMPLETED, FAILED, PROCESSING, Ledger, current_states, next_stamp
+from loadbay.plans.ledger import COMPLETED, FAILED, PROCESSING, Ledger, current_states
 from loadbay.plans.load import Load
 from loadbay.sources.registry import parse_files
+from loadbay.stamps import next_stamp
 
 
 def _entries(files: DataFrame, status: str, load_id: int, error: str | None = None) -> DataFrame:

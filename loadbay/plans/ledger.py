@@ -6,8 +6,6 @@ the input's rows were written. An input's state is its last entry by `recorded_a
 
 from __future__ import annotations
 
-import threading
-import time
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -18,6 +16,7 @@ from loadbay.frames import small_frame
 from loadbay.functions.casts import utc_clock_time
 from loadbay.operators.history import latest_per_key
 from loadbay.operators.joins import lookup
+from loadbay.stamps import next_stamp
 from loadbay.tables import Warehouse, writes
 
 PROCESSING, COMPLETED, FAILED = "processing", "completed", "failed"
@@ -25,17 +24,6 @@ PROCESSING, COMPLETED, FAILED = "processing", "completed", "failed"
 _ENTRY_ORDER = ["recorded_at", "entry_id"]
 _ENTRY_SCHEMA = "path string, hash string, status string, load_id bigint, error string"
 
-_stamp_lock = threading.Lock()
-_last_stamp = 0
-
-
-def next_stamp(after: int = 0) -> int:
-    """The time in microseconds, moved on where needed to exceed `after` and every earlier stamp."""
-    global _last_stamp
-    with _stamp_lock:
-        _last_stamp = max(time.time_ns() // 1000, _last_stamp + 1)
-        return max(_last_stamp, after + 1)
-
 
 class Entry(NamedTuple):
     path: str

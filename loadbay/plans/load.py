@@ -19,10 +19,10 @@ from loadbay.operators.rules import conditions_in, mark_broken_rules, require_ru
 from loadbay.operators.schemas import require_schema
 from loadbay.operators.steps import apply_steps, expressions_in, is_repeatable
 from loadbay.plans.landing import land
-from loadbay.plans.ledger import next_stamp
 from loadbay.plans.spec import LOAD_ID, LoadSpec, Target, table_name
 from loadbay.sources import Secrets, read_source
 from loadbay.sources.rejects import readable_rows, refuse_read_errors, set_aside_read_errors
+from loadbay.stamps import next_stamp
 from loadbay.streaming.batches import checkpoint_for, process_batches
 from loadbay.tables import Table, Warehouse, writes
 from loadbay.tables.merging import merge_receipts

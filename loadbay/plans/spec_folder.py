@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.errors import LoadError, SpecError, reported_as
-from loadbay.plans.ledger import COMPLETED, FAILED, PROCESSING, Entry, Ledger, next_stamp
+from loadbay.plans.ledger import COMPLETED, FAILED, PROCESSING, Entry, Ledger
 from loadbay.plans.load import Load
 from loadbay.plans.spec import LoadSpec
 from loadbay.sources import Secrets
 from loadbay.sources.files import read_whole_files
 from loadbay.sources.rejects import FILE
+from loadbay.stamps import next_stamp
 from loadbay.tables import Warehouse
 
 logger = logging.getLogger(__name__)

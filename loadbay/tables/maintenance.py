@@ -19,10 +19,14 @@ from loadbay.tables.parquet_table import ParquetTable
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 
+def _first_rows(table: ParquetTable) -> DataFrame:
+    """One row of each file."""
+    return table.read().where("_metadata.row_index = 0")
+
+
 def file_counts(table: ParquetTable) -> DataFrame:
     """Per partition, the `files` that hold its rows and their total `bytes`. No column is read."""
-    first_rows = table.read().where("_metadata.row_index = 0")
-    return first_rows.groupBy(*columns(table.partition_columns)).agg(
+    return _first_rows(table).groupBy(*columns(table.partition_columns)).agg(
         F.count("*").alias("files"), F.expr("coalesce(sum(_metadata.file_size), 0) AS bytes")
     )
 
@@ -75,5 +79,7 @@ def unused_files(table: ParquetTable) -> DataFrame:
         F.col("modificationTime").alias("modified_at"),
     )
     folder = F.regexp_replace("_uri", "/[^/]*$", "").alias("_folder")
-    used = table.read().select(F.col("_metadata.file_path").alias("_uri")).distinct().select(folder).distinct()
+    # Taking a writer's turn finishes any switch that was cut off, whose files would otherwise look unused.
+    with table.writing():
+        used = _first_rows(table).selectExpr("_metadata.file_path AS _uri").select(folder).distinct()
     return written.select("*", folder).join(used, "_folder", "left_anti").drop("_folder", "_uri")

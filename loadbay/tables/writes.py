@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from loadbay.errors import TableExistsError, WriteError
 from loadbay.functions.columns import column
 from loadbay.operators.schemas import conform
+from loadbay.stamps import next_stamp
 from loadbay.tables.parquet_table import ParquetTable
 from loadbay.tables.table import Table
 
@@ -48,9 +49,15 @@ def keeps_loads_apart(table: Table) -> bool:
 
 
 def append(
-    table: Table, rows: DataFrame, load_id: int = 0, *, evolve: bool = False, clustered_by: Collection[str] = ()
+    table: Table,
+    rows: DataFrame,
+    load_id: int | None = None,
+    *,
+    evolve: bool = False,
+    clustered_by: Collection[str] = (),
 ) -> None:
-    """Add `rows` as the load `load_id`; see `append_loads`."""
+    """Add `rows` as the load `load_id`, by default a new one; see `append_loads`."""
+    load_id = next_stamp() if load_id is None else load_id
     append_loads(table, rows, F.lit(load_id), [load_id], evolve=evolve, clustered_by=[*clustered_by, table.load_column])
 
 

@@ -103,6 +103,13 @@ def test_a_retried_load_replaces_only_its_own_rows(warehouse, frame):
         writes.append(table, table.read(), 3)
 
 
+def test_appends_without_an_id_are_separate_loads(warehouse, frame):
+    table = warehouse.table("db.log", load_column="load_id")
+    for _ in range(2):
+        writes.append(table, frame(SCHEMA, (1, "a")))
+    assert_rows(table.read().drop("load_id"), [(1, "a")] * 2)
+
+
 def test_partition_values_survive_and_prune(warehouse, frame):
     values = ["007", "7", "a/b", " a ", "A", "é📦", "50%", "%41", "a+b", "it's", "a\\b", "x=y", "${x}", "null"]
     values += ["*", ".."]
