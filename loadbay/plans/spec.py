@@ -117,7 +117,11 @@ class Target:
         return cls(name, table, mode, upsert, bool(section.get("evolve_schema")))
 
     def write(
-        self, rows: DataFrame, load_id: int | None = None, clustered_by: Collection[str] = (), receipt: str | None = None
+        self,
+        rows: DataFrame,
+        load_id: int | None = None,
+        clustered_by: Collection[str] = (),
+        receipt: str | None = None,
     ) -> bool:
         """Write one load in the target's mode. Returns False if the mode is ignore and the table exists."""
         if self.mode == "overwrite":
