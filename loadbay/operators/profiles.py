@@ -93,7 +93,7 @@ def infer_text_types(values: DataFrame, value: str, by: Sequence[str]) -> DataFr
     is_number = casts.matches(text, casts.NUMBER)
     is_time = casts.parse_text(text, "timestamp_ntz", casts.DAY_OR_TIME).isNotNull()
     own_type = (
-        F.when(is_number, F.when(text.try_cast("bigint").isNull(), "double").otherwise("bigint"))
+        F.when(is_number, F.when(casts.parse_text(text, "bigint").isNull(), "double").otherwise("bigint"))
         .when(is_time, F.when(text.contains(":"), "timestamp").otherwise("date"))
         .when(text.isNotNull(), "string")
     )
