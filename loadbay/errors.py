@@ -66,10 +66,6 @@ class MergeConflictError(WriteError):
     """Several batch rows match one stored row, so the merge has no single result."""
 
 
-class ConcurrentWriteError(WriteError):
-    """Another application changed the table in the meantime. Nothing was stored, and the write can be repeated."""
-
-
 def describe(error: BaseException) -> str:
     """The first line of an error's message, without the plan or JVM trace that Spark appends."""
     message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)

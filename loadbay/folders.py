@@ -33,6 +33,25 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().getPath()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme, spelled as the catalog spells it."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def move(spark: SparkSession, path: str, destination: str) -> None:
+    """Give a folder a name that isn't taken."""
+    (file_system, source), (_, target) = _locate(spark, path), _locate(spark, destination)
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(source, target):
+        raise OSError(f"{path} can't be moved to {destination}")
+
+
 def literal_pattern(path: str) -> str:
     """`path` for readers that would take some of its characters for wildcards."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

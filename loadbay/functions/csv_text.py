@@ -2,6 +2,8 @@
 
 These serve files that Spark's CSV reader can't take as they are: those held in a column, and those
 whose columns have to be found by name or whose fields have to be counted.
+
+Within a quoted field, `escape` stands before each quote and each escape. Without one, quotes are doubled.
 """
 
 from __future__ import annotations
@@ -9,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-
 
 def decode_text(content: Column, encoding: str = "UTF-8") -> Column:
     """Bytes as text, without a byte-order mark. Bytes that aren't valid UTF-8 become U+FFFD."""
@@ -24,25 +24,39 @@ def is_blank(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r")) == ""
 
 
-def _literal(separator: str) -> str:
-    return rf"\x{{{ord(separator):x}}}"
+def _literal(character: str) -> str:
+    return rf"\x{{{ord(character):x}}}"
+
+
+def _quoted_text(quote: str, escape: str | None) -> str:
+    mark = _literal(quote)
+    if escape in (None, quote):
+        return f"(?:[^{mark}]++|{mark}{mark})*+"
+    return rf"(?:[^{mark}{_literal(escape)}]++|{_literal(escape)}[\s\S]?+)*+"
 
 
-def _field_pattern(separator: str) -> str:
+def _field_pattern(separator: str, quote: str = '"', escape: str | None = None) -> str:
     """A field: quoted text if it starts with a quote, then everything up to a separator or line end."""
-    return rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^{_literal(separator)}\r\n]++|\r(?!\n))*+'
+    quoted = f"{_literal(quote)}{_quoted_text(quote, escape)}{_literal(quote)}?"
+    return rf"(?:{quoted})?+(?:[^{_literal(separator)}\r\n]++|\r(?!\n))*+"
 
 
-def split_lines(text: Column) -> Column:
-    """The lines of `text` that aren't blank. Lines end in LF or CRLF."""
-    return F.filter(F.split(text, r"\r?\n"), lambda line: ~is_blank(line))
+def _with_content(records: Column, comment: str | None) -> Column:
+    return F.filter(records, lambda found: ~(is_blank(found) | (found.startswith(comment) if comment else False)))
 
 
-def split_records(text: Column, separator: str = ",") -> Column:
+def split_lines(text: Column, comment: str | None = None) -> Column:
+    """The lines of `text` that aren't blank and don't start with `comment`. Lines end in LF or CRLF."""
+    return _with_content(F.split(text, r"\r?\n"), comment)
+
+
+def split_records(
+    text: Column, separator: str = ",", quote: str = '"', escape: str | None = None, comment: str | None = None
+) -> Column:
     """Like `split_lines`, but line breaks inside quoted fields stay in their record, unchanged."""
-    field = _field_pattern(separator)
-    record = rf"({field}(?:{_literal(separator)}{field})*+)(?:\r?\n|\z)"
-    return F.filter(F.regexp_extract_all(text, F.lit(record)), lambda found: ~is_blank(found))
+    field, remark = _field_pattern(separator, quote, escape), rf"{_literal(comment)}[^\n]*+|" if comment else ""
+    record = rf"({remark}{field}(?:{_literal(separator)}{field})*+)(?:\r?\n|\z)"
+    return _with_content(F.regexp_extract_all(text, F.lit(record)), comment)
 
 
 def first_record(text: Column, separator: str = ",") -> Column:
@@ -52,15 +66,17 @@ def first_record(text: Column, separator: str = ",") -> Column:
     return F.nullif(record, F.lit(""))
 
 
-def split_fields(record: Column, separator: str = ",") -> Column:
-    """The fields of one record, unquoted and untrimmed. Quotes are escaped by doubling them."""
+def split_fields(record: Column, separator: str = ",", quote: str = '"', escape: str | None = None) -> Column:
+    """The fields of one record, unquoted and untrimmed."""
+    mark, before = _literal(quote), _literal(escape or quote)
 
     def unquoted(field: Column) -> Column:
-        inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+        inner = F.regexp_replace(field, rf"\A{mark}({_quoted_text(quote, escape)}){mark}?", "$1")
+        unescaped = F.regexp_replace(inner, f"{before}([{mark}{before}])", "$1")
+        return F.when(field.startswith(quote), unescaped).otherwise(field)
 
-    pattern = F.lit(f"{_literal(separator)}({_field_pattern(separator)})")
+    pattern = F.lit(f"{_literal(separator)}({_field_pattern(separator, quote, escape)})")
     with_quotes = F.transform(F.regexp_extract_all(F.concat(F.lit(separator), record), pattern), unquoted)
     # An escaped single character takes the JVM's fast path for splitting, which needs no pattern matching.
     plain = F.split(record, separator if separator.isalnum() else "\\" + separator)
-    return F.when(record.contains('"'), with_quotes).otherwise(plain)
+    return F.when(record.contains(quote), with_quotes).otherwise(plain)

@@ -21,9 +21,12 @@ READ_ERRORS_TABLE = "ops.read_errors"
 RESELLER_COLUMNS = ["order_id", "account_no", "amount", "currency", "note"]
 
 
+def _with_errors_listed(stored_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    return set_aside_read_errors(stored_rows, warehouse.table(READ_ERRORS_TABLE, load_column=LOAD_ID), next_stamp())
+
+
 def _reporting_errors(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    errors = warehouse.table(READ_ERRORS_TABLE, load_column=LOAD_ID)
-    return set_aside_read_errors(materialize(rows), errors, next_stamp())
+    return _with_errors_listed(materialize(rows), warehouse)
 
 
 def read_reseller_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,14 +65,15 @@ def read_till_records(spark: SparkSession, folder: str) -> DataFrame:
     return read_source(spark, source)
 
 
-def read_price_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """Parquet price lists of every past layout as one table; unreadable files are skipped.
+def read_price_lists(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Parquet price lists of every past layout as one table; a file that is damaged anywhere gives no rows.
 
     Declaring the widest schema makes the reader fill missing columns and widen narrow ones file by file,
     where merging the schemas would read every footer first and then fail on the differing types.
     """
     schema = "sku string, price_cents bigint, list_name string, currency string, valid_from date"
-    return read_source(spark, retail.folder_source(folder, "parquet", schema, ignoreCorruptFiles=True))
+    rows = read_source(spark, retail.folder_source(folder, "checked_parquet", schema))
+    return _with_errors_listed(rows, warehouse or Warehouse.sandbox(spark))
 
 
 def scan_excel_sheet(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

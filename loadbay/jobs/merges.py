@@ -25,8 +25,9 @@ CONCURRENT_WRITERS = 3
 
 
 def _merge_orders(warehouse: Warehouse, data_dir: str, batch: DataFrame, **settings: Any) -> DataFrame:
+    """One upsert of all batches touches every part of the table, so buckets would only cost it a shuffle."""
     orders = retail.orders_table(warehouse, data_dir)
-    Target.from_section(warehouse, {**retail.MERGE_ORDERS, **settings}).write(batch)
+    Target.from_section(warehouse, {**retail.MERGE_ORDERS, "key_buckets": None, **settings}).write(batch)
     return orders.read()
 
 
@@ -77,7 +78,7 @@ def concurrent_table_writers(spark: SparkSession, data_dir: str, warehouse: Ware
 
     def write(own_days: Sequence[date]) -> None:
         own_lines = lines.where(is_among("ingestion_date", own_days))
-        merge_newest(orders, own_lines, retail.ORDER_KEY, retail.ARRIVAL_ORDER)
+        merge_newest(orders, own_lines, retail.ORDER_KEY, retail.ARRIVAL_ORDER, evolve=True)
 
     with ThreadPoolExecutor(CONCURRENT_WRITERS) as pool:
         shares = (days[first::CONCURRENT_WRITERS] for first in range(CONCURRENT_WRITERS))

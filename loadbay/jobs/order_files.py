@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
+import yaml
 from pyspark.sql import DataFrame, SparkSession
 
+from loadbay.frames import small_frame
+from loadbay.functions.columns import quote_text
 from loadbay.jobs import retail
+from loadbay.operators.joins import lookup
 from loadbay.plans.changed_files import load_changed_files
 from loadbay.plans.ledger import Ledger
 from loadbay.plans.load import Load
 from loadbay.plans.spec import LoadSpec
+from loadbay.plans.spec_folder import SpecRunner
 from loadbay.tables import Warehouse
 
 _ORDER_FILE_SCHEMA = (
     "order_id string, account_no string, store_code string, status string, amount string, "
     "quantity string, currency string, ordered_at string, note string, ingestion_date string"
 )
-# Spark's reader takes columns by position, which suits as all stores send the same. Otherwise use `csv_by_header`.
 ORDER_CSV = {
-    "format": "csv",
-    "options": {"header": True, "escape": '"', "recursiveFileLookup": True},
+    "format": "csv_by_header",
+    "options": {"recursiveFileLookup": True},
     "schema": _ORDER_FILE_SCHEMA,
+    "rebalance": True,
 }
 _DATED_STEPS = [*retail.ORDER_STEPS, {"cast": {"ingestion_date": retail.ISO_DAY}}]
 _RECORDS = "path string, transaction_id string, account_no string, status string, amount double, currency string"
+_INBOX_SPEC = "order_inbox.yml"
 
 
 def merge_order_files(warehouse: Warehouse, folder: str) -> DataFrame:
@@ -49,7 +55,6 @@ def stream_order_files(warehouse: Warehouse, folder: str) -> DataFrame:
             "type": "stream",
             "path": folder,
             "path_column": "path",
-            "rebalance": True,
             **ORDER_CSV,
             # By default Spark ignores files that are a week older than the newest one.
             "options": {**ORDER_CSV["options"], "maxFileAge": "365000d"},
@@ -83,3 +88,28 @@ def ingest_changed_files(spark: SparkSession, data_dir: str, warehouse: Warehous
     while load_changed_files(load, retail.inbox_files(spark, data_dir, "orders"), ledger):
         continue
     return load.processed.table.read_as(_RECORDS)
+
+
+def follow_inbox(warehouse: Warehouse, folder: str, default_currency: str | None = None) -> None:
+    """Run the YAML spec that keeps a table in step with `folder`: new files are added and changed ones replaced.
+
+    Another `default_currency` makes another spec, under which every file is loaded again.
+    """
+    steps = [{"rename": {"order_id": "transaction_id"}}]
+    if default_currency:
+        steps.append({"expr": {"currency": f"coalesce(currency, {quote_text(default_currency)})"}})
+    spec = {
+        "source": {"type": "file", "path": folder, "incremental": True, "path_column": "path", **ORDER_CSV},
+        "raw": {"table_name": "landing.inbox_records", "mode": "append"},
+        "processing": {"transformations": steps},
+        "processed": {"table_name": "curated.inbox_records", "mode": "append"},
+    }
+    specs = small_frame(warehouse.spark, [(_INBOX_SPEC, yaml.safe_dump(spec))], "config_path string, body string")
+    SpecRunner(warehouse, Ledger(warehouse)).run(specs)
+
+
+def inbox_records(warehouse: Warehouse) -> DataFrame:
+    """The records that `follow_inbox` has stored, each with the `run_no` that last loaded its file."""
+    names = ["path", "transaction_id", "account_no", "status", "amount", "currency"]
+    records = warehouse.table("curated.inbox_records").read_as(" string, ".join([*names, "load_id bigint"]))
+    return lookup(records, Ledger(warehouse).runs_of_loads(_INBOX_SPEC), ["load_id"]).select(*names, "run_no")

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.columns import is_among
 from loadbay.jobs import retail
+from loadbay.operators.joins import lookup
 from loadbay.operators.merge_reports import successive_merge_counts
 from loadbay.operators.rules import rejected_batches
 from loadbay.plans.backlog import Backlog, WriteListener
-from loadbay.plans.ledger import Ledger
+from loadbay.plans.ledger import COMPLETED, Entry, Ledger
 from loadbay.plans.load import Load
 from loadbay.plans.spec import LoadSpec
 from loadbay.tables import Warehouse
@@ -88,8 +89,25 @@ def append_order_lines(
     """
     load = _feed_load(warehouse, data_dir, _appended_by_day("curated.order_lines"))
     Backlog(load, Ledger(warehouse), on_write).catch_up(batches_per_step)
+    return _with_raw_copies(load.published().select(*_LINE_COLUMNS), load)
+
+
+def keep_up_with_feed(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """Append the days that are new, and load again those that have gained lines since they were completed.
+
+    Returns the lines as `append_order_lines` does, with the `run_no` of the call that last loaded their day.
+    """
+    load, ledger = _feed_load(warehouse, data_dir, _appended_by_day("curated.order_lines")), Ledger(warehouse)
+    Backlog(load, ledger).catch_up()
+    ledger.record([Entry(load.processed.name, load.spec.digest(), COMPLETED)])
+    schema = "line_id bigint, ingestion_date date, transaction_id string, amount double, load_id bigint"
+    lines = lookup(load.processed.table.read_as(schema), ledger.runs_of_loads(load.processed.name), ["load_id"])
+    return _with_raw_copies(lines.drop("load_id"), load)
+
+
+def _with_raw_copies(lines: DataFrame, load: Load) -> DataFrame:
     landed = load.raw.table.read_as("line_id bigint").groupBy("line_id").agg(F.count("*").alias("raw_copies"))
-    return load.published().select(*_LINE_COLUMNS).join(landed, "line_id", "left").fillna({"raw_copies": 0})
+    return lines.join(landed, "line_id", "left").fillna({"raw_copies": 0})
 
 
 def reprocess_rejected_batches(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.casts import is_finite
+from loadbay.functions import casts
 from loadbay.jobs import retail
 from loadbay.operators.json_text import json_fields
 from loadbay.operators.profiles import cast_losses, infer_text_types, profile_columns, profile_layouts
@@ -14,8 +14,14 @@ from loadbay.sources.csv_files import csv_values
 
 
 def cast_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and column, the values that casting would silently turn into null, and the commonest of them."""
-    return cast_losses(retail.read_input(spark, data_dir, "order_feed"), retail.ORDER_LINE_TYPES, ["ingestion_date"])
+    """Per day and column, the values that casting would silently turn into null, and the commonest of them.
+
+    Only spaces may stand around a value; one padded with tabs or line breaks counts as lost.
+    """
+    bare = casts.padded("[!-~]++", " ")
+    targets = {name: {"type": target, "pattern": bare} for name, target in retail.ORDER_LINE_TYPES.items()}
+    targets["ordered_at"] = {"type": "timestamp_ntz", "pattern": casts.padded(casts.DAY_OR_TIME, " ")}
+    return cast_losses(retail.read_input(spark, data_dir, "order_feed"), targets, ["ingestion_date"])
 
 
 def profile_columns_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +38,7 @@ def profile_partition_layouts(spark: SparkSession, data_dir: str, small_rows: in
 
 def profile_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the feed's amounts in each currency."""
-    amounts = retail.order_lines(spark, data_dir).where(is_finite(F.col("amount")))
+    amounts = retail.order_lines(spark, data_dir).where(casts.is_finite(F.col("amount")))
     return estimate_percentiles(amounts, "currency", "amount", [1, 25, 50, 75, 99])
 
 

@@ -8,7 +8,8 @@ _CELLS = " UNION ALL ".join(
 )
 
 CAST_LOSSES = f"""
-WITH cells AS (SELECT *, count(*) OVER (PARTITION BY ingestion_date, column_name, text) AS copies FROM ({_CELLS}))
+WITH cells AS (SELECT * REPLACE (converts AND regexp_full_match(text, '[ -~]*') AS converts),
+                      count(*) OVER (PARTITION BY ingestion_date, column_name, text) AS copies FROM ({_CELLS}))
 SELECT ingestion_date, column_name, count(*) - count(text) AS source_nulls, count(*) FILTER (converts) AS converted,
        count(text) FILTER (NOT converts) AS lost,
        first(text ORDER BY copies DESC, text) FILTER (NOT converts AND text IS NOT NULL) AS top_lost

@@ -35,7 +35,10 @@ ORDER_COLUMNS = [
 
 ORDER_STEPS = [{"rename": {"order_id": "transaction_id"}}, {"cast": {"amount": "double"}}]
 ORDER_RULES = [{"non_null": ORDER_KEY}, {"unique": ORDER_KEY}, {"custom": "amount >= 0"}]
-MERGE_ORDERS = {"table_name": ORDERS_TABLE, "mode": "merge", "merge_keys": ORDER_KEY}
+
+# The fewest buckets of a merge target. One that starts from stored data gets as many as its size calls for.
+KEY_BUCKETS = 8
+MERGE_ORDERS = {"table_name": ORDERS_TABLE, "mode": "merge", "merge_keys": ORDER_KEY, "key_buckets": KEY_BUCKETS}
 
 ISO_DAY = {"type": "date", "pattern": casts.DAY}
 

@@ -18,9 +18,9 @@ from loadbay.operators.distribution import use_all_cores
 from loadbay.operators.json_text import exact_scalar, with_object
 from loadbay.operators.steps import apply_steps
 from loadbay.plans.spec import LOAD_ID
-from loadbay.streaming.batches import checkpoint_for, process_batches
+from loadbay.streaming.batches import checkpoint_for, fold_earlier_batches, process_batches
 from loadbay.streaming.sinks import add_counts, append_unseen, unseen_rows
-from loadbay.tables import ParquetTable, Warehouse, writes
+from loadbay.tables import KeyBuckets, ParquetTable, Warehouse, writes
 from loadbay.tables.merging import merge_newest
 
 _COUNT_FIELDS = ["store_code", "sku", "on_hand", "counted_at"]
@@ -69,14 +69,16 @@ def land_messages(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     return raw.read_as("message_id bigint, shard int, sent_at timestamp_ntz, payload string, ingestion_date date")
 
 
-def upsert_stock(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
-    """Keep the most recent count of each store and article. A count that arrives late never replaces a newer one."""
-    stock = warehouse.table("curated.stock")
+def upsert_stock(warehouse: Warehouse, messages: DataFrame, buckets: int = retail.KEY_BUCKETS) -> DataFrame:
+    """Keep the most recent count of each store and article. A count that arrives late never replaces a newer one.
+
+    The table is created with its stores hashed into `buckets`, and a batch rewrites only those of its own stores.
+    """
+    stock = warehouse.table("curated.stock", buckets=KeyBuckets(["store_code"], buckets))
 
     def merge_counts(batch: DataFrame, _: int) -> None:
         counts = parse_stock_counts(use_all_cores(batch)).where("reason IS NULL").select(*_COUNT_FIELDS, "message_id")
         merge_newest(stock, counts, ["store_code", "sku"], ["counted_at", "message_id"])
-        stock.remove_superseded()
 
     process_batches(messages, merge_counts, checkpoint_for(stock))
     return stock.read_as("store_code string, sku string, on_hand bigint, counted_at timestamp_ntz, message_id bigint")
@@ -119,6 +121,7 @@ def monitor_messages(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
         )
         increments = deliveries.unionByName(first_deliveries, allowMissingColumns=True).fillna(0)
         add_counts(metrics, increments, load_id, ["hour_start"])
+        fold_earlier_batches(load_id, seen)
 
     process_batches(messages, count_batch, checkpoint_for(metrics))
     return metrics.read_as("hour_start timestamp_ntz, deliveries bigint, messages bigint, untimed bigint, late bigint")
@@ -129,13 +132,14 @@ def follow_order_lines(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 
     The orders table gains `line_id`, by which it tells whether a line that comes late is already outdated.
     """
-    orders = warehouse.table(retail.ORDERS_TABLE)
+    orders = warehouse.table(retail.ORDERS_TABLE, buckets=KeyBuckets(retail.ORDER_KEY, retail.KEY_BUCKETS))
     keyless = warehouse.table("ops.keyless_order_lines", load_column=LOAD_ID)
 
     def merge_lines(batch: DataFrame, load_id: int) -> None:
         writes.append(keyless, batch.where(~none_null(["order_id"])), load_id)
-        merge_newest(orders, apply_steps(batch, retail.ORDER_STEPS), retail.ORDER_KEY, retail.ARRIVAL_ORDER)
-        orders.remove_superseded()
+        lines = apply_steps(batch, retail.ORDER_STEPS)
+        merge_newest(orders, lines, retail.ORDER_KEY, retail.ARRIVAL_ORDER, evolve=True)
+        fold_earlier_batches(load_id, keyless)
 
     process_batches(feed, merge_lines, checkpoint_for(orders))
     return orders.read().select(*retail.ORDER_COLUMNS)

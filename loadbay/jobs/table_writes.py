@@ -118,7 +118,10 @@ def repartition_by(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = retail.read_input(spark, data_dir, "order_feed")
     # Even a share that holds half of all lines then keeps no core busy for longer than the others.
     tasks = max(1, spark.sparkContext.defaultParallelism // 2)
-    shares = distribute_by(feed, ["account_no"], ACCOUNT_SHARES, tasks_per_share=tasks, spread_by=["line_id"])
+    # Only an account with more lines than an even share is spread, and there are fewer of those than shares.
+    hot = feed.groupBy("account_no").count().where(F.col("count") * ACCOUNT_SHARES > feed.count()).collect()
+    lots = feed.withColumn("lot", F.when(is_among("account_no", (row.account_no for row in hot)), F.col("line_id")))
+    shares = distribute_by(lots, ["account_no"], ACCOUNT_SHARES, tasks_per_share=tasks, spread_by=["lot"])
     return shares.groupBy("account_no", "share_no").agg(F.count("*").alias("row_count"))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from itertools import batched
+from itertools import batched, chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,12 +27,14 @@ from loadbay.plans.load import Load
 from loadbay.plans.spec import Target
 from loadbay.sources.rejects import readable_rows
 from loadbay.tables import ParquetTable, writes
-from loadbay.tables.merging import merge_in_order, merge_receipts
+from loadbay.tables.merging import merge_in_order
+from loadbay.tables.receipts import held_receipts
 
 # Called with 'raw' or 'processed' and the dates just written there.
 WriteListener = Callable[[str, Sequence[date]], None]
 
 _CONFLICT = "the merge is refused: several batch rows match one stored row"
+_LATE_ROWS = "the batch changed after it was merged, and merging it again would undo later batches"
 
 # Batches arrive one after another, so each task of a large source reads few dates and can land them as they are.
 # Even if the dates are mixed, a task then writes no more files than this.
@@ -60,18 +62,24 @@ def _append_days(target: Target, rows: DataFrame, days: Sequence[date], *, shuff
     )
 
 
-def batch_dates(rows: DataFrame) -> list[date]:
-    """The dates of the batches in `rows`, in order."""
-    days = [day for (day,) in rows.select(INGESTION_DATE).distinct().collect()]
-    if not all(type(day) is date for day in days):
+def batch_sizes(rows: DataFrame) -> dict[date, int]:
+    """The number of rows of each batch, in order of date."""
+    sizes = dict(rows.groupBy(INGESTION_DATE).agg(F.count("*")).collect())
+    if not all(type(day) is date for day in sizes):
         raise SourceError(f"every row needs a date in {INGESTION_DATE}")
-    return sorted(days)
+    return dict(sorted(sizes.items()))
+
+
+def batch_dates(rows: DataFrame) -> list[date]:
+    return list(batch_sizes(rows))
 
 
 class Backlog:
     """The batches of a load that appends to its raw table and appends to or merges into its processed one.
 
     Each batch is the load whose id is its date as a number, such as 20260301, and has its own ledger entries.
+    A completed batch is due again once its number of rows changes. It then replaces its earlier rows in the raw
+    table and in an appended one. If it was merged, it is reported as rejected instead.
     """
 
     def __init__(self, load: Load, ledger: Ledger, on_write: WriteListener | None = None) -> None:
@@ -84,6 +92,7 @@ class Backlog:
         self._load = load
         self._ledger = ledger
         self._on_write = on_write or (lambda table, days: None)
+        self._sizes: dict[date, int] = {}
 
     def catch_up(self, batches_per_step: int | None = None) -> dict[date, str]:
         """Load every batch that the ledger doesn't show as completed, and return the rejected ones with why.
@@ -91,7 +100,8 @@ class Backlog:
         `batches_per_step` bounds the work that a stop can undo; a restart redoes the step it was in.
         """
         rows = self._load.read()
-        due = self._not_completed(batch_dates(rows))
+        self._sizes = batch_sizes(rows)
+        due = self._not_completed(list(self._sizes))
         # A window must see its own batch only.
         step = 1 if has_window(self._load.expressions()) else batches_per_step or len(due) or 1
         rejected: dict[date, str] = {}
@@ -102,10 +112,14 @@ class Backlog:
 
     def publish(self, landed: DataFrame, days: Sequence[date]) -> dict[date, str]:
         """Publish the batches `days` from raw rows, record each outcome, and return the rejected ones with why."""
-        merged = merge_receipts(self._load.processed.table)
-        open_days = [day for day in days if self._receipt(day) not in merged]
+        if not self._sizes.keys() >= set(days):
+            self._sizes |= dict.fromkeys(days, 0) | batch_sizes(landed)
+        receipts = {day: self._receipts(day) for day in days}
+        held = held_receipts(self._load.processed.table, chain(*receipts.values()))
+        open_days = [day for day in days if held.isdisjoint(receipts[day])]
+        late = {day: _LATE_ROWS for day in days if day not in open_days and not held.issuperset(receipts[day])}
         try:
-            rejected = self._write_passing(landed.where(is_among(INGESTION_DATE, open_days)), open_days)
+            rejected = late | self._write_passing(landed.where(is_among(INGESTION_DATE, open_days)), open_days)
         except LoadError as error:
             self._record_outcomes(days, dict.fromkeys(days, str(error)))
             raise
@@ -116,11 +130,16 @@ class Backlog:
     def _path(self, day: date) -> str:
         return f"{self._load.processed.name}/{day}"
 
-    def _receipt(self, day: date) -> str:
-        return self._load.receipt(_load_id(day))
+    def _receipts(self, day: date) -> tuple[str, str]:
+        """One says that the batch was merged, and the other with how many rows."""
+        merged = self._load.receipt(_load_id(day))
+        return merged, f"{merged}#{self._sizes[day]}"
+
+    def _hash(self, day: date) -> str:
+        return f"{self._load.spec.digest()}#{self._sizes[day]}"
 
     def _entry(self, day: date, status: str, error: str | None = None) -> Entry:
-        return Entry(self._path(day), self._load.spec.digest(), status, _load_id(day), error)
+        return Entry(self._path(day), self._hash(day), status, _load_id(day), error)
 
     def _record_outcomes(self, days: Sequence[date], rejected: Mapping[date, str]) -> None:
         statuses = {day: FAILED if day in rejected else COMPLETED for day in days}
@@ -131,7 +150,7 @@ class Backlog:
     def _not_completed(self, days: Sequence[date]) -> list[date]:
         if self._ledger.is_blank():
             return list(days)
-        inputs = ((day, self._path(day), self._load.spec.digest()) for day in days)
+        inputs = ((day, self._path(day), self._hash(day)) for day in days)
         plan = self._ledger.plan(small_frame(self._load.warehouse.spark, inputs, "day date, path string, hash string"))
         return sorted(row.day for row in plan.collect() if row.due)
 
@@ -152,7 +171,7 @@ class Backlog:
                 if target.mode == "append":
                     _append_days(target, rows, passing, shuffle=False)
                     return rejected
-                receipts = {day: self._receipt(day) for day in passing}
+                receipts = {day: " ".join(self._receipts(day)) for day in passing}
                 refused = merge_in_order(
                     target.table, rows, INGESTION_DATE, passing, target.upsert, evolve=target.evolve, receipts=receipts
                 )

@@ -2,47 +2,114 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.errors import LoadError
+from loadbay.errors import LoadError, SourceError, SpecError, reported_as
 from loadbay.folders import staged
+from loadbay.functions.columns import quote_name
 from loadbay.operators.files import fingerprint
 from loadbay.plans.ledger import COMPLETED, FAILED, PROCESSING, Ledger, current_states
 from loadbay.plans.load import Load
+from loadbay.sources.files import list_files
 from loadbay.sources.registry import parse_files
+from loadbay.sources.rejects import FILE
 from loadbay.stamps import next_stamp
+from loadbay.tables import Table, writes
 
-
-def _entries(files: DataFrame, status: str, load_id: int, error: str | None = None) -> DataFrame:
-    return files.withColumns(
-        {"status": F.lit(status), "load_id": F.lit(load_id).cast("bigint"), "error": F.lit(error).cast("string")}
-    )
+FILES_PER_LOAD = 100_000
 
 
 def load_changed_files(load: Load, files: DataFrame, ledger: Ledger) -> int:
     """Load those of `files`, rows of `path` and `content`, that the ledger finds due. Returns their number.
 
-    They form one load and are recorded as completed only after their rows are stored. If a run stops before
-    that, the next one takes over its load id, and so replaces whatever it had already appended. Files
-    that it had already merged are only recorded.
+    They form a new load and are recorded as completed only after their rows are stored. In tables that are appended
+    to, they replace what earlier loads stored under their `path_column`, and no other file's rows. Without that
+    column, only the rows of unfinished loads are replaced. Files that a stopped run had merged are only recorded.
     """
-    with staged(ledger.plan(fingerprint(files.select("path", "content"))).where("due")) as due:
-        due_files, open_load_id = due.select(F.count("*"), F.max("open_load_id")).first()
-        if open_load_id and load.is_merged(open_load_id):
-            merged = current_states(ledger.entries().where(F.col("load_id") == open_load_id))
-            ledger.record_all(_entries(merged, COMPLETED, open_load_id))
-            load_changed_files(load, files, ledger)
+
+    def read(due: DataFrame) -> DataFrame:
+        return parse_files(files.join(due, "path", "left_semi"), load.spec.source)
+
+    return _load_due(load, fingerprint(files.select("path", F.col("path").alias("file"), "content")), read, ledger)
+
+
+def load_folder_changes(load: Load, ledger: Ledger, spec_hash: str | None = None) -> None:
+    """Like `load_changed_files`, for the folder of a file source, of which only the due files are opened.
+
+    A file is due unless its length, its modification time and the spec are those of its last completed load.
+    Very many are loaded `FILES_PER_LOAD` at a time.
+    """
+    if load.spec.source["type"] != "file" or load.processed.mode not in ("append", "merge"):
+        raise SpecError("an incremental load reads files, and appends to or merges into its processed table")
+    with reported_as(SourceError, "the folder can't be listed"):
+        listing = list_files(load.warehouse.spark, load.spec.source)
+    state = F.concat_ws(" ", "length", F.unix_micros("modified_at"), F.lit(spec_hash or load.spec.digest()))
+    digest = F.sha2(state, 256)
+    # Several specs may follow one folder, so the ledger knows a file by the table that it goes to.
+    name = F.concat(F.lit(f"{load.processed.name} < "), "full_path")
+    inputs = listing.select(name.alias("path"), F.col(FILE).alias("file"), "full_path", digest.alias("hash"))
+
+    def read(due: DataFrame) -> DataFrame:
+        return load.read(only_files=[path for (path,) in due.select("full_path").collect()])
+
+    while _load_due(load, inputs, read, ledger, FILES_PER_LOAD) == FILES_PER_LOAD:
+        continue
+
+
+def _load_due(
+    load: Load, inputs: DataFrame, read: Callable[[DataFrame], DataFrame], ledger: Ledger, most: int | None = None
+) -> int:
+    all_due = ledger.plan(inputs).where("due")
+    with staged(all_due.limit(most) if most else all_due) as due:
+        due_files, open_loads = due.select(F.count("*"), F.collect_set("open_load_id")).first()
+        if merged := [load_id for load_id in open_loads if load.is_merged(load_id)]:
+            states = current_states(ledger.entries()).where(F.col("load_id").isin(merged))
+            ledger.record_all(states.withColumn("status", F.lit(COMPLETED)))
+            _load_due(load, inputs, read, ledger, most)
         elif due_files:
-            _load_files(load, files, due, open_load_id or next_stamp(), ledger)
+            _load_files(load, due, read, ledger)
     return due_files
 
 
-def _load_files(load: Load, files: DataFrame, due: DataFrame, load_id: int, ledger: Ledger) -> None:
-    ledger.record_all(_entries(due, PROCESSING, load_id))
+def _load_files(load: Load, due: DataFrame, read: Callable[[DataFrame], DataFrame], ledger: Ledger) -> None:
+    load_id, earlier = next_stamp(), _earlier_loads(due, ledger)
+
+    def record(status: str, error: str | None = None) -> None:
+        outcome = {"status": F.lit(status), "load_id": F.lit(load_id), "error": F.lit(error).cast("string")}
+        ledger.record_all(due.withColumns(outcome))
+
+    record(PROCESSING)
     try:
-        load.ingest(parse_files(files.join(due, "path", "left_semi"), load.spec.source), load_id)
+        # Files that are all empty give a reader nothing to take column names from.
+        if (rows := read(due)).drop(load.spec.source.get("path_column", "")).columns:
+            load.ingest(rows, load_id)
     except LoadError as error:
-        ledger.record_all(_entries(due, FAILED, load_id, str(error)))
+        unfinished = {number: False for number, is_completed in earlier.items() if not is_completed}
+        _remove_earlier_rows(load.raw.table, load.spec.source.get("path_column"), due, unfinished)
+        record(FAILED, str(error))
         raise
-    ledger.record_all(_entries(due, COMPLETED, load_id))
+    for table in (load.raw.table, load.processed.table, load.quarantine):
+        _remove_earlier_rows(table, load.spec.source.get("path_column"), due, earlier)
+    record(COMPLETED)
+
+
+def _earlier_loads(due: DataFrame, ledger: Ledger) -> dict[int, bool]:
+    """The loads that had one of the files, each with whether it was completed."""
+    if not ledger.table.exists():
+        return {}
+    entries = ledger.table.read().join(due, "path", "left_semi").where("load_id IS NOT NULL")
+    return dict(entries.groupBy("load_id").agg(F.bool_or(F.col("status") == COMPLETED)).collect())
+
+
+def _remove_earlier_rows(table: Table, path_column: str | None, due: DataFrame, earlier: dict[int, bool]) -> None:
+    if not (earlier and table.exists() and writes.keeps_loads_apart(table)):
+        return
+    stored = writes.read_loads(table, earlier)
+    if path_column in stored.columns:
+        others = stored.join(due, stored[quote_name(path_column)] == due["file"], "left_anti")
+        writes.replace_loads(table, others, list(earlier))
+    else:
+        writes.replace_loads(table, stored.limit(0), [number for number in earlier if not earlier[number]])

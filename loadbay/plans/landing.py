@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.folders import Keeper, materialize
+from loadbay.functions import casts
 from loadbay.functions.columns import column, literal
 from loadbay.plans.spec import LOAD_ID, Target
 from loadbay.tables import Table, writes
@@ -31,7 +32,10 @@ def _has_room_for(table: Table, name: str) -> bool:
 
 
 def protect_partition_values(rows: DataFrame, table: Table) -> DataFrame:
-    """Move text that can't name a folder, being empty or too long, from a partition column to one beside it."""
+    """Move text that can't name a folder, being empty or too long, from a partition column to one beside it.
+
+    So goes an `ingestion_date` that isn't a date, as every such slip would become a partition.
+    """
     layout = {name.lower() for name in table.partition_columns}
     for name, type_name in rows.dtypes:
         if name.lower() in layout and type_name == "string" and _has_room_for(table, _as_read_column(name)):
@@ -39,6 +43,8 @@ def protect_partition_values(rows: DataFrame, table: Table) -> DataFrame:
             escaped_length = F.length(F.url_encode(F.translate(value, "*", "%")))
             is_unfit = value.isin("", NULL_PARTITION) | value.contains("\0")
             is_unfit |= escaped_length >= _LONGEST_FOLDER_NAME - 3 * len(name.encode())
+            if name.lower() == INGESTION_DATE:
+                is_unfit |= casts.parse_text(value, "date", casts.DAY).isNull()
             rows = rows.withColumns({_as_read_column(name): F.when(is_unfit, value), name: F.when(~is_unfit, value)})
     return rows
 

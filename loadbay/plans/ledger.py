@@ -18,6 +18,7 @@ from loadbay.operators.history import latest_per_key
 from loadbay.operators.joins import lookup
 from loadbay.stamps import next_stamp
 from loadbay.tables import Warehouse, writes
+from loadbay.tables.maintenance import fold_when_many
 
 PROCESSING, COMPLETED, FAILED = "processing", "completed", "failed"
 
@@ -122,6 +123,13 @@ class Ledger:
         """See `plan_inputs`."""
         return plan_inputs(inputs, self.entries())
 
+    def runs_of_loads(self, job: str) -> DataFrame:
+        """Each `load_id` with the `run_no`, from 1, that last completed it. A run ends by completing the path `job`."""
+        completed = self.entries().where(F.col("status") == COMPLETED)
+        ends = completed.where(F.col("path") == job).agg(F.collect_list("recorded_at")).scalar()
+        loads = completed.groupBy("load_id").agg(F.max("recorded_at").alias("loaded_at")).withColumn("ends", ends)
+        return loads.selectExpr("load_id", "1 + size(filter(ends, ended_at -> ended_at < loaded_at)) AS run_no")
+
     def record_all(self, entries: DataFrame) -> None:
         """Append rows with the fields of `Entry`, one per path. They become visible together or not at all."""
         with self.table.writing():
@@ -132,6 +140,8 @@ class Ledger:
             self._last_stamp = next_stamp(after=self._last_stamp or 0)
             recorded_at = utc_clock_time("MICROSECOND", F.lit(self._last_stamp)).alias("recorded_at")
             writes.append(self.table, entries.select(*Entry._fields, recorded_at), self._last_stamp)
+            # Folding changes `entry_id`, which orders nothing here, as no two writes share their `recorded_at`.
+            fold_when_many(self.table, lambda _: True)
 
     def record(self, entries: Iterable[Entry]) -> None:
         """`record_all` for a few entries at hand."""

@@ -23,9 +23,9 @@ from loadbay.plans.spec import LOAD_ID, LoadSpec, Target, table_name
 from loadbay.sources import Secrets, read_source
 from loadbay.sources.rejects import readable_rows, refuse_read_errors, set_aside_read_errors
 from loadbay.stamps import next_stamp
-from loadbay.streaming.batches import checkpoint_for, process_batches
+from loadbay.streaming.batches import checkpoint_for, fold_earlier_batches, process_batches
 from loadbay.tables import Table, Warehouse, writes
-from loadbay.tables.merging import merge_receipts
+from loadbay.tables.receipts import held_receipts
 
 logger = logging.getLogger(__name__)
 
@@ -71,8 +71,7 @@ class Load:
 
         def ingest_batch(batch: DataFrame, batch_load_id: int) -> None:
             self.ingest(batch, batch_load_id, ingestion_date)
-            self.raw.table.remove_superseded()
-            self.processed.table.remove_superseded()
+            fold_earlier_batches(batch_load_id, self.raw.table, self.processed.table, self.rejects, self.quarantine)
 
         with reported_as(LoadError, "the stream failed"):
             checkpoint = self.spec.source.get("checkpoint") or checkpoint_for(self.raw.table)
@@ -91,11 +90,11 @@ class Load:
     def is_merged(self, load_id: int) -> bool:
         """Whether an earlier attempt has already merged this load into the processed table."""
         name = table_name(self.spec.processed)
-        return bool(name) and self.spec.merges and self.receipt(load_id) in merge_receipts(self.warehouse.table(name))
+        return bool(name and self.spec.merges and held_receipts(self.warehouse.table(name), [self.receipt(load_id)]))
 
-    def read(self) -> DataFrame:
+    def read(self, only_files: Sequence[str] = ()) -> DataFrame:
         """The source's rows. With `changed_column`, only those beyond its greatest value in the processed table."""
-        rows = read_source(self.warehouse.spark, self.spec.source, self._secrets)
+        rows = read_source(self.warehouse.spark, {**self.spec.source, "only_files": only_files}, self._secrets)
         if not self.spec.source.get("changed_column") or not self.processed.table.exists():
             return rows
         with reported_as(SourceError, "the changed rows can't be told"):

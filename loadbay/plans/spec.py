@@ -6,6 +6,7 @@ import hashlib
 import json
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from difflib import get_close_matches
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -17,8 +18,8 @@ from loadbay.functions.columns import name_list
 from loadbay.operators.merge import Upsert
 from loadbay.operators.rules import Validation
 from loadbay.operators.steps import Step
-from loadbay.sources.settings import Source
-from loadbay.tables import Table, Warehouse, writes
+from loadbay.sources.settings import Source, is_on
+from loadbay.tables import KeyBuckets, Table, Warehouse, writes
 from loadbay.tables.merging import merge
 
 SOURCE_TYPES = ("file", "database", "api", "stream")
@@ -54,6 +55,12 @@ class LoadSpec:
         processing = (document.get("processing") or {}) if isinstance(document, Mapping) else None
         if not isinstance(processing, Mapping):
             raise SpecError("a spec and its processing section must be mappings")
+        # Either slip would otherwise turn the steps or the quality rules off in silence.
+        known = ["processing", *_PROCESSING_KEYS]
+        misplaced = (key for key in map(str, document) if get_close_matches(key, known, cutoff=0.8))
+        unknown = set(misplaced) - {"processing", "processed"} | set(map(str, processing)) - set(_PROCESSING_KEYS)
+        if unknown:
+            raise SpecError(f"{', '.join(sorted(unknown))}: processing takes only {', '.join(_PROCESSING_KEYS)}")
         given = {key: processing[key] for key in _PROCESSING_KEYS if processing.get(key)}
         return cls(document.get("source"), document.get("raw"), document.get("processed"), **given)
 
@@ -71,6 +78,15 @@ class LoadSpec:
     def is_stream(self) -> bool:
         return self.source["type"] == "stream"
 
+    @property
+    def is_incremental(self) -> bool:
+        return is_on(self.source.get("incremental"))
+
+    @property
+    def tracks_progress(self) -> bool:
+        """Whether a run loads only what is new to it, so that running the same spec again is safe and useful."""
+        return self.is_stream or self.is_incremental or bool(self.source.get("changed_column"))
+
     @property
     def merges(self) -> bool:
         return str(self.processed.get("mode")).lower() == "merge"
@@ -111,7 +127,9 @@ class Target:
             raise WriteError(f"merging into {name} needs merge_keys")
         layout = name_list(section.get("partition_by"))
         if (table_format := str(section.get("format", warehouse.table_format)).lower()) == "parquet":
-            table = warehouse.table(name, layout, section.get("load_column", LOAD_ID) if mode == "append" else None)
+            load_column = section.get("load_column", LOAD_ID) if mode == "append" else None
+            count = int(section.get("key_buckets") or 0) if mode == "merge" else 0
+            table = warehouse.table(name, layout, load_column, KeyBuckets(upsert.keys, count) if count else None)
         else:
             table = warehouse.connector_table(name, table_format, layout)
         return cls(name, table, mode, upsert, bool(section.get("evolve_schema")))

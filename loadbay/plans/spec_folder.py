@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.errors import LoadError, SpecError, reported_as
+from loadbay.plans.changed_files import load_folder_changes
 from loadbay.plans.ledger import COMPLETED, FAILED, PROCESSING, Entry, Ledger
 from loadbay.plans.load import Load
 from loadbay.plans.spec import LoadSpec
@@ -66,6 +67,13 @@ def read_spec_folder(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(F.col(FILE).alias("config_path"), F.col("content").cast("string").alias("body"))
 
 
+def _tracks_progress(body: str) -> bool:
+    try:
+        return LoadSpec.from_yaml(body).tracks_progress
+    except SpecError:
+        return False
+
+
 @dataclass(frozen=True)
 class SpecRunner:
     """Runs specs against a warehouse. Relative source paths are looked up in `source_folder`.
@@ -86,6 +94,7 @@ class SpecRunner:
     def run(self, specs: DataFrame, *, skip_unchanged: bool = True) -> list[SpecRun]:
         """Run the due ones among `specs`, rows of `config_path` and `body`, and record each in the ledger.
 
+        A spec that tracks its own progress, such as a stream, is always due.
         No spec's failure stops another. When all have ended, `SpecsFailedError` is raised if any failed.
         """
         runs = self._plan(specs)
@@ -106,7 +115,8 @@ class SpecRunner:
         for row in sorted(self.ledger.plan(inputs).collect(), key=lambda row: row.path):
             # Repeating an unfinished load under its own id replaces whatever it had already appended.
             load_id = row.open_load_id if row.reason in ("failed", "interrupted") else None
-            runs.append(SpecRun(row.path, row.body, row.hash, row.reason, load_id or next_stamp()))
+            reason = "continued" if row.reason == "unchanged" and _tracks_progress(row.body) else row.reason
+            runs.append(SpecRun(row.path, row.body, row.hash, reason, load_id or next_stamp()))
         return runs
 
     def _will_retry(self, run: SpecRun) -> bool:
@@ -140,6 +150,8 @@ class SpecRunner:
             run.load = Load(self.warehouse, spec, self.secrets)
         if run.load.spec.is_stream:
             run.load.run()
+        elif run.load.spec.is_incremental:
+            load_folder_changes(run.load, self.ledger, run.hash)
         elif not run.load.is_merged(run.load_id):
             if run.landed is None:
                 run.landed = run.load.land(run.load.read(), run.load_id)

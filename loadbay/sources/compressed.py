@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from loadbay.sources.rejects import ERROR, FILE
+from loadbay.sources.rejects import ERROR, FILE, earlier_error
 from loadbay.sources.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -43,8 +43,9 @@ def _unpack_file(path: str, packed: bytes) -> Iterator[dict]:
 def _unpack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pending, pending_bytes = [], 0
     for batch in batches:
-        for path, packed in zip(*batch.columns):
-            for row in _unpack_file(path.as_py(), packed.as_py()):
+        for file in zip(*batch.columns):
+            path, packed, error = (value.as_py() for value in file)
+            for row in [{FILE: path, ERROR: error}] if error else _unpack_file(path, packed):
                 pending.append(row)
                 pending_bytes += len(row.get("content", b""))
                 if pending_bytes >= _CHUNK_BYTES:
@@ -55,4 +56,5 @@ def _unpack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def gunzip_text(files: DataFrame) -> DataFrame:
     """The `content` of each file, unpacked, in pieces of a few megabytes that end at line ends."""
-    return files.select(FILE, "content").mapInArrow(_unpack_files, f"{FILE} string, content binary, {ERROR} string")
+    packed = files.select(FILE, "content", earlier_error(files).alias(ERROR))
+    return packed.mapInArrow(_unpack_files, f"{FILE} string, content binary, {ERROR} string")

@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, DateType, FractionalType, StringType, StructField, StructType, TimestampType
 
 from loadbay.functions.casts import parse_text
 from loadbay.functions.csv_text import decode_text, first_record, split_fields, split_lines, split_records
@@ -15,22 +15,40 @@ from loadbay.operators.profiles import infer_text_types
 from loadbay.sources.rejects import FILE, earlier_error, origin
 from loadbay.sources.settings import Source, declared_schema, is_on, option, refuse_other_options
 
+DIALECT_OPTIONS = "sep delimiter quote escape encoding nullValue decimal dateFormat timestampFormat".split()
+
 
 def separator_of(source: Source) -> str:
     return option(source, "sep", option(source, "delimiter", ","))
 
 
+def marks_of(source: Source) -> tuple[str, str, str | None]:
+    """The separator, the quote and the escape."""
+    return separator_of(source), option(source, "quote", '"') or "\0", option(source, "escape") or None
+
+
+def in_dialect(text: Column, target: DataType | str, source: Source) -> Column:
+    """`text` as `target`, under the options `decimal`, `dateFormat` and `timestampFormat`."""
+    if isinstance(target, FractionalType) and (mark := option(source, "decimal", ".")) != ".":
+        return parse_text(F.translate(text, mark + ".", "." + mark), target)
+    if isinstance(target, DateType) and (pattern := option(source, "dateFormat")):
+        day = F.try_to_date(text, pattern)
+        return F.when(F.year(day).between(1, 9999), day)
+    if isinstance(target, TimestampType) and (pattern := option(source, "timestampFormat")):
+        return F.try_to_timestamp(text, F.lit(pattern))
+    return parse_text(text, target)
+
+
 def _text(source: Source) -> Column:
     return decode_text(F.col("content"), option(source, "encoding", "UTF-8"))
 
 
 def _headed_records(files: DataFrame, source: Source) -> DataFrame:
     """One row per file with its `header` names and its other `records`. Without a header, names are _c0, _c1..."""
-    separator = separator_of(source)
-    text = _text(source)
-    records = split_records(text, separator) if is_on(option(source, "multiLine")) else split_lines(text)
+    text, marks, comment = _text(source), marks_of(source), option(source, "comment")
+    records = split_records(text, *marks, comment) if is_on(option(source, "multiLine")) else split_lines(text, comment)
     cut = files.select(*origin(files), records.alias("all"))
-    first = split_fields(F.get("all", 0), separator)
+    first = split_fields(F.get("all", 0), *marks)
     if is_on(option(source, "header")):
         return cut.select(*origin(files), first.alias("header"), F.slice("all", 2, F.size("all")).alias("records"))
     schema = declared_schema(source)
@@ -60,10 +78,10 @@ def parse_csv_files(files: DataFrame, source: Source) -> DataFrame:
     """One row per record, with each column found by name in the header of the record's own file.
 
     Names match whatever their case and outer spaces; of two equal names the first counts. Empty and
-    missing fields are null, and surplus ones are ignored. Takes the options `header`, `sep`, `encoding`,
-    `multiLine`, `nullValue` and `inferSchema`. Without a `schema`, a first pass collects the names in all headers.
+    missing fields are null, and surplus ones are ignored. Takes the `DIALECT_OPTIONS`, `header`,
+    `comment`, `multiLine` and `inferSchema`. Without a `schema`, a first pass collects the names in all headers.
     """
-    refuse_other_options(source, "header", "sep", "delimiter", "encoding", "multiLine", "nullValue", "inferSchema")
+    refuse_other_options(source, *DIALECT_OPTIONS, "header", "comment", "multiLine", "inferSchema")
     headed = _headed_records(files, source)
     schema = declared_schema(source) or _schema_from_headers(headed)
     header = F.transform("header", _comparable)
@@ -72,7 +90,7 @@ def parse_csv_files(files: DataFrame, source: Source) -> DataFrame:
         headed.withColumn("positions", positions.cast("array<int>"))
         .withColumn("record", F.explode_outer("records"))
         .where(F.col("record").isNotNull() | earlier_error(files).isNotNull())
-        .withColumn("fields", split_fields(F.col("record"), separator_of(source)))
+        .withColumn("fields", split_fields(F.col("record"), *marks_of(source)))
     )
     texts = [F.expr(f"nullif(get(fields, positions[{index}]), '')") for index in range(len(schema))]
     if null_text := option(source, "nullValue"):
@@ -80,7 +98,7 @@ def parse_csv_files(files: DataFrame, source: Source) -> DataFrame:
     types = [field.dataType for field in schema]
     if texts and is_on(option(source, "inferSchema")) and not source.get("schema"):
         types = _inferred_types(split, texts)
-    values = (parse_text(text, target).alias(name) for text, target, name in zip(texts, types, schema.names))
+    values = (in_dialect(text, target, source).alias(name) for text, target, name in zip(texts, types, schema.names))
     return split.select(*origin(files), *values)
 
 
@@ -92,7 +110,7 @@ def csv_values(files: DataFrame, **options: Any) -> DataFrame:
     source = {"options": {**options, "header": True}}
     headed = _headed_records(files.withColumnRenamed("path", FILE), source)
     records = headed.select(FILE, "header", F.explode_outer("records").alias("record"))
-    split = records.select(FILE, "header", split_fields(F.col("record"), separator_of(source)).alias("fields"))
+    split = records.select(FILE, "header", split_fields(F.col("record"), *marks_of(source)).alias("fields"))
     cells = split.select(FILE, "header", "fields", F.posexplode("header").alias("position", "column_name"))
     return cells.where(F.array_position("header", F.col("column_name")) == F.col("position") + 1).select(
         F.col(FILE).alias("path"), "column_name", F.nullif(F.get("fields", "position"), F.lit("")).alias("value")
@@ -102,7 +120,7 @@ def csv_values(files: DataFrame, **options: Any) -> DataFrame:
 def record_defects(files: DataFrame, **options: Any) -> DataFrame:
     """Per `path`, its `records`, those with fewer or more fields than its header, and those that repeat another."""
     source = {"options": {**options, "header": True}}
-    widths = F.transform("records", lambda record: F.size(split_fields(record, separator_of(source))))
+    widths = F.transform("records", lambda record: F.size(split_fields(record, *marks_of(source))))
     measured = _headed_records(files.withColumnRenamed("path", FILE), source).withColumn("widths", widths)
     return measured.selectExpr(
         f"{FILE} AS path",

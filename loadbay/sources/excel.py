@@ -23,6 +23,10 @@ ship_with_tasks(__name__)
 _SHEET_ROWS = f"{FILE} string, _row int, _cells map<string,struct<kind:string,text:string>>, {ERROR} string"
 _ROWS_PER_BATCH = 10_000
 
+# The type names of pandas that mean something else, or nothing, to Spark.
+_DTYPES = {"str": "string", "object": "string", "int": "bigint", "int64": "bigint", "int32": "int", "bool": "boolean"}
+_DTYPES |= {"float": "double", "float64": "double", "float32": "float", "datetime64[ns]": "timestamp_ntz"}
+
 
 @dataclass(frozen=True)
 class SheetOptions:
@@ -34,6 +38,16 @@ class SheetOptions:
     skiprows: int = 0
     usecols: str | Sequence[int | str] | None = None
     nrows: int | None = None
+    na_values: str | Sequence[object] = ()
+    dtype: str | Mapping[str, str] | None = None
+
+    def null_texts(self) -> list[str]:
+        return [self.na_values] if isinstance(self.na_values, str) else [str(value) for value in self.na_values]
+
+    def typed(self, inferred: T.StructField) -> T.StructField:
+        """The column with the type that `dtype` gives it, by a name of pandas or of Spark."""
+        name = self.dtype.get(inferred.name) if isinstance(self.dtype, Mapping) else self.dtype
+        return T.StructField(inferred.name, T.DataType.fromDDL(_DTYPES.get(name.lower(), name))) if name else inferred
 
     def _keeps(self, position: int, name: str) -> bool:
         if not isinstance(self.usecols, str):
@@ -98,7 +112,7 @@ def _inferred_schema(rows: DataFrame) -> T.StructType:
     return schema
 
 
-def _cell_value(field: T.StructField) -> Column:
+def _cell_value(field: T.StructField, null_texts: list[str]) -> Column:
     cell = F.col("_cells")[field.name]
     match field.dataType:
         case T.NumericType():
@@ -109,7 +123,7 @@ def _cell_value(field: T.StructField) -> Column:
             fits = cell["kind"] == "date"
         case _:
             fits = F.lit(True)
-    return F.when(fits, cell["text"].try_cast(field.dataType)).alias(field.name)
+    return F.when(fits & ~cell["text"].isin(null_texts), cell["text"].try_cast(field.dataType)).alias(field.name)
 
 
 def parse_workbooks(files: DataFrame, source: Source) -> DataFrame:
@@ -122,10 +136,11 @@ def parse_workbooks(files: DataFrame, source: Source) -> DataFrame:
     refuse_other_options(source, *(field.name for field in fields(SheetOptions)))
     keywords = {name.lower(): value for name, value in options(source).items() if name.lower() not in LISTING_OPTIONS}
     decoded = T.StructType.fromDDL(_SHEET_ROWS)
-    decode = partial(_decode, layout=SheetOptions(**keywords), schema=to_arrow_schema(decoded))
+    layout = SheetOptions(**keywords)
+    decode = partial(_decode, layout=layout, schema=to_arrow_schema(decoded))
     rows = files.select(FILE, "content", earlier_error(files).alias(ERROR)).mapInArrow(decode, decoded)
     if (schema := declared_schema(source)) is None:
         rows = materialize(rows)
-        schema = _inferred_schema(rows)
+        schema = [layout.typed(field) for field in _inferred_schema(rows)]
     row_number = [F.col("_row").alias(source["row_column"])] if source.get("row_column") else []
-    return rows.select(FILE, *row_number, *map(_cell_value, schema), ERROR)
+    return rows.select(FILE, *row_number, *(_cell_value(field, layout.null_texts()) for field in schema), ERROR)

@@ -2,27 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType
 
-from loadbay.folders import absolute_path
+from loadbay.folders import absolute_path, literal_pattern, materialize
+from loadbay.frames import union_all
 from loadbay.functions.csv_text import decode_text, is_blank, split_lines
 from loadbay.sources.rejects import ERROR, FILE, earlier_error, origin
 from loadbay.sources.settings import LISTING_OPTIONS, Source, declared_schema, is_on, option, options, require
 
+MOST_WHOLE_FILE_BYTES = 2**31 - 1
 
-def relative_path(spark: SparkSession, base: str) -> Column:
-    """The path of each row's file from the folder `base`, or in full if it lies elsewhere."""
-    escaped = F.regexp_replace("_metadata.file_path", "^[^/]*:(//[^/]*)?", "")
-    path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_MOST_FOOTER_BYTES = 1024 * 1024
+
+
+def _from_base(spark: SparkSession, uri: Column, base: str) -> Column:
     prefix = absolute_path(spark, base).rstrip("/") + "/"
+    path = _unescaped(F.regexp_replace(uri, "^[^/]*:(//[^/]*)?", ""))
     return F.regexp_replace(path, "^" + "".join(rf"\x{{{ord(char):x}}}" for char in prefix), "")
 
 
-def _with_file(rows: DataFrame, source: Source) -> DataFrame:
-    base = source.get("base_path", source["path"])
-    return rows.select(relative_path(rows.sparkSession, base).alias(FILE), "*")
+def _unescaped(uri: Column) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def relative_path(spark: SparkSession, base: str) -> Column:
+    """The path of each row's file from the folder `base`, or in full if it lies elsewhere."""
+    return _from_base(spark, F.col("_metadata.file_path"), base)
+
+
+def _base(source: Source) -> str:
+    return source.get("base_path", source["path"])
+
+
+def _load(reader: DataFrameReader | DataStreamReader, source: Source) -> DataFrame:
+    """All of the source's path, or `only_files` of it, which keep the columns that their folders give them."""
+    if not (chosen := source.get("only_files")):
+        return reader.load(source.get("path"))
+    if any("=" in path for path in chosen) and literal_pattern(source["path"]) == source["path"]:
+        reader = reader.option("basePath", source["path"])
+    return reader.load([literal_pattern(path) for path in chosen])
+
+
+def _with_file(rows: DataFrame, source: Source, name: str = FILE) -> DataFrame:
+    return rows.select(relative_path(rows.sparkSession, _base(source)).alias(name), "*")
 
 
 def _evened_out(rows: DataFrame, source: Source) -> DataFrame:
@@ -30,9 +56,16 @@ def _evened_out(rows: DataFrame, source: Source) -> DataFrame:
     return rows.hint("rebalance") if is_on(source.get("rebalance")) else rows
 
 
-def _scan(spark: SparkSession, source: Source, spark_format: str, **reader_options: str) -> DataFrame:
+def _open(spark: SparkSession, source: Source, spark_format: str, **reader_options: str) -> DataFrame:
     listing = {name: value for name, value in options(source).items() if name.lower() in LISTING_OPTIONS}
-    return _with_file(spark.read.format(spark_format).options(**listing, **reader_options).load(source["path"]), source)
+    reader = (spark.readStream if source.get("type") == "stream" else spark.read).format(spark_format)
+    if spark_format == "binaryFile":
+        reader = reader.schema(_BINARY_FILE_SCHEMA)
+    return _load(reader.options(**listing, **reader_options), source)
+
+
+def _scan(spark: SparkSession, source: Source, spark_format: str, **reader_options: str) -> DataFrame:
+    return _with_file(_open(spark, source, spark_format, **reader_options), source)
 
 
 def read_with_spark(spark: SparkSession, source: Source) -> DataFrame:
@@ -41,8 +74,29 @@ def read_with_spark(spark: SparkSession, source: Source) -> DataFrame:
     reader = reader.format(source["format"]).options(**options(source))
     if schema := declared_schema(source):
         reader = reader.schema(schema)
-    rows = reader.load(source.get("path"))
-    return _evened_out(_with_file(rows, source) if source.get("path_column") else rows, source)
+    rows, path_column = _load(reader, source), source.get("path_column")
+    return _evened_out(_with_file(rows, source, path_column) if path_column else rows, source)
+
+
+def list_files(spark: SparkSession, source: Source) -> DataFrame:
+    """Each file with its `full_path`, `length` and `modified_at`, without opening any.
+
+    Spark's scans pass over empty files, so those are taken from its index of the folder, and have no time.
+    """
+    scan = _open(spark, source, "binaryFile")
+    indexed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    uris = spark._jsparkSession.createDataset(indexed, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    uri = F.col("value")
+    named = DataFrame(uris.toDF(), spark).select(
+        _from_base(spark, uri, _base(source)).alias(FILE), _unescaped(uri).alias("full_path")
+    )
+    filled = _with_file(scan, source).select(FILE, "length", F.col("modificationTime").alias("modified_at"))
+    return named.join(filled, FILE, "left").fillna({"length": 0})
+
+
+def _with_errors(rows: DataFrame, files: DataFrame, error: Column) -> DataFrame:
+    """`rows` and a read error for each of `files` for which `error` isn't null."""
+    return rows.unionByName(files.select(FILE, error.alias(ERROR)).dropna(), allowMissingColumns=True)
 
 
 def read_whole_files(spark: SparkSession, source: Source) -> DataFrame:
@@ -50,6 +104,40 @@ def read_whole_files(spark: SparkSession, source: Source) -> DataFrame:
     return _evened_out(_scan(spark, source, "binaryFile").select(FILE, "content"), source)
 
 
+def read_checked_files(spark: SparkSession, source: Source, *, may_be_empty: bool = False) -> DataFrame:
+    """Like `read_whole_files`, but outside streams those files are read errors."""
+    if source.get("type") == "stream":
+        return read_whole_files(spark, source)
+    fits = F.col("length") <= MOST_WHOLE_FILE_BYTES
+    error = F.when(~fits, "the file is too large to be read in one piece")
+    error = error if may_be_empty else error.when(F.col("length") == 0, "the file is empty")
+    readable = _evened_out(_scan(spark, source, "binaryFile").where(fits).select(FILE, "content"), source)
+    return _with_errors(readable, list_files(spark, source), error)
+
+
+def read_checked_parquet(spark: SparkSession, source: Source) -> DataFrame:
+    """Parquet files as `schema`, all or nothing: a damaged file gives a read error and none of its rows.
+
+    Spark's reader skips only the rest of such a file. What it gave is therefore held against the file's footer,
+    which is all that a count without columns reads.
+    """
+    require(source, "schema")
+    lenient = {**options(source), "ignoreCorruptFiles": True}
+    scan = read_with_spark(spark, {**source, "format": "parquet", "options": lenient, "path_column": FILE})
+    rows = materialize(scan)
+    # An intact file without rows is little more than its footer.
+    footers = _scan(spark, source, "binaryFile").where(F.col("length") <= _MOST_FOOTER_BYTES)
+    signs = [
+        scan.select(FILE, F.lit(1).alias("unread")),
+        rows.select(FILE, F.lit(-1).alias("unread")),
+        footers.where(F.endswith("content", F.lit(b"PAR1"))).select(FILE, F.lit(0).alias("unread")),
+        list_files(spark, source).select(FILE, F.lit(None).alias("unread")),
+    ]
+    totals = union_all(signs).groupBy(FILE).agg(F.sum("unread").alias("unread"))
+    damaged = materialize(totals.where("unread IS DISTINCT FROM 0").select(FILE))
+    return _with_errors(rows.join(damaged, FILE, "left_anti"), damaged, F.lit("the file isn't intact Parquet"))
+
+
 def read_lines(spark: SparkSession, source: Source) -> DataFrame:
     """One row per `line` that isn't blank. Lines end in LF or CRLF, and large files are split over tasks."""
     text = decode_text(F.col("value").cast("binary"), option(source, "encoding", "UTF-8"))
@@ -74,12 +162,11 @@ def read_checked_xml(spark: SparkSession, source: Source) -> DataFrame:
     require(options(source), "rootTag", "rowTag")
     root, row = option(source, "rootTag"), option(source, "rowTag")
     reader = spark.read.format("xml").options(**options(source)).option("columnNameOfCorruptRecord", ERROR)
-    records = _with_file(reader.schema(declared_schema(source).add(ERROR, StringType())).load(source["path"]), source)
+    records = _with_file(_load(reader.schema(declared_schema(source).add(ERROR, StringType())), source), source)
     records = records.withColumn(ERROR, F.when(F.col(ERROR).isNotNull(), f"an element {row} is malformed"))
 
     closes_root = F.col("value").rlike(rf"</\Q{root}\E\s*>|<\Q{root}\E(\s[^>]*)?/>")
     pieces = _scan(spark, source, "text", lineSep=f"</{row}>")
-    cut_short = pieces.groupBy(FILE).agg(F.bool_or(closes_root).alias("closed")).where(~F.col("closed"))
-    return _evened_out(records, source).unionByName(
-        cut_short.select(FILE, F.lit("the file is cut short").alias(ERROR)), allowMissingColumns=True
-    )
+    closed = pieces.where(closes_root).select(FILE)
+    cut_short = list_files(spark, source).join(closed, FILE, "left_anti")
+    return _with_errors(_evened_out(records, source), cut_short, F.lit("the file is cut short"))

@@ -4,21 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DataType,
-    DateType,
-    FractionalType,
-    NumericType,
-    StructField,
-    TimestampNTZType,
-    TimestampType,
-)
+from pyspark.sql.types import DataType, DateType, NumericType, StructField, TimestampNTZType, TimestampType
 
 from loadbay.functions.casts import NUMBER, parse_text, utc_clock_time
 from loadbay.functions.columns import all_of, column
 from loadbay.functions.csv_text import split_fields
 from loadbay.operators.json_text import ScalarReader, scalar_or_its_text, with_object
-from loadbay.sources.csv_files import separator_of
+from loadbay.sources.csv_files import DIALECT_OPTIONS, in_dialect, marks_of
 from loadbay.sources.rejects import ERROR, FILE, RECORD, earlier_error, origin
 from loadbay.sources.settings import Source, declared_schema, option, options, refuse_other_options, require
 
@@ -45,31 +37,22 @@ def parse_fixed_width(lines: DataFrame, source: Source) -> DataFrame:
     return lines.where(is_record | earlier_error(lines).isNotNull()).select(*origin(lines), *fields)
 
 
-def _in_dialect(text: Column, target: DataType, source: Source) -> Column:
-    if isinstance(target, FractionalType) and (mark := option(source, "decimal", ".")) != ".":
-        return parse_text(F.translate(text, mark + ".", "." + mark), target)
-    if isinstance(target, DateType) and (pattern := option(source, "dateFormat")):
-        day = F.try_to_date(text, pattern)
-        return F.when(F.year(day).between(1, 9999), day)
-    return parse_text(text, target)
-
-
 def parse_delimited(lines: DataFrame, source: Source) -> DataFrame:
     """Read headerless CSV lines strictly, as the columns of `schema`.
 
-    Takes the options `sep`, `nullValue`, `dateFormat` and `decimal`, the decimal mark. A line with too
+    Takes the `DIALECT_OPTIONS`, among which `decimal` is the decimal mark. A line with too
     few or too many fields, or with a value that doesn't read as its type, is a read error.
     """
     require(source, "schema")
-    refuse_other_options(source, "sep", "delimiter", "nullValue", "dateFormat", "decimal", "encoding", "compression")
+    refuse_other_options(source, *DIALECT_OPTIONS, "compression")
     schema = declared_schema(source)
     null_texts = ["", option(source, "nullValue", "")]
     fields = F.transform(
-        split_fields(F.col("line"), separator_of(source)), lambda text: F.when(~text.isin(null_texts), text)
+        split_fields(F.col("line"), *marks_of(source)), lambda text: F.when(~text.isin(null_texts), text)
     )
     texts = {field.name: F.get("_fields", index) for index, field in enumerate(schema)}
     typed = lines.select(*origin(lines), F.col("line").alias(RECORD), fields.alias("_fields")).withColumns(
-        {field.name: _in_dialect(texts[field.name], field.dataType, source) for field in schema}
+        {field.name: in_dialect(texts[field.name], field.dataType, source) for field in schema}
     )
     all_read = all_of(text.isNull() | column(name).isNotNull() for name, text in texts.items())
     is_good = F.col("_is_good")

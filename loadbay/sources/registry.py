@@ -14,8 +14,16 @@ from loadbay.sources.csv_files import parse_csv_files
 from loadbay.sources.database import read_database
 from loadbay.sources.encrypted import open_with_key
 from loadbay.sources.excel import parse_workbooks
-from loadbay.sources.files import lines_of, read_checked_xml, read_lines, read_whole_files, read_with_spark
-from loadbay.sources.rejects import ERROR, FILE
+from loadbay.sources.files import (
+    lines_of,
+    read_checked_files,
+    read_checked_parquet,
+    read_checked_xml,
+    read_lines,
+    read_whole_files,
+    read_with_spark,
+)
+from loadbay.sources.rejects import ERROR, FILE, RECORD
 from loadbay.sources.secrets import Secrets
 from loadbay.sources.settings import Source, is_on, option, options, require
 
@@ -29,7 +37,10 @@ _LINE_PARSERS = {
 }
 _WHOLE_FILE_FORMATS = {"excel", "csv_by_header"}
 
-_named_readers: dict[str, tuple[Reader, Sequence[str]]] = {"checked_xml": (read_checked_xml, ())}
+_named_readers: dict[str, tuple[Reader, Sequence[str]]] = {
+    "checked_parquet": (read_checked_parquet, ()),
+    "checked_xml": (read_checked_xml, ()),
+}
 
 
 def register_source(name: str, reader: Reader, required_options: Sequence[str] = ()) -> None:
@@ -41,6 +52,8 @@ def register_source(name: str, reader: Reader, required_options: Sequence[str] =
 
 
 def _with_path_column(rows: DataFrame, source: Source) -> DataFrame:
+    if taken := [name for name in (FILE, ERROR, RECORD) if rows.columns.count(name) > 1]:
+        raise SourceError(f"the format {source['format']} needs the column name {taken[0]} for itself")
     if source.get("path_column"):
         rows = rows.select(F.col(FILE).alias(source["path_column"]), "*")
     return rows if ERROR in rows.columns else rows.drop(FILE)
@@ -71,14 +84,16 @@ def _read_folder(spark: SparkSession, source: Source, secrets: Secrets) -> DataF
     name = source["format"]
     if is_on(source.get("encrypted")):
         key = source.get("encryption_key") or secrets.fetch(source, "encryption_key")[0]
-        return _parse_contents(open_with_key(read_whole_files(spark, source), key), source)
-    if name in _WHOLE_FILE_FORMATS:
+        return _parse_contents(open_with_key(read_checked_files(spark, source), key), source)
+    if name == "excel":
+        return _parse_contents(read_checked_files(spark, source), source)
+    if name == "csv_by_header" and source.get("on_read_error") == "set_aside":
+        return _parse_contents(read_checked_files(spark, source, may_be_empty=True), source)
+    if name == "csv_by_header":
         return _parse_contents(read_whole_files(spark, source), source)
-    if name in _LINE_PARSERS and option(source, "compression") == "gzip":
-        return _parse_contents(gunzip_text(read_whole_files(spark, source)), source)
-    if name in _LINE_PARSERS:
-        return _LINE_PARSERS[name](read_lines(spark, source), source)
-    return read_with_spark(spark, source)
+    if option(source, "compression") == "gzip":
+        return _parse_contents(gunzip_text(read_checked_files(spark, source)), source)
+    return _LINE_PARSERS[name](read_lines(spark, source), source)
 
 
 def _with_secret_options(source: Source, secrets: Secrets) -> Source:
@@ -106,6 +121,7 @@ def read_source(spark: SparkSession, source: Source, secrets: Secrets | None = N
             reader, required_options = _named_readers[source["format"]]
             require(options(source), *required_options)
             rows = reader(spark, source)
-        else:
-            rows = _read_folder(spark, source, secrets) if source_type == "file" else read_with_spark(spark, source)
-        return _with_path_column(rows, source)
+            return _with_path_column(rows, source) if source.get("path_column") else rows
+        if is_on(source.get("encrypted")) or source["format"] in (*_WHOLE_FILE_FORMATS, *_LINE_PARSERS):
+            return _with_path_column(_read_folder(spark, source, secrets), source)
+        return read_with_spark(spark, source)

@@ -33,10 +33,13 @@ def earlier_error(rows: DataFrame) -> Column:
     return F.col(ERROR) if ERROR in rows.columns else F.lit(None).cast("string")
 
 
+def _reports_errors(rows: DataFrame) -> bool:
+    """Whether a reader added its columns. In any other rows, a column of such a name is the source's own."""
+    return {FILE, ERROR} <= set(rows.columns)
+
+
 def readable_rows(rows: DataFrame) -> DataFrame:
-    if ERROR in rows.columns:
-        rows = rows.where(F.col(ERROR).isNull())
-    return rows.drop(FILE, ERROR, RECORD)
+    return rows.where(F.col(ERROR).isNull()).drop(FILE, ERROR, RECORD) if _reports_errors(rows) else rows
 
 
 def read_errors(rows: DataFrame) -> DataFrame:
@@ -49,14 +52,14 @@ def read_errors(rows: DataFrame) -> DataFrame:
 
 def refuse_read_errors(stored_rows: DataFrame) -> DataFrame:
     """The rows of a reader, or a `SourceError` naming a file if anything was unreadable."""
-    if ERROR in stored_rows.columns and (first := read_errors(stored_rows).select("path", "error").first()):
+    if _reports_errors(stored_rows) and (first := read_errors(stored_rows).select("path", "error").first()):
         raise SourceError(f"{first.path}: {first.error}")
     return readable_rows(stored_rows)
 
 
 def set_aside_read_errors(stored_rows: DataFrame, rejects: Table, load_id: int) -> DataFrame:
     """The readable rows of a reader. All else is appended to `rejects`, and the first few are logged."""
-    if ERROR in stored_rows.columns:
+    if _reports_errors(stored_rows):
         writes.append(rejects, rejects.rebalanced(read_errors(stored_rows)), load_id)
         examples = writes.read_loads(rejects, [load_id]).select("path", "error").orderBy("path").take(_LOGGED_ERRORS)
         for path, error in dict.fromkeys(examples):

@@ -13,6 +13,7 @@ Source = Mapping[str, Any]
 
 # The options that choose which files of a folder are read, whatever their format.
 LISTING_OPTIONS = {"pathglobfilter", "recursivefilelookup", "modifiedbefore", "modifiedafter"}
+LISTING_OPTIONS |= {"maxfileage", "maxfilespertrigger", "maxbytespertrigger", "latestfirst"}
 
 
 def require(settings: Mapping[str, Any], *names: str) -> None:

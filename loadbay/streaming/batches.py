@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.errors import LoadError
 from loadbay.folders import shared_folder
-from loadbay.tables import Table
+from loadbay.tables import Table, maintenance, writes
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -19,8 +19,22 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def checkpoint_for(table: Table) -> str:
-    """The default checkpoint of the stream that fills `table`, in the cluster's shared folder."""
-    return f"{shared_folder(table.spark)}/streams/{table.name.lower()}"
+    """The default checkpoint of the stream that fills `table`, which a later application will find again.
+
+    It is in the folder that `spark.checkpoint.dir` names, or without that setting beside the table's own files.
+    """
+    if table.spark.conf.get("spark.checkpoint.dir", None):
+        return f"{shared_folder(table.spark)}/streams/{table.name.lower()}"
+    return f"{table.data_folder()}/_checkpoint"
+
+
+def fold_earlier_batches(load_id: int, *tables: Table) -> None:
+    """Now and then, fold what the stream appended before the batch `load_id`, which Spark will never replay."""
+    stream, batch_no = divmod(load_id, 1 << 32)
+    if batch_no and batch_no % maintenance.LOADS_PER_FOLD == 0:
+        for table in tables:
+            if table.exists() and writes.keeps_loads_apart(table):
+                maintenance.fold_when_many(table, lambda earlier: stream << 32 <= earlier < load_id)
 
 
 def _load_id(batch: DataFrame, batch_no: int) -> int:

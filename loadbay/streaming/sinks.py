@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.columns import column, columns, is_among
 from loadbay.operators.joins import narrowed_to
+from loadbay.streaming.batches import fold_earlier_batches
 from loadbay.tables import Table, writes
 
 _LAST_COUNTED_LOAD = "loadbay.lastCountedLoad"
@@ -37,6 +38,7 @@ def unseen_rows(table: Table, rows: DataFrame, load_id: int, id_column: str, day
 def append_unseen(table: Table, rows: DataFrame, load_id: int, id_column: str, day_column: str) -> None:
     """Append the `unseen_rows`, so that the table has each id once however often it is delivered."""
     writes.append(table, unseen_rows(table, rows, load_id, id_column, day_column), load_id)
+    fold_earlier_batches(load_id, table)
 
 
 def add_counts(table: Table, increments: DataFrame, load_id: int, keys: Sequence[str]) -> None:
@@ -49,4 +51,3 @@ def add_counts(table: Table, increments: DataFrame, load_id: int, keys: Sequence
             rows = table.read().unionByName(increments) if table.exists() else increments
             totals = (F.sum(column(name)).alias(name) for name in rows.drop(*keys).columns)
             table.replace(rows.groupBy(*columns(keys)).agg(*totals), properties={_LAST_COUNTED_LOAD: str(load_id)})
-    table.remove_superseded()

@@ -1,8 +1,8 @@
 """Tables in Spark's catalog: writing, merging and compacting them."""
 
 from loadbay.tables.connector_table import ConnectorTable
-from loadbay.tables.parquet_table import ParquetTable
+from loadbay.tables.parquet_table import KeyBuckets, ParquetTable
 from loadbay.tables.table import Table
 from loadbay.tables.warehouse import Warehouse
 
-__all__ = ["ConnectorTable", "ParquetTable", "Table", "Warehouse"]
+__all__ = ["ConnectorTable", "KeyBuckets", "ParquetTable", "Table", "Warehouse"]

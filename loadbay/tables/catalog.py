@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
@@ -20,8 +19,6 @@ Partition = tuple[str | None, ...]
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_PARALLEL_STATEMENTS = 8
-
 
 def parse_partition(path: str) -> Partition:
     """The values in a path like `day=2026-03-01/store=007`."""
@@ -53,8 +50,15 @@ class CatalogEntry:
     def properties(self) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name}").collect())
 
-    def partitions(self) -> list[Partition]:
-        return [parse_partition(path) for (path,) in self.spark.sql(f"SHOW PARTITIONS {self.sql_name}").collect()]
+    def partitions(self, having: Mapping[str, str]) -> list[Partition]:
+        chosen = self._partition_clause(list(having), tuple(having.values())) if having else ""
+        paths = self.spark.sql(f"SHOW PARTITIONS {self.sql_name} {chosen}").collect()
+        return [parse_partition(path) for (path,) in paths]
+
+    def path_of(self, layout: Sequence[str], partition: Partition) -> str:
+        """What a partition's folder adds to the table's location, escaped as Spark's writers do it."""
+        naming = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        return "".join(f"/{naming.getPartitionPathString(*pair)}" for pair in zip(layout, partition, strict=True))
 
     def ensure_database(self, location: str | None) -> str:
         """Create the table's database at `location` if it is absent, and return its folder."""
@@ -80,30 +84,27 @@ class CatalogEntry:
         if properties:
             self._alter(f"SET {_properties_clause(properties)}")
 
-    def unset_property(self, name: str) -> None:
-        self._alter(f"UNSET TBLPROPERTIES ({quote_text(name)})")
+    def unset_properties(self, *names: str) -> None:
+        self._alter(f"UNSET TBLPROPERTIES IF EXISTS ({', '.join(map(quote_text, names))})")
+
+    def forget(self) -> None:
+        """Drop the entry of a table that `create` made. As that has a location of its own, its files stay."""
+        self.spark.sql(f"DROP TABLE {self.sql_name}")
 
     def point_at(self, path: str) -> None:
         self._alter(f"SET LOCATION {quote_text(path)}")
 
-    def point_partitions_at(
-        self, layout: Sequence[str], paths: Mapping[Partition, str], stored: Collection[Partition]
-    ) -> None:
-        """Give each partition its path, adding those that aren't among the `stored` ones."""
-        moves, additions = [], []
-        for partition, path in paths.items():
-            if partition in stored:
-                moves.append(f"{self._partition_clause(layout, partition)} SET LOCATION {quote_text(path)}")
-            else:
-                additions.append(f"{self._partition_clause(layout, partition)} LOCATION {quote_text(path)}")
-        if additions:
-            self._alter("ADD " + " ".join(additions))
-        with ThreadPoolExecutor(_PARALLEL_STATEMENTS) as pool:
-            list(pool.map(self._alter, moves))
+    def add_partitions(self, layout: Sequence[str], paths: Mapping[Partition, str]) -> None:
+        if paths:
+            added = (f"{self._partition_clause(layout, one)} LOCATION {quote_text(paths[one])}" for one in paths)
+            self._alter("ADD IF NOT EXISTS " + " ".join(added))
+
+    def recover_partitions(self) -> None:
+        self._alter("RECOVER PARTITIONS")
 
     def drop_partitions(self, layout: Sequence[str], partitions: Collection[Partition]) -> None:
         if partitions:
-            self._alter("DROP " + ", ".join(self._partition_clause(layout, partition) for partition in partitions))
+            self._alter("DROP IF EXISTS " + ", ".join(self._partition_clause(layout, one) for one in partitions))
 
     @staticmethod
     def _partition_clause(layout: Sequence[str], partition: Partition) -> str:

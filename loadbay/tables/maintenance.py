@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -11,17 +11,21 @@ from pyspark.sql import functions as F
 
 from loadbay.folders import literal_pattern
 from loadbay.frames import small_frame
-from loadbay.functions.columns import columns
+from loadbay.functions.columns import columns, quote_name
 from loadbay.tables import writes
 from loadbay.tables.catalog import Partition
-from loadbay.tables.parquet_table import ParquetTable
+from loadbay.tables.parquet_table import TARGET_FILE_BYTES, ParquetTable, partition_array
+from loadbay.tables.receipts import with_receipts
 
-TARGET_FILE_BYTES = 256 * 1024 * 1024
+LOADS_PER_FOLD = 32
+
+# A fold's id is negative: its level, which says how often its rows were folded, times this, plus a serial number.
+_IDS_PER_LEVEL = 1_000_000_000
 
 
 def _first_rows(table: ParquetTable) -> DataFrame:
     """One row of each file."""
-    return table.read().where("_metadata.row_index = 0")
+    return table.read_with_buckets().where("_metadata.row_index = 0")
 
 
 def file_counts(table: ParquetTable) -> DataFrame:
@@ -38,7 +42,8 @@ def compact(table: ParquetTable, target_file_bytes: int = TARGET_FILE_BYTES) ->
     Rows don't change, and every partition keeps its old files until its new ones are complete.
     """
     with table.writing():
-        sizes = file_counts(table).select(table.partition_of_row(), "files", "bytes").collect()
+        values = partition_array(map(quote_name, table.partition_columns))
+        sizes = file_counts(table).select(values, "files", "bytes").collect()
         needed = ((tuple(partition), files, math.ceil(size / target_file_bytes)) for partition, files, size in sizes)
         plan = {partition: wanted for partition, files, wanted in needed if wanted < files}
         if plan:
@@ -55,19 +60,39 @@ def compact(table: ParquetTable, target_file_bytes: int = TARGET_FILE_BYTES) ->
     return list(plan)
 
 
+def _level(load_id: int) -> int:
+    return max(-load_id, 0) // _IDS_PER_LEVEL
+
+
 def fold_loads(table: ParquetTable, load_ids: Collection[int]) -> None:
-    """Put the rows of finished loads together under the greatest of their ids. None of them can be retried afterwards.
+    """Put the rows of finished loads together under a new, negative id. A later retry of one of them changes nothing.
 
     Every append gives a table new partitions, so one that a stream fills would otherwise gain them without end.
     """
     if load_ids:
         with table.writing():
-            rows = table.rebalanced(writes.read_loads(table, load_ids).drop(table.load_column))
-            writes.append_loads(table, rows, F.lit(max(load_ids)), load_ids, clustered_by=table.partition_columns)
+            level = 1 + max(map(_level, load_ids))
+            taken = (load_id for load_id in writes.stored_loads(table) if _level(load_id) == level)
+            fold_id = min(taken, default=-level * _IDS_PER_LEVEL) - 1
+            rows = writes.read_loads(table, load_ids).withColumn(table.load_column, F.lit(fold_id).cast("bigint"))
+            receipts = with_receipts(table, (writes.settled_receipt(load_id) for load_id in load_ids if load_id >= 0))
+            writes.replace_loads(table, rows, [*load_ids, fold_id], properties=receipts)
+
+
+def fold_when_many(table: ParquetTable, is_finished: Callable[[int], bool]) -> None:
+    """Fold the finished loads if there are `LOADS_PER_FOLD` of them, and likewise the folds of each level.
+
+    After n loads the table then has some log n of them, and no row has been rewritten more often than that.
+    """
+    with table.writing():
+        loads = [load_id for load_id in writes.stored_loads(table) if load_id < 0 or is_finished(load_id)]
+        for level in sorted(set(map(_level, loads))):
+            if len(alike := [load_id for load_id in loads if _level(load_id) == level]) >= LOADS_PER_FOLD:
+                fold_loads(table, alike)
 
 
 def unused_files(table: ParquetTable) -> DataFrame:
-    """The files of earlier writes that the table no longer reads, for a retention job to remove.
+    """The replaced files of earlier runs, which loads never remove themselves, for a retention job.
 
     A write in progress shows here too, so only remove files whose `modified_at` is safely in the past.
     """

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from loadbay.errors import MergeConflictError
+from loadbay.errors import MergeConflictError, SchemaDriftError
 from loadbay.folders import staged
 from loadbay.frames import union_all
 from loadbay.functions.columns import column, columns, is_among, literal
@@ -29,11 +29,9 @@ from loadbay.operators.schemas import conform
 from loadbay.tables.catalog import Partition
 from loadbay.tables.connector_table import ConnectorTable
 from loadbay.tables.parquet_table import ParquetTable
+from loadbay.tables.receipts import with_receipts
 from loadbay.tables.table import Table
 
-_RECEIPTS = "loadbay.mergeReceipts"
-_EARLIER_RECEIPTS_KEPT = 100
-
 
 def merge(table: Table, batch: DataFrame, upsert: Upsert, *, evolve: bool = False, receipt: str | None = None) -> None:
     """Upsert `batch` into the table, creating it if it is absent. The batch may be read more than once.
@@ -42,7 +40,7 @@ def merge(table: Table, batch: DataFrame, upsert: Upsert, *, evolve: bool = Fals
     with `evolve`. If two of its rows match one stored row, `MergeConflictError` is raised and nothing changes.
 
     Merging a batch twice inserts its null keys twice. A `receipt` is therefore stored along with the rows,
-    so that a caller who was stopped can tell from `merge_receipts` whether its merge took effect.
+    so that a caller who was stopped can tell from `held_receipts` whether its merge took effect.
     """
     upsert.require_columns(batch)
     if not upsert.newer_by:
@@ -77,13 +75,17 @@ def merge_in_order(
     return refused
 
 
-def merge_newest(table: Table, rows: DataFrame, keys: Sequence[str], newer_by: Sequence[str]) -> None:
+def merge_newest(
+    table: Table, rows: DataFrame, keys: Sequence[str], newer_by: Sequence[str], *, evolve: bool = False
+) -> None:
     """Upsert each key's newest row, unless a newer one is stored. Rows with a null key are left out.
 
-    Such merges can be repeated and reordered freely. The table gains any of the columns `newer_by` that it
-    lacks, and rows stored before that always give way.
+    Such merges can be repeated and reordered freely. With `evolve`, the table gains any of the columns
+    `newer_by` that it lacks, and rows stored before that always give way.
     """
     if table.exists():
+        if not evolve and (lacking := rows.select(*columns(newer_by)).drop(*table.read().columns).columns):
+            raise SchemaDriftError(f"the table has no column {', '.join(lacking)} to tell newer rows by")
         rows = rows.select(*columns(dict.fromkeys([*table.read().columns, *newer_by])))
     # Writers reduce their batches side by side, and only take turns for the table itself.
     with staged(latest_per_key(rows, keys, newer_by), table.spark) as newest:
@@ -107,19 +109,12 @@ def undo_load(table: ParquetTable, history: History, load: Any, flag_column: str
             _rewrite(table, touched, table.read_partitions(touched).where(~is_undone).unionByName(restored))
 
 
-def merge_receipts(table: Table) -> list[str]:
-    """The receipts of the table's most recent merges."""
-    # A merge that was cut off while it switched the table already has its receipt, and is finished here.
-    with table.writing():
-        return table.properties().get(_RECEIPTS, "").split()
-
-
 def _merge(table: Table, batch: DataFrame, upsert: Upsert, evolve: bool, receipt: str | None) -> None:
     with table.writing():
         if not table.exists():
-            table.replace(upsert.with_action(batch, "inserted"), properties=_with_receipts(table, [receipt]))
+            table.replace(upsert.with_action(batch, "inserted"), properties=with_receipts(table, [receipt]))
         elif isinstance(table, ConnectorTable):
-            table.merge(_with_columns_of(table.read(), batch, upsert, evolve), upsert, _with_receipts(table, [receipt]))
+            table.merge(_with_columns_of(table.read(), batch, upsert, evolve), upsert, with_receipts(table, [receipt]))
         elif upsert.newer_by:
             _merge_if_newer(table, batch, upsert, evolve, receipt)
         elif not _merge_numbered(table, batch, F.lit(1), [receipt], upsert, evolve):
@@ -133,30 +128,37 @@ def _merge_numbered(
     stored = table.read() if table.exists() else rows.limit(0)
     numbered = rows.withColumn(BATCH_NO, number.cast("bigint"))
     batches = _with_columns_of(stored, numbered, upsert, evolve, StructField(BATCH_NO, LongType()))
-    stored = _candidates(table, stored, batches.drop(BATCH_NO), upsert)
+    stored, own = _candidates(table, batches.drop(BATCH_NO), upsert)
     searched = narrowed_to(stored, batches, upsert.keys)
     with staged(shared_keys(searched, batches, upsert.keys, len(receipts))) as shared:
         verdict = judge_batches(shared, len(receipts))
         if verdict.accepted:
             incoming = batches.where(F.col(BATCH_NO).isin(verdict.accepted))
-            touched = _touched(table, stored, shared, incoming, upsert, has_rows=verdict.most_copies > 0)
-            merged = merged_rows(stored.where(table.is_in(touched)), batches, shared, verdict, upsert)
+            touched = own or _touched(table, stored, shared, incoming, upsert, has_rows=verdict.most_copies > 0)
+            merged = merged_rows(_stored_like(stored, table, touched), batches, shared, verdict, upsert)
             _rewrite(table, touched, merged, [receipts[number - 1] for number in verdict.accepted])
     return verdict.accepted
 
 
 def _merge_if_newer(table: ParquetTable, newest: DataFrame, upsert: Upsert, evolve: bool, receipt: str | None) -> None:
     newest = _with_columns_of(table.read(), newest, upsert, evolve)
-    stored = _candidates(table, table.read(), newest, upsert)
-    touched = _touched(table, stored, newest, newest, upsert)
-    _rewrite(table, touched, merged_if_newer(stored.where(table.is_in(touched)), newest, upsert), [receipt])
+    stored, own = _candidates(table, newest, upsert)
+    touched = own or _touched(table, stored, newest, newest, upsert)
+    _rewrite(table, touched, merged_if_newer(_stored_like(stored, table, touched), newest, upsert), [receipt])
 
 
-def _candidates(table: ParquetTable, stored: DataFrame, batch: DataFrame, upsert: Upsert) -> DataFrame:
-    """The stored rows, with any new columns of `batch`. If keys decide the partition, only the batch's own are read."""
-    layout, keys = ({name.lower() for name in names} for names in (table.partition_columns, upsert.keys))
-    if layout and layout <= keys and not upsert.action_column:
-        stored = stored.where(table.is_in(_partitions_of(table, batch)))
+def _candidates(table: ParquetTable, batch: DataFrame, upsert: Upsert) -> tuple[DataFrame, set[Partition] | None]:
+    """The stored rows that `batch` may match. If keys decide the partition: those of its own, and which these are."""
+    deciding, keys = ({name.lower() for name in names} for names in (table.deciding_columns, upsert.keys))
+    own = _partitions_of(table, batch) if deciding and deciding <= keys and not upsert.action_column else None
+    return _stored_like(batch, table, own), own
+
+
+def _stored_like(batch: DataFrame, table: ParquetTable, partitions: set[Partition] | None) -> DataFrame:
+    """The rows of `partitions`, or of all, with any new columns of `batch`."""
+    if not table.exists():
+        return batch.limit(0)
+    stored = table.read() if partitions is None else table.read_partitions(partitions)
     return conform(stored, batch.schema, new_columns="drop")
 
 
@@ -187,18 +189,13 @@ def _partitions_of(table: ParquetTable, *frames: DataFrame) -> set[Partition]:
     return {tuple(partition) for (partition,) in partitions.distinct().collect()}
 
 
-def _with_receipts(table: Table, receipts: Sequence[str | None]) -> dict[str, str]:
-    if not any(receipts):
-        return {}
-    return {_RECEIPTS: " ".join([*merge_receipts(table)[-_EARLIER_RECEIPTS_KEPT:], *filter(None, receipts)])}
-
-
 def _rewrite(
     table: ParquetTable, partitions: Collection[Partition], rows: DataFrame, receipts: Sequence[str | None] = ()
 ) -> None:
     if not table.exists():
-        table.replace(rows, properties=_with_receipts(table, receipts))
+        table.replace(rows, properties=with_receipts(table, receipts))
     elif partitions:
-        table.replace(rows, properties=_with_receipts(table, receipts), where=lambda partition: partition in partitions)
+        properties = with_receipts(table, receipts)
+        table.replace(rows, properties=properties, where=lambda partition: partition in partitions, among=partitions)
     else:
         table.add_missing_columns(rows.schema)

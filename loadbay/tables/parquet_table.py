@@ -1,40 +1,74 @@
-"""A Parquet table that changes by writing a new folder and then pointing the catalog at it.
+"""A Parquet table in Spark's catalog, whose location holds its current rows and no others.
 
-No write touches a stored file. A job that fails or is stopped while it writes therefore leaves the
-table as it was, a table can be rewritten from its own rows in one pass, and running queries keep their
-files. An unpartitioned table switches in one step. A partitioned one takes several, so the switch is
-first noted in a table property, and if it is cut off the next writer finishes it.
+Rows are first written to a folder of their own, so a write that fails changes nothing and a table can be rewritten
+from its own rows. An unpartitioned table is then pointed at that folder, and a partitioned one has the written
+partitions moved in. If that step is cut off, the next writer repeats it. One application may write at a time.
 
-Threads take turns. Applications can't, so a write that finds itself overtaken by another one is refused.
+Replaced files are removed if this run wrote them. All others are kept, outside the table's location.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from loadbay.errors import ConcurrentWriteError, WriteError
-from loadbay.folders import OwnFolder, partition_paths
+from loadbay import folders
+from loadbay.errors import WriteError
+from loadbay.folders import OwnFolder
 from loadbay.functions.columns import columns, quote_name, quote_text
 from loadbay.tables.catalog import Partition, parse_partition
 from loadbay.tables.table import Table, lock_for
 
 PartitionFilter = Callable[[Partition], bool]
 
+KEY_BUCKET = "loadbay_key_bucket"
+TARGET_FILE_BYTES = 256 * 1024 * 1024
+
 _ADOPTED = "loadbay.adopted"
+_BUCKETS = "loadbay.buckets"
 _UNFINISHED_SWITCH = "loadbay.unfinishedSwitch"
-_VERSION = "loadbay.version"
+
+# The folders of table rows that this run has written, and each unpartitioned table's last but one.
+_written_here: set[str] = set()
+_previous_folders: dict[str, str] = {}
+
+
+class KeyBuckets(NamedTuple):
+    """Partitions by a hash of `keys`, so that a merge on them reads and rewrites only the buckets of its batch."""
+
+    keys: Sequence[str]
+    count: int
+
+    @property
+    def sql(self) -> str:
+        return f"CAST(pmod(xxhash64({', '.join(map(quote_name, self.keys))}), {self.count}) AS INT)"
+
+
+class _Shape(NamedTuple):
+    layout: tuple[str, ...]
+    buckets: KeyBuckets | None
+    location: str | None = None
+    is_adopted: bool = False
+
+
+def _packed(value: object) -> str:
+    """In hex, because Spark hides any property in which it finds a word like "token" or "url"."""
+    return json.dumps(value).encode().hex()
+
+
+def _unpacked(text: str):
+    return json.loads(bytes.fromhex(text))
 
 
 class ParquetTable(Table):
-    """`partition_by` applies when the table is created, and `load_column` then becomes its last partition column."""
+    """`partition_by` and `buckets` apply when the table is first written; `load_column` then partitions it too."""
 
     def __init__(
         self,
@@ -43,51 +77,66 @@ class ParquetTable(Table):
         partition_by: Sequence[str] = (),
         load_column: str | None = None,
         database_location: str | None = None,
+        buckets: KeyBuckets | None = None,
     ) -> None:
         super().__init__(spark, name, database_location)
         self.load_column = load_column
-        self._folder_name = f"{self._entry.table.lower()}.data"
-        self._declared_layout = tuple(dict.fromkeys([*partition_by, load_column] if load_column else partition_by))
-        self._stored_layout: tuple[str, ...] | None = None
+        layout = filter(None, [*partition_by, buckets and KEY_BUCKET, load_column])
+        self._declared = _Shape(tuple(dict.fromkeys(layout)), buckets)
+        self._known_shape: _Shape | None = None
         self._switch_lock = lock_for(name, "switch")
         self._is_writing = False
-        self._version_read: str | None = None
-        self._own_folders: dict[Partition, OwnFolder] = {}
-        self._superseded: list[list[OwnFolder]] = []
-
-    def read(self) -> DataFrame:
-        with self._switch_lock:
-            return super().read()
 
     @property
-    def partition_columns(self) -> tuple[str, ...]:
-        """Those of the stored table, or else those it will be created with."""
-        if self._stored_layout is None and self.exists():
+    def _shape(self) -> _Shape:
+        """That of the stored table, or else the one it will be created with."""
+        if self._known_shape is None and self.exists():
             details = self._entry.details()
             if details.get("provider", "").lower() != "parquet" or "bucket_columns" in details:
                 raise WriteError(f"{self.name} isn't a plain Parquet table")
-            self._stored_layout = tuple(details.get("partition_columns", ()))
-        return self._declared_layout if self._stored_layout is None else self._stored_layout
+            properties, layout = details.get("table_properties", {}), tuple(details.get("partition_columns", ()))
+            buckets = KeyBuckets(*_unpacked(properties[_BUCKETS])) if KEY_BUCKET in layout else None
+            self._known_shape = _Shape(layout, buckets, details["location"], _ADOPTED in properties)
+        return self._known_shape or self._declared
 
-    def partitions(self) -> list[Partition]:
-        """The stored partitions. An unpartitioned table is the single partition `()`."""
-        return self._entry.partitions() if self.partition_columns else [()]
+    @property
+    def partition_columns(self) -> tuple[str, ...]:
+        return self._shape.layout
+
+    @property
+    def deciding_columns(self) -> set[str]:
+        """The columns from whose values a row's partition follows."""
+        layout, buckets, *_ = self._shape
+        return set(layout) - {KEY_BUCKET} | set(buckets.keys if buckets else ())
+
+    def read(self) -> DataFrame:
+        return self.read_with_buckets().drop(KEY_BUCKET)
+
+    def read_with_buckets(self) -> DataFrame:
+        with self._switch_lock:
+            return super().read()
+
+    def partitions(self, having: Mapping[str, str] | None = None) -> list[Partition]:
+        """The stored partitions, or those `having` some values. An unpartitioned table is the single partition `()`."""
+        return self._entry.partitions(having or {}) if self.partition_columns else [()]
 
     def partition_of_row(self) -> Column:
         """The partition that a row belongs to, as an array. Null and empty text share one."""
-        return F.expr(self._partition_sql())
-
-    def is_in(self, partitions: Collection[Partition]) -> Column:
-        """Whether a row belongs to one of `partitions`. As a filter, this keeps all other folders from being read."""
-        wanted = [f"array({', '.join(map(quote_text, partition))})" for partition in partitions]
-        return F.expr(f"{self._partition_sql()} IN ({', '.join(wanted)})" if wanted else "false")
+        layout, buckets, *_ = self._shape
+        return partition_array(buckets.sql if name == KEY_BUCKET else quote_name(name) for name in layout)
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
-        return self.read().where(self.is_in(partitions))
-
-    def data_folder(self) -> str:
-        """The folder under which every write to this table makes its own."""
-        return f"{self._entry.ensure_database(self._database_location)}/{self._folder_name}"
+        """The rows of `partitions`, chosen by typed conditions that a metastore can evaluate."""
+        rows = self.read_with_buckets().where(F.lit(bool(partitions)))
+        names = [quote_name(name) for name in self.partition_columns]
+        for name, values in zip(names, map(set, zip(*partitions))):
+            type_name = rows.select(name).dtypes[0][1]
+            listed = ", ".join(f"CAST({quote_text(value)} AS {type_name})" for value in values - {None}) or "NULL"
+            rows = rows.where(f"{name} IN ({listed})" + f" OR {name} IS NULL" * (None in values))
+        if len(names) > 1 and len(partitions) > 1:
+            exactly = (F.expr(f"array({', '.join(map(quote_text, partition))})") for partition in partitions)
+            rows = rows.where(partition_array(names).isin(*exactly))
+        return rows.drop(KEY_BUCKET)
 
     @contextmanager
     def writing(self) -> Iterator[None]:
@@ -100,12 +149,19 @@ class ParquetTable(Table):
             finally:
                 self._is_writing = is_nested
 
-    def adopt(self, path: str) -> None:
-        """Start an absent table as the unpartitioned Parquet data at `path`, which is never copied or changed."""
+    def adopt(self, path: str, partition_by: Sequence[str] = ()) -> None:
+        """Start an absent table as the Parquet data at `path`, whose folders give `partition_by` as text.
+
+        That data is never changed: the first write moves the table to a folder of its own, in its declared layout.
+        """
         with self.writing():
             if not self.exists():
                 self._entry.ensure_database(self._database_location)
-                self._entry.create(self.spark.read.parquet(path).schema, (), path, {_ADOPTED: "true"})
+                in_files = self.spark.read.parquet(path).drop(*partition_by).schema
+                schema = StructType([*in_files, *(StructField(name, StringType()) for name in partition_by)])
+                self._entry.create(schema, partition_by, path, {_ADOPTED: "true"})
+                if partition_by:
+                    self._entry.recover_partitions()
 
     def add_missing_columns(self, schema: StructType) -> None:
         """Give the table the columns of `schema` that it lacks. Stored rows are null in them."""
@@ -119,109 +175,138 @@ class ParquetTable(Table):
         clustered_by: Collection[str] = (),
         properties: Mapping[str, str] | None = None,
         where: PartitionFilter = lambda partition: True,
+        among: Collection[Partition] | None = None,
     ) -> None:
         """Store `rows` in place of the partitions chosen by `where`, by default all. No row may fall outside them.
 
-        The table gains any column it lacks. `properties` are set if and only if the rows are stored.
+        `among` includes all stored partitions that are chosen, and saves listing the others. The table gains any
+        column it lacks. `properties` are set if and only if the rows are stored.
         """
         with self.writing():
-            folder = OwnFolder.new(self.spark, f"{datetime.now(UTC):%Y%m%dT%H%M%S}", self.data_folder())
+            before, properties = self._shape, dict(properties or {})
             try:
-                self._writer(rows, clustered_by).partitionBy(*self.partition_columns).parquet(folder.path)
-                written = self._paths_in(folder.path)
-                if stray := [partition for partition in written if not where(partition)]:
-                    raise WriteError(f"rows for {self.name} fall in the partition {stray[0]}, which is to stay")
-            except Exception:
-                folder.remove()
-                raise
-            dropped = self._publish(rows.schema, folder.path, written, where, dict(properties or {}))
-            replaced = (dropped | written.keys()) & self._own_folders.keys()
-            self._superseded.append([self._own_folders.pop(partition) for partition in replaced])
-            self._own_folders |= {partition: OwnFolder(self.spark, path) for partition, path in written.items()}
+                if before.is_adopted:
+                    staying = self.read_partitions([found for found in self.partitions() if not where(found)])
+                    rows, where = staying.unionByName(rows, allowMissingColumns=True), lambda partition: True
+                    self._known_shape = self._shape_after_adoption(before)
+                folder = self._write(rows := self._with_bucket(rows), clustered_by, where)
+                with self._switch_lock:
+                    if before.location is None or before.is_adopted and self.partition_columns:
+                        self._create(rows.schema, folder, properties)
+                    else:
+                        chosen = set(filter(where, self.partitions() if among is None else among))
+                        self._publish(rows.schema, folder, chosen, properties)
+            finally:
+                self._known_shape = None
 
     def insert(self, rows: DataFrame, clustered_by: Collection[str] = ()) -> None:
         with self.writing():
             if not self.exists():
                 self.replace(rows, clustered_by=clustered_by)
-            elif _ADOPTED in self.properties() and f"/{self._folder_name}/" not in self._entry.details()["location"]:
+            elif self._shape.is_adopted:
                 self.replace(self.read().unionByName(rows, allowMissingColumns=True))
             else:
                 self._entry.add_missing_columns(rows.schema)
-                in_stored_order = rows.select(*columns(self.read().columns))
+                in_stored_order = self._with_bucket(rows).select(*columns(self.read_with_buckets().columns))
                 self._writer(in_stored_order, clustered_by).insertInto(self._entry.sql_name)
-                self._entry.set_properties(self._next_version())
                 self.spark.catalog.refreshTable(self._entry.sql_name)
 
-    def remove_superseded(self, keep_writes: int = 1) -> None:
-        """Remove the folders that this object wrote and has since replaced.
-
-        Those replaced by the last `keep_writes` writes stay, for queries that are still reading them.
-        """
-        with self._write_lock:
-            while len(self._superseded) > keep_writes:
-                for folder in self._superseded.pop(0):
-                    folder.remove()
-
-    def _partition_sql(self) -> str:
-        values = (f"nullif(CAST({quote_name(name)} AS STRING), '')" for name in self.partition_columns)
-        return f"CAST(array({', '.join(values)}) AS ARRAY<STRING>)"
+    def _shape_after_adoption(self, adopted: _Shape) -> _Shape:
+        """The declared shape, with more buckets if the data would make them larger than a file should be."""
+        layout, buckets, *_ = self._declared
+        if buckets:
+            needed = folders.folder_bytes(self.spark, adopted.location) // TARGET_FILE_BYTES
+            buckets = KeyBuckets(buckets.keys, max(buckets.count, needed))
+        return adopted._replace(layout=layout or adopted.layout, buckets=buckets)
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        buckets = self._shape.buckets
+        return rows.withColumn(KEY_BUCKET, F.expr(buckets.sql)) if buckets else rows
+
+    def _write(self, rows: DataFrame, clustered_by: Collection[str], where: PartitionFilter) -> OwnFolder:
+        folder = OwnFolder.new(self.spark, f"{datetime.now(UTC):%Y%m%dT%H%M%S}", self.data_folder())
+        try:
+            self._writer(rows, clustered_by).partitionBy(*self.partition_columns).parquet(folder.path)
+            if stray := [partition for partition in self._paths_in(folder.path) if not where(partition)]:
+                raise WriteError(f"rows for {self.name} fall in the partition {stray[0]}, which is to stay")
+        except Exception:
+            folder.remove()
+            raise
+        return folder
 
     def _paths_in(self, folder: str) -> dict[Partition, str]:
-        if not self.partition_columns:
-            return {(): folder}
-        paths = partition_paths(self.spark, folder, len(self.partition_columns))
-        return {parse_partition(path): f"{folder}/{path}" for path in paths}
-
-    def _publish(
-        self,
-        schema: StructType,
-        folder: str,
-        written: Mapping[Partition, str],
-        where: PartitionFilter,
-        properties: dict[str, str],
-    ) -> set[Partition]:
-        """Make the written folder part of the table, and return the partitions that were dropped."""
-        layout, exists = self.partition_columns, self.exists()
-        stored = set(self.partitions()) if exists else set()
-        dropped = {partition for partition in stored - written.keys() if where(partition)}
-        moves, adds = len(stored & written.keys()), bool(written.keys() - stored)
-        if (moves or dropped) and self.properties().get(_VERSION) != self._version_read:
-            raise ConcurrentWriteError(f"{self.name} was changed by another application during this write")
-        statements = moves + adds + bool(dropped) + bool(properties if exists else layout)
-        if statements > 1:
-            # In hex, because Spark hides any property in which it finds a word like "token" or "url".
-            properties[_UNFINISHED_SWITCH] = json.dumps([folder, list(dropped)]).encode().hex()
-        with self._switch_lock:
-            if exists:
-                self._entry.add_missing_columns(schema)
-                self._entry.set_properties(properties | self._next_version())
-            else:
-                self._entry.create(schema, layout, folder, properties | self._next_version())
-                self._stored_layout = layout
-            self._switch(written, dropped, stored)
-        if statements > 1:
-            self._entry.unset_property(_UNFINISHED_SWITCH)
-        return dropped
-
-    def _next_version(self) -> dict[str, str]:
-        self._version_read = uuid.uuid4().hex
-        return {_VERSION: self._version_read}
+        """The partitions in `folder`, each with what its path adds to the folder's."""
+        if not (depth := len(self.partition_columns)):
+            return {(): ""}
+        return {parse_partition(path): f"/{path}" for path in folders.partition_paths(self.spark, folder, depth)}
+
+    def _create(self, schema: StructType, folder: OwnFolder, properties: dict[str, str]) -> None:
+        (layout, buckets, _, was_adopted), written = self._shape, self._paths_in(folder.path)
+        if buckets:
+            properties[_BUCKETS] = _packed(buckets)
+        if layout:
+            properties[_UNFINISHED_SWITCH] = _packed([folder.path, []])
+        if was_adopted:
+            self._entry.forget()
+        self._entry.create(schema, layout, folder.path, properties)
+        _written_here.update(folder.path + path for path in written.values())
+        if layout:
+            self._entry.add_partitions(layout, {partition: folder.path + path for partition, path in written.items()})
+            self._entry.unset_properties(_UNFINISHED_SWITCH)
+
+    def _publish(self, schema: StructType, folder: OwnFolder, chosen: set[Partition], properties: dict) -> None:
+        written = self._paths_in(folder.path)
+        self._entry.add_missing_columns(schema)
+        note = _packed([folder.path, list(chosen - written.keys())])
+        self._entry.set_properties(properties | {_UNFINISHED_SWITCH: note})
+        self._switch(folder.path, written, chosen)
+        home = self._shape.location if self.partition_columns else folder.path
+        _written_here.update(home + path for path in written.values())
+        self._entry.unset_properties(_UNFINISHED_SWITCH, _ADOPTED)
+        if self.partition_columns:
+            folder.remove()
 
     def _begin_writing(self) -> None:
-        properties = self.properties()
-        if properties.get(_VERSION) not in (None, self._version_read):
-            # The session may still hold the table as it was before another application wrote it.
-            self.spark.catalog.refreshTable(self._entry.sql_name)
-        self._version_read = properties.get(_VERSION)
-        if note := properties.get(_UNFINISHED_SWITCH):
-            folder, dropped = json.loads(bytes.fromhex(note))
+        self._known_shape = None
+        if not self.exists():
+            return
+        # The session may still hold the table as it was before another application wrote it.
+        self.spark.catalog.refreshTable(self._entry.sql_name)
+        if note := self._entry.properties().get(_UNFINISHED_SWITCH):
+            folder, dropped = _unpacked(note)
             with self._switch_lock:
-                self._switch(self._paths_in(folder), set(map(tuple, dropped)), set(self.partitions()))
-            self._entry.unset_property(_UNFINISHED_SWITCH)
-
-    def _switch(self, written: Mapping[Partition, str], dropped: set[Partition], stored: set[Partition]) -> None:
-        if layout := self.partition_columns:
-            self._entry.point_partitions_at(layout, written, stored)
-            self._entry.drop_partitions(layout, dropped & stored)
-        elif stored:
-            self._entry.point_at(written[()])
+                if folder != self._shape.location:
+                    waiting = self._paths_in(folder)
+                    self._switch(folder, waiting, set(map(tuple, dropped)) | waiting.keys())
+                if self.partition_columns:
+                    self._entry.recover_partitions()
+            self._entry.unset_properties(_UNFINISHED_SWITCH, _ADOPTED)
+            self._known_shape = None
+
+    def _switch(self, folder: str, written: Mapping[Partition, str], leaving: set[Partition]) -> None:
+        layout, _, location, _ = self._shape
+        if not layout:
+            self._entry.point_at(folder)
+            # The folder just left stays for one more write, for queries that are still reading it.
+            self._remove_if_own(_previous_folders.get(self.name.lower(), ""))
+            _previous_folders[self.name.lower()] = location
+            return
+        for path in {*written.values(), *(self._entry.path_of(layout, left) for left in leaving - written.keys())}:
+            if not self._remove_if_own(location + path) and folders.path_exists(self.spark, location + path):
+                folders.move(self.spark, location + path, f"{folder}-replaced{path}")
+        self._entry.drop_partitions(layout, leaving)
+        for path in written.values():
+            folders.move(self.spark, folder + path, location + path)
+        self._entry.add_partitions(layout, {partition: location + path for partition, path in written.items()})
+
+    def _remove_if_own(self, path: str) -> bool:
+        if is_own := path in _written_here:
+            OwnFolder(self.spark, path).remove()
+            _written_here.discard(path)
+        return is_own
+
+
+def partition_array(values_sql: Iterable[str]) -> Column:
+    """Partition values as they stand in folder names."""
+    texts = (f"nullif(CAST({value} AS STRING), '')" for value in values_sql)
+    return F.expr(f"CAST(array({', '.join(texts)}) AS ARRAY<STRING>)")

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from loadbay.folders import qualified
 from loadbay.frames import small_frame
 from loadbay.functions.columns import columns
 from loadbay.tables.catalog import CatalogEntry
@@ -58,8 +59,10 @@ class Table(ABC):
     def insert(self, rows: DataFrame, clustered_by: Collection[str] = ()) -> None:
         """Add `rows` beside the stored ones. Unlike `replace`, this can't safely be repeated."""
 
-    def remove_superseded(self, keep_writes: int = 1) -> None:
-        """Remove the files that this object wrote and has since replaced, unless the format looks after them."""
+    def data_folder(self) -> str:
+        """The folder in the table's database under which this library keeps whatever it writes for the table."""
+        database = self._entry.ensure_database(self._database_location)
+        return qualified(self.spark, f"{database}/{self._entry.table.lower()}.data")
 
     def exists(self) -> bool:
         return self._entry.exists()
@@ -76,6 +79,9 @@ class Table(ABC):
     def properties(self) -> Mapping[str, str]:
         return self._entry.properties() if self.exists() else {}
 
+    def set_properties(self, properties: Mapping[str, str]) -> None:
+        self._entry.set_properties(properties)
+
     @contextmanager
     def writing(self) -> Iterator[None]:
         """Spans reading the table and replacing it, so that the threads of one application lose no update."""

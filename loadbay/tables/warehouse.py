@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from loadbay.folders import OwnFolder
 from loadbay.tables.connector_table import ConnectorTable
-from loadbay.tables.parquet_table import ParquetTable
+from loadbay.tables.parquet_table import KeyBuckets, ParquetTable
 
 
 @dataclass(frozen=True)
@@ -32,10 +32,16 @@ class Warehouse:
         """A new, empty warehouse in the cluster's shared folder, for a run that must touch no other table."""
         return cls(spark, OwnFolder.new(spark, "warehouse").path, f"sandbox_{uuid.uuid4().hex[:12]}_")
 
-    def table(self, name: str, partition_by: Sequence[str] = (), load_column: str | None = None) -> ParquetTable:
+    def table(
+        self,
+        name: str,
+        partition_by: Sequence[str] = (),
+        load_column: str | None = None,
+        buckets: KeyBuckets | None = None,
+    ) -> ParquetTable:
         """The table `name` or `database.name`; see `ParquetTable` for the other arguments."""
         full_name, location = self._place(name)
-        return ParquetTable(self.spark, full_name, partition_by, load_column, location)
+        return ParquetTable(self.spark, full_name, partition_by, load_column, location, buckets)
 
     def connector_table(self, name: str, table_format: str, partition_by: Sequence[str] = ()) -> ConnectorTable:
         """Like `table`, in a format other than Parquet."""

@@ -7,6 +7,7 @@ written. With `evolve`, new columns are added to the table and narrower types ar
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +18,11 @@ from loadbay.functions.columns import column
 from loadbay.operators.schemas import conform
 from loadbay.stamps import next_stamp
 from loadbay.tables.parquet_table import ParquetTable
+from loadbay.tables.receipts import held_receipts, with_receipts
 from loadbay.tables.table import Table
 
+logger = logging.getLogger(__name__)
+
 
 def _fitted(table: Table, rows: DataFrame, evolve: bool) -> DataFrame:
     if not table.exists():
@@ -73,18 +77,38 @@ def append_loads(
     """Add the rows of the loads `load_ids` in one write. Repeated rows are kept.
 
     A table that `keeps_loads_apart` drops whatever it held for those loads, so a retry never doubles
-    rows. Any other table simply gains the rows, each time.
+    rows. Where a load's rows can't be told from the others, in any other table or once they are folded,
+    a retry is passed over.
     """
     with table.writing():
+        held = held_receipts(table, map(settled_receipt, load_ids))
+        if settled := [load_id for load_id in load_ids if settled_receipt(load_id) in held]:
+            logger.warning("%s already holds the loads %s, which are left as they are", table.name, settled)
+            rows, load_ids = rows.where(~load_of_row.isin(settled)), set(load_ids) - set(settled)
+            if not load_ids:
+                return
         if not keeps_loads_apart(table):
             table.insert(_fitted(table, rows, evolve), clustered_by)
+            table.set_properties(with_receipts(table, map(settled_receipt, load_ids)))
             return
         if table.load_column.lower() in map(str.lower, rows.columns):
             raise WriteError(f"the rows have their own {table.load_column}; give {table.name} another load_column")
         stamped = rows.withColumn(table.load_column, load_of_row.cast("bigint"))
+        replace_loads(table, _fitted(table, stamped, evolve), load_ids, clustered_by=clustered_by)
+
+
+def settled_receipt(load_id: int) -> str:
+    """The receipt of an appended load whose rows can no longer be replaced."""
+    return f"{load_id}@settled"
+
+
+def replace_loads(table: ParquetTable, rows: DataFrame, load_ids: Collection[int], **settings) -> None:
+    """Store `rows`, which name their loads, in place of `load_ids`. The catalog is asked for their partitions only."""
+    with table.writing():
         position, loads = table.partition_columns.index(table.load_column), set(map(str, load_ids))
-        fitted = _fitted(table, stamped, evolve)
-        table.replace(fitted, clustered_by=clustered_by, where=lambda partition: partition[position] in loads)
+        asked = loads if table.exists() else ()
+        stored = [partition for load in asked for partition in table.partitions({table.load_column: load})]
+        table.replace(rows, where=lambda partition: partition[position] in loads, among=stored, **settings)
 
 
 def stored_loads(table: ParquetTable) -> list[int]:

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from loadbay import Warehouse
 from loadbay.frames import small_frame
+from loadbay.tables import parquet_table
 
 settings.register_profile(
     "spark",
@@ -47,6 +48,12 @@ def warehouse(spark):
     return Warehouse.sandbox(spark)
 
 
+@pytest.fixture
+def new_run():
+    """`new_run()` makes all stored files those of an earlier run."""
+    return parquet_table._written_here.clear
+
+
 @pytest.fixture(scope="session")
 def frame(spark):
     """`frame(schema, *rows)` makes a DataFrame."""

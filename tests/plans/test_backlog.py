@@ -55,3 +55,15 @@ def test_a_window_sees_only_its_own_batch(warehouse, spec):
     load = Load(warehouse, replace(spec, transformations=[{"expr": {"batch_rows": "count(*) OVER ()"}}]))
     Backlog(load, Ledger(warehouse)).catch_up()
     assert_rows(load.published().select("ingestion_date", "batch_rows").distinct(), [(FIRST, 2), (THIRD, 3)])
+
+
+def test_late_rows_of_a_completed_day_are_loaded_or_reported(warehouse, frame, spec):
+    Backlog(Load(warehouse, spec), Ledger(warehouse)).catch_up()
+    frame("id int, ingestion_date date", (9, FIRST)).write.mode("append").parquet(spec.source["path"])
+    load, written = Load(warehouse, spec), []
+    rejected = Backlog(load, Ledger(warehouse), lambda table, days: written.extend(days)).catch_up()
+
+    assert THIRD not in written and (FIRST in rejected) == spec.merges
+    assert_rows(load.raw.table.read().drop("load_id"), [*ROWS, (9, FIRST)])
+    late = [] if spec.merges else [(9, FIRST)]
+    assert_rows(load.published().drop("load_id"), [row for row in ROWS if row[1] != SECOND] + late)

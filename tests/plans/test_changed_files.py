@@ -5,6 +5,7 @@ from hashlib import sha256
 import pytest
 
 from loadbay import Ledger, Load, LoadSpec, load_changed_files
+from loadbay.errors import ValidationError
 from tests.helpers import assert_rows
 
 FILES = "path string, content binary"
@@ -46,3 +47,15 @@ def test_rows_stored_just_before_a_stop_are_not_doubled(warehouse, frame, mode):
     assert load_changed_files(load, frame(FILES, ("a", b"id\n1\nnone"), ("b", b"id\n2")), Ledger(warehouse)) == 2
     for table in (load.raw.table, load.processed.table):
         assert_rows(table.read().select("path", "id"), [("a", 1), ("a", None), ("b", 2)])
+
+
+@pytest.mark.parametrize("path_column", ["path", ""])
+def test_a_repaired_file_leaves_the_rows_of_others_alone(warehouse, frame, path_column):
+    spec = replace(SPEC, source={**SPEC.source, "path_column": path_column}, validations=[{"custom": "id > 0"}])
+    load, good = Load(warehouse, spec), ("a", b"id\n1")
+    with pytest.raises(ValidationError):
+        load_changed_files(load, frame(FILES, good, ("b", b"id\n-2")), Ledger(warehouse))
+    for files in ([good], [good, ("b", b"id\n2")]):
+        assert load_changed_files(load, frame(FILES, *files), Ledger(warehouse)) == 1
+    for table in (load.raw.table, load.processed.table):
+        assert_rows(table.read().select("id"), [(1,), (2,)])

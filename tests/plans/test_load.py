@@ -7,6 +7,7 @@ import pytest
 from loadbay import Load, LoadError, LoadSpec
 from loadbay.errors import SourceError, SpecError
 from loadbay.folders import shared_folder
+from loadbay.tables import receipts
 from tests.helpers import assert_rows, write_files
 
 DAY = date(2026, 3, 1)
@@ -69,6 +70,8 @@ def test_a_failed_load_names_its_stage_and_keeps_its_raw_rows(warehouse, spec, c
         "source: [unclosed",
         SPEC.replace("type: file", "type: mailbox"),
         SPEC.replace("processed:", "other:"),
+        SPEC.replace("validations:", "validation:"),
+        SPEC.replace("processing:", "procesing:"),
     ],
 )
 def test_an_invalid_spec_is_refused(text):
@@ -135,3 +138,19 @@ def test_a_source_of_many_small_files_can_land_in_few(warehouse, spec, tmp_path)
     load.run()
     assert len(load.raw.table.read().where("load_id > 0").inputFiles()) == 1
     assert load.published().count() == 39
+
+
+def test_a_retried_merge_of_any_age_changes_nothing(warehouse, frame, spec, monkeypatch):
+    monkeypatch.setattr(receipts, "RECEIPTS_IN_PROPERTY", 1)
+    for number in (1, 2, 3, 1):
+        load = Load(warehouse, replace(spec, validations=()))
+        load.ingest(frame("id string, amount string", ("a", str(number)), (None, str(number))), number)
+    assert_rows(load.published(), [("a", 3.0), (None, 1.0), (None, 2.0), (None, 3.0)])
+
+
+def test_a_source_keeps_columns_named_like_those_of_readers(warehouse, tmp_path):
+    folder = write_files(tmp_path, {"a.json": '{"_file":"mine","_record":"too"}'})
+    source = {"type": "file", "format": "json", "path": folder, "path_column": "path"}
+    load = Load(warehouse, LoadSpec(source, *({"table_name": name, "mode": "overwrite"} for name in ("a.a", "b.b"))))
+    load.run()
+    assert_rows(load.published(), [("a.json", "mine", "too")])

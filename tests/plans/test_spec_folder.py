@@ -79,3 +79,25 @@ def test_the_example_specs_complete(warehouse, data_root):
     assert [run.status for run in runs] == ["completed", "completed"]
     orders = warehouse.table("curated.orders").read()
     assert orders.count() == orders.select("order_no").dropna().distinct().count() > 0
+
+
+@pytest.mark.parametrize("kind", ["type: stream", "type: file, changed_column: id", "type: file, incremental: true"])
+def test_a_spec_that_tracks_its_progress_loads_what_is_new_in_every_run(warehouse, tmp_path, kind):
+    source = f"{{{kind}, format: json, path: inbox, schema: id int}}"
+    write_files(tmp_path, {"items.yml": spec_text("items", source), "inbox/a.json": '{"id":1}'})
+    run_folder(warehouse, tmp_path)
+    write_files(tmp_path, {"inbox/b.json": '{"id":2}'})
+    assert [run.reason for run in run_folder(warehouse, tmp_path)] == ["continued"]
+    assert_rows(warehouse.table("done.items").read().select("id"), [(1,), (2,)])
+
+
+def test_a_changed_file_replaces_only_its_own_rows(warehouse, tmp_path):
+    source = "{type: file, incremental: true, format: csv, options: {header: true}, path: inbox, path_column: file}"
+    write_files(tmp_path, {"items.yml": spec_text("items", source)})
+    for files in ({"a [1] 5%.csv": "id\n1", "b.csv": "id\n2"}, {"a [1] 5%.csv": "id\n10\n11"}, {"empty.csv": ""}):
+        write_files(tmp_path / "inbox", files)
+        run_folder(warehouse, tmp_path)
+    for name in ("raw.items", "done.items"):
+        assert_rows(warehouse.table(name).read().select("id"), zip(["10", "11", "2"]))
+    completed = Ledger(warehouse).entries().where("status = 'completed' AND path LIKE '%.csv'")
+    assert completed.count() == 4

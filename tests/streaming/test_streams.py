@@ -3,9 +3,11 @@ from pathlib import Path
 
 import pytest
 
-from loadbay import Load, LoadSpec
+from loadbay import Ledger, Load, LoadSpec
 from loadbay.errors import ValidationError
+from loadbay.plans.ledger import Entry, current_states
 from loadbay.streaming.sinks import add_counts, append_unseen
+from loadbay.tables import maintenance, writes
 from loadbay.tables.merging import merge_newest
 from tests.helpers import assert_rows, write_files
 
@@ -72,3 +74,25 @@ def test_a_replayed_batch_is_counted_once(warehouse, frame):
     for load_id in (9, 9, 4, 4):
         add_counts(table, frame("key string, n bigint", *batches[load_id]), load_id, ["key"])
     assert_rows(table.read().select("key", "n"), [("a", 1), ("b", 12), ("c", 20)])
+
+
+def test_without_a_shared_folder_the_checkpoint_lies_beside_the_table(spark, warehouse, tmp_path, monkeypatch):
+    setting = spark.conf.get
+    monkeypatch.setattr(spark.conf, "get", lambda key, *rest: None if "checkpoint.dir" in key else setting(key, *rest))
+    for application in ("first", "second"):
+        monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", (tmp_path / application).as_posix)
+        load = stream_load(warehouse, write_files(tmp_path / "inbox", {"a.csv": "1"}), checkpoint="")
+        load.run()
+    assert_rows(load.published().select("id"), [(1,)])
+
+
+def test_many_batches_and_ledger_entries_leave_few_partitions(warehouse, frame, monkeypatch):
+    monkeypatch.setattr(maintenance, "LOADS_PER_FOLD", 2)
+    table, ledger = warehouse.table("raw.messages", ["day"], "load_id"), Ledger(warehouse)
+    for number in [*range(9), 8, 1]:
+        append_unseen(table, frame("id bigint, day date", (number, date.min), (0, date.min)), number, "id", "day")
+    for number in range(7):
+        ledger.record([Entry("input", str(number), "completed")])
+    assert_rows(table.read().select("id"), zip(range(9)))
+    assert len(table.partitions()) <= 4 and len(writes.stored_loads(ledger.table)) <= 3
+    assert ledger.entries().count() == 7 and current_states(ledger.entries()).first().hash == "6"

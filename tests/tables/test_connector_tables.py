@@ -28,7 +28,7 @@ def orc_load(warehouse, **processed):
 @pytest.mark.parametrize(("mode", "keys"), [("overwrite", [2]), ("append", [1, 2]), ("ignore", [1])])
 def test_loads_write_the_format_of_their_warehouse(warehouse, frame, mode, keys):
     load = orc_load(warehouse, mode=mode, partition_by=["v"])
-    for number in (1, 2):
+    for number in (1, 2, 2):
         load.ingest(frame(SCHEMA, (number, str(number))), number)
     assert_rows(load.published(), [(key, str(key)) for key in keys])
     assert_rows(load.raw.table.read().select("k", "load_id"), [(1, 1), (2, 2)])

@@ -15,7 +15,7 @@ def test_only_fragmented_partitions_are_compacted(spark, warehouse):
     assert set(compact(table)) == {("a",), (None,)}
     assert_rows(file_counts(table).select("part", "files"), [("whole", 1), ("a", 1), (None, 1)])
     assert_rows(table.read(), rows)
-    assert unused_files(table).count() == 16
+    assert unused_files(table).count() == 0
     assert compact(table) == []
 
 
@@ -34,5 +34,19 @@ def test_folded_loads_share_their_folders_and_others_stay_apart(warehouse, frame
     for load_id in (1, 2, 10):
         writes.append(table, frame("id int, part string", (load_id, "a"), (0, None)), load_id)
     fold_loads(table, writes.stored_loads(table)[:-1])
-    assert_rows(table.read(), [(1, "a", 2), (2, "a", 2), (0, None, 2), (0, None, 2), (10, "a", 10), (0, None, 10)])
-    assert writes.stored_loads(table) == [2, 10]
+    writes.append(table, frame("id int, part string", (2, "a"), (0, None)), 2)
+    fold, last = writes.stored_loads(table)
+    assert fold < 0 and last == 10
+    folded = [(1, "a", fold), (2, "a", fold), (0, None, fold), (0, None, fold)]
+    assert_rows(table.read(), [*folded, (10, "a", 10), (0, None, 10)])
+
+
+def test_a_partitioned_folder_is_compacted_without_being_touched(spark, warehouse, tmp_path):
+    rows = spark.range(0, 80, 1, 8).selectExpr("id", "if(id = 0, '7', '007') AS store")
+    rows.write.partitionBy("store").parquet(str(tmp_path / "theirs"))
+    before, table = sorted(tmp_path.rglob("*")), warehouse.table("db.items")
+    table.adopt(str(tmp_path / "theirs"), ["store"])
+    assert compact(table) == [("007",)]
+    assert_rows(file_counts(table).select("store", "files"), [("7", 1), ("007", 1)])
+    assert_rows(table.read(), rows)
+    assert sorted(tmp_path.rglob("*")) == before

@@ -13,7 +13,8 @@ from loadbay.errors import MergeConflictError, SchemaDriftError
 from loadbay.operators import distribution, joins
 from loadbay.operators.history import History
 from loadbay.operators.merge import BATCHES_PER_PASS, Upsert
-from loadbay.tables import writes
+from loadbay.tables import KeyBuckets, writes
+from loadbay.tables.maintenance import compact, unused_files
 from loadbay.tables.merging import merge, merge_in_order, undo_load
 from tests import brute_force
 from tests.helpers import assert_rows
@@ -181,3 +182,16 @@ def test_concurrent_writers_lose_nothing_and_readers_see_whole_commits(spark, wa
     assert reader.result() == sorted(reader.result())
     assert set(reader.result()) <= {(1, size) for size in range(110, 151, 10)}
     assert warehouse.table("db.items").read().count() == 150
+
+
+def test_a_one_row_merge_rewrites_one_bucket_and_leaves_no_copy(spark, warehouse, frame, tmp_path):
+    spark.range(200).selectExpr("int(id) AS k", "'old' AS v").write.parquet(str(tmp_path / "start"))
+    warehouse.table("db.items").adopt(str(tmp_path / "start"))
+    merge(warehouse.table("db.items", buckets=KeyBuckets(["k"], 8)), frame(SCHEMA, (1, "new")), BY_K)
+
+    table = warehouse.table("db.items")
+    files = set(table.read_partitions(table.partitions()).inputFiles())
+    merge(table, frame("k tinyint, v string", (2, "new")), BY_K)
+    assert len(files) == 8 and len(files & set(table.read_partitions(table.partitions()).inputFiles())) == 7
+    assert_rows(table.read(), [(k, "new" if k in (1, 2) else "old") for k in range(200)])
+    assert unused_files(table).count() == 0 and compact(table) == []

@@ -2,12 +2,14 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyarrow.parquet import ParquetFile
 from pyspark.sql import functions as F
 
 from loadbay import Warehouse
-from loadbay.errors import ConcurrentWriteError, SchemaDriftError, TableExistsError, WriteError
-from loadbay.tables import ParquetTable, writes
+from loadbay.errors import SchemaDriftError, TableExistsError, WriteError
+from loadbay.tables import writes
 from loadbay.tables.catalog import CatalogEntry
+from loadbay.tables.maintenance import unused_files
 from tests.helpers import assert_rows
 
 SCHEMA = "id int, part string"
@@ -52,15 +54,19 @@ def test_a_switch_that_is_cut_off_is_finished_by_the_next_writer(warehouse, fram
     assert_rows(table.read(), [(2, "a"), (3, "b"), (4, "c")])
 
 
-def test_a_write_that_was_overtaken_is_refused_and_can_be_repeated(spark, table, frame):
-    with table.writing():
-        # A second object in the same thread gets past the lock, as another application would.
-        writes.append(ParquetTable(spark, table.name), frame(SCHEMA, (4, "a")))
-        with pytest.raises(ConcurrentWriteError):
-            writes.overwrite(table, frame(SCHEMA, (9, "a")))
-    assert table.read().count() == 4
-    writes.overwrite(table, frame(SCHEMA, (9, "a")))
-    assert_rows(table.read(), [(9, "a")])
+@pytest.mark.parametrize("in_new_runs", [False, True])
+def test_replaced_rows_never_return_by_name_by_path_or_by_repair(spark, warehouse, frame, new_run, in_new_runs):
+    steps = [(writes.overwrite, (1, "a")), (writes.overwrite, (2, "b")), (writes.append, (3, "a"))]
+    for write, row in steps:
+        if in_new_runs:
+            new_run()
+        write(table := warehouse.table("db.items", ["part"]), frame(SCHEMA, row))
+    location = spark.sql(f"DESCRIBE EXTENDED {table.name}").where("col_name = 'Location'").first().data_type
+    assert_rows(table.read(), [(2, "b"), (3, "a")])
+    assert_rows(spark.read.parquet(location), [(2, "b"), (3, "a")])
+    spark.sql(f"MSCK REPAIR TABLE {table.name}")
+    assert_rows(table.read(), [(2, "b"), (3, "a")])
+    assert unused_files(table).count() == in_new_runs
 
 
 def test_rows_for_a_partition_that_is_to_stay_are_refused(warehouse, frame):
@@ -133,20 +139,19 @@ def test_adopted_data_is_never_written_to(warehouse, frame, tmp_path):
     writes.append(table, frame(SCHEMA, (2, "b")))
     assert_rows(table.read(), [(1, "a"), (2, "b")])
     writes.overwrite(table, frame(SCHEMA, (3, "c")))
-    table.remove_superseded(keep_writes=0)
     assert sorted((tmp_path / "theirs").iterdir()) == before
 
 
-def test_only_own_superseded_folders_are_removed(spark, frame, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path / "odd name [1] 50%"), prefix="retention_")
-    writes.create(warehouse.table("db.items"), frame(SCHEMA, (0, "a")))
-    table = warehouse.table("db.items")
+@pytest.mark.parametrize(("layout", "kept"), [((), [0, 3, 4]), (("part",), [0, 4])])
+def test_only_what_this_run_wrote_and_replaced_is_removed(spark, frame, tmp_path, new_run, layout, kept):
+    warehouse = Warehouse(spark, str(tmp_path / "odd name [1] 50%"), prefix=f"retention{len(layout)}_")
+    writes.create(warehouse.table("db.items", layout), frame(SCHEMA, (0, "a")))
+    new_run()
     for number in range(1, 5):
-        writes.overwrite(table, frame(SCHEMA, (number, "a")))
-        table.remove_superseded()
-    (home,) = Path(warehouse.location).glob("*/items.data")
-    assert len(list(home.iterdir())) == 3
-    assert_rows(table.read(), [(4, "a")])
+        writes.overwrite(warehouse.table("db.items"), frame(SCHEMA, (number, "a")))
+    files = Path(warehouse.location).rglob("*.parquet")
+    assert sorted(number for file in files for number in ParquetFile(file).read()["id"].to_pylist()) == kept
+    assert_rows(warehouse.table("db.items").read(), [(4, "a")])
 
 
 def test_a_table_made_elsewhere_keeps_its_own_layout(warehouse, frame, table):
