@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from loadbay import read_source
+from loadbay.folders import materialize
 from loadbay.jobs import order_files
 from loadbay.sources import files
 from loadbay.sources.rejects import read_errors, readable_rows
@@ -22,7 +23,7 @@ def test_empty_and_oversized_files_are_reported(spark, tmp_path, monkeypatch, fi
     monkeypatch.setattr(files, "MOST_WHOLE_FILE_BYTES", 5)
     folder = write_files(tmp_path, {"no bytes+": "", "large": "0123456789"})
     rows = read_source(spark, {"format": file_format, "path": folder, "schema": "id int", "options": options})
-    assert_rows(read_errors(rows).select("path"), zip(["no bytes+", "large"]))
+    assert_rows(read_errors(materialize(rows)).select("path"), zip(["no bytes+", "large"]))
 
 
 def test_a_parquet_file_with_a_damaged_row_group_gives_no_rows(spark, tmp_path):

@@ -78,8 +78,8 @@ def test_csv_by_header_infers_types_and_overlooks_no_option(read):
     rows = read(files, "csv_by_header", inferSchema=True, nullValue="NA").drop("path")
     assert rows.dtypes == [("n", "bigint"), ("x", "double"), ("day", "date"), ("none", "string")]
     assert_rows(rows, [(1, 2.0, date(2026, 3, 1), None), (None, 2.5, None, None)])
-    with pytest.raises(SourceError, match="no option quote"):
-        read(files, "csv_by_header", quote="'")
+    with pytest.raises(SourceError, match="no option lineSep"):
+        read(files, "csv_by_header", lineSep=";")
 
 
 def test_delimited_lines_must_fit_their_schema(read):
