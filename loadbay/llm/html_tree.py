@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from html import unescape
 from typing import NamedTuple
 
@@ -37,6 +37,7 @@ _FURNITURE_WORDS = frozenset(
     "newsletter notice pager pagination popup promo related replies reply respond share sharing side sidebar signup "
     "social sponsor sponsored subscribe toolbar topbar".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -93,13 +94,15 @@ class _Open(NamedTuple):
     block: Node
     block_entry: int
     depth: int
-    is_unread: bool
+    is_unread: bool = False
+    is_link: bool = False
 
 
 class _TreeBuilder:
     def __init__(self):
         self.root = Node("body", "", PLAIN, [])
-        self._open, self._open_tags = [_Open("body", self.root, 0, 0, False)], Counter()
+        self._open = [_Open("body", self.root, 0, 0)]
+        self._entries: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_chars, self._after_break = 0, False
 
@@ -119,7 +122,7 @@ class _TreeBuilder:
 
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
         outer = self._open[-1]
-        in_code = self._open_tags["pre"] or self._open_tags["code"]
+        in_code = self._entries["pre"] or self._entries["code"]
         role = PLAIN if in_code else _role(tag, attributes)
         is_hidden = "hidden" in attributes or "style" in attributes and _HIDING_STYLE.search(attributes["style"])
         is_unread = outer.is_unread or tag in _UNREAD_TAGS or bool(is_hidden)
@@ -133,26 +136,29 @@ class _TreeBuilder:
             outer.block.children.append(block)
         elif role >= SUSPECT:
             is_unread = True
-        self._open.append(_Open(tag, block, block_entry, depth, is_unread))
-        self._open_tags[tag] += 1
+        self._entries[tag].append(len(self._open))
+        self._open.append(_Open(tag, block, block_entry, depth, is_unread, outer.is_link or "href" in attributes))
 
     def close(self, tag: str) -> None:
-        if self._open_tags[tag]:
-            self._close_from(next(at for at in reversed(range(len(self._open))) if self._open[at].tag == tag))
+        if entries := self._entries.get(tag):
+            opened = self._open[entries[-1]]
+            # Mere formatting that began outside the current block doesn't end it.
+            if entries[-1] >= self._open[-1].block_entry or tag in _BLOCK_TAGS or opened.is_unread or opened.is_link:
+                self._close_from(entries[-1])
 
     def _close_from(self, entry: int) -> None:
         while len(self._open) > entry:
             if self._open[-1].tag in _BLOCK_TAGS:
                 self.end_block()
             closed = self._open.pop()
-            self._open_tags[closed.tag] -= 1
+            self._entries[closed.tag].pop()
             if closed.block is not self._open[-1].block and not closed.block.children:
                 self._open[-1].block.children.pop()
 
     def add_text(self, data: str) -> None:
         if data and not self._open[-1].is_unread:
             self._pieces.append(_decoded(data))
-            self._link_chars += len(data.strip()) if self._open_tags["a"] else 0
+            self._link_chars += len(data.strip()) if self._open[-1].is_link else 0
             self._after_break = self._after_break and data.isspace()
 
     def end_block(self) -> None:
@@ -171,6 +177,6 @@ def _role(tag: str, attributes: dict[str, str]) -> int:
     words = {word.lower() for word in _NAME_WORD.findall(about_layout)}
     if words & _FURNITURE_WORDS:
         return SUSPECT
-    if attributes.get("itemprop") == "articleBody":
+    if words & _ARTICLE_WORDS or attributes.get("itemprop") == "articleBody":
         return ARTICLE
     return HEADER if "header" in words and tag not in HEADINGS else declared

@@ -76,6 +76,8 @@ def test_reprints_of_one_article_keep_it(count):
         ("<pre><span class=comment># why</span>\ncode</pre>", "# why code"),
         ("just text &#" + "9" * 5000 + ";", "just text \ufffd"),
         ("<nav>only a menu</nav>", ""),
+        ("<a name=top><b><p>one</b> block<p>and another", "one block\n\nand another"),
+        ("<div class=post><header><h1>a</h1></header><p>b</div><div class=box>longer than the post</div>", "a\n\nb"),
     ],
 )
 def test_reading_markup(html, text):
