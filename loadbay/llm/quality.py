@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import string
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,9 @@ from loadbay.llm.expressions import let
 from loadbay.llm.stop_words import STOP_WORDS
 
 REPEAT_WINDOW = 8
-_WORD = r"[^\x20\x09-\x0D]+"
+
+# In Java's patterns, white space is the space and the ASCII controls from tab to carriage return.
+_WORD = r"\S+"
 
 
 @dataclass(frozen=True)
@@ -102,7 +106,7 @@ def _verdict(
     listed = sorted({word for words in stop_words.values() for word in words})
 
     def judge(parts: Column) -> Column:
-        counts = _character_counts(parts["text"]) | _word_counts(parts["words"]) | _line_counts(parts["lines"])
+        counts = _character_counts(parts["rare"]) | _word_counts(parts["words"]) | _line_counts(parts["lines"])
         stops = F.size(F.filter(parts["words"], lambda word: F.lower(word).isin(listed)))
         counts["n_stop_words"] = F.when(unlisted_language, None).otherwise(stops)
 
@@ -119,12 +123,14 @@ def _verdict(
 def _cut(text: Column) -> Column:
     words = F.regexp_extract_all(text, F.lit(_WORD), 0)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-    return F.struct(text.alias("text"), words.alias("words"), lines.alias("lines"))
+    # No character count looks at these, and without them little is left to scan.
+    rare = F.regexp_replace(text, f"[ {string.ascii_lowercase}]++", "")
+    return F.struct(rare.alias("rare"), words.alias("words"), lines.alias("lines"))
 
 
-def _character_counts(text: Column) -> dict[str, Column]:
-    patterns = {"n_symbols": "[#*$%&|<>]", "n_capitals": r"\p{Lu}", "n_non_letters": r"[^a-z\x20\p{L}\p{M}\s]"}
-    return {name: F.regexp_count(text, F.lit(pattern)) for name, pattern in patterns.items()}
+def _character_counts(rare: Column) -> dict[str, Column]:
+    patterns = {"n_symbols": "[#*$%&|<>]", "n_capitals": r"\p{Lu}", "n_non_letters": r"[^\p{L}\p{M}\s]"}
+    return {name: F.regexp_count(rare, F.lit(pattern)) for name, pattern in patterns.items()}
 
 
 def _word_counts(words: Column) -> dict[str, Column]:
@@ -146,25 +152,40 @@ def _line_counts(lines: Column) -> dict[str, Column]:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Hashes show cheaply that most texts repeat no window. In the others, the windows themselves are sorted."""
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, REPEAT_WINDOW)))
-
-    def window(start: Column) -> Column:
-        return F.struct(F.array_join(F.slice(words, start, REPEAT_WINDOW), " ").alias("words"), start.alias("start"))
-
-    def repeated_starts(ordered: Column) -> Column:
-        def equals_neighbour(this: Column, at: Column) -> Column:
-            return this["words"].isin(F.get(ordered, at - 1)["words"], F.get(ordered, at + 1)["words"])
-
-        return F.sort_array(F.filter(ordered, equals_neighbour)["start"])
+    """Hashes show cheaply that most texts repeat no window. Windows whose hashes do repeat are compared as words."""
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
 
     def words_covered(found: Column) -> Column:
         added = F.transform(found, lambda start, at: F.least(start - F.get(found, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    return (
-        F.when(F.size(words) <= REPEAT_WINDOW, 0)
-        .when(F.size(F.array_distinct(hashes)) == F.size(words) - REPEAT_WINDOW + 1, 0)
-        .otherwise(let(let(F.sort_array(F.transform(starts, window)), repeated_starts), words_covered))
-    )
+    def count(hashes: Column) -> Column:
+        suspects = _with_repeated(starts, lambda start: hashes[start])
+        repeated = _with_repeated(suspects, lambda start: F.array_join(F.slice(words, start + 1, REPEAT_WINDOW), " "))
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(let(F.sort_array(repeated), words_covered))
+
+    return F.when(F.size(words) <= REPEAT_WINDOW, 0).otherwise(let(_window_hashes(words), count))
+
+
+def _window_hashes(words: Column) -> Column:
+    """A hash of the window that starts at each word, built from halves so that each word is read only once."""
+
+    def widened(halves: Column, width: int) -> Column:
+        return let(halves, lambda own: F.zip_with(own, F.slice(own, width + 1, F.size(own)), lambda a, b: F.hash(a, b)))
+
+    widths = (1 << power for power in range(REPEAT_WINDOW.bit_length() - 1))
+    return reduce(widened, widths, F.transform(words, lambda word: F.hash(word)))
+
+
+def _with_repeated(starts: Column, key: Callable[[Column], Column]) -> Column:
+    """Those of `starts` whose `key` another one has too."""
+
+    def with_equal_neighbour(ordered: Column) -> Column:
+        def has_one(this: Column, at: Column) -> Column:
+            return this["key"].isin(F.get(ordered, at - 1)["key"], F.get(ordered, at + 1)["key"])
+
+        return F.filter(ordered, has_one)["start"]
+
+    keyed = F.transform(starts, lambda start: F.struct(key(start).alias("key"), start.alias("start")))
+    return let(F.sort_array(keyed), with_equal_neighbour)
