@@ -45,7 +45,8 @@ def extract_main_text(
     kept = pages.drop(html, *Extraction._fields).columns
     rows = pages.select(F.struct(*columns(kept)).alias("row"), host.alias("host"), column(html).alias("tree"))
     trees = with_streamed(rows, whole_text("tree"), "tree binary", _parse)
-    lot = F.xxhash64(F.col("row")[url], "tree")
+    # All columns take part, so that even the copies of one page, with one url, are spread by their ids.
+    lot = F.xxhash64(F.col("row").cast("string"), "tree")
     cohorts = F.coalesce(F.ceil(F.col("count") / pages_per_wrapper), F.lit(1))
     cohort = F.when(F.col("host") == "", lot).otherwise(F.pmod(lot, cohorts))
 
