@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,8 +63,11 @@ def load_folder_changes(load: Load, ledger: Ledger, spec_hash: str | None = None
 def _load_due(
     load: Load, inputs: DataFrame, read: Callable[[DataFrame], DataFrame], ledger: Ledger, most: int | None = None
 ) -> int:
-    all_due = ledger.plan(inputs).where("due")
-    with staged(all_due.limit(most) if most else all_due) as due:
+    with ExitStack() as cleanup:
+        # Specs that run side by side share the ledger, and one mustn't fold its files while another reads them.
+        with ledger.table.writing():
+            all_due = ledger.plan(inputs).where("due")
+            due = cleanup.enter_context(staged(all_due.limit(most) if most else all_due))
         due_files, open_loads = due.select(F.count("*"), F.collect_set("open_load_id")).first()
         if merged := [load_id for load_id in open_loads if load.is_merged(load_id)]:
             states = current_states(ledger.entries()).where(F.col("load_id").isin(merged))
@@ -100,8 +104,9 @@ def _earlier_loads(due: DataFrame, ledger: Ledger) -> dict[int, bool]:
     """The loads that had one of the files, each with whether it was completed."""
     if not ledger.table.exists():
         return {}
-    entries = ledger.table.read().join(due, "path", "left_semi").where("load_id IS NOT NULL")
-    return dict(entries.groupBy("load_id").agg(F.bool_or(F.col("status") == COMPLETED)).collect())
+    with ledger.table.writing():
+        entries = ledger.table.read().join(due, "path", "left_semi").where("load_id IS NOT NULL")
+        return dict(entries.groupBy("load_id").agg(F.bool_or(F.col("status") == COMPLETED)).collect())
 
 
 def _remove_earlier_rows(table: Table, path_column: str | None, due: DataFrame, earlier: dict[int, bool]) -> None:

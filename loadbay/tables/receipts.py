@@ -1,11 +1,13 @@
 """What a table remembers of writes that must not be repeated, however long ago they were.
 
 The latest receipts are a property of the table, and so are stored along with their rows. Before the property would
-grow too long, they are copied to the table `<name>_receipts`, and only then left out.
+grow too long, they are copied to the table `<name>_receipts`, and only then left out. A receipt starts with the id
+of its load, so a new load, whose id is greater than any there, needn't read that table.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import functions as F
@@ -17,29 +19,37 @@ from loadbay.tables.table import Table
 RECEIPTS_IN_PROPERTY = 50
 
 _RECEIPTS = "loadbay.mergeReceipts"
+_GREATEST_ARCHIVED = "loadbay.greatestArchivedLoad"
 
 
 def _archive(table: Table) -> ParquetTable:
     return ParquetTable(table.spark, f"{table.name}_receipts")
 
 
+def _load_of(receipt: str) -> int:
+    return int(re.match("[0-9]*", receipt)[0] or 0)
+
+
 def held_receipts(table: Table, wanted: Iterable[str]) -> set[str]:
     """Those of `wanted` that the table has been given."""
     wanted = set(wanted)
     # A write that was cut off while it switched the table already has its receipt, and is finished here.
     with table.writing():
-        latest = table.properties().get(_RECEIPTS, "").split()
-        if latest and not wanted.issubset(latest) and (archive := _archive(table)).exists():
-            latest += (row.receipt for row in archive.read().where(F.col("receipt").isin(wanted)).collect())
-    return wanted.intersection(latest)
+        properties = table.properties()
+        held = wanted.intersection(properties.get(_RECEIPTS, "").split())
+        if older := [one for one in wanted - held if _load_of(one) <= int(properties.get(_GREATEST_ARCHIVED, -1))]:
+            held |= {row.receipt for row in _archive(table).read().where(F.col("receipt").isin(older)).collect()}
+    return held
 
 
 def with_receipts(table: Table, receipts: Iterable[str | None]) -> dict[str, str]:
     """The properties to store with a write that earns `receipts`. Several may be joined by spaces."""
     if not (earned := list(filter(None, receipts))):
         return {}
-    latest = table.properties().get(_RECEIPTS, "").split()
-    if len(latest) >= RECEIPTS_IN_PROPERTY:
-        _archive(table).insert(small_frame(table.spark, zip(latest), "receipt string").coalesce(1))
-        latest = []
-    return {_RECEIPTS: " ".join(latest + earned)}
+    properties = table.properties()
+    latest = properties.get(_RECEIPTS, "").split()
+    if len(latest) < RECEIPTS_IN_PROPERTY:
+        return {_RECEIPTS: " ".join(latest + earned)}
+    _archive(table).insert(small_frame(table.spark, zip(latest), "receipt string").coalesce(1))
+    greatest = max(int(properties.get(_GREATEST_ARCHIVED, 0)), *map(_load_of, latest))
+    return {_RECEIPTS: " ".join(earned), _GREATEST_ARCHIVED: str(greatest)}
