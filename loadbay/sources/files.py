@@ -10,10 +10,12 @@ from pyspark.sql.types import StringType
 from loadbay.folders import absolute_path, literal_pattern, materialize
 from loadbay.frames import union_all
 from loadbay.functions.csv_text import decode_text, is_blank, split_lines
+from loadbay.operators.joins import lookup
 from loadbay.sources.rejects import ERROR, FILE, earlier_error, origin
 from loadbay.sources.settings import LISTING_OPTIONS, Source, declared_schema, is_on, option, options, require
 
 MOST_WHOLE_FILE_BYTES = 2**31 - 1
+MOST_UNSPLIT_BYTES = 64 * 1024 * 1024
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _MOST_FOOTER_BYTES = 1024 * 1024
@@ -115,6 +117,26 @@ def read_checked_files(spark: SparkSession, source: Source, *, may_be_empty: boo
     return _with_errors(readable, list_files(spark, source), error)
 
 
+def read_headed_pieces(spark: SparkSession, source: Source) -> DataFrame:
+    """Files of a header and one record per line, of any size, as pieces of `content` that each start with the header.
+
+    A small file is one piece. A large one is split over tasks, and each of its lines is joined to its first.
+    """
+    files = _scan(spark, source, "binaryFile")
+    small = _evened_out(files.where(F.col("length") <= MOST_UNSPLIT_BYTES).select(FILE, "content"), source)
+    is_large = F.col("_metadata.file_size") > MOST_UNSPLIT_BYTES
+    if files.where(is_large).isEmpty():
+        return small
+    text, comment = decode_text(F.col("value")), option(source, "comment")
+    is_record = ~is_blank(text) & ~(text.startswith(comment) if comment else F.lit(False))
+    lines = _scan(spark, source, "text", lineSep="\n").where(is_large & is_record)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("number"))
+    numbered = materialize(lines.select(FILE, "value", place.alias("place")))
+    headers = materialize(numbered.groupBy(FILE).agg(F.min(F.struct("place", "value")).alias("header")))
+    records = lookup(numbered, headers, [FILE]).where("place != header.place")
+    return small.union(records.select(FILE, F.concat_ws("\n", "header.value", "value", F.lit("")).cast("binary")))
+
+
 def read_checked_parquet(spark: SparkSession, source: Source) -> DataFrame:
     """Parquet files as `schema`, all or nothing: a damaged file gives a read error and none of its rows.
 

@@ -19,6 +19,7 @@ from loadbay.sources.files import (
     read_checked_files,
     read_checked_parquet,
     read_checked_xml,
+    read_headed_pieces,
     read_lines,
     read_whole_files,
     read_with_spark,
@@ -87,6 +88,8 @@ def _read_folder(spark: SparkSession, source: Source, secrets: Secrets) -> DataF
         return _parse_contents(open_with_key(read_checked_files(spark, source), key), source)
     if name == "excel":
         return _parse_contents(read_checked_files(spark, source), source)
+    if name == "csv_by_header" and source.get("type") != "stream" and not is_on(option(source, "multiLine")):
+        return _parse_contents(read_headed_pieces(spark, source), source)
     if name == "csv_by_header" and source.get("on_read_error") == "set_aside":
         return _parse_contents(read_checked_files(spark, source, may_be_empty=True), source)
     if name == "csv_by_header":

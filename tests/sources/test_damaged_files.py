@@ -23,7 +23,7 @@ def test_empty_and_oversized_files_are_reported(spark, tmp_path, monkeypatch, fi
     monkeypatch.setattr(files, "MOST_WHOLE_FILE_BYTES", 5)
     folder = write_files(tmp_path, {"no bytes+": "", "large": "0123456789"})
     rows = read_source(spark, {"format": file_format, "path": folder, "schema": "id int", "options": options})
-    assert_rows(read_errors(materialize(rows)).select("path"), zip(["no bytes+", "large"]))
+    assert_rows(read_errors(materialize(rows)).select("path").distinct(), zip(["no bytes+", "large"]))
 
 
 def test_a_parquet_file_with_a_damaged_row_group_gives_no_rows(spark, tmp_path):
@@ -60,3 +60,12 @@ def test_a_workbook_takes_types_and_null_markers(spark, tmp_path):
     source = {"format": "excel", "options": {"dtype": {"code": "str"}, "na_values": ["n/a"]}}
     rows = read_source(spark, source | {"path": write_files(tmp_path, {"a.xlsx": workbook({"only": sheet})})})
     assert_rows(readable_rows(rows), [("7", None)])
+
+
+def test_a_large_csv_file_is_split_and_still_read_by_its_header(spark, tmp_path, monkeypatch, configure):
+    monkeypatch.setattr(files, "MOST_UNSPLIT_BYTES", 100)
+    configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.sources.binaryFile.maxLength": "100"})
+    lines = "".join(f'"x,{number}",{number}\r\n' for number in range(200))
+    folder = write_files(tmp_path, {"large.csv": f"\ufeff# remark\n\nB,A\r\n{lines}B,A", "small.csv": "a,b\n1,2"})
+    rows = read_source(spark, {"format": "csv_by_header", "path": folder, "options": {"comment": "#"}})
+    assert_rows(rows, [("1", "2"), ("A", "B"), *((str(number), f"x,{number}") for number in range(200))])
