@@ -47,9 +47,9 @@ class ShingleCensus:
 
     def __init__(self, texts: DataFrame, width: int, shingles_per_task: int, hot_from: int, keep: Keeper):
         self._texts, self._width, self._hot_from = texts, width, hot_from
-        self._survey = keep(
+        self._tallies = keep(
             texts.mapInArrow(
-                lambda batches: _survey(batches, width),
+                lambda batches: _tally(batches, width),
                 "sets array<struct<id: long, size: long, digest: long, check: long>>,"
                 "repeats array<struct<shingle: long, count: long>>",
             )
@@ -62,7 +62,7 @@ class ShingleCensus:
 
     def sets(self) -> DataFrame:
         """`(id, size, digest, check)`; the last two are a 128-bit hash of the set."""
-        return self._survey.select(F.inline("sets"))
+        return self._tallies.select(F.inline("sets"))
 
     def shared_tokens(self) -> DataFrame:
         """`(part, ids, tokens)`: parallel arrays of the shingles that several documents have, by `part_of` the id."""
@@ -77,7 +77,7 @@ class ShingleCensus:
 
     def _hot_shingles(self) -> tuple[np.ndarray, np.ndarray]:
         """The shingles that would overload their shard, and their tokens."""
-        counts = self._survey.select(F.inline("repeats")).groupBy("shingle").agg(F.sum("count").alias("count"))
+        counts = self._tallies.select(F.inline("repeats")).groupBy("shingle").agg(F.sum("count").alias("count"))
         hot = counts.where(F.col("count") >= self._hot_from).orderBy(F.desc("count")).limit(MOST_HOT_SHINGLES).toArrow()
         shingles = hot["shingle"].to_numpy()
         shards, fingerprints = _shard_of(shingles.view(np.uint64), self.parts), _fingerprint(shingles)
@@ -102,7 +102,7 @@ def _shingled(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[n
             yield batch["id"][part].to_numpy(), *shingle_sets(batch["text"][part], width)
 
 
-def _survey(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _tally(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """One row for each slice, with its sets and the shingles that several of them have."""
 
     def as_one_list(**fields: np.ndarray) -> pa.Array:
