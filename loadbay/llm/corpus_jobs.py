@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.folders import folder_bytes
 from loadbay.llm import sentence_piece
 from loadbay.llm.decontamination import find_contamination
 from loadbay.llm.extraction import extract_main_text
@@ -25,7 +26,6 @@ from loadbay.llm.personal_data import find_personal_data, train_span_classifier
 from loadbay.llm.quality import REPEATED_PASSAGES, TOO_SHORT, judge_quality
 from loadbay.llm.secret_scan import PATTERN_KINDS, find_secrets
 from loadbay.llm.url_filters import ALLOW, BLOCK, UrlRule, judge_urls
-from loadbay.operators.distribution import use_all_cores
 
 PIECE_MODEL = "piece_bpe_32k.model"
 CLOSE_COPIES = Similarity(width=3, threshold=0.9)
@@ -36,10 +36,14 @@ URL_RULES = (
     UrlRule(ALLOW, "org", "/fr/"),
 )
 
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str, *names: str) -> DataFrame:
-    """The columns `names` of a table, or all of them."""
-    return use_all_cores(spark.read.parquet(f"{data_dir}/{table}.parquet").select(*names or ["*"]))
+    """The columns `names` of a table, or all of them. One too small to give each core a split is dealt out to them."""
+    path, cores = f"{data_dir}/{table}.parquet", spark.sparkContext.defaultParallelism
+    rows = spark.read.parquet(path).select(*names or ["*"])
+    return rows.repartition(cores) if folder_bytes(spark, path) < cores * _SMALLEST_SPLIT_BYTES else rows
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
