@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.folders import Keeper, materialize
-from loadbay.functions.columns import column, quote_name
+from loadbay.functions.columns import column
 from loadbay.llm import flat
 from loadbay.llm.batches import whole_text, with_streamed
 from loadbay.llm.components import connected_components
@@ -64,64 +64,83 @@ NEAR_DUPLICATES = Similarity()
 def similar_groups(
     documents: DataFrame, similarity: Similarity = NEAR_DUPLICATES, *, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Each integer `key` with its `n_shingles` and `component_id`, the smallest key that links lead to.
+    """Each row's integer `key` with its `n_shingles` and `component_id`, the smallest key that links lead to.
 
-    Rows with a null key can't be named and are left out. Rows that share a key are one document, whose text is the
-    greatest of theirs. Other columns are ignored, and an empty table gives no rows.
+    Every row is a document of its own, even if its key repeats or is null, and a group whose keys are all null has a
+    null `component_id`. Other columns are ignored, and an empty table gives no rows.
 
     Each set is first held against the most typical one that it shares a signature with. That connects a large group of
     near copies in linear time, and only pairs that are still apart are compared afterwards.
     """
-    groups = _groups(_one_row_per_key(documents, key, text), similarity, key, text)
+    corpus = _Corpus(documents.select(column(key), column(text)), key, text)
+    groups = corpus.with_keys(_groups(corpus.texts, similarity), "id", "component")
     return groups.toDF(key, "n_shingles", "component_id")
 
 
 def similar_pairs(
     documents: DataFrame, similarity: Similarity = NEAR_DUPLICATES, *, key: str = "doc_id", text: str = "text"
 ) -> tuple[DataFrame, DataFrame]:
-    """Every link `(a, b, similarity)` between different sets, with `a < b`, and each `key`'s `representative`.
+    """Every link `(a, b, similarity)` between different sets, smaller key first, and each `key`'s `representative`.
 
     Links join representatives: the smallest keys of documents with equal sets. Keys are read as in `similar_groups`,
     which is the one to use where groups of near copies are so large that their pairs shouldn't be listed.
     """
+    corpus = _Corpus(documents.select(column(key), column(text)), key, text)
     with scratch() as keep:
-        join = _Join(_one_row_per_key(documents, key, text), similarity, key, text, keep)
-        return materialize(join.all_links()), materialize(join.members.drop("size").toDF(key, "representative"))
+        join = _Join(corpus.texts, similarity, keep)
+        members = corpus.with_keys(join.members.drop("size"), "id", "representative").toDF(key, "representative")
+        return materialize(corpus.with_keys(join.all_links(), "a", "b")), materialize(members)
 
 
 def drop_near_duplicates(
     documents: DataFrame, similarity: Similarity = NEAR_DUPLICATES, *, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The one row with the smallest key of each of `similar_groups`, unchanged, and all rows with a null key."""
-    documents = _one_row_per_key(documents, key, text)
-    duplicates = _groups(documents, similarity, key, text).where("id != component").select("id")
-    return documents.join(broadcast_if_few(duplicates), documents[quote_name(key)] == duplicates["id"], "left_anti")
+    """The one row with the smallest key of each of `similar_groups`, unchanged.
+
+    Only texts make duplicates: rows that merely share a key all stay. A null key comes after all others, and among
+    equal keys a hash of the whole row decides, alike in every run.
+    """
+    corpus = _Corpus(documents, key, text)
+    duplicates = _groups(corpus.texts, similarity).where("id != component").select("id")
+    return corpus.rows.join(broadcast_if_few(duplicates), "id", "left_anti").select("row.*")
+
+
+class _Corpus:
+    """Documents under a unique `id` that rises with their key. Unless keys repeat or are null, it is the key itself."""
+
+    def __init__(self, documents: DataFrame, key: str, text: str):
+        keyed = documents.select(column(key).cast("long").alias("key"), F.struct("*").alias("row"))
+        self._is_numbered = keyed.groupBy("key").count().where("count > 1 OR key IS NULL").count() > 0
+        self.rows = _numbered(keyed) if self._is_numbered else keyed.withColumn("id", F.col("key"))
+        self.texts = self.rows.select("id", F.col("row")[text].alias("text")).withColumn("text", whole_text("text"))
+
+    def with_keys(self, found: DataFrame, *names: str) -> DataFrame:
+        """`found` with the ids in the columns `names` replaced by their keys."""
+        for name in names if self._is_numbered else ():
+            keys = self.rows.select(F.col("id").alias(name), "key")
+            found = lookup(found, keys, [name]).withColumn(name, F.col("key")).drop("key")
+        return found
 
 
-def _one_row_per_key(documents: DataFrame, key: str, text: str) -> DataFrame:
-    """Only if keys do repeat are the texts shuffled."""
-    named = documents.where(column(key).isNotNull())
-    if named.select(column(key).alias("id")).groupBy("id").count().where("count > 1").count() == 0:
-        return documents
-    rows = named.select(column(key).alias("id"), whole_text(text).alias("text"), F.struct("*").alias("row"))
-    chosen = rows.groupBy("id").agg(F.max_by("row", "text").alias("row")).select("row.*")
-    return materialize(chosen).union(documents.where(column(key).isNull()))
+def _numbered(keyed: DataFrame) -> DataFrame:
+    """The numbers are stored, so a retried task finds the same. Sorting by split spreads even the copies of one row."""
+    spread = keyed.withColumns({"digest": F.xxhash64(F.col("row").cast("string")), "split": F.spark_partition_id()})
+    ordered = spread.orderBy(F.asc_nulls_last("key"), "digest", "split")
+    return materialize(ordered.select("key", "row", F.monotonically_increasing_id().alias("id")))
 
 
-def _groups(documents: DataFrame, similarity: Similarity, key: str, text: str) -> DataFrame:
+def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     with scratch() as keep:
-        join = _Join(documents, similarity, key, text, keep)
+        join = _Join(texts, similarity, keep)
         labelled = lookup(join.members, join.components().toDF("representative", "component"), ["representative"])
         return materialize(labelled.select("id", "size", F.coalesce("component", "representative").alias("component")))
 
 
 class _Join:
-    """The copies, the shared signatures and the candidates' sets of one corpus."""
+    """The copies, the shared signatures and the candidates' sets of `texts(id, text)`, whose ids are unique."""
 
-    def __init__(self, documents: DataFrame, similarity: Similarity, key: str, text: str, keep: Keeper):
+    def __init__(self, texts: DataFrame, similarity: Similarity, keep: Keeper):
         self._similarity, self._keep = similarity, keep
-        named = documents.where(column(key).isNotNull())
-        texts = named.select(column(key).cast("long").alias("id"), whole_text(text).alias("text"))
         census = ShingleCensus(texts, similarity.width, similarity.shingles_per_task, similarity.hot_from, keep)
         self.members = keep(_members(census.sets()))
         self._postings = keep(_shared(keep(_signatures(census, self.members, similarity))))
