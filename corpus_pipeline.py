@@ -25,7 +25,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group linked by four fifths of their five-word shingles, keep the one row with the smallest `doc_id`.
 
-    Documents without words or without an id are in no group, and stay.
+    Documents without words are in no group, and stay. A null id comes last, and a shared id alone makes no group.
     """
     return drop_near_duplicates(docs, NEAR_DUPLICATES)
 
