@@ -106,11 +106,14 @@ def _votes(texts: DataFrame, index: DataFrame, widths: Sequence[int]) -> DataFra
 
 
 def _spans(votes: DataFrame) -> DataFrame:
-    """Add up the votes by diagonal, merge neighbouring diagonals into bands, and score each band."""
+    """Add up the votes by diagonal, merge neighbouring diagonals into bands, and score each band.
+
+    A diagonal holds each vote once, so it is no larger than its template however often a row repeats.
+    """
     by_template = [*_DOCUMENT, "template", "label", "length", "least_share", "drift"]
 
     def covered(starts: str) -> Column:
-        return F.array_distinct(F.flatten(F.collect_list(F.sequence(starts, F.col(starts) + F.col("width") - 1))))
+        return F.array_distinct(F.flatten(F.collect_set(F.sequence(starts, F.col(starts) + F.col("width") - 1))))
 
     diagonals = votes.groupBy(*by_template, (F.col("at") - F.col("place")).alias("diagonal")).agg(
         covered("at").alias("text_words"), covered("place").alias("template_words")
