@@ -1,9 +1,10 @@
-"""The jobs and the pipeline against plain Python, on a whole corpus with odd rows added."""
+"""The jobs and the pipeline against plain Python and SQL, on a whole corpus with odd rows added."""
 
 import html
 import re
 from collections import Counter
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ import sentencepiece
 
 import corpus_pipeline
 from loadbay.folders import materialize
-from loadbay.llm import corpus_jobs
+from loadbay.llm import corpus_jobs, corpus_jobs_sql
 from tests.helpers import assert_rows
 from tests.llm import plain
 
@@ -88,6 +89,22 @@ def test_close_copy_groups(spark, folder, texts):
     assert_rows(corpus_jobs.close_copy_groups(spark, folder), plain.similar_groups(list(texts.items()), 3, 0.9))
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        pytest.param(corpus_jobs.benchmark_overlap, corpus_jobs_sql.BENCHMARK_OVERLAP, id="benchmark_overlap"),
+        pytest.param(corpus_jobs.close_copy_groups, corpus_jobs_sql.CLOSE_COPY_GROUPS, id="close_copy_groups"),
+    ],
+)
+def test_a_job_returns_what_its_sql_states(spark, folder, job, sql):
+    database = duckdb.connect()
+    for name in ("documents", "benchmark"):
+        database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+    result, stated = job(spark, folder), database.sql(sql)
+    assert result.columns == stated.columns
+    assert_rows(result, stated.fetchall())
+
+
 def test_url_verdicts(spark, folder):
     rules = {"example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow", "net/": "block"}
     urls, rows = dict(read(folder, "pages", "page_id", "url")), corpus_jobs.url_verdicts(spark, folder).collect()
