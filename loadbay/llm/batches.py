@@ -72,5 +72,7 @@ def with_streamed(rows: DataFrame, source: Column, fields: str, compute: Callabl
                 made = [array.cast(field.type) for array, field in zip(compute(given), arrow_fields, strict=True)]
                 yield pa.record_batch(passed + made, others.names + added.names)
 
-    given_first = rows.select(source.alias(added.names[0]), *columns(others.names))
-    return given_first.mapInArrow(compute_batches, StructType([*others, *added]))
+    given_first = rows.select(source, *columns(others.names))
+    # `mapInArrow` can't take columns whose names need quoting.
+    by_position = given_first.toDF(*(f"input_{position}" for position in range(len(others) + 1)))
+    return by_position.mapInArrow(compute_batches, StructType([*others, *added]))
