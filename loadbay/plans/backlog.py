@@ -17,24 +17,25 @@ from pyspark.sql import functions as F
 
 from loadbay.errors import LoadError, SourceError, SpecError, WriteError, reported_as
 from loadbay.frames import small_frame
-from loadbay.functions.columns import is_among
+from loadbay.functions.columns import column, is_among
 from loadbay.operators.distribution import is_small_scan
 from loadbay.operators.rules import rejected_batches
 from loadbay.operators.steps import has_window
 from loadbay.plans.landing import INGESTION_DATE, as_read, protect_partition_values
 from loadbay.plans.ledger import COMPLETED, FAILED, PROCESSING, Entry, Ledger
 from loadbay.plans.load import Load
-from loadbay.plans.spec import Target
+from loadbay.plans.spec import LOAD_ID, Target
 from loadbay.sources.rejects import readable_rows
-from loadbay.tables import ParquetTable, writes
+from loadbay.tables import Table, writes
 from loadbay.tables.merging import merge_in_order
-from loadbay.tables.receipts import held_receipts
+from loadbay.tables.receipts import held_receipts, with_receipts
 
 # Called with 'raw' or 'processed' and the dates just written there.
 WriteListener = Callable[[str, Sequence[date]], None]
 
 _CONFLICT = "the merge is refused: several batch rows match one stored row"
 _LATE_ROWS = "the batch changed after it was merged, and merging it again would undo later batches"
+_SETTLED = "the batch changed after it was appended, and its table can't replace those rows"
 
 # Batches arrive one after another, so each task of a large source reads few dates and can land them as they are.
 # Even if the dates are mixed, a task then writes no more files than this.
@@ -62,6 +63,19 @@ def _append_days(target: Target, rows: DataFrame, days: Sequence[date], *, shuff
     )
 
 
+def _load_column(raw: Table) -> str:
+    return raw.load_column or LOAD_ID
+
+
+def _stamped(rows: DataFrame, raw: Table) -> DataFrame:
+    """A raw table that isn't partitioned by load tells its loads apart by an ordinary column."""
+    if writes.keeps_loads_apart(raw):
+        return rows
+    if _load_column(raw).lower() in map(str.lower, rows.columns):
+        raise WriteError(f"the rows have their own {_load_column(raw)}, by which {raw.name} tells its loads apart")
+    return rows.withColumn(_load_column(raw), _load_id_of_row().cast("bigint"))
+
+
 def batch_sizes(rows: DataFrame) -> dict[date, int]:
     """The number of rows of each batch, in order of date."""
     sizes = dict(rows.groupBy(INGESTION_DATE).agg(F.count("*")).collect())
@@ -79,7 +93,8 @@ class Backlog:
 
     Each batch is the load whose id is its date as a number, such as 20260301, and has its own ledger entries.
     A completed batch is due again once its number of rows changes. It then replaces its earlier rows in the raw
-    table and in an appended one. If it was merged, it is reported as rejected instead.
+    table and in an appended one. It is reported as rejected instead if it was merged, or if a table can't replace
+    its rows, because they were folded or a connector keeps them.
     """
 
     def __init__(self, load: Load, ledger: Ledger, on_write: WriteListener | None = None) -> None:
@@ -87,8 +102,6 @@ class Backlog:
             raise SpecError("a backlog appends to the raw table, and appends to or merges into the processed one")
         if load.processed.upsert.newer_by or load.spec.on_violation != "reject":
             raise SpecError("a backlog is ordered by date and rejects whole batches: no newer_by, no quarantine")
-        if not all(isinstance(target.table, ParquetTable) for target in (load.raw, load.processed)):
-            raise SpecError("a backlog needs Parquet tables")
         self._load = load
         self._ledger = ledger
         self._on_write = on_write or (lambda table, days: None)
@@ -107,7 +120,12 @@ class Backlog:
         rejected: dict[date, str] = {}
         for days in batched(due, step):
             self._ledger.record(self._entry(day, PROCESSING) for day in days)
-            rejected |= self.publish(self._land(rows, days), days)
+            landed, outdated = self._land(rows, days)
+            if outdated:
+                rejected |= dict.fromkeys(outdated, _SETTLED)
+                self._record_outcomes(outdated, rejected)
+            if current := [day for day in days if day not in outdated]:
+                rejected |= self.publish(landed, current)
         return rejected
 
     def publish(self, landed: DataFrame, days: Sequence[date]) -> dict[date, str]:
@@ -117,7 +135,8 @@ class Backlog:
         receipts = {day: self._receipts(day) for day in days}
         held = held_receipts(self._load.processed.table, chain(*receipts.values()))
         open_days = [day for day in days if held.isdisjoint(receipts[day])]
-        late = {day: _LATE_ROWS for day in days if day not in open_days and not held.issuperset(receipts[day])}
+        why_late = _LATE_ROWS if self._load.spec.merges else _SETTLED
+        late = {day: why_late for day in days if day not in open_days and not held.issuperset(receipts[day])}
         try:
             rejected = late | self._write_passing(landed.where(is_among(INGESTION_DATE, open_days)), open_days)
         except LoadError as error:
@@ -154,24 +173,30 @@ class Backlog:
         plan = self._ledger.plan(small_frame(self._load.warehouse.spark, inputs, "day date, path string, hash string"))
         return sorted(row.day for row in plan.collect() if row.due)
 
-    def _land(self, rows: DataFrame, days: Sequence[date]) -> DataFrame:
+    def _land(self, rows: DataFrame, days: Sequence[date]) -> tuple[DataFrame, list[date]]:
+        """The landed rows, and the days of which the raw table holds other rows that it can't replace."""
         raw = self._load.raw
         with reported_as(SourceError, "the batches can't be landed"):
+            held = held_receipts(raw.table, (writes.settled_receipt(_load_id(day)) for day in days))
             shuffle = len(days) > _MOST_DAYS_WITHOUT_SHUFFLE or is_small_scan(rows)
-            _append_days(raw, protect_partition_values(rows, raw.table), days, shuffle=shuffle)
+            _append_days(raw, _stamped(protect_partition_values(rows, raw.table), raw.table), days, shuffle=shuffle)
         self._on_write("raw", days)
-        return readable_rows(as_read(writes.read_loads(raw.table, map(_load_id, days)), rows.columns))
+        stored = raw.table.read().where(column(_load_column(raw.table)).isin([_load_id(day) for day in days]))
+        sizes = batch_sizes(stored) if held else self._sizes
+        return readable_rows(as_read(stored, rows.columns)), [day for day in days if sizes.get(day) != self._sizes[day]]
 
     def _write_passing(self, landed: DataFrame, days: Sequence[date]) -> dict[date, str]:
         target = self._load.processed
         with self._load.transformed(landed) as rows:
             rejected = rejected_batches(rows, self._load.spec.validations, INGESTION_DATE)
             passing = [day for day in days if day not in rejected]
+            receipts = {day: " ".join(self._receipts(day)) for day in passing}
             with reported_as(WriteError, "the processed table can't be written"):
                 if target.mode == "append":
                     _append_days(target, rows, passing, shuffle=False)
+                    if not writes.keeps_loads_apart(target.table):
+                        target.table.set_properties(with_receipts(target.table, receipts.values()))
                     return rejected
-                receipts = {day: " ".join(self._receipts(day)) for day in passing}
                 refused = merge_in_order(
                     target.table, rows, INGESTION_DATE, passing, target.upsert, evolve=target.evolve, receipts=receipts
                 )

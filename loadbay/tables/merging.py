@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import suppress
 from itertools import batched
 from typing import Any
 
@@ -13,9 +14,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 from loadbay.errors import MergeConflictError, SchemaDriftError
 from loadbay.folders import staged
 from loadbay.frames import union_all
-from loadbay.functions.columns import column, columns, is_among, literal
+from loadbay.functions.columns import column, columns, is_among, literal, none_null
 from loadbay.operators.history import History, latest_per_key
-from loadbay.operators.joins import narrowed_to
+from loadbay.operators.joins import lookup, narrowed_to
 from loadbay.operators.merge import (
     BATCH_NO,
     BATCHES_PER_PASS,
@@ -51,7 +52,7 @@ def merge(table: Table, batch: DataFrame, upsert: Upsert, *, evolve: bool = Fals
 
 
 def merge_in_order(
-    table: ParquetTable,
+    table: Table,
     rows: DataFrame,
     batch_column: str,
     batches: Sequence[Any],
@@ -62,15 +63,22 @@ def merge_in_order(
 ) -> set[Any]:
     """Merge `batches`, which are values of `batch_column`, as if one by one; return those refused for a conflict.
 
-    The table is rewritten once for every `BATCHES_PER_PASS` of them. `receipts` has one per batch; see `merge`.
+    A Parquet table is rewritten once for every `BATCHES_PER_PASS` of them, while a connector is handed each on its own.
+    `receipts` has one per batch; see `merge`.
     """
     upsert.require_columns(rows)
-    refused = set(batches)
+    refused, receipts = set(batches), receipts or {}
+    if isinstance(table, ConnectorTable):
+        for batch in batches:
+            with suppress(MergeConflictError):
+                _merge(table, rows.where(is_among(batch_column, [batch])), upsert, evolve, receipts.get(batch))
+                refused.remove(batch)
+        return refused
     with table.writing():
         for group in batched(batches, BATCHES_PER_PASS):
             members = rows.where(is_among(batch_column, group))
             number = F.array_position(F.array(*map(literal, group)), column(batch_column))
-            earned = [(receipts or {}).get(batch) for batch in group]
+            earned = [receipts.get(batch) for batch in group]
             refused -= {group[no - 1] for no in _merge_numbered(table, members, number, earned, upsert, evolve)}
     return refused
 
@@ -114,11 +122,24 @@ def _merge(table: Table, batch: DataFrame, upsert: Upsert, evolve: bool, receipt
         if not table.exists():
             table.replace(upsert.with_action(batch, "inserted"), properties=with_receipts(table, [receipt]))
         elif isinstance(table, ConnectorTable):
-            table.merge(_with_columns_of(table.read(), batch, upsert, evolve), upsert, with_receipts(table, [receipt]))
+            _merge_by_connector(table, _with_columns_of(table.read(), batch, upsert, evolve), upsert, receipt)
         elif upsert.newer_by:
             _merge_if_newer(table, batch, upsert, evolve, receipt)
         elif not _merge_numbered(table, batch, F.lit(1), [receipt], upsert, evolve):
-            raise MergeConflictError(f"a row of {table.name} is matched by several batch rows")
+            raise _conflict_in(table)
+
+
+def _conflict_in(table: Table) -> MergeConflictError:
+    return MergeConflictError(f"a row of {table.name} is matched by several batch rows")
+
+
+def _merge_by_connector(table: ConnectorTable, batch: DataFrame, upsert: Upsert, receipt: str | None) -> None:
+    """Each format words a conflict in its own way, so it is looked for here, if the batch repeats a key at all."""
+    keys = columns(upsert.keys)
+    repeated = batch.where(none_null(upsert.keys)).groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    if not repeated.isEmpty() and not lookup(table.read().select(*keys), repeated, upsert.keys, "left_semi").isEmpty():
+        raise _conflict_in(table)
+    table.merge(batch, upsert, with_receipts(table, [receipt]))
 
 
 def _merge_numbered(

@@ -5,6 +5,8 @@ import pytest
 
 from loadbay import Backlog, Ledger, Load, LoadSpec
 from loadbay.plans.ledger import state_report
+from loadbay.tables import writes
+from loadbay.tables.maintenance import fold_loads
 from tests.helpers import assert_rows
 
 FIRST, SECOND, THIRD = (date(2026, 3, day) for day in (1, 2, 3))
@@ -67,3 +69,13 @@ def test_late_rows_of_a_completed_day_are_loaded_or_reported(warehouse, frame, s
     assert_rows(load.raw.table.read().drop("load_id"), [*ROWS, (9, FIRST)])
     late = [] if spec.merges else [(9, FIRST)]
     assert_rows(load.published().drop("load_id"), [row for row in ROWS if row[1] != SECOND] + late)
+
+
+def test_late_rows_of_a_folded_day_are_reported_and_erase_nothing(warehouse, frame, spec):
+    load = Load(warehouse, replace(spec, validations=()))
+    Backlog(load, Ledger(warehouse)).catch_up()
+    fold_loads(load.raw.table, writes.stored_loads(load.raw.table))
+    frame("id int, ingestion_date date", (9, FIRST)).write.mode("append").parquet(spec.source["path"])
+    rejected = Backlog(load, Ledger(warehouse)).catch_up()
+    assert_rows(load.published().drop("load_id"), ROWS)
+    assert list(rejected) == [FIRST]

@@ -1,19 +1,25 @@
 """Tables in other formats. Spark comes with none that can merge, so the statement for that is run in DuckDB."""
 
 from dataclasses import replace
+from datetime import date
 
 import duckdb
 import pytest
 
-from loadbay import Load, LoadSpec
+from loadbay import Backlog, Ledger, Load, LoadSpec
 from loadbay.errors import SchemaDriftError, WriteError
 from loadbay.operators.merge import Upsert
-from loadbay.tables import writes
+from loadbay.tables import ConnectorTable, writes
 from loadbay.tables.connector_table import merge_statement
 from loadbay.tables.merging import merge
 from tests.helpers import assert_rows
 
 SCHEMA = "k int, v string"
+FIRST, SECOND, THIRD = (date(2026, 3, day) for day in (1, 2, 3))
+
+
+class Stop(BaseException):
+    pass
 
 
 def orc_load(warehouse, **processed):
@@ -66,3 +72,43 @@ def test_the_merge_statement_gives_the_rows_of_a_parquet_merge(warehouse, frame,
         database.executemany(f"INSERT INTO {name} VALUES (?, ?)", list(map(list, rows.collect())))
     database.execute(merge_statement("items", "news", upsert).replace("`", '"'))
     assert_rows(table.read(), database.sql("FROM items").fetchall())
+
+
+def merge_in_duckdb(table, batch, upsert, properties):
+    database = duckdb.connect()
+    for name, rows in {"items": table.read(), "news": batch}.items():
+        database.from_arrow(rows.toArrow()).create(name)
+    database.execute(merge_statement("items", "news", upsert).replace("`", '"'))
+    merged = table.spark.createDataFrame(database.sql("FROM items").fetchall(), batch.schema)
+    table.replace(merged, properties=properties)
+
+
+@pytest.mark.parametrize(("mode", "raw_format"), [("append", "orc"), ("append", "parquet"), ("merge", "orc")])
+def test_a_backlog_resumes_after_a_stop_and_reports_conflicts_and_late_rows(
+    warehouse, frame, tmp_path, monkeypatch, mode, raw_format
+):
+    def deliver(*rows):
+        frame("k int, ingestion_date date", *rows).write.mode("append").parquet(str(tmp_path))
+
+    def stop(table, days):
+        if table == "processed":
+            raise Stop
+
+    monkeypatch.setattr(ConnectorTable, "merge", merge_in_duckdb)
+    delivered = [(1, FIRST), (None, FIRST), (1, SECOND), (2, SECOND), (2, SECOND), (1, THIRD), (1, THIRD)]
+    deliver(*delivered)
+    spec = LoadSpec(
+        source={"type": "file", "format": "parquet", "path": str(tmp_path)},
+        raw={"table_name": "raw.items", "mode": "append", "partition_by": ["ingestion_date"], "format": raw_format},
+        processed={"table_name": "done.items", "mode": mode, "merge_keys": ["k"], "format": "orc"},
+    )
+    load, conflicts = Load(warehouse, spec), {THIRD} if spec.merges else set()
+    with pytest.raises(Stop):
+        Backlog(load, Ledger(warehouse), stop).catch_up(batches_per_step=2)
+    assert Backlog(load, Ledger(warehouse)).catch_up().keys() == conflicts
+    deliver((9, FIRST))
+    assert Backlog(load, Ledger(warehouse)).catch_up().keys() == {FIRST, *conflicts}
+
+    assert_rows(load.published(), delivered[1:5] if spec.merges else delivered)
+    late = [(9, FIRST)] if raw_format == "parquet" else []
+    assert_rows(load.raw.table.read().select("k", "ingestion_date"), delivered + late)
