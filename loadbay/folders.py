@@ -44,6 +44,11 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, hadoop_path = _locate(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
 def move(spark: SparkSession, path: str, destination: str) -> None:
     """Give a folder a name that isn't taken."""
     (file_system, source), (_, target) = _locate(spark, path), _locate(spark, destination)

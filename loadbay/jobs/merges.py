@@ -11,14 +11,16 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.folders import materialize
+from loadbay.folders import materialize, staged
 from loadbay.functions.columns import is_among
 from loadbay.jobs import retail
 from loadbay.operators.merge import Upsert
 from loadbay.operators.merge_reports import partition_moves, preview_merges, repeated_keys
 from loadbay.plans.backlog import batch_dates
+from loadbay.plans.landing import as_read, protect_partition_values
 from loadbay.plans.spec import Target
-from loadbay.tables import Warehouse
+from loadbay.tables import FolderTable, Warehouse
+from loadbay.tables.maintenance import compact
 from loadbay.tables.merging import merge, merge_newest
 
 CONCURRENT_WRITERS = 3
@@ -65,6 +67,22 @@ def merge_partitioned_target(spark: SparkSession, data_dir: str, warehouse: Ware
     )
 
 
+def maintain_order_folder(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Upsert each order's latest line into the folder at `path`, partitioned by store, and compact it in place.
+
+    The folder gains the column `gift`, and an empty store code becomes null. One that can't name a folder is kept in a
+    further column. Returns what a plain read of the path then finds, with such codes put back.
+    """
+    folder, names = FolderTable(spark, path, ["store_code"]), [*retail.ORDER_COLUMNS, "gift"]
+    lines = retail.latest_order_lines(spark, data_dir).select(*names).replace("", None, "store_code")
+    with staged(lines) as batch:
+        merge(folder, protect_partition_values(batch, folder, evolve=True), Upsert(retail.ORDER_KEY), evolve=True)
+    if not folder.exists():
+        return lines.limit(0)
+    compact(folder)
+    return as_read(folder.read(), names)
+
+
 def concurrent_table_writers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Let several writers merge their share of the days into the orders table at once, and return the table.
 

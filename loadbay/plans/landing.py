@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.folders import Keeper, materialize
@@ -31,20 +31,26 @@ def _has_room_for(table: Table, name: str) -> bool:
     return not table.exists() or name in table.read().columns
 
 
-def protect_partition_values(rows: DataFrame, table: Table) -> DataFrame:
+def _cannot_name_folder(name: str) -> Column:
+    value = column(name)
+    escaped_length = F.length(F.url_encode(F.translate(value, "*", "%")))
+    is_unfit = value.isin("", NULL_PARTITION) | value.contains("\0")
+    is_unfit |= escaped_length >= _LONGEST_FOLDER_NAME - 3 * len(name.encode())
+    if name.lower() == INGESTION_DATE:
+        is_unfit |= casts.parse_text(value, "date", casts.DAY).isNull()
+    return is_unfit
+
+
+def protect_partition_values(rows: DataFrame, table: Table, *, evolve: bool = False) -> DataFrame:
     """Move text that can't name a folder, being empty or too long, from a partition column to one beside it.
 
-    So goes an `ingestion_date` that isn't a date, as every such slip would become a partition.
+    So goes an `ingestion_date` that isn't a date, as every such slip would become a partition. A stored table that
+    lacks the column beside gains it only with `evolve`, and only if some value needs it.
     """
     layout = {name.lower() for name in table.partition_columns}
-    for name, type_name in rows.dtypes:
-        if name.lower() in layout and type_name == "string" and _has_room_for(table, _as_read_column(name)):
-            value = column(name)
-            escaped_length = F.length(F.url_encode(F.translate(value, "*", "%")))
-            is_unfit = value.isin("", NULL_PARTITION) | value.contains("\0")
-            is_unfit |= escaped_length >= _LONGEST_FOLDER_NAME - 3 * len(name.encode())
-            if name.lower() == INGESTION_DATE:
-                is_unfit |= casts.parse_text(value, "date", casts.DAY).isNull()
+    for name in (name for name, type_name in rows.dtypes if name.lower() in layout and type_name == "string"):
+        value, is_unfit = column(name), _cannot_name_folder(name)
+        if _has_room_for(table, _as_read_column(name)) or evolve and not rows.where(is_unfit).isEmpty():
             rows = rows.withColumns({_as_read_column(name): F.when(is_unfit, value), name: F.when(~is_unfit, value)})
     return rows
 

@@ -1,8 +1,9 @@
-"""Tables in Spark's catalog: writing, merging and compacting them."""
+"""Tables in Spark's catalog or at a path: writing, merging and compacting them."""
 
 from loadbay.tables.connector_table import ConnectorTable
+from loadbay.tables.folder_table import FolderTable
 from loadbay.tables.parquet_table import KeyBuckets, ParquetTable
 from loadbay.tables.table import Table
 from loadbay.tables.warehouse import Warehouse
 
-__all__ = ["ConnectorTable", "KeyBuckets", "ParquetTable", "Table", "Warehouse"]
+__all__ = ["ConnectorTable", "FolderTable", "KeyBuckets", "ParquetTable", "Table", "Warehouse"]

@@ -51,7 +51,7 @@ class KeyBuckets(NamedTuple):
         return f"CAST(pmod(xxhash64({', '.join(map(quote_name, self.keys))}), {self.count}) AS INT)"
 
 
-class _Shape(NamedTuple):
+class Shape(NamedTuple):
     layout: tuple[str, ...]
     buckets: KeyBuckets | None
     location: str | None = None
@@ -82,13 +82,13 @@ class ParquetTable(Table):
         super().__init__(spark, name, database_location)
         self.load_column = load_column
         layout = filter(None, [*partition_by, buckets and KEY_BUCKET, load_column])
-        self._declared = _Shape(tuple(dict.fromkeys(layout)), buckets)
-        self._known_shape: _Shape | None = None
+        self._declared = Shape(tuple(dict.fromkeys(layout)), buckets)
+        self._known_shape: Shape | None = None
         self._switch_lock = lock_for(name, "switch")
         self._is_writing = False
 
     @property
-    def _shape(self) -> _Shape:
+    def _shape(self) -> Shape:
         """That of the stored table, or else the one it will be created with."""
         if self._known_shape is None and self.exists():
             details = self._entry.details()
@@ -96,7 +96,7 @@ class ParquetTable(Table):
                 raise WriteError(f"{self.name} isn't a plain Parquet table")
             properties, layout = details.get("table_properties", {}), tuple(details.get("partition_columns", ()))
             buckets = KeyBuckets(*_unpacked(properties[_BUCKETS])) if KEY_BUCKET in layout else None
-            self._known_shape = _Shape(layout, buckets, details["location"], _ADOPTED in properties)
+            self._known_shape = Shape(layout, buckets, details["location"], _ADOPTED in properties)
         return self._known_shape or self._declared
 
     @property
@@ -157,8 +157,7 @@ class ParquetTable(Table):
         with self.writing():
             if not self.exists():
                 self._entry.ensure_database(self._database_location)
-                in_files = self.spark.read.parquet(path).drop(*partition_by).schema
-                schema = StructType([*in_files, *(StructField(name, StringType()) for name in partition_by)])
+                schema = schema_in_folder(self.spark, path, partition_by)
                 self._entry.create(schema, partition_by, path, {_ADOPTED: "true"})
                 if partition_by:
                     self._entry.recover_partitions()
@@ -211,7 +210,7 @@ class ParquetTable(Table):
                 self._writer(in_stored_order, clustered_by).insertInto(self._entry.sql_name)
                 self.spark.catalog.refreshTable(self._entry.sql_name)
 
-    def _shape_after_adoption(self, adopted: _Shape) -> _Shape:
+    def _shape_after_adoption(self, adopted: Shape) -> Shape:
         """The declared shape, with more buckets if the data would make them larger than a file should be."""
         layout, buckets, *_ = self._declared
         if buckets:
@@ -306,6 +305,12 @@ class ParquetTable(Table):
         return is_own
 
 
+def schema_in_folder(spark: SparkSession, path: str, layout: Sequence[str], *, all_files: bool = False) -> StructType:
+    """The columns of one Parquet file under `path`, or of `all_files`, and then those of `layout` as text."""
+    in_files = spark.read.parquet(folders.literal_pattern(path), mergeSchema=all_files or None).drop(*layout).schema
+    return StructType([*in_files, *(StructField(name, StringType()) for name in layout)])
+
+
 def partition_array(values_sql: Iterable[str]) -> Column:
     """Partition values as they stand in folder names."""
     texts = (f"nullif(CAST({value} AS STRING), '')" for value in values_sql)
