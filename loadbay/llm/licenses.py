@@ -20,7 +20,10 @@ from loadbay.llm.expressions import lower_ascii
 from loadbay.llm.license_templates import LICENSE_TEMPLATES, Template
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_DOCUMENT = ["id", "digest", "n_words"]
+
+# A retried task may number its rows differently, so the number has no say in where a document's votes are sent.
+_DESTINATION = ["split", "id"]
+_DOCUMENT = [*_DESTINATION, "number", "n_words"]
 
 # Templates are broadcast. This is several times the words of all licenses in the SPDX list.
 MOST_TEMPLATE_WORDS = 2_000_000
@@ -43,8 +46,9 @@ def scan_licenses(
     merged, unless the template must stand exactly. All exact occurrences are listed, overlapping ones too. Of
     overlapping inexact ones only the best stays, or on a tie the earlier template.
 
-    A null or empty text has no words or spans. Rows equal in key and text give one row, a null key is a key like any
-    other, and other columns are ignored. Texts are read once and only the votes are shuffled, by document.
+    A null or empty text has no words or spans. Every row gives one row, even if it repeats or its key is null, and
+    other columns are ignored. Texts are read once and only the votes are shuffled, by input split and key, so no task
+    gets more of one key than a split holds.
     """
     spark = documents.sparkSession
     grams = _template_grams(templates, width, most_drift)
@@ -53,9 +57,9 @@ def scan_licenses(
     index = small_frame(spark, grams, schema).withColumn("hash", _hash(F.col("gram"), F.lit(0), F.size("gram"), widths))
 
     words = F.regexp_extract_all(lower_ascii(whole_text(text)), F.lit(_WORD), 0)
-    digest = F.xxhash64(whole_text(text))
-    texts = documents.select(column(key).alias("id"), digest.alias("digest"), words.alias("words"))
-    spans = _best_of_overlapping(_spans(_votes(texts, index, widths).repartition(*_DOCUMENT)))
+    place = [F.spark_partition_id().alias("split"), F.monotonically_increasing_id().alias("number")]
+    texts = documents.select(column(key).alias("id"), *place, words.alias("words"))
+    spans = _best_of_overlapping(_spans(_votes(texts, index, widths).repartition(*_DESTINATION)))
     span = F.struct("start", "end", "label", "template", "score")
     found = spans.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list(F.when(F.col("stays"), span))).alias("spans"))
     return found.select(
@@ -108,7 +112,7 @@ def _votes(texts: DataFrame, index: DataFrame, widths: Sequence[int]) -> DataFra
 def _spans(votes: DataFrame) -> DataFrame:
     """Add up the votes by diagonal, merge neighbouring diagonals into bands, and score each band.
 
-    A diagonal holds each vote once, so it is no larger than its template however often a row repeats.
+    A diagonal holds each vote once, so it is no larger than its template.
     """
     by_template = [*_DOCUMENT, "template", "label", "length", "least_share", "drift"]
 

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -43,12 +44,20 @@ def test_ties_repeated_rows_clashing_columns_and_no_rows(frame):
     twins = [Template("first", "a b c d e", 0.5), Template("second", "a b c d e", 0.5)]
     given = [(None, "a b c d e", 1, 1), (None, "a b c d e", 2, 2), (None, "e d c b a", 1, 1)]
     rows = frame("doc_id long, text string, words int, label int", *given)
-    assert_rows(scan_licenses(rows, twins).select("doc_id", "labels"), [(None, ["first"]), (None, [])])
+    assert_rows(scan_licenses(rows, twins).select("doc_id", "labels"), [(None, ["first"])] * 2 + [(None, [])])
     assert scan_licenses(rows.limit(0)).collect() == []
     with pytest.raises(ValueError, match="no words"):
         scan_licenses(rows, [Template("none", "...")])
 
 
+def test_copies_of_one_row_all_stay_and_are_spread_over_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    copies = spark.range(0, 3200, 1, 32).selectExpr("7L AS doc_id", "'under the MIT License' AS text")
+    scanned = scan_licenses(copies).selectExpr("spans.start", "labels", "spark_partition_id() AS task").collect()
+    assert [row[:2] for row in scanned] == [([2], ["mit"])] * 3200
+    assert max(Counter(row.task for row in scanned).values()) < 3200 / 3
+
+
 def test_votes_are_shuffled_once_without_python(documents):
     plan = final_plan(scan_licenses(documents(["MIT License"])))
     assert plan.count("Exchange hashpartitioning") == 1 and "Python" not in plan
