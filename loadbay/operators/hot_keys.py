@@ -36,7 +36,7 @@ def _hot_keys_and_cuts(rows: DataFrame, key: str, line_column: str) -> tuple[lis
         f"approx_percentile({quote_name(line_column)}, array({fractions}), {2 * ranges}) AS cuts",
     ).first()
     hot_keys = [item for item, count in frequent or () if count * most_hot_keys > total]
-    return hot_keys, sorted(set(map(float, cuts))) if hot_keys else [0.0]
+    return hot_keys, sorted(set(map(float, cuts))) if hot_keys and cuts else [0.0]
 
 
 def slice_hot_keys(

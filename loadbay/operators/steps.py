@@ -1,4 +1,4 @@
-"""The transformation steps of a spec: rename, cast and expr."""
+"""The transformation steps of a spec: rename, cast, expr and running."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from loadbay.errors import TransformError, reported_as
 from loadbay.functions.casts import matches, parse_text
 from loadbay.functions.columns import column
 from loadbay.operators.json_text import with_object
+from loadbay.operators.running import Running, with_running
 
 Step = Mapping[str, Mapping[str, Any]]
 CastTarget = str | Mapping[str, Any]
@@ -77,14 +78,19 @@ def derive_column(rows: DataFrame, name: str, sql: str) -> DataFrame:
     return rows.withColumn(name, F.expr(str(sql)))
 
 
-_STEP_KINDS = {"rename": rename_column, "cast": cast_column, "expr": derive_column}
+def accumulate_column(rows: DataFrame, name: str, settings: Mapping[str, Any]) -> DataFrame:
+    """Add or replace a column by a `Running` aggregate. Unlike a window in SQL, it spreads hot keys over many tasks."""
+    return with_running(rows, name, Running(**settings))
+
+
+_STEP_KINDS = {"rename": rename_column, "cast": cast_column, "expr": derive_column, "running": accumulate_column}
 
 
 def apply_steps(rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
     """Apply `steps`, and the entries within each, in order; each sees the result of the one before."""
     for number, step in enumerate(steps, start=1):
         if not isinstance(step, Mapping) or len(step) != 1 or not step.keys() <= _STEP_KINDS.keys():
-            raise TransformError(f"step {number} must be exactly one of rename, cast and expr, not {step}")
+            raise TransformError(f"step {number} must be exactly one of {', '.join(_STEP_KINDS)}, not {step}")
         ((kind, entries),) = step.items()
         with reported_as(TransformError, f"step {number} ({kind}) failed"):
             for name, argument in entries.items():
@@ -93,7 +99,9 @@ def apply_steps(rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
 
 
 def expressions_in(steps: Sequence[Step]) -> list[str]:
-    return [str(sql) for step in steps for sql in step.get("expr", {}).values()]
+    """The SQL that `steps` hold or stand for."""
+    written = [str(sql) for step in steps for sql in step.get("expr", {}).values()]
+    return written + [Running(**settings).sql for step in steps for settings in step.get("running", {}).values()]
 
 
 def has_window(expressions: Sequence[str]) -> bool:

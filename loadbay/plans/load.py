@@ -113,7 +113,7 @@ class Load:
             return refuse_read_errors(landed)
 
     def transform(self, landed: DataFrame) -> DataFrame:
-        """Check the expected schema and apply the steps. No job runs."""
+        """Check the expected schema and apply the steps. Only a `running` step starts a job, to find its hot keys."""
         with reported_as(SchemaError, "the expected schema can't be checked"):
             require_schema(landed.schema, self.spec.expected_schema)
         with reported_as(TransformError, "the transformations can't be applied"):
