@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,11 +17,14 @@ from loadbay.functions.columns import column, columns
 from loadbay.llm.batches import whole_text, with_streamed
 from loadbay.llm.expressions import host_of
 from loadbay.llm.html_tree import Node, parse_html
-from loadbay.llm.wrappers import Extraction, extract_together
+from loadbay.llm.scratch import broadcast_if_few, scratch
+from loadbay.llm.wrappers import CONSTANT_SHARE, FEW_PAGES, Extraction, Template, extract_together, sightings
 from loadbay.operators.joins import lookup
 
 PAGES_PER_WRAPPER = 48
 
+_SIGHTED = "digest binary, sightings array<struct<key: long, place: long, chars: long, is_title: boolean>>"
+
 
 def extract_main_text(
     pages: DataFrame, *, url: str = "url", html: str = "html", pages_per_wrapper: int = PAGES_PER_WRAPPER
@@ -31,8 +35,9 @@ def extract_main_text(
     most of the varying prose is the content. Menus, adverts and comments vary too, and go by their markup or their
     links. Blocks keep their order and are joined by an empty line.
 
-    A host of more than `pages_per_wrapper` pages is dealt into cohorts of about that many, each with a wrapper of its
-    own, so every page takes part and no task gets a whole host. Only parsed, compressed trees are shuffled.
+    A host of more than `pages_per_wrapper` pages is aligned in cohorts of about that many, so no task gets a whole
+    host. What is constant, and whether the pages are reprints, is counted over all its pages beforehand. Only hashes
+    and parsed, compressed trees are shuffled.
 
     A null or empty page gives the empty text. A page without a host, the only page of its host, and pages that are all
     copies of one have nothing to be compared with, and are judged by their markup alone. Repeated rows stay, and
@@ -41,6 +46,8 @@ def extract_main_text(
     host = host_of(column(url))
     sizes = pages.select(host.alias("host")).where("host != ''").groupBy("host").count()
     large_hosts = materialize(sizes.where(F.col("count") > pages_per_wrapper))
+    hosted = pages.select(host.alias("host"), column(html).alias("html"))
+    templates = _templates(hosted.join(broadcast_if_few(large_hosts), "host", "left_semi"), large_hosts)
 
     kept = pages.drop(html, *Extraction._fields).columns
     rows = pages.select(F.struct(*columns(kept)).alias("row"), host.alias("host"), column(html).alias("tree"))
@@ -52,14 +59,49 @@ def extract_main_text(
 
     results = StructType.fromDDL("text string, n_blocks long, n_template_blocks long")
     return (
-        lookup(trees, large_hosts, ["host"])
-        .select("row", "tree", "host", cohort.alias("cohort"))
+        lookup(trees, templates, ["host"])
+        .select("row", "tree", "host", cohort.alias("cohort"), *Template._fields)
         .groupBy("host", "cohort")
         .applyInArrow(_extract, StructType([rows.schema["row"], *results]))
         .select("row.*", *results.names)
     )
 
 
+def _templates(pages: DataFrame, hosts: DataFrame) -> DataFrame:
+    """`hosts` with the `Template` that `extract_together` would find if it had all their `pages(host, html)`."""
+    with scratch() as keep:
+        sighted = with_streamed(pages.toDF("host", "sightings"), whole_text("sightings"), _SIGHTED, _sight)
+        distinct = keep(sighted.dropDuplicates(["host", "digest"]))
+        sizes = keep(distinct.groupBy("host").agg(F.count("*").alias("pages")))
+        seen = distinct.select("host", F.inline("sightings"))
+
+        needed = F.greatest(F.lit(2), F.least("pages", F.lit(FEW_PAGES)), F.ceil(CONSTANT_SHARE * F.col("pages")))
+        counts = lookup(seen.groupBy("host", "key").count(), sizes, ["host"])
+        constants = keep(counts.where(F.col("count") >= needed).select("host", "key", "count"))
+
+        places = lookup(seen, constants, ["host", "key"]).groupBy("host", "place").agg(
+            F.sum("chars").alias("chars"),
+            F.sum(F.when(F.isnull("count"), F.col("chars")).otherwise(0)).alias("changing"),
+            F.bool_and("is_title").alias("is_title"),
+        )
+        by_chance = (F.col("pages") < FEW_PAGES) & (F.col("changing") > 0) | F.col("is_title")
+        varying = F.when(by_chance, F.col("chars")).otherwise(F.col("changing"))
+        body = F.max(F.struct(varying.alias("varying"), "chars"))
+        are_reprints = (10 * F.sum(varying) < F.sum("chars")) | (2 * body["varying"] < body["chars"])
+        judged = lookup(places, sizes, ["host"]).groupBy("host", "pages").agg(are_reprints.alias("are_reprints"))
+        listed = hosts.join(constants.drop("count"), "host", "left").groupBy(*hosts.columns)
+        return materialize(listed.agg(F.collect_list("key").alias("constants")).join(judged, "host"))
+
+
+def _sight(pages: pa.Array) -> list[pa.Array]:
+    digests, seen = [], []
+    for tree in map(parse_html, pages.to_pylist()):
+        digests.append(blake2b(json.dumps(tree).encode(), digest_size=16).digest())
+        seen.append(sightings(tree))
+    sighting = pa.struct({"key": pa.int64(), "place": pa.int64(), "chars": pa.int64(), "is_title": pa.bool_()})
+    return [pa.array(digests, pa.binary()), pa.array(seen, pa.list_(sighting))]
+
+
 def _parse(pages: pa.Array) -> list[pa.Array]:
     trees = (json.dumps(parse_html(page), ensure_ascii=False) for page in pages.to_pylist())
     return [pa.array([zlib.compress(tree.encode(), 1) for tree in trees], pa.binary())]
@@ -75,7 +117,9 @@ def _extract(cohort: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in cohort:
         trees = batch["tree"].to_pylist()
         distinct = sorted(set(trees))
-        extractions = extract_together([_restore(json.loads(zlib.decompress(tree))) for tree in distinct])
+        template = Template(*(batch[name][0].as_py() for name in Template._fields))
+        pages = [_restore(json.loads(zlib.decompress(tree))) for tree in distinct]
+        extractions = extract_together(pages, template if template.pages else None)
         by_tree = dict(zip(distinct, extractions, strict=True))
         results = zip(*(by_tree[tree] for tree in trees), strict=True)
         yield pa.record_batch([batch["row"], *map(pa.array, results)], ["row", *Extraction._fields])

@@ -11,6 +11,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from hashlib import blake2b
 from itertools import count, groupby
 from typing import NamedTuple
 
@@ -64,19 +65,89 @@ class Extraction(NamedTuple):
     n_template_blocks: int
 
 
-def extract_together(pages: Sequence[Node]) -> list[Extraction]:
-    """The main text of each of some pages of one site."""
+class Template(NamedTuple):
+    """What all distinct `pages` of a site tell: the `constants` among their texts, and whether they are reprints."""
+
+    pages: int
+    constants: Sequence[int]
+    are_reprints: bool
+
+
+class Sighting(NamedTuple):
+    """A text on one page. Its `key` and `place` depend on that page alone, so they can be counted over a whole site."""
+
+    key: int
+    place: int
+    chars: int
+    is_title: bool
+
+
+def extract_together(pages: Sequence[Node], template: Template | None = None) -> list[Extraction]:
+    """The main text of each of some pages of one site. Without its `template`, they are taken for the whole site."""
+    outlines = [_Outliner(number, page).outline(page) for number, page in enumerate(pages)]
+    template = template or _template(outlines)
     wrapper = Slot("body", "")
-    for number, page in enumerate(pages):
-        outline = _Outliner(number, page).outline(page)
+    for outline in outlines:
         _absorb(wrapper, outline, match_trees(wrapper, outline))
     kept: list[list[str]] = [[] for _ in pages]
-    for block in sorted(_content(wrapper, len(pages))):
+    for block in sorted(_content(wrapper, template)):
         kept[block.page].append(block.text)
     totals = Counter(block.page for leaf, _ in wrapper.leaves() for block in leaf.blocks)
     return [Extraction("\n\n".join(own), len(own), totals[number] - len(own)) for number, own in enumerate(kept)]
 
 
+def sightings(page: Node) -> list[Sighting]:
+    """The texts of a page that may belong to its site's template."""
+    return list(_sightings(_Outliner(0, page).outline(page)))
+
+
+def _sightings(outline: Slot) -> Iterator[Sighting]:
+    repeats = defaultdict(count)
+    for leaf, path, place in _located(outline):
+        texts = Counter(block.text for block in leaf.blocks if not block.is_furniture)
+        readable = Counter(block.text for block in _readable(leaf.blocks)) if texts else {}
+        is_title = "/h1/" in path and all(block.in_article for block in leaf.blocks)
+        for text in texts:
+            key = _digest(path, next(repeats[path, text]), text)
+            yield Sighting(key, _digest(place), readable[text] * len(text), is_title)
+
+
+def _located(slot: Slot, path: str = "", place: str = "") -> Iterator[tuple[Slot, str, str]]:
+    """Each leaf with its path of tags, which no alignment changes, and its place among the siblings on that path."""
+    if slot.tag == TEXT:
+        yield slot, path, place
+    ranks = defaultdict(count)
+    for child in slot.children:
+        kind = f"{child.tag}.{child.name}"
+        yield from _located(child, f"{path}/{child.tag}", f"{place}/{kind}[{next(ranks[kind])}]")
+
+
+def _digest(*parts: object) -> int:
+    return int.from_bytes(blake2b("\0".join(map(str, parts)).encode(), digest_size=8).digest(), signed=True)
+
+
+def _template(outlines: Sequence[Slot]) -> Template:
+    """The template of a site whose pages are all at hand."""
+    pages, by_key = len(outlines), defaultdict(list)
+    for outline in outlines:
+        for sighting in _sightings(outline):
+            by_key[sighting.key].append(sighting)
+    needed = max(2, min(pages, FEW_PAGES), math.ceil(CONSTANT_SHARE * pages))
+    constants = {key for key, seen in by_key.items() if len(seen) >= needed}
+
+    by_place = defaultdict(list)
+    for seen in by_key.values():
+        for sighting in seen:
+            by_place[sighting.place].append(sighting)
+    sizes = [(0, 0)]
+    for seen in by_place.values():
+        chars, changing = sum(one.chars for one in seen), sum(one.chars for one in seen if one.key not in constants)
+        by_chance = pages < FEW_PAGES and changing > 0 or all(one.is_title for one in seen)
+        sizes.append((chars if by_chance else changing, chars))
+    (varying, chars), (body_varying, body_chars) = map(sum, zip(*sizes, strict=True)), max(sizes)
+    return Template(pages, sorted(constants), 10 * varying < chars or 2 * body_varying < body_chars)
+
+
 class _Outliner:
     """Turns one page into slots, noting for each block what the markup around it declares."""
 
@@ -191,9 +262,9 @@ class _Evidence(NamedTuple):
         return self.chars / max(len(self.pages), 1) * (MARKED_WEIGHT if self.has_headline else 1)
 
 
-def _content(wrapper: Slot, pages: int) -> Iterator[Block]:
+def _content(wrapper: Slot, template: Template) -> Iterator[Block]:
     """The varying blocks of the region that holds most of each page's varying prose, and the headline above it."""
-    varying = _varying_blocks(wrapper, pages)
+    varying = _varying_blocks(wrapper, template)
     evidence: dict[Slot, _Evidence] = {}
     _weigh(wrapper, varying, evidence)
     pages_by_region = defaultdict(set)
@@ -209,25 +280,31 @@ def _content(wrapper: Slot, pages: int) -> Iterator[Block]:
             yield from {block.page: block for block in headlines if block.position < starts.get(block.page, 0)}.values()
 
 
-def _varying_blocks(wrapper: Slot, pages: int) -> dict[Slot, list[Block]]:
+def _varying_blocks(wrapper: Slot, template: Template) -> dict[Slot, list[Block]]:
     """For each leaf, the blocks that are neither constant, nor a menu, nor declared as furniture."""
     readable = {leaf: _readable(leaf.blocks) for leaf, _ in wrapper.leaves()}
-    needed = max(2, min(pages, FEW_PAGES), math.ceil(CONSTANT_SHARE * pages))
-    varying = {}
+    if template.are_reprints:
+        return readable
+    constant, varying = set(_constant_texts(wrapper, set(template.constants))), {}
     for leaf, in_headline in wrapper.leaves():
-        witnesses = Counter(text for text, _ in {(block.text, block.page) for block in readable[leaf]})
-        changing = [block for block in readable[leaf] if witnesses[block.text] < needed]
+        changing = [block for block in readable[leaf] if (leaf, block.page, block.text) not in constant]
         # A few articles may share a paragraph or their headline by chance.
-        by_chance = pages < FEW_PAGES and bool(changing) or in_headline and all(b.in_article for b in leaf.blocks)
-        varying[leaf] = readable[leaf] if by_chance else changing
-
-    def chars(blocks: list[Block]) -> int:
-        return sum(len(block.text) for block in blocks)
-
-    body = max(varying, key=lambda leaf: chars(varying[leaf]), default=None)
-    hardly_differ = 10 * sum(map(chars, varying.values())) < sum(map(chars, readable.values()))
-    are_reprints = hardly_differ or body is not None and 2 * chars(varying[body]) < chars(readable[body])
-    return readable if are_reprints else varying
+        is_title = in_headline and all(block.in_article for block in leaf.blocks)
+        varying[leaf] = readable[leaf] if template.pages < FEW_PAGES and changing or is_title else changing
+    return varying
+
+
+def _constant_texts(wrapper: Slot, constants: set[int]) -> Iterator[tuple[Slot, int, str]]:
+    """`(leaf, page, text)`. A page that has a text more often than the template loses it where it usually stands."""
+    holders, witnesses = defaultdict(list), Counter()
+    for leaf, path, _ in _located(wrapper):
+        for page, text in {(block.page, block.text) for block in leaf.blocks if not block.is_furniture}:
+            holders[page, path, text].append(leaf)
+            witnesses[leaf, text] += 1
+    for (page, path, text), leaves in holders.items():
+        for repeat, leaf in enumerate(sorted(leaves, key=lambda leaf: -witnesses[leaf, text])):
+            if _digest(path, repeat, text) in constants:
+                yield leaf, page, text
 
 
 def _readable(blocks: list[Block]) -> list[Block]:

@@ -104,6 +104,36 @@ def test_a_hot_host_is_dealt_into_cohorts(frame):
     assert_rows(extracted.select("url", "text"), rows.select("url", "article"))
 
 
+def host_with_copies(host: str, pages: int, copies: int, words: int) -> list[tuple[str, str, str]]:
+    """`(url, html, article)`. The first pages carry one article, each amid its own menu and adverts."""
+    made = []
+    for number in range(pages):
+        title, body = (prose(1, 4), prose(2, words)) if number < copies else (f"No. {number}", prose(number, 90))
+        around = {"menu": f"<a href=/>{number}</a>", "teaser": prose(7000 + number, 8), "comment": "Nice"}
+        html = LAYOUTS["declared"].format(title=title, body=f"<p>{body}</p><div>Subscribe now.</div>", **around)
+        made.append((f"https://{host}.example/{number}", html, f"{title}\n\n{body}"))
+    return made
+
+
+def test_a_short_article_on_up_to_half_of_a_hot_host_is_no_template(frame):
+    made = host_with_copies("half", 1500, 750, 12) + host_with_copies("third", 600, 200, 12)
+    rows = frame("url string, html string, article string", *made)
+    assert_rows(extract_main_text(rows).select("url", "text"), rows.select("url", "article"))
+
+
+def test_cohorts_find_the_template_of_the_whole_host(frame):
+    made = host_with_copies("short", 100, 55, 12) + host_with_copies("reprinted", 100, 65, 60)
+    made += [(f"https://same.example/{n}", *page("nameless", max(n, 80))) for n in range(100)]
+    rows = frame("url string, html string, article string", *made)
+    assert_rows(extract_main_text(rows, pages_per_wrapper=10), extract_main_text(rows, pages_per_wrapper=100))
+
+
+def test_an_article_keeps_a_paragraph_that_the_template_quotes():
+    pages, articles = zip(*(page("nameless", number) for number in range(1, 9)), strict=True)
+    quoted = articles[0].split("\n\n")[1]
+    assert texts_of(*(html.replace(prose(7001 + n, 8), quoted) for n, html in enumerate(pages))) == list(articles)
+
+
 def test_nulls_repeated_rows_clashing_columns_and_no_rows(frame):
     given_rows = [(None, None, "<p>a", 1, "h")] * 2 + [(2, "http://a.example", None, 1, None), (3, "junk", "", 1, "h")]
     rows = frame("page_id long, url string, html string, text int, host string", *given_rows)
