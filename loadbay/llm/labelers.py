@@ -100,7 +100,7 @@ _LOOSE_FORMS = {
 
 # Linear scans that any text with a candidate of these kinds passes.
 _SCREENS = {
-    "@|[\\[(] ?(?i:at|dot) ?[\\])]| (?i:dot) ": ["email"],
+    r"@|[\[(] ?(?i:at|dot) ?[\])]| (?i:dot) | (?i:at) [^ .]+\.[A-Za-z]{2}": ["email"],
     "[0-9]": ["ip", "card", "phone", "national_id", "iban", "birth_date", "address"],
     rf"{_CAPITALISED} [A-ZÀ-ÖØ-Þ]|{_TITLE}\. [A-ZÀ-ÖØ-Þ]": ["name"],
 }

@@ -1,11 +1,13 @@
 """Every name, address and number here is made up for the tests."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from loadbay.llm import labelers
 from loadbay.llm.labelers import STRICT_KINDS
 from loadbay.llm.personal_data import find_personal_data, mask_personal_data, train_span_classifier
 from loadbay.llm.weak_supervision import estimate_accuracies, fit_logistic, sigmoid
@@ -95,3 +97,16 @@ def test_masking_with_repeated_rows_clashing_columns_and_no_rows(frame):
     untrained = train_span_classifier(rows.limit(0))
     assert_rows(mask_personal_data(rows, untrained), [*unchanged, (3, "Mr [NAME], [EMAIL]", 1)])
     assert find_personal_data(rows.limit(0), untrained).collect() == []
+
+
+def test_screens_hide_no_candidate(monkeypatch):
+    # Made-up addresses, in every spelling that makes a candidate.
+    ats = ["@", " @ ", " at ", " AT ", "[at]", " ( At ) "]
+    dots = [".", " dot ", " DOT ", "[dot]", " ( Dot ) "]
+    hosts = ["gmail", "bücher", "my-host_1", "почта"]
+    emails = [f"write to jane.doe{at}{host}{dot}com" for at, host, dot in product(ats, hosts, dots)]
+    texts = pa.array(emails + [text for text, _ in sentences(0, 200)])
+    screened = labelers.candidates_in(texts)
+    monkeypatch.setattr(labelers, "_SCREENS", {"": labelers.KINDS})
+    assert screened == labelers.candidates_in(texts)
+    assert screened[emails.index("write to jane.doe at gmail.com")][0].value == "jane.doe at gmail.com"
