@@ -44,15 +44,22 @@ class UrlRule(NamedTuple):
 class Propagation:
     """A seed has a score of 1 and passes `damping` of it on, divided among its links.
 
-    That goes on for `most_rounds`, or until no host receives `tolerance`. A host is blocked if its distrust reaches
-    `block_from` and exceeds its trust.
+    That goes on until all that is still to be passed on, to all hosts together, is less than `tolerance`. A host is
+    blocked if its distrust reaches `block_from` and exceeds its trust.
     """
 
     damping: float = 0.85
-    most_rounds: int = 20
     tolerance: float = 1e-3
     block_from: float = 0.1
 
+    def __post_init__(self):
+        if not (0 <= self.damping < 1 and self.tolerance > 0):
+            raise ValueError("damping must be at least 0 and below 1, and tolerance above 0")
+
+    def is_settled(self, arrived: float) -> bool:
+        """Whether the scores that have just `arrived`, in sum, can only add less than the tolerance from now on."""
+        return arrived * self.damping / (1 - self.damping) < self.tolerance
+
 
 USUAL_PROPAGATION = Propagation()
 
@@ -113,13 +120,11 @@ def propagate(links: DataFrame, seeds: DataFrame, propagation: Propagation = USU
         steps = keep(links.select(F.inline(directions)))
         degrees = keep(steps.groupBy("verdict", "host").count())
         arrivals = [keep(seeds.select("verdict", "host").dropna().distinct().withColumn("score", F.lit(1.0)))]
-        for _ in range(propagation.most_rounds):
+        while not propagation.is_settled(arrivals[-1].select(F.sum("score")).first()[0] or 0):
             share = propagation.damping * F.col("score") / F.col("count")
             leaving = arrivals[-1].join(degrees, ["verdict", "host"]).select("verdict", "host", share.alias("share"))
             passed = lookup(steps, leaving, ["verdict", "host"], "inner").groupBy("verdict", "next").sum("share")
             arrivals.append(keep(passed.toDF("verdict", "host", "score")))
-            if (arrivals[-1].select(F.max("score")).first()[0] or 0) < propagation.tolerance:
-                break
 
         def total(verdict: str) -> Column:
             return F.round(F.sum(F.when(F.col("verdict") == verdict, F.col("score")).otherwise(0.0)), 9)

@@ -57,6 +57,27 @@ def test_scores_are_personalised_pagerank(frame):
         assert [found.get(host, 0) for host in range(30)] == pytest.approx(exact, abs=2e-3)
 
 
+def test_scores_meet_the_tolerance_at_the_usual_damping(frame):
+    """A chain of 25 hosts fans out to 40 that all link back to its start, so each of those receives very little."""
+    edges = [(host, host + 1) for host in range(24)] + [edge for fan in range(25, 65) for edge in ((24, fan), (fan, 0))]
+    links = frame("source string, target string", *((str(a), str(b)) for a, b in edges))
+    scores = propagate(links, frame("host string, verdict string", ("0", "allow"), ("0", "block"))).collect()
+
+    usual, adjacency = Propagation(), np.zeros((65, 65))
+    adjacency[tuple(zip(*edges, strict=True))] = 1
+    for name, steps in (("trust", adjacency), ("distrust", adjacency.T)):
+        walk = steps / steps.sum(axis=1, keepdims=True)
+        exact = np.linalg.solve(np.eye(65) - usual.damping * walk.T, np.eye(65)[0])
+        found = {int(row.host): row[name] for row in scores}
+        assert np.abs(exact - [found.get(host, 0) for host in range(65)]).sum() < usual.tolerance
+
+
+@pytest.mark.parametrize("settings", [{"damping": 1}, {"damping": -0.1}, {"tolerance": 0}])
+def test_settings_that_never_settle_are_refused(settings):
+    with pytest.raises(ValueError, match="damping must"):
+        Propagation(**settings)
+
+
 def test_distrust_runs_against_the_links_and_trust_outweighs_it(frame):
     pages = {
         "block": [linking("bad.example", "victim.example"), linking("fan.example", "bad.example")]
