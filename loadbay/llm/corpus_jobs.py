@@ -16,7 +16,7 @@ from loadbay.folders import folder_bytes
 from loadbay.llm import sentence_piece
 from loadbay.llm.decontamination import find_contamination
 from loadbay.llm.extraction import extract_main_text
-from loadbay.llm.jaccard_join import Similarity, similar_groups
+from loadbay.llm.jaccard_join import Similarity, similar_groups_with_links
 from loadbay.llm.labelers import STRICT_KINDS
 from loadbay.llm.language_id import identify_languages, identify_page_languages
 from loadbay.llm.language_model import train_language_model
@@ -108,8 +108,8 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def close_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of copies, which share nine tenths of their three-word shingles link by link."""
-    return similar_groups(read_corpus(spark, data_dir, "documents", "doc_id", "text"), CLOSE_COPIES)
+    """Each document's group of copies and number of links. Linked ones share nine tenths of their word triples."""
+    return similar_groups_with_links(read_corpus(spark, data_dir, "documents", "doc_id", "text"), CLOSE_COPIES)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,8 @@ links AS MATERIALIZED (
     SELECT a, b FROM shared JOIN sizes AS one ON one.doc_id = a JOIN sizes AS other ON other.doc_id = b
     WHERE 100 * common >= 90 * (one.n_shingles + other.n_shingles - common)),
 paths(doc_id, reached) AS (
-    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM paths JOIN links ON reached = a)
-SELECT doc_id, n_shingles, min(reached) AS component_id FROM sizes JOIN paths USING (doc_id) GROUP BY ALL
+    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM paths JOIN links ON reached = a),
+degrees AS (SELECT a AS doc_id, count(*) AS degree FROM links WHERE a != b GROUP BY a)
+SELECT doc_id, n_shingles, min(reached) AS component_id, coalesce(degree, 0) AS n_links
+FROM sizes JOIN paths USING (doc_id) LEFT JOIN degrees USING (doc_id) GROUP BY ALL
 """

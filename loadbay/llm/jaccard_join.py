@@ -27,7 +27,7 @@ from loadbay.llm.components import connected_components
 from loadbay.llm.prefix_signatures import prefix_signatures
 from loadbay.llm.scratch import broadcast_if_few, scratch
 from loadbay.llm.shingle_order import ShingleCensus, frequency_level, level_of, part_of
-from loadbay.llm.tiles import verified_links
+from loadbay.llm.tiles import counted_links, verified_links
 from loadbay.llm.words import shingle_sets
 from loadbay.operators.joins import lookup
 
@@ -77,6 +77,19 @@ def similar_groups(
     return groups.toDF(key, "n_shingles", "component_id")
 
 
+def similar_groups_with_links(
+    documents: DataFrame, similarity: Similarity = NEAR_DUPLICATES, *, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """`similar_groups` with `n_links`, the number of other rows that each row links with, its copies included.
+
+    Counting compares every pair in a group of near copies, so its time grows with the square of their different sets.
+    The pairs are spread over tiles and summed there, without a row for each.
+    """
+    corpus = _Corpus(documents.select(column(key), column(text)), key, text)
+    groups = corpus.with_keys(_counted_groups(corpus.texts, similarity), "id", "component")
+    return groups.toDF(key, "n_shingles", "component_id", "n_links")
+
+
 def similar_pairs(
     documents: DataFrame, similarity: Similarity = NEAR_DUPLICATES, *, key: str = "doc_id", text: str = "text"
 ) -> tuple[DataFrame, DataFrame]:
@@ -136,6 +149,22 @@ def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return materialize(labelled.select("id", "size", F.coalesce("component", "representative").alias("component")))
 
 
+def _counted_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    with scratch() as keep:
+        join = _Join(texts, similarity, keep)
+        copies = keep(join.members.groupBy(F.col("representative").alias("id")).agg(F.count("*").alias("copies")))
+        counts = keep(join.link_counts(copies))
+        components = connected_components(counts.select("id", "leader").toDF("a", "b"), keep)
+        partners = counts.groupBy("id").agg(F.sum("partners").alias("partners"))
+        by_set = copies.join(partners, "id", "left").join(components, "id", "left").select(
+            F.col("id").alias("representative"),
+            F.coalesce("component", "id").alias("component"),
+            (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"),
+        )
+        labelled = lookup(join.members, by_set.where("n_links > 0"), ["representative"]).fillna(0, ["n_links"])
+        return materialize(labelled.select("id", "size", F.coalesce("component", "id").alias("component"), "n_links"))
+
+
 class _Join:
     """The copies, the shared signatures and the candidates' sets of `texts(id, text)`, whose ids are unique."""
 
@@ -148,8 +177,16 @@ class _Join:
         self._sets = keep(_with_shingles(texts.join(broadcast_if_few(pivots), "id"), similarity.width))
 
     def all_links(self) -> DataFrame:
+        return self._verify(self._unconnected_postings(), spanning=False)
+
+    def link_counts(self, copies: DataFrame) -> DataFrame:
+        threshold, per_task = self._similarity.fraction, self._similarity.shingles_per_task
+        sets = self._sets.join(copies.where("copies > 1"), "id", "left").fillna(1, ["copies"])
+        return counted_links(self._unconnected_postings(), sets, threshold, per_task, self._keep)
+
+    def _unconnected_postings(self) -> DataFrame:
         teams = self._sets.select("id", F.col("id").alias("component"), F.col("pivot").alias("team"))
-        return self._verify(self._postings.join(teams, "id"), spanning=False)
+        return self._postings.join(teams, "id")
 
     def components(self) -> DataFrame:
         first = connected_components(self._links_to_pivots(), self._keep)

@@ -36,6 +36,21 @@ def verified_links(
     )
 
 
+def counted_links(
+    postings: DataFrame, sets: DataFrame, threshold: Fraction, shingles_per_task: int, keep: Keeper
+) -> DataFrame:
+    """All links that `verified_links` would list, summed up in each tile as `(id, leader, partners)`.
+
+    `sets` also have their number of `copies`, by which `partners` are weighted. Sets that a tile connects share their
+    `leader`, which is one of them. Each pair meets in one tile only, so a set's counts add up over its tiles.
+    """
+    seats = _seats(keep(_guests(postings)), shingles_per_task // 4)
+    seated = lookup(seats, sets.select("id", "shingles", "copies"), ["id"], "inner")
+    return seated.groupBy(*_MEETING, "row", "column").applyInArrow(
+        lambda tile: _count(tile, threshold), "id long, leader long, partners long"
+    )
+
+
 def _guests(postings: DataFrame) -> DataFrame:
     """Each set with every team in which it may have a new partner, and the signatures that say so."""
     teams = postings.groupBy(F.col("signature").alias("their_signature"), F.col("team").alias("their_team")).agg(
@@ -118,3 +133,20 @@ def _verify(tile: pa.Table, threshold: Fraction, spanning: bool) -> pa.Table:
         partners = ids[others[similar]]
         links.append((np.minimum(partners, ids[one]), np.maximum(partners, ids[one]), (common / union)[similar]))
     return pa.table([np.concatenate(field) for field in zip(*links, strict=True)], ["a", "b", "similarity"])
+
+
+def _count(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    ids, copies, is_left = (tile[name].to_numpy() for name in ("id", "copies", "is_left"))
+    signatures, shingles = _Sets(tile["signatures"]), _Sets(tile["shingles"])
+    right, is_mirrored = np.flatnonzero(~is_left), tile["is_mirrored"][0].as_py()
+    leaders, partners = ids.copy(), np.zeros_like(ids)
+    for one in np.flatnonzero(is_left):
+        others = right[ids[right] > ids[one]] if is_mirrored else right
+        others = others[signatures.overlaps(one, others) > 0]
+        common = shingles.overlaps(one, others)
+        union = shingles.sizes[one] + shingles.sizes[others] - common
+        similar = others[common * threshold.denominator >= union * threshold.numerator]
+        partners[one] += copies[similar].sum()
+        partners[similar] += copies[one]
+        leaders[np.isin(leaders, leaders[similar])] = leaders[one]
+    return pa.table({"id": ids, "leader": leaders, "partners": partners}).filter(partners > 0)

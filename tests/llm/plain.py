@@ -102,6 +102,13 @@ def similar_groups(rows: list[tuple], width: int, threshold: float) -> list[tupl
     return [(key, len(sets[key]), smallest[key]) for key in sets]
 
 
+def similar_groups_with_links(rows: list[tuple], width: int, threshold: float) -> list[tuple]:
+    sets = {key: shingles(text, width) for key, text in rows}
+    found = links(sets, Fraction(str(threshold)))
+    smallest, ends = components(sets, found), [end for a, b, _ in found for end in (a, b)]
+    return [(key, len(sets[key]), smallest[key], ends.count(key)) for key in sets]
+
+
 def _digits(match: re.Match) -> list[int]:
     return [int(digit) for digit in re.findall("[0-9]", match[0])]
 

@@ -86,7 +86,8 @@ def test_token_digests(spark, folder, texts, model_path):
 
 
 def test_close_copy_groups(spark, folder, texts):
-    assert_rows(corpus_jobs.close_copy_groups(spark, folder), plain.similar_groups(list(texts.items()), 3, 0.9))
+    expected = plain.similar_groups_with_links(list(texts.items()), 3, 0.9)
+    assert_rows(corpus_jobs.close_copy_groups(spark, folder), expected)
 
 
 @pytest.mark.parametrize(
