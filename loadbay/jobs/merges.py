@@ -2,29 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from datetime import date
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.folders import materialize, staged
-from loadbay.functions.columns import is_among
 from loadbay.jobs import retail
 from loadbay.operators.merge import Upsert
 from loadbay.operators.merge_reports import partition_moves, preview_merges, repeated_keys
-from loadbay.plans.backlog import batch_dates
 from loadbay.plans.landing import as_read, protect_partition_values
 from loadbay.plans.spec import Target
 from loadbay.tables import FolderTable, Warehouse
 from loadbay.tables.maintenance import compact
 from loadbay.tables.merging import merge, merge_newest
 
-CONCURRENT_WRITERS = 3
-
 
 def _merge_orders(warehouse: Warehouse, data_dir: str, batch: DataFrame, **settings: Any) -> DataFrame:
     """One upsert of all batches touches every part of the table, so buckets would only cost it a shuffle."""
@@ -84,24 +76,14 @@ def maintain_order_folder(spark: SparkSession, data_dir: str, path: str) -> Data
 
 
 def concurrent_table_writers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Let several writers merge their share of the days into the orders table at once, and return the table.
+    """Merge the days that any number of writers have delivered into the orders table together, and return the table.
 
-    They prepare their batches side by side and commit in turn. Each commit switches the table in one step,
-    so a reader sees all of a writer's changes or none. Since newer lines always win over older ones, the
-    result doesn't depend on who commits first. Lines without an order id are left out.
+    The feed is the union of their batches. One aggregate takes each order's newest line from it, and one merge stores
+    those, so no writer waits for another and the table is rewritten once. It switches in one step, so a reader sees
+    all changes or none. Lines without an order id are left out.
     """
     orders = retail.orders_table(warehouse or Warehouse.sandbox(spark), data_dir)
-    lines = retail.order_lines(spark, data_dir)
-    days = batch_dates(lines)
-
-    def write(own_days: Sequence[date]) -> None:
-        own_lines = lines.where(is_among("ingestion_date", own_days))
-        merge_newest(orders, own_lines, retail.ORDER_KEY, retail.ARRIVAL_ORDER, evolve=True)
-
-    with ThreadPoolExecutor(CONCURRENT_WRITERS) as pool:
-        shares = (days[first::CONCURRENT_WRITERS] for first in range(CONCURRENT_WRITERS))
-        for writer in [pool.submit(inheritable_thread_target(spark)(write), share) for share in shares]:
-            writer.result()
+    merge_newest(orders, retail.order_lines(spark, data_dir), retail.ORDER_KEY, retail.ARRIVAL_ORDER, evolve=True)
     return orders.read().select(*retail.ORDER_COLUMNS)
 
 

@@ -5,9 +5,12 @@ from collections import Counter
 
 from loadbay import Ledger
 from loadbay.jobs import checks, file_loads, file_loads_sql, order_loads, profiles, retail, spec_runs, table_writes
+from loadbay.jobs.merges import concurrent_table_writers
+from loadbay.jobs.merges_sql import ORDERS_WITH_LATEST_LINES
 from loadbay.jobs.retail_sql import LINES, ORDER_FIELDS
 from loadbay.plans.ledger import state_report
 from loadbay.tables import writes
+from loadbay.tables.parquet_table import ParquetTable
 from tests import brute_force
 from tests.helpers import assert_rows
 
@@ -145,3 +148,15 @@ def test_percentile_estimates_are_amounts_near_their_rank(spark, data):
     for currency, percentile, count, estimate in result:
         places = range(bisect_left(amounts[currency], estimate) + 1, bisect_right(amounts[currency], estimate) + 1)
         assert any(abs(place - count * percentile / 100) <= count / 1000 + 1 for place in places)
+
+
+def test_the_batches_of_all_writers_cost_one_rewrite(spark, warehouse, data, monkeypatch):
+    rewritten, replace = [], ParquetTable.replace
+
+    def counting(table, rows, **settings):
+        rewritten.append(table.name)
+        replace(table, rows, **settings)
+
+    monkeypatch.setattr(ParquetTable, "replace", counting)
+    data.assert_matches(concurrent_table_writers(spark, data.folder, warehouse), ORDERS_WITH_LATEST_LINES)
+    assert len(rewritten) == (1 if data.rows("FROM order_feed LIMIT 1") else 0)
