@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import yaml
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadbay.frames import small_frame
 from loadbay.functions.columns import quote_text
@@ -112,4 +113,5 @@ def inbox_records(warehouse: Warehouse) -> DataFrame:
     """The records that `follow_inbox` has stored, each with the `run_no` that last loaded its file."""
     names = ["path", "transaction_id", "account_no", "status", "amount", "currency"]
     records = warehouse.table("curated.inbox_records").read_as(" string, ".join([*names, "load_id bigint"]))
-    return lookup(records, Ledger(warehouse).runs_of_loads(_INBOX_SPEC), ["load_id"]).select(*names, "run_no")
+    runs = F.broadcast(Ledger(warehouse).runs_of_loads(_INBOX_SPEC))
+    return lookup(records, runs, ["load_id"]).select(*names, "run_no")

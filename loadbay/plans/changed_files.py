@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
 from contextlib import ExitStack
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from loadbay.functions.columns import quote_name
 from loadbay.operators.files import fingerprint
 from loadbay.plans.ledger import COMPLETED, FAILED, PROCESSING, Ledger, current_states
 from loadbay.plans.load import Load
-from loadbay.sources.files import list_files
+from loadbay.sources.files import list_files, many_files_per_task
 from loadbay.sources.registry import parse_files
 from loadbay.sources.rejects import FILE
 from loadbay.stamps import next_stamp
@@ -22,6 +24,8 @@ from loadbay.tables import Table, writes
 
 FILES_PER_LOAD = 100_000
 
+_PORTION = "portion"
+
 
 def load_changed_files(load: Load, files: DataFrame, ledger: Ledger) -> int:
     """Load those of `files`, rows of `path` and `content`, that the ledger finds due. Returns their number.
@@ -41,7 +45,7 @@ def load_folder_changes(load: Load, ledger: Ledger, spec_hash: str | None = None
     """Like `load_changed_files`, for the folder of a file source, of which only the due files are opened.
 
     A file is due unless its length, its modification time and the spec are those of its last completed load.
-    Very many are loaded `FILES_PER_LOAD` at a time.
+    Very many are loaded about `FILES_PER_LOAD` at a time, in the order of their paths.
     """
     if load.spec.source["type"] != "file" or load.processed.mode not in ("append", "merge"):
         raise SpecError("an incremental load reads files, and appends to or merges into its processed table")
@@ -56,8 +60,8 @@ def load_folder_changes(load: Load, ledger: Ledger, spec_hash: str | None = None
     def read(due: DataFrame) -> DataFrame:
         return load.read(only_files=[path for (path,) in due.select("full_path").collect()])
 
-    while _load_due(load, inputs, read, ledger, FILES_PER_LOAD) == FILES_PER_LOAD:
-        continue
+    with many_files_per_task(load.warehouse.spark):
+        _load_due(load, inputs, read, ledger, FILES_PER_LOAD)
 
 
 def _load_due(
@@ -66,20 +70,29 @@ def _load_due(
     with ExitStack() as cleanup:
         # Specs that run side by side share the ledger, and one mustn't fold its files while another reads them.
         with ledger.table.writing():
-            all_due = ledger.plan(inputs).where("due")
-            due = cleanup.enter_context(staged(all_due.limit(most) if most else all_due))
+            due = cleanup.enter_context(staged(ledger.plan(inputs).where("due").withColumn(_PORTION, F.lit(0))))
         due_files, open_loads = due.select(F.count("*"), F.collect_set("open_load_id")).first()
         if merged := [load_id for load_id in open_loads if load.is_merged(load_id)]:
             states = current_states(ledger.entries()).where(F.col("load_id").isin(merged))
             ledger.record_all(states.withColumn("status", F.lit(COMPLETED)))
             _load_due(load, inputs, read, ledger, most)
         elif due_files:
-            _load_files(load, due, read, ledger)
+            portions = [0]
+            if most and due_files > most:
+                # A range of paths meets few earlier loads, so these aren't all rewritten for every portion.
+                ranges = due.repartitionByRange(ceil(due_files / most), "path")
+                due = cleanup.enter_context(staged(ranges.withColumn(_PORTION, F.spark_partition_id())))
+                portions = sorted(number for (number,) in due.select(_PORTION).distinct().collect())
+            earlier = _earlier_loads(due, ledger)
+            for number in portions:
+                _load_files(load, due.where(F.col(_PORTION) == number), read, ledger, earlier[number])
     return due_files
 
 
-def _load_files(load: Load, due: DataFrame, read: Callable[[DataFrame], DataFrame], ledger: Ledger) -> None:
-    load_id, earlier = next_stamp(), _earlier_loads(due, ledger)
+def _load_files(
+    load: Load, due: DataFrame, read: Callable[[DataFrame], DataFrame], ledger: Ledger, earlier: dict[int, bool]
+) -> None:
+    load_id = next_stamp()
 
     def record(status: str, error: str | None = None) -> None:
         outcome = {"status": F.lit(status), "load_id": F.lit(load_id), "error": F.lit(error).cast("string")}
@@ -100,13 +113,16 @@ def _load_files(load: Load, due: DataFrame, read: Callable[[DataFrame], DataFram
     record(COMPLETED)
 
 
-def _earlier_loads(due: DataFrame, ledger: Ledger) -> dict[int, bool]:
-    """The loads that had one of the files, each with whether it was completed."""
-    if not ledger.table.exists():
-        return {}
-    with ledger.table.writing():
-        entries = ledger.table.read().join(due, "path", "left_semi").where("load_id IS NOT NULL")
-        return dict(entries.groupBy("load_id").agg(F.bool_or(F.col("status") == COMPLETED)).collect())
+def _earlier_loads(due: DataFrame, ledger: Ledger) -> dict[int, dict[int, bool]]:
+    """Per portion, the loads that had one of its files, each with whether it was completed."""
+    earlier = defaultdict(dict)
+    if ledger.table.exists():
+        with ledger.table.writing():
+            entries = ledger.table.read().join(due.select("path", _PORTION), "path").where("load_id IS NOT NULL")
+            loads = entries.groupBy(_PORTION, "load_id").agg(F.bool_or(F.col("status") == COMPLETED))
+            for portion, load_id, is_completed in loads.collect():
+                earlier[portion][load_id] = is_completed
+    return earlier
 
 
 def _remove_earlier_rows(table: Table, path_column: str | None, due: DataFrame, earlier: dict[int, bool]) -> None:
@@ -115,6 +131,6 @@ def _remove_earlier_rows(table: Table, path_column: str | None, due: DataFrame,
     stored = writes.read_loads(table, earlier)
     if path_column in stored.columns:
         others = stored.join(due, stored[quote_name(path_column)] == due["file"], "left_anti")
-        writes.replace_loads(table, others, list(earlier))
+        writes.replace_loads(table, others, list(earlier), clustered_by=[table.load_column])
     else:
         writes.replace_loads(table, stored.limit(0), [number for number in earlier if not earlier[number]])

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -19,6 +24,38 @@ MOST_UNSPLIT_BYTES = 64 * 1024 * 1024
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _MOST_FOOTER_BYTES = 1024 * 1024
+_OPEN_COST_BYTES = 32 * 1024
+
+# How many open blocks rely on each setting of a session that was made here.
+_setting_users: Counter[tuple[SparkSession, str]] = Counter()
+_settings_lock = threading.Lock()
+
+
+@contextmanager
+def many_files_per_task(spark: SparkSession) -> Iterator[None]:
+    """For a block in which many small files are looked up and read. Settings that the user has made stay.
+
+    By default Spark looks up each named file in a task of its own and reads at most 32 in one, so that
+    starting the tasks costs far more than their work.
+    """
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
+    }
+    with _settings_lock:
+        names = [name for name in settings if _setting_users[spark, name] or not spark.conf.get(name, None)]
+        for name in names:
+            spark.conf.set(name, settings[name])
+            _setting_users[spark, name] += 1
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            for name in names:
+                _setting_users[spark, name] -= 1
+                if not _setting_users[spark, name]:
+                    del _setting_users[spark, name]
+                    spark.conf.unset(name)
 
 
 def _from_base(spark: SparkSession, uri: Column, base: str) -> Column:
@@ -46,7 +83,9 @@ def _load(reader: DataFrameReader | DataStreamReader, source: Source) -> DataFra
         return reader.load(source.get("path"))
     if any("=" in path for path in chosen) and literal_pattern(source["path"]) == source["path"]:
         reader = reader.option("basePath", source["path"])
-    return reader.load([literal_pattern(path) for path in chosen])
+    # PySpark would hand a list to the JVM in one call per path.
+    paths = reader._spark._jvm.java.util.regex.Pattern.compile("\0").split(literal_pattern("\0".join(chosen)))
+    return DataFrame(reader._jreader.load(paths), reader._spark)
 
 
 def _with_file(rows: DataFrame, source: Source, name: str = FILE) -> DataFrame:
@@ -87,7 +126,9 @@ def list_files(spark: SparkSession, source: Source) -> DataFrame:
     """
     scan = _open(spark, source, "binaryFile")
     indexed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    uris = spark._jsparkSession.createDataset(indexed, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    # As an RDD, the names are worked on by tasks and don't weigh on every plan that holds them.
+    dealt = spark._jsc.sc().parallelize(indexed, spark.sparkContext.defaultParallelism, indexed.elemTag())
+    uris = spark._jsparkSession.createDataset(dealt, spark._jvm.org.apache.spark.sql.Encoders.STRING())
     uri = F.col("value")
     named = DataFrame(uris.toDF(), spark).select(
         _from_base(spark, uri, _base(source)).alias(FILE), _unescaped(uri).alias("full_path")

@@ -1,3 +1,4 @@
+from contextlib import ExitStack
 from dataclasses import replace
 from datetime import datetime
 from hashlib import sha256
@@ -6,7 +7,9 @@ import pytest
 
 from loadbay import Ledger, Load, LoadSpec, load_changed_files
 from loadbay.errors import ValidationError
-from tests.helpers import assert_rows
+from loadbay.plans import changed_files
+from loadbay.sources.files import many_files_per_task
+from tests.helpers import assert_rows, write_files
 
 FILES = "path string, content binary"
 SPEC = LoadSpec(
@@ -59,3 +62,56 @@ def test_a_repaired_file_leaves_the_rows_of_others_alone(warehouse, frame, path_
         assert load_changed_files(load, frame(FILES, *files), Ledger(warehouse)) == 1
     for table in (load.raw.table, load.processed.table):
         assert_rows(table.read().select("id"), [(1,), (2,)])
+
+
+def folder_load(warehouse, folder, files):
+    return Load(warehouse, replace(SPEC, source={**SPEC.source, "path": write_files(folder, files)}))
+
+
+def test_many_small_files_are_looked_up_and_read_in_few_tasks(spark, warehouse, tmp_path):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    numbers = range(100 * context.defaultParallelism)
+    load = folder_load(warehouse, tmp_path, {f"{number}.csv": f"id\n{number}" for number in numbers})
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        changed_files.load_folder_changes(load, Ledger(warehouse))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert_rows(load.published().select("id"), zip(numbers))
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tmp_path.name))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) <= 2 * context.defaultParallelism
+
+
+def test_very_many_files_are_planned_once_and_loaded_in_ranges_of_paths(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(changed_files, "FILES_PER_LOAD", 2)
+    plans = []
+
+    class CountingLedger(Ledger):
+        def plan(self, inputs):
+            plans.append(inputs)
+            return super().plan(inputs)
+
+    for names, text in (("abcd", "id\n1"), ("bcde", "id\n22")):
+        load = folder_load(warehouse, tmp_path, dict.fromkeys(names, text))
+        changed_files.load_folder_changes(load, CountingLedger(warehouse))
+    assert len(plans) == 2
+    for table in (load.raw.table, load.processed.table):
+        assert_rows(table.read().select("path", "id"), [("a", 1), *((name, 22) for name in "bcde")])
+        loads = dict(table.read().select("path", "load_id").collect())
+        assert loads["a"] < loads["b"] == loads["c"] < loads["d"] == loads["e"]
+
+
+def test_settings_for_small_files_last_until_the_last_load_ends_and_spare_those_of_the_user(spark):
+    open_cost, listing = "spark.sql.files.openCostInBytes", "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    spark.conf.set(listing, "77")
+    try:
+        before = spark.conf.get(open_cost, None)
+        with ExitStack() as longer:
+            with many_files_per_task(spark):
+                longer.enter_context(many_files_per_task(spark))
+                during = spark.conf.get(open_cost, None)
+            assert during and spark.conf.get(open_cost, None) == during and spark.conf.get(listing) == "77"
+        assert spark.conf.get(open_cost, None) == before and spark.conf.get(listing) == "77"
+    finally:
+        spark.conf.unset(listing)
