@@ -11,11 +11,11 @@ batches, and both sides are joined to that list. This settles many batches at th
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.errors import SchemaDriftError
@@ -28,6 +28,9 @@ from loadbay.operators.joins import lookup
 BATCH_NO = "_batch_no"
 BATCHES_PER_PASS = 32
 
+# A key with more rows than this is hot, and mustn't be left to one task.
+MOST_ROWS_PER_KEY = 100_000
+
 
 @dataclass(frozen=True)
 class Upsert:
@@ -119,12 +122,46 @@ def merged_if_newer(stored: DataFrame, newest: DataFrame, upsert: Upsert) -> Dat
 
     If Spark finds `newest` small, as a micro-batch usually is, the stored rows aren't shuffled.
     """
-    keys, offered = list(upsert.keys), F.col("_offered")
+    keys, offered, gives_way = list(upsert.keys), F.col("_offered"), _gives_way(upsert)
     offers = newest.select(*columns(keys), F.struct(*columns(stored.columns)).alias("_offered"))
-    is_older = F.struct(*columns(upsert.newer_by)) < F.struct(*(offered[name].alias(name) for name in upsert.newer_by))
-    gives_way = offered.isNotNull() & (~none_null(upsert.newer_by) | is_older)
     row = F.when(gives_way, offered).otherwise(F.struct(*columns(stored.columns)))
     paired = stored.join(offers, keys, "left").select(row.alias("_row"), gives_way.alias("_updated"))
     old = upsert.with_action(paired.select("_row.*", "_updated"), F.expr("if(_updated, 'updated', 'kept')"))
     matched = lookup(stored.select(*columns(keys)), newest.select(*columns(keys)), keys, "left_semi").distinct()
     return old.drop("_updated").unionByName(upsert.with_action(newest.join(matched, keys, "left_anti"), "inserted"))
+
+
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a key without nulls has more than `MOST_ROWS_PER_KEY` rows. Only the key columns are read."""
+    sizes = rows.where(none_null(keys)).groupBy(*columns(keys)).agg(F.count("*").alias("_rows"))
+    return not sizes.where(F.col("_rows") > MOST_ROWS_PER_KEY).isEmpty()
+
+
+def merged_by_partition(stored: DataFrame, newest: DataFrame, upsert: Upsert, layout: Iterable[Column]) -> DataFrame:
+    """The rows of `merged_if_newer`, without an action, in tasks that each hold few of a table's partitions.
+
+    `layout` computes a row's partition from its key. One shuffle then both brings a key's rows together and
+    readies them for writing. Each key goes to one task, so this isn't for stored rows that have a hot key.
+    """
+    places = {f"_place_{position}": value for position, value in enumerate(layout)}
+    is_offer, own, has_key = F.col("_is_offer"), F.struct(*columns(stored.columns)), none_null(upsert.keys)
+    rows = stored.withColumn("_is_offer", F.lit(False)).unionByName(newest.withColumn("_is_offer", F.lit(True)))
+    rows, order = rows.withColumns(places), columns([*places, *upsert.keys])
+    same_key = Window.partitionBy(*order)
+    offered = F.first(F.when(is_offer, own), ignorenulls=True).over(same_key)
+    merged = (
+        rows.where(has_key)
+        .repartitionByRange(*order)
+        .withColumns({"_offered": offered, "_is_alone": F.count("*").over(same_key) == 1})
+        .where(~is_offer | F.col("_is_alone"))
+        .select(F.when(_gives_way(upsert), F.col("_offered")).otherwise(own).alias("_row"))
+    )
+    keyless = rows.where(~has_key).hint("rebalance", *columns(places))
+    return merged.select("_row.*").union(keyless.select(*columns(stored.columns)))
+
+
+def _gives_way(upsert: Upsert) -> Column:
+    """Whether a stored row is replaced by the one that it is `_offered`."""
+    offered = F.col("_offered")
+    is_older = F.struct(*columns(upsert.newer_by)) < F.struct(*(offered[name].alias(name) for name in upsert.newer_by))
+    return offered.isNotNull() & (~none_null(upsert.newer_by) | is_older)

@@ -21,7 +21,9 @@ from loadbay.operators.merge import (
     BATCH_NO,
     BATCHES_PER_PASS,
     Upsert,
+    has_hot_key,
     judge_batches,
+    merged_by_partition,
     merged_if_newer,
     merged_rows,
     shared_keys,
@@ -165,7 +167,11 @@ def _merge_if_newer(table: ParquetTable, newest: DataFrame, upsert: Upsert, evol
     newest = _with_columns_of(table.read(), newest, upsert, evolve)
     stored, own = _candidates(table, newest, upsert)
     touched = own or _touched(table, stored, newest, newest, upsert)
-    _rewrite(table, touched, merged_if_newer(_stored_like(stored, table, touched), newest, upsert), [receipt])
+    stored, layout = _stored_like(stored, table, touched), table.layout_from(upsert.keys)
+    if layout and not upsert.action_column and not has_hot_key(stored, upsert.keys):
+        _rewrite(table, touched, merged_by_partition(stored, newest, upsert, layout.values()), [receipt], layout)
+    else:
+        _rewrite(table, touched, merged_if_newer(stored, newest, upsert), [receipt])
 
 
 def _candidates(table: ParquetTable, batch: DataFrame, upsert: Upsert) -> tuple[DataFrame, set[Partition] | None]:
@@ -211,12 +217,16 @@ def _partitions_of(table: ParquetTable, *frames: DataFrame) -> set[Partition]:
 
 
 def _rewrite(
-    table: ParquetTable, partitions: Collection[Partition], rows: DataFrame, receipts: Sequence[str | None] = ()
+    table: ParquetTable,
+    partitions: Collection[Partition],
+    rows: DataFrame,
+    receipts: Sequence[str | None] = (),
+    clustered_by: Collection[str] = (),
 ) -> None:
     if not table.exists():
         table.replace(rows, properties=with_receipts(table, receipts))
     elif partitions:
-        properties = with_receipts(table, receipts)
-        table.replace(rows, properties=properties, where=lambda partition: partition in partitions, among=partitions)
+        settings = {"clustered_by": clustered_by, "properties": with_receipts(table, receipts)}
+        table.replace(rows, where=lambda partition: partition in partitions, among=partitions, **settings)
     else:
         table.add_missing_columns(rows.schema)

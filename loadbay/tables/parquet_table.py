@@ -109,6 +109,20 @@ class ParquetTable(Table):
         layout, buckets, *_ = self._shape
         return set(layout) - {KEY_BUCKET} | set(buckets.keys if buckets else ())
 
+    def layout_from(self, keys: Sequence[str]) -> dict[str, Column]:
+        """The partition columns of the next write, each with a row's value in it; none unless `keys` decide them all.
+
+        Adopted partitions have none either, as the first write takes along rows that it wasn't given.
+        """
+        shape = self._shape
+        if shape.is_adopted and shape.layout:
+            return {}
+        layout, buckets, *_ = self._shape_after_adoption(shape) if shape.is_adopted else shape
+        deciding = set(layout) - {KEY_BUCKET} | set(buckets.keys if buckets else ())
+        if not set(map(str.lower, deciding)) <= set(map(str.lower, keys)):
+            return {}
+        return {name: F.expr(buckets.sql if name == KEY_BUCKET else quote_name(name)) for name in layout}
+
     def read(self) -> DataFrame:
         return self.read_with_buckets().drop(KEY_BUCKET)
 

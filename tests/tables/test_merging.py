@@ -12,12 +12,12 @@ from loadbay import Warehouse
 from loadbay.errors import MergeConflictError, SchemaDriftError
 from loadbay.operators import distribution, joins
 from loadbay.operators.history import History
-from loadbay.operators.merge import BATCHES_PER_PASS, Upsert
-from loadbay.tables import KeyBuckets, writes
+from loadbay.operators.merge import BATCHES_PER_PASS, Upsert, merged_by_partition, merged_if_newer
+from loadbay.tables import KeyBuckets, ParquetTable, writes
 from loadbay.tables.maintenance import compact, unused_files
-from loadbay.tables.merging import merge, merge_in_order, undo_load
+from loadbay.tables.merging import merge, merge_in_order, merge_newest, undo_load
 from tests import brute_force
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, final_plan
 
 SCHEMA = "k int, v string"
 STORED = [(1, "a"), (2, "b"), (2, "c"), (5, "e"), (None, "n")]
@@ -195,3 +195,54 @@ def test_a_one_row_merge_rewrites_one_bucket_and_leaves_no_copy(spark, warehouse
     assert len(files) == 8 and len(files & set(table.read_partitions(table.partitions()).inputFiles())) == 7
     assert_rows(table.read(), [(k, "new" if k in (1, 2) else "old") for k in range(200)])
     assert unused_files(table).count() == 0 and compact(table) == []
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all writes to Parquet tables from here on, with the shuffle that the writer adds."""
+    plans, writer_for = [], ParquetTable._writer
+
+    def recording(table, rows, clustered_by):
+        writer = writer_for(table, rows, clustered_by)
+        plans.append(final_plan(writer._df))
+        return writer
+
+    monkeypatch.setattr(ParquetTable, "_writer", recording)
+    return plans
+
+
+def test_newer_rows_reach_their_buckets_in_one_shuffle(spark, warehouse, configure, written_plans, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    spark.range(200).selectExpr("id AS k", "0 AS version").write.parquet(str(tmp_path / "start"))
+    table = warehouse.table("db.items", buckets=KeyBuckets(["k"], 4))
+    table.adopt(str(tmp_path / "start"))
+    for version in (1, 2):
+        batch = spark.range(100 * version, 100 * version + 200).selectExpr("id AS k", f"{version} AS version")
+        merge_newest(table, batch, ["k"], ["version"])
+    assert_rows(table.read(), [(k, min(k // 100, 2)) for k in range(400)])
+    assert [plan.count("Exchange") for plan in written_plans] == [1, 1]
+    assert len(table.read_partitions(table.partitions()).inputFiles()) == 4
+
+
+def test_a_hot_stored_key_is_not_gathered_in_its_bucket(spark, warehouse, frame, written_plans, monkeypatch):
+    monkeypatch.setattr("loadbay.operators.merge.MOST_ROWS_PER_KEY", 10)
+    table = warehouse.table("db.items", buckets=KeyBuckets(["k"], 4))
+    writes.create(table, spark.range(11).selectExpr("1 AS k", "0 AS version"))
+    merge_newest(table, frame("k int, version int", (1, 1), (2, 1)), ["k"], ["version"])
+    assert_rows(table.read(), [*[(1, 1)] * 11, (2, 1)])
+    assert "Window" not in written_plans[-1]
+
+
+versions = st.tuples(keys, st.sampled_from([1, 2, 3, None]))
+
+
+@given(st.lists(versions, max_size=12), st.lists(versions, max_size=8, unique_by=lambda row: row[0]))
+@example(
+    [((1, "a"), 1), ((1, "a"), 2), ((1, "a"), 3), ((1, "a"), None), ((None, "a"), 1), ((2, ""), 1), ((4, ""), 1)],
+    [((1, "a"), 2), ((None, "a"), 2), ((None, "a"), 2), ((2, ""), None), ((3, ""), None)],
+)
+def test_merging_by_partition_gives_the_rows_of_the_join(frame, stored_rows, newest_rows):
+    schema, upsert = "a int, b string, version int, side string", Upsert(["a", "b"], ["version"])
+    stored = frame(schema, *((*key, version, "stored") for key, version in stored_rows))
+    newest = frame(schema, *((*key, version, "batch") for key, version in newest_rows))
+    assert_rows(merged_by_partition(stored, newest, upsert, [F.col("b")]), merged_if_newer(stored, newest, upsert))
