@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,11 @@ from pyspark.sql import functions as F
 from loadbay.functions.columns import columns
 
 COPIES_PER_CHUNK = 100_000
+TASK_NO = "_task_no"
+
+# A shuffle compresses whole rows, which takes a few times the space of compressed columns.
+_SHUFFLED_BYTES_PER_STORED = 4
+_LEAST_TASK_BYTES = 1024 * 1024
 
 
 def distribute_by(
@@ -26,6 +32,28 @@ def distribute_by(
     return dealt.withColumn("share_no", F.expr(f"int(spark_partition_id() div {tasks_per_share})"))
 
 
+def distribute_buckets(scan: DataFrame, bucket: Column, buckets: Sequence[int], keys: Sequence[str]) -> DataFrame:
+    """Shuffle a scan of files so that each task has one bucket and equal keys meet, and add the `TASK_NO` they reach.
+
+    `bucket` must spread the rows evenly over the numbers `buckets`. Each then gets as many tasks as the size of the
+    files calls for, so unlike a shuffle by range this needn't read the rows beforehand.
+    """
+    tasks_per_bucket = math.ceil(_shuffle_tasks(scan) / len(buckets))
+    first_tasks = {number: position * tasks_per_bucket for position, number in enumerate(buckets)}
+    listed = ", ".join(str(first_tasks.get(number, 0)) for number in range(max(buckets) + 1))
+    task = F.get(F.expr(f"array({listed})"), bucket) + F.pmod(F.hash(*columns(keys)), F.lit(tasks_per_bucket))
+    return scan.withColumn(TASK_NO, task).repartitionById(len(buckets) * tasks_per_bucket, F.col(TASK_NO))
+
+
+def _shuffle_tasks(scan: DataFrame) -> int:
+    """Like adaptive execution, this keeps all cores busy and each task within the advisory size."""
+    spark = scan.sparkSession
+    size = _SHUFFLED_BYTES_PER_STORED * scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    task_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)
+    return max(size // task_bytes + 1, min(size // _LEAST_TASK_BYTES, spark.sparkContext.defaultParallelism))
+
+
 def is_small_scan(scan: DataFrame) -> bool:
     """Whether a scan has too few splits to keep half the cores busy."""
     return not scan.isStreaming and 2 * scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism

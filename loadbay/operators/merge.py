@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from loadbay.errors import SchemaDriftError
 from loadbay.functions.columns import columns, none_null
-from loadbay.operators.distribution import repeat_rows
+from loadbay.operators.distribution import TASK_NO, distribute_buckets, repeat_rows
 from loadbay.operators.joins import lookup
 
 # Batches are numbered from 1 in the order of merging, and the table itself counts as number 0.
@@ -137,22 +137,29 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     return not sizes.where(F.col("_rows") > MOST_ROWS_PER_KEY).isEmpty()
 
 
-def merged_by_partition(stored: DataFrame, newest: DataFrame, upsert: Upsert, layout: Iterable[Column]) -> DataFrame:
+def merged_by_partition(
+    stored: DataFrame, newest: DataFrame, upsert: Upsert, layout: Iterable[Column], even_buckets: Sequence[int] = ()
+) -> DataFrame:
     """The rows of `merged_if_newer`, without an action, in tasks that each hold few of a table's partitions.
 
     `layout` computes a row's partition from its key. One shuffle then both brings a key's rows together and
     readies them for writing. Each key goes to one task, so this isn't for stored rows that have a hot key.
+
+    To cut partitions of unknown sizes into equal tasks, Spark reads all rows one more time. If the layout is a hash
+    of the whole key, give the `even_buckets` that the rows fall in, which saves that pass.
     """
     places = {f"_place_{position}": value for position, value in enumerate(layout)}
     is_offer, own, has_key = F.col("_is_offer"), F.struct(*columns(stored.columns)), none_null(upsert.keys)
     rows = stored.withColumn("_is_offer", F.lit(False)).unionByName(newest.withColumn("_is_offer", F.lit(True)))
     rows, order = rows.withColumns(places), columns([*places, *upsert.keys])
-    same_key = Window.partitionBy(*order)
+    if even_buckets:
+        keyed = distribute_buckets(rows.where(has_key), order[0], even_buckets, upsert.keys)
+        same_key = Window.partitionBy(*columns(upsert.keys), TASK_NO)
+    else:
+        keyed, same_key = rows.where(has_key).repartitionByRange(*order), Window.partitionBy(*order)
     offered = F.first(F.when(is_offer, own), ignorenulls=True).over(same_key)
     merged = (
-        rows.where(has_key)
-        .repartitionByRange(*order)
-        .withColumns({"_offered": offered, "_is_alone": F.count("*").over(same_key) == 1})
+        keyed.withColumns({"_offered": offered, "_is_alone": F.count("*").over(same_key) == 1})
         .where(~is_offer | F.col("_is_alone"))
         .select(F.when(_gives_way(upsert), F.col("_offered")).otherwise(own).alias("_row"))
     )

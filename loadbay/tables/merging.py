@@ -169,7 +169,8 @@ def _merge_if_newer(table: ParquetTable, newest: DataFrame, upsert: Upsert, evol
     touched = own or _touched(table, stored, newest, newest, upsert)
     stored, layout = _stored_like(stored, table, touched), table.layout_from(upsert.keys)
     if layout and not upsert.action_column and not has_hot_key(stored, upsert.keys):
-        _rewrite(table, touched, merged_by_partition(stored, newest, upsert, layout.values()), [receipt], layout)
+        merged = merged_by_partition(stored, newest, upsert, layout.values(), table.even_buckets(upsert.keys, own))
+        _rewrite(table, touched, merged, [receipt], layout)
     else:
         _rewrite(table, touched, merged_if_newer(stored, newest, upsert), [receipt])
 

@@ -123,6 +123,17 @@ class ParquetTable(Table):
             return {}
         return {name: F.expr(buckets.sql if name == KEY_BUCKET else quote_name(name)) for name in layout}
 
+    def even_buckets(self, keys: Sequence[str], among: Collection[Partition] | None = None) -> list[int]:
+        """The buckets of the next write, or those `among` them; none unless a hash of all `keys` is its whole layout.
+
+        Such buckets hold about the same number of keys each.
+        """
+        shape = self._shape
+        layout, buckets, *_ = self._shape_after_adoption(shape) if shape.is_adopted else shape
+        if layout != (KEY_BUCKET,) or set(map(str.lower, buckets.keys)) != set(map(str.lower, keys)):
+            return []
+        return [number for number in range(buckets.count) if among is None or (str(number),) in among]
+
     def read(self) -> DataFrame:
         return self.read_with_buckets().drop(KEY_BUCKET)
 

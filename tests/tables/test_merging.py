@@ -224,6 +224,28 @@ def test_newer_rows_reach_their_buckets_in_one_shuffle(spark, warehouse, configu
     assert len(table.read_partitions(table.partitions()).inputFiles()) == 4
 
 
+@pytest.mark.parametrize(("keys", "by_range"), [(["k"], False), (["k", "v"], True)], ids=["whole key", "part of it"])
+def test_only_buckets_that_may_be_uneven_are_read_for_ranges(warehouse, frame, written_plans, keys, by_range):
+    table, schema = warehouse.table("db.items", buckets=KeyBuckets(["k"], 16)), "k int, v string, version int"
+    staying = [(1, "", 9), (3, "", 1), (None, "", 1), (None, "", 1)]
+    writes.create(table, frame(schema, (1, "", 1), (1, "", 1), (2, "", None), *staying))
+    batch = frame(schema, (1, "", 5), (1, "", 4), (2, "", 5), (4, "", None), (None, "", 5))
+    merge(table, batch, Upsert(keys, ["version"]))
+    assert ("rangepartitioning" in written_plans[-1]) == by_range
+    merge(table, frame(schema), Upsert(keys, ["version"]))
+    assert_rows(table.read(), [(1, "", 5), (1, "", 5), (2, "", 5), (4, "", None), (None, "", 5), *staying])
+
+
+def test_large_buckets_are_shared_evenly_by_several_tasks(spark, warehouse, configure):
+    table = warehouse.table("db.items", buckets=KeyBuckets(["k"], 2))
+    writes.create(table, spark.range(20_000).selectExpr("id AS k", "0 AS version"))
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
+    merge_newest(table, spark.range(19_900, 20_100).selectExpr("id AS k", "1 AS version"), ["k"], ["version"])
+    assert_rows(table.read(), [(k, int(k >= 19_900)) for k in range(20_100)])
+    sizes = [size for _, size in table.read().groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) >= 6 and max(sizes) < 1.5 * min(sizes)
+
+
 def test_a_hot_stored_key_is_not_gathered_in_its_bucket(spark, warehouse, frame, written_plans, monkeypatch):
     monkeypatch.setattr("loadbay.operators.merge.MOST_ROWS_PER_KEY", 10)
     table = warehouse.table("db.items", buckets=KeyBuckets(["k"], 4))
