@@ -211,6 +211,20 @@ def written_plans(monkeypatch):
     return plans
 
 
+@pytest.mark.parametrize(("copies", "join_count"), [(1, 1), (2, 2), (250, 2)])
+def test_a_lone_batch_is_joined_only_to_keys_stored_several_times(
+    warehouse, frame, configure, monkeypatch, written_plans, copies, join_count
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(distribution, "COPIES_PER_CHUNK", 100)
+    table, staying = warehouse.table("db.items", ["v"]), [(3, "b"), (3, "b"), (None, "b")]
+    writes.create(table, frame(SCHEMA, *[(1, "a")] * copies, (2, None), *staying))
+    inserted = [(4, "b"), (4, "b"), (None, "c"), (None, "c")]
+    merge(table, frame(SCHEMA, (1, None), (2, "c"), *inserted), BY_K)
+    assert_rows(table.read(), [*[(1, None)] * copies, (2, "c"), *staying, *inserted])
+    assert written_plans[-1].count("Join") == join_count and "LeftOuter" not in written_plans[-1]
+
+
 def test_newer_rows_reach_their_buckets_in_one_shuffle(spark, warehouse, configure, written_plans, tmp_path):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     spark.range(200).selectExpr("id AS k", "0 AS version").write.parquet(str(tmp_path / "start"))
