merge_preview: settle changed rows in the join by key

Symptom: The dry run shuffled every batch key three times, and the stored contents twice, to return a row per batch.
Evidence: The lookup by key and content took 52 of the 109 MB shuffled on 0.05 GB, though most keys match one stored row or none.
Fix: The join by key also brings each key's least and greatest stored content, and lines are summed up right there. Only lines of keys stored three times or more with different contents are still looked up by content.
Effect: at 1 GB of input CPU 258 -> 277 s, shuffle 1.21 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.14 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 235 -> 252 MB; at 6 GB of input CPU 1192 -> 892 s, shuffle 7.39 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.86 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 314 -> 265 s, shuffle 1.21 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.14 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 235 -> 252 MB.

@@ -11,39 +11,72 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.folders import materialize
-from loadbay.functions.columns import column, columns
+from loadbay.functions.columns import all_of, column, columns, none_null
 from loadbay.operators.joins import lookup
 
 
-def _total(value: Column | str, where: Column) -> Column:
-    return F.coalesce(F.sum(F.when(where, F.col(value) if isinstance(value, str) else value)), F.lit(0))
+def _total(value: Column | str, where: Column | None = None) -> Column:
+    value = F.col(value) if isinstance(value, str) else value
+    return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
 
 
-def _with_stored_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    counts = stored.groupBy(*columns(keys)).agg(F.count("*").alias("stored_rows"))
+def _with_stored_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    counts = stored.groupBy(*columns(keys)).agg(F.count("*").alias("stored_rows"), *measures)
     return rows.join(counts, list(keys), "left").fillna({"stored_rows": 0})
 
 
 def preview_merges(
     stored: DataFrame, batches: DataFrame, keys: Sequence[str], batch_column: str, compared: Sequence[str]
 ) -> DataFrame:
-    """Per batch, what merging it alone into `stored` would insert, update, change in `compared`, or refuse."""
+    """Per batch, what merging it alone into `stored` would insert, update, change in `compared`, or refuse.
+
+    The join by key settles nearly all lines. The rest are looked up by content. They are set aside first, so if
+    they are few only their own stored rows are shuffled for that.
+    """
     batch_keys = batches.groupBy(column(batch_column), *columns(keys)).agg(
         F.count("*").alias("_lines"), *(F.min(column(name)).alias(name) for name in compared)
     )
-    contents = stored.groupBy(*columns([*keys, *compared])).agg(F.count("*").alias("_equal_rows"))
-    matched = lookup(_with_stored_rows(batch_keys, stored, keys), contents, [*keys, *compared], nulls_match=True)
-    is_stored, is_single = F.col("stored_rows") > 0, F.col("_lines") == 1
-    differing_rows = F.col("stored_rows") - F.coalesce("_equal_rows", F.lit(0))
+    totals = materialize(_settled_by_key(batch_keys, stored, keys, batch_column, compared))
+    by_content = [*keys, *compared]
+    contents = stored.groupBy(*columns(by_content)).agg(F.count("*").alias("_equal_rows"))
+    unsettled = totals.where(none_null(keys)).select(*columns(by_content))
+    contents = lookup(contents, unsettled, by_content, "left_semi", nulls_match=True)
+    matched = lookup(totals, contents, by_content, nulls_match=True)
     preview = matched.groupBy(column(batch_column)).agg(
-        _total("_lines", ~is_stored).alias("would_insert"),
-        _total("stored_rows", is_single).alias("would_update"),
-        _total(differing_rows, is_stored & is_single).alias("would_change"),
-        _total("stored_rows", ~is_single).alias("conflicts"),
+        _total("would_insert").alias("would_insert"),
+        _total("would_update").alias("would_update"),
+        (_total("would_update") - _total("_unchanged") - _total("_equal_rows")).alias("would_change"),
+        _total("conflicts").alias("conflicts"),
     )
     return preview.withColumn("refused", F.col("conflicts") > 0)
 
 
+def _settled_by_key(
+    batch_keys: DataFrame, stored: DataFrame, keys: Sequence[str], batch_column: str, compared: Sequence[str]
+) -> DataFrame:
+    """Partial counts per batch, with the stored rows that are already known to stay `_unchanged`.
+
+    A key's least and greatest stored contents are all that it has if they are equal, or if it is stored just twice.
+    The lines of other keys are left unsettled: they keep their key and content, which are null in all other rows.
+    """
+    content = F.struct(*columns(compared))
+    ends = F.min(content).alias("_least"), F.max(content).alias("_greatest")
+    matched = _with_stored_rows(batch_keys, stored, keys, *ends)
+    stored_rows, least, greatest = F.col("stored_rows"), F.col("_least"), F.col("_greatest")
+    is_single = F.col("_lines") == 1
+    is_unsettled = is_single & (stored_rows > 2) & (least != greatest)
+    is_least = all_of(column(name).eqNullSafe(least[name]) for name in compared)
+    is_greatest = all_of(column(name).eqNullSafe(greatest[name]) for name in compared)
+    equal_rows = F.when(is_least & is_greatest, stored_rows).when(is_least | is_greatest, 1)
+    unsettled = (F.when(is_unsettled, column(name)).alias(name) for name in (*keys, *compared))
+    return matched.groupBy(column(batch_column), *unsettled).agg(
+        _total("_lines", stored_rows == 0).alias("would_insert"),
+        _total(stored_rows, is_single).alias("would_update"),
+        _total(equal_rows, is_single & ~is_unsettled).alias("_unchanged"),
+        _total(stored_rows, ~is_single).alias("conflicts"),
+    )
+
+
 def repeated_keys(
     stored: DataFrame, batches: DataFrame, keys: Sequence[str], batch_column: str, line_column: str
 ) -> DataFrame:
